@@ -40,7 +40,8 @@ def run_plan(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = {
     "run_plan": run_plan,
-    **_functions_of("jobs", "landing", "fraud", "curation", "statistics", "from_logs", "items", "exports", "models"),
+    **_functions_of("jobs", "landing", "fraud", "curation", "statistics", "from_logs"),
+    **_functions_of("jobs", "items", "exports", "models", "upkeep"),
     **_functions_of("streaming", "ingest", "fraud", "dashboards", "unviewed"),
 }
 

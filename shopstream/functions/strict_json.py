@@ -27,9 +27,9 @@ def is_object(text: Column) -> Column:
     The text is parsed as the first element of an array whose second element holds the text's hash.
     The hash is found in that place only if the parser got through the text as a single value.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    found = F.get(F.from_json(sealed, "array<struct<_seal string>>", _STRICT), 1)["_seal"]
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    found = F.get(F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT), 1)["_seal"]
     return _opens_object(text) & found.eqNullSafe(seal)
 
 

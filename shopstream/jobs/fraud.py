@@ -115,14 +115,14 @@ def purge_views(spark: SparkSession, store: str, blocklist: str, threshold: int
 
 
 def summarize_blocklist(spark: SparkSession, blocked: str, summary: str) -> None:
-    """Store a Bloom filter of the blocked ips, for jobs that cannot afford to read the set itself."""
-    sketches.bloom_filter(read_dataset(spark, blocked, IPS)).hint("rebalance").write.mode("overwrite").parquet(summary)
+    """Store a Bloom filter of the blocked ips as ORC, for jobs that cannot afford to read the set itself."""
+    sketches.bloom_filter(read_dataset(spark, blocked, IPS)).hint("rebalance").write.mode("overwrite").orc(summary)
 
 
 def screen_traffic(spark: SparkSession, views: str, summary: str) -> DataFrame:
     """Each viewing ip with its number of views and the stored summary's answer, `maybe_blocked`."""
     per_ip = with_ip(read_dataset(spark, views, VIEWS)).groupBy("ip").agg(F.count("*").alias("view_count"))
-    return sketches.screen_ips(per_ip, spark.read.schema(sketches.BLOOM_COLUMNS).parquet(summary))
+    return sketches.screen_ips(per_ip, spark.read.schema(sketches.BLOOM_COLUMNS).orc(summary))
 
 
 def _store(spark: SparkSession, ips: DataFrame, rule: str, blocklist: str, table: str | None) -> None:

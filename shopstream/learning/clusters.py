@@ -10,19 +10,28 @@ from shopstream.scratch import materialize
 
 MEASURES = ("view_count", "active_seconds", "peak_views")
 
+_ROWS_PER_POINT = 20
+_MAX_EXTRA_ROWS = 5_000_000
+
 
 def cluster_ips(views: DataFrame, groups: int = 6) -> DataFrame:
     """Each ip with timed views, its `MEASURES`, and its `cluster_id` below `groups`.
 
-    Most ips share their point with many others, so training sees each point once, with a weight.
+    Most ips share their point with many others, so training sees weighted points and not ips. The
+    choice of starting centres ignores weights, which is why common points are split over several rows.
     """
     ips = materialize(pace(views))
-    point = array_to_vector(F.array(*(F.log(name) for name in MEASURES)))
     points = materialize(ips.groupBy(*MEASURES).count())
-    if points.isEmpty():
+    point_count, ip_count = points.agg(F.count("*"), F.sum("count")).first()
+    if point_count == 0:
         return ips.withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(k=groups, weightCol="count", predictionCol="cluster_id", maxIter=100, seed=7)
-    return kmeans.fit(points.withColumn("features", point)).transform(ips.withColumn("features", point)).drop("features")
+
+    rows = F.ceil(F.col("count") / ip_count * min(_ROWS_PER_POINT * point_count, _MAX_EXTRA_ROWS))
+    weighted = points.withColumn("weight", F.explode(F.array_repeat(F.col("count") / rows, rows.cast("int"))))
+    features = array_to_vector(F.array(*(F.log(name) for name in MEASURES)))
+    kmeans = KMeans(k=groups, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=100, seed=7)
+    model = kmeans.fit(weighted.withColumn("features", features))
+    return model.transform(ips.withColumn("features", features)).drop("features")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

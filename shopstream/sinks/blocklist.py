@@ -21,7 +21,7 @@ class Blocklist(VersionedTable):
         candidates = ips.select("ip").dropna().distinct()
         missing = candidates.join(self._scan(base.folders), "ip", "left_anti")
         folder = self._write(missing.withColumn("rule", F.lit(rule)))
-        if base.number == 0 or not self._scan([folder]).isEmpty():
+        if not base.folders or not self._scan([folder]).isEmpty():
             self._publish(base, [*self._merged_if_many(base.folders), folder], None)
 
     def expose(self, name: str) -> None:

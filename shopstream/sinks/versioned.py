@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,13 @@ class _Table:
             return Version()
         return Version(**json.loads(self._files.read_text(self._version_file(present))))
 
+    def created(self) -> Self:
+        """The table, published without rows if it is new, so that readers can open it from now on."""
+        base = self.latest()
+        if base.number == 0:
+            self._publish(base, [], None)
+        return self
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not name, for a retention policy to expire."""
         live = set(self.latest().folders)

@@ -16,6 +16,9 @@ from shopstream.sources.messages import decode_messages
 from shopstream.streaming.batches import Batch, added_to, for_each_batch
 from shopstream.streaming.state import first_sightings, part, side_by_side, windowed_counts
 
+_HOURLY_COLUMNS = "hour_start timestamp, category string, device_type string, view_count bigint"
+_RATING_COLUMNS = "item_id bigint, rating_count bigint, star_sum bigint, avg_rating double"
+
 
 def track_category_views(
     spark: SparkSession, views: str, blocked: str, items: str, counts: str, checkpoint: str, every: str | None = None
@@ -28,8 +31,7 @@ def track_category_views(
     counted = clean(on_time(stream_dataset(spark, views, VIEWS)), read_dataset(spark, blocked, IPS), like=past)
     known = with_catalog(with_item(counted), read_dataset(spark, items, ITEMS), "category", like=with_item(past))
     hourly = windowed_counts(known, "1 hour", "category", "device_type").withColumnRenamed("window_start", "hour_start")
-    columns = "hour_start timestamp, category string, device_type string, view_count bigint"
-    table = KeyedTable(spark, counts, columns, ["hour_start", "category", "device_type"])
+    table = KeyedTable(spark, counts, _HOURLY_COLUMNS, ["hour_start", "category", "device_type"]).created()
     return for_each_batch(hourly, lambda batch: table.upsert(batch.rows), checkpoint, every)
 
 
@@ -49,7 +51,7 @@ def track_top_items(
     that is read more than that long after later ones is then dropped.
     """
     counts = KeyedTable(spark, f"{checkpoint}/item_counts", "item_id bigint, view_count bigint", ["item_id"])
-    published = VersionedTable(spark, leaders, "item_rank int, item_id bigint, view_count bigint")
+    published = VersionedTable(spark, leaders, "item_rank int, item_id bigint, view_count bigint").created()
 
     views = decode_messages(stream_dataset(spark, messages, MESSAGES)).select("message_id", "arrived_at", "item_id", "ip")
     views = views.withWatermark("arrived_at", remember) if remember else views.drop("arrived_at")
@@ -72,7 +74,7 @@ def track_item_ratings(
     The state holds, for every text ever seen, its digest, its number of copies and its first rating.
     The blocked ips are those of the moment at which the job starts.
     """
-    table = KeyedTable(spark, ratings, "item_id bigint, rating_count bigint, star_sum bigint, avg_rating double", ["item_id"])
+    table = KeyedTable(spark, ratings, _RATING_COLUMNS, ["item_id"]).created()
     stream, past = stream_dataset(spark, reviews, REVIEWS), read_dataset(spark, reviews, REVIEWS)
     offers = rating_offers(mark_blocked(stream, read_dataset(spark, blocked, IPS), like=past))
     texts = offers.withColumn("seen", F.current_timestamp()).groupBy("text_key").agg(

@@ -15,6 +15,13 @@ from shopstream.sources.datasets import read_dataset, stream_dataset
 from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
 from shopstream.streaming.state import part, side_by_side, windowed_counts
 
+_ALERT_COLUMNS = "ip string, second_start timestamp, view_count bigint"
+_UNTIMELY_COLUMNS = "arrival_hour timestamp, row_count bigint"
+_RATE_COLUMNS = (
+    "ip string, view_count bigint, first_second timestamp, last_second timestamp, "
+    "views_per_second double, is_suspicious boolean"
+)
+
 
 def alert_on_bursts(
     spark: SparkSession,
@@ -29,8 +36,8 @@ def alert_on_bursts(
 
     The table `untimely` counts the rows that were not on time, per hour of arrival.
     """
-    alert_table = KeyedTable(spark, alerts, "ip string, second_start timestamp, view_count bigint", ["ip", "second_start"])
-    untimely_table = KeyedTable(spark, untimely, "arrival_hour timestamp, row_count bigint", ["arrival_hour"])
+    alert_table = KeyedTable(spark, alerts, _ALERT_COLUMNS, ["ip", "second_start"]).created()
+    untimely_table = KeyedTable(spark, untimely, _UNTIMELY_COLUMNS, ["arrival_hour"]).created()
 
     # Untimely rows are counted by the same aggregation, without an ip and at the start of their arrival hour.
     timed = stream_dataset(spark, views, VIEWS).withColumn("event_time", event_time())
@@ -52,7 +59,7 @@ def grow_blocklist(
     spark: SparkSession, views: str, blocklist: str, checkpoint: str, threshold: int = VIEW_LIMIT, every: str | None = None
 ) -> StreamingQuery:
     """Add an ip to the stored set once more than `threshold` of its on-time views fall into one second."""
-    stored = Blocklist(spark, blocklist)
+    stored = Blocklist(spark, blocklist).created()
     bursts = _running_bursts(stream_dataset(spark, views, VIEWS), threshold)
     return for_each_batch(bursts, lambda batch: stored.add(batch.rows, "burst"), checkpoint, every)
 
@@ -83,7 +90,7 @@ def block_live(
     The moment of each catch is kept, so a view passes or not by its own arrival time and not by the
     batch that happens to carry it.
     """
-    stored, passed = Blocklist(spark, blocklist), AppendedJson(spark, output)
+    stored, passed = Blocklist(spark, blocklist).created(), AppendedJson(spark, output)
     catches = VersionedTable(spark, f"{checkpoint}/catches", "ip string, caught_at timestamp")
 
     def handle(batch: Batch) -> None:
@@ -109,11 +116,7 @@ def track_ip_rates(
     """Keep each ip's views per second, from its first view to its last, current in a table keyed by ip."""
     current = span_rates(stream_dataset(spark, views, VIEWS)).drop("span_seconds")
     judged = current.withColumn("is_suspicious", F.col("views_per_second") > threshold)
-    columns = (
-        "ip string, view_count bigint, first_second timestamp, last_second timestamp, "
-        "views_per_second double, is_suspicious boolean"
-    )
-    table = KeyedTable(spark, rates, columns, ["ip"])
+    table = KeyedTable(spark, rates, _RATE_COLUMNS, ["ip"]).created()
     return for_each_batch(judged, lambda batch: table.upsert(batch.rows), checkpoint, every, cache=False)
 
 
