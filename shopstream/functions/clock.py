@@ -15,7 +15,8 @@ ALLOWED_DELAY_SECONDS = SECONDS_PER["day"]
 # Partition columns of every layout that has one folder per hour.
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 
-EPOCH_TEXT = r"\A[0-9]{1,10}(?:[.][0-9]{1,6})?\z"
+# In Java's regular expressions, \d is an ASCII digit.
+EPOCH_TEXT = r"\A\d{1,10}+(?:\.\d{1,6}+)?+\z"
 
 
 def is_epoch_text(text: Column | str) -> Column:
@@ -65,19 +66,17 @@ def utc_date(time: Column | str) -> Column:
 
 
 def hour_parts(time: Column | str) -> dict[str, Column]:
-    """The instant's UTC year, month, day and hour as zero-padded text, keyed by `HOUR_COLUMNS`."""
+    """The instant's UTC year, month, day and hour, keyed by `HOUR_COLUMNS`."""
     date = utc_date(time)
-    hour = F.floor(F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER["day"])) / SECONDS_PER["hour"])
-    numbers = ((F.year(date), 4), (F.month(date), 2), (F.dayofmonth(date), 2), (hour, 2))
-    return {
-        name: F.lpad(number.cast("string"), digits, "0")
-        for name, (number, digits) in zip(HOUR_COLUMNS, numbers, strict=True)
-    }
+    hour = F.floor(F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER["day"])) / SECONDS_PER["hour"]).cast("int")
+    return dict(zip(HOUR_COLUMNS, (F.year(date), F.month(date), F.dayofmonth(date), hour), strict=True))
 
 
 def hour_label(prefix: str, suffix: str = "") -> Column:
     """`yyyy/MM/dd/HH` of the hourly folder that a row was read from, between the given texts."""
-    return F.concat(F.lit(prefix), F.concat_ws("/", *HOUR_COLUMNS), F.lit(suffix))
+    year, *rest = map(F.col, HOUR_COLUMNS)
+    path = F.concat_ws("/", _padded(year, 4), *map(_padded, rest))
+    return F.concat(F.lit(prefix), path, F.lit(suffix))
 
 
 def legacy_bucket_key(time: Column | str) -> Column:
@@ -86,8 +85,7 @@ def legacy_bucket_key(time: Column | str) -> Column:
     The month stands where the minutes would, which is why those runs counted per hour.
     """
     year, month, day, hour = hour_parts(time).values()
-    slash = F.lit("/")
-    return F.concat(day, slash, month, slash, year, F.lit(" "), hour, F.lit(":"), month, F.lit(":00"))
+    return F.when(F.isnotnull(time), F.format_string("%02d/%02d/%04d %02d:%02d:00", day, month, year, hour, month))
 
 
 def delay_micros(time: Column | str) -> Column:
@@ -99,3 +97,7 @@ def is_on_time(time: Column | str) -> Column:
     """Whether the instant lies in the allowed delay up to `arrived_at`; false if it is null."""
     limit = ALLOWED_DELAY_SECONDS * MICROS_PER_SECOND
     return F.coalesce(delay_micros(time).between(0, limit), F.lit(False))
+
+
+def _padded(number: Column, digits: int = 2) -> Column:
+    return F.lpad(number.cast("string"), digits, "0")

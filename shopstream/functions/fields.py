@@ -9,10 +9,11 @@ KNOWN_DEVICES = ("desktop", "mobile", "tablet")
 # A rating is one digit.
 LOWEST_STARS, HIGHEST_STARS = 0, 9
 
-_ITEM_NUMBER = r"\A[0-9]{1,18}\z"
-_RATING = r"\A[0-9]\z"
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_IPV4 = rf"\A{_OCTET}(?:[.]{_OCTET}){{3}}\z"
+# In Java's regular expressions, \d is an ASCII digit.
+_ITEM_NUMBER = r"\A\d{1,18}+\z"
+_RATING = r"\A\d\z"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
 
 def is_item_number(text: Column | str) -> Column:

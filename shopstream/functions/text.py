@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The only characters beyond ASCII whose lower case holds an ASCII letter.
+_LOWERED_TO_ASCII = ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
+
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only spaces."""
@@ -24,10 +27,16 @@ def fingerprint(text: Column | str) -> Column:
     return F.unhex(F.sha2(normalized(text), 256))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text in lower case, in which only ASCII letters have become ASCII letters."""
+    for character in _LOWERED_TO_ASCII:
+        text = F.replace(text, F.lit(character), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.lower(text)
+
+
 def ascii_words(text: Column | str) -> Column:
     """The longest runs of ASCII letters and digits, in order and in lower case."""
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9]+"), 0)
 
 
 def word_pairs(words: Column | str) -> Column:

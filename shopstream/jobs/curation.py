@@ -38,10 +38,20 @@ def enrich_views(spark: SparkSession, views: str, blocked: str, items: str, tabl
 
 
 def label_spam(
-    spark: SparkSession, reviews: str, table: str, path: str, patterns: Sequence[str] = spam.SPAM_PATTERNS
+    spark: SparkSession,
+    reviews: str,
+    table: str,
+    path: str,
+    phrases: Sequence[str] = spam.SPAM_PHRASES,
+    patterns: Sequence[str] = (spam.EMAIL_PATTERN,),
 ) -> None:
-    """Write all reviews as a catalog table, labelled spam if they match one of `patterns` or are copies."""
-    replace_table(spam.label_reviews(read_dataset(spark, reviews, REVIEWS), patterns), table, path)
+    """Write all reviews as a catalog table, each labelled spam or ham.
+
+    A review is spam if its text is a copy of another, contains one of `phrases` in any case, or contains
+    a match of one of the regular expressions in `patterns`.
+    """
+    labelled = spam.label_reviews(read_dataset(spark, reviews, REVIEWS), spam.SpamRules(phrases, patterns))
+    replace_table(labelled, table, path)
 
 
 def _write_sorted_out(typed: DataFrame, accepted: str, quarantine: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Filing events by hour of arrival, and querying those folders with SQL."""
+"""Checking log files, filing events by hour of arrival, and querying those folders with SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.filesystem import FileSystem
 from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, hour_parts
-from shopstream.schemas import EVENTS, Source
+from shopstream.operators.quality import mark_copied_files
+from shopstream.schemas import EVENT_FIELDS, EVENTS, LOG_FILES, Source
 from shopstream.sinks.catalog import register_table
 from shopstream.sinks.files import partitioned_writer, write_json
 from shopstream.sources.datasets import read_dataset
+from shopstream.sources.landing import is_streamed
+from shopstream.sources.logs import describe_log_files
 
 _HOURLY_TRAFFIC = """
-SELECT make_timestamp(int(year), int(month), int(day), int(hour), 0, 0, 'UTC') AS arrival_hour,
+SELECT make_timestamp(year, month, day, hour, 0, 0, 'UTC') AS arrival_hour,
        count(*) AS view_count,
        count(DISTINCT ip) AS ip_count,
        min(event_time) AS first_event,
@@ -26,8 +29,15 @@ GROUP BY year, month, day, hour
 """
 
 
+def audit_logs(spark: SparkSession, source: Source, logs: str) -> DataFrame:
+    """One line per `views` or `reviews` log file: its events, its damaged lines, and whether it is a copy."""
+    return mark_copied_files(describe_log_files(read_dataset(spark, logs, LOG_FILES), EVENT_FIELDS[source]))
+
+
 def land_events(spark: SparkSession, source: Source, events: str, landed: str) -> None:
     """Add a table of `views` or `reviews` to the hourly JSON folders, as if it had been ingested."""
+    if is_streamed(spark, landed):
+        raise ValueError(f"a stream lands under {landed}, so readers would not see files that are added to it")
     rows = read_dataset(spark, events, EVENTS[source]).withColumns(hour_parts("arrived_at"))
     write_json(partitioned_writer(rows, HOUR_COLUMNS), landed, "append")
 
@@ -41,5 +51,4 @@ def register_landed(spark: SparkSession, source: Source, landed: str, table: str
 
 def count_hourly_views(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
     """Views, ips and the span of event times per arrival hour of a month; other months stay unread."""
-    arguments = {"table": table, "year": f"{year:04d}", "month": f"{month:02d}", "epoch_text": EPOCH_TEXT}
-    return spark.sql(_HOURLY_TRAFFIC, args=arguments)
+    return spark.sql(_HOURLY_TRAFFIC, args={"table": table, "year": year, "month": month, "epoch_text": EPOCH_TEXT})

@@ -1,4 +1,4 @@
-"""A spam model learned from moderators' verdicts: naive Bayes on hashed words and word pairs.
+"""A spam model learned from moderators' verdicts: naive Bayes on hashed words.
 
 Training takes one pass, and hashing fixes the size of the model however large the vocabulary grows.
 """
@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import is_blank, normalized, word_pairs
+from shopstream.functions.text import is_blank, normalized
 from shopstream.learning import classifiers
 from shopstream.operators.spam import spam_label
 from shopstream.scratch import materialize
@@ -25,12 +25,12 @@ _SMOOTHING = 0.2
 
 def train(verdicts: DataFrame) -> PipelineModel:
     """A model of the texts of all decided verdicts."""
-    return classifiers.fit(_pipeline(), materialize(_with_terms(_examples(verdicts)).select("terms", "label")))
+    return classifiers.fit(_pipeline(), _examples(verdicts).select(_words("review_text").alias("terms"), "label"))
 
 
 def label_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """The reviews with `spam_score` and `spam_label`. A blank text is ham, with score 0."""
-    scored = classifiers.score(model, _with_terms(reviews))
+    scored = classifiers.score(model, reviews.withColumn("terms", _words("review_text")))
     score = F.when(is_blank("review_text"), 0.0).otherwise(F.col("score"))
     labelled = scored.select(*reviews.columns, score.alias("spam_score"))
     return labelled.withColumn("spam_label", spam_label(F.col("spam_score") >= SPAM_FROM_SCORE))
@@ -49,9 +49,8 @@ def cross_validate(verdicts: DataFrame, folds: int = FOLDS) -> DataFrame:
     """
     fold = classifiers.fold_of(F.coalesce(normalized("review_text"), F.lit("")), folds)
     title_terms = F.transform(_words("review_title"), lambda word: F.concat(F.lit("title:"), word))
-    examples = _with_terms(_examples(verdicts)).select(
-        "label_id", "label", fold.alias("fold"), F.concat("terms", title_terms).alias("terms")
-    )
+    terms = F.concat(_words("review_text"), title_terms)
+    examples = _examples(verdicts).select("label_id", "label", fold.alias("fold"), terms.alias("terms"))
     return classifiers.score_out_of_fold(_pipeline(), materialize(examples), folds).select(
         "label_id",
         F.col("label").alias("is_spam"),
@@ -81,11 +80,5 @@ def _examples(verdicts: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    """Words of any script, with "@" as a word of its own and every number as `0`."""
-    plain = F.regexp_replace(F.coalesce(normalized(text), F.lit("")), "[0-9]+", "0")
-    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|[0@]"), 0)
-
-
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    worded = reviews.withColumn("terms", _words("review_text"))
-    return worded.withColumn("terms", F.concat("terms", word_pairs("terms")))
+    """Words of any script in lower case, with every digit and "@" as a word of its own."""
+    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(r"\p{L}++|[\d@]"), 0)

@@ -4,7 +4,7 @@ No window here runs over an ip's raw events. A timeline is cut into slices that
 own, and only one summary per slice is ordered per ip, which the calendar bounds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER, floor_to
@@ -24,7 +24,8 @@ def sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, threshold
 
     Views within one slice of that length always belong together, so whole slices are chained.
     """
-    slices = with_time(with_ip(views)).groupBy("ip", floor_to("second", gap_seconds)).agg(
+    timed = with_time(with_ip(views))
+    slices = timed.groupBy("ip", floor_to("second", gap_seconds)).agg(
         F.min(F.unix_micros("event_time")).alias("first"),
         F.max(F.unix_micros("event_time")).alias("last"),
         F.count("*").alias("view_count"),
@@ -47,9 +48,8 @@ def sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, threshold
 
 def activity_profiles(views: DataFrame, reviews: DataFrame, blocked: DataFrame) -> DataFrame:
     """One line of evidence per ip that viewed or rated: volume, variety, pace and block status."""
-    volume = with_ip(views).groupBy("ip").agg(
-        F.count("*").alias("view_count"), F.count_distinct(item_number()).alias("item_count")
-    )
+    item_count = F.count_distinct(item_number()).alias("item_count")
+    volume = with_ip(views).groupBy("ip").agg(F.count("*").alias("view_count"), item_count)
     posts = with_ip(reviews).groupBy("ip").agg(F.count("*").alias("review_count"))
     profiles = volume.join(rhythms(views), "ip", "left").join(posts, "ip", "full")
     filled = profiles.fillna(0, ["view_count", "review_count", "item_count", "peak_views"])
@@ -68,41 +68,64 @@ def activity_profiles(views: DataFrame, reviews: DataFrame, blocked: DataFrame)
 
 def rhythms(views: DataFrame) -> DataFrame:
     """Per ip with timed views: `first_view`, `last_view`, `peak_views` and `median_gap_seconds`."""
-    micros = F.col("micros")
-    instants = views_per_instant(views).withColumn("slice", floor_to(micros, _SLICE_MICROS))
-    gap = micros - F.lag("micros").over(Window.partitionBy("ip", "slice").orderBy("micros"))
-    in_second = F.sum("view_count").over(Window.partitionBy("ip", "slice", floor_to(micros, MICROS_PER_SECOND)))
-    instants = materialize(instants.withColumns({"gap": gap, "in_second": in_second}))
-
-    slices = instants.groupBy("ip", "slice").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-    bridge = F.col("first") - F.lag("last").over(Window.partitionBy("ip").orderBy("slice"))
-    repeats = instants.where(F.col("view_count") > 1)
-    gaps = (
-        instants.select("ip", "gap", F.lit(1).alias("times"))
-        .union(slices.select("ip", bridge, F.lit(1)))
-        .union(repeats.select("ip", F.lit(0), F.col("view_count") - 1))
-    )
+    same_second = Window.partitionBy("ip", "slice", floor_to("micros", MICROS_PER_SECOND))
+    instants = materialize(_sliced_instants(views).withColumn("in_second", F.sum("view_count").over(same_second)))
     extremes = instants.groupBy("ip").agg(
         F.timestamp_micros(F.min("micros")).alias("first_view"),
         F.timestamp_micros(F.max("micros")).alias("last_view"),
         F.max("in_second").alias("peak_views"),
     )
-    return extremes.join(_median_gaps(gaps.dropna(subset="gap")), "ip", "left")
 
+    zero_gaps = instants.where(F.col("view_count") > 1).select("ip", F.lit(0), F.col("view_count") - 1)
+    lower_middle = _first_gap(2 * F.col("up_to") >= F.col("gap_count"))
+    upper_middle = _first_gap(2 * F.col("up_to") > F.col("gap_count"))
+    median = ((lower_middle + upper_middle) / (2 * MICROS_PER_SECOND)).alias("median_gap_seconds")
+    medians = _ranked(_gaps(instants).union(zero_gaps)).groupBy("ip").agg(median)
+    return extremes.join(medians, "ip", "left")
+
+
+def steady_ips(views: DataFrame, blocked: DataFrame, min_gaps: int = 15, max_spread: float = 1.5) -> DataFrame:
+    """The ips that view like clockwork, as crawlers do which stay below the limit on purpose.
+
+    A gap is the time between two consecutive, distinct view times. `gap_spread` is the ratio of an ip's
+    third quartile of gaps to its first, so pauses between visits do not hide a steady pace within them.
+    """
+    ranked = _ranked(_gaps(materialize(_sliced_instants(views)))).where(F.col("gap_count") >= min_gaps)
+    first, second, third = (_first_gap(4 * F.col("up_to") >= n * F.col("gap_count")) for n in (1, 2, 3))
+    paces = ranked.groupBy("ip", "gap_count").agg(
+        (second / MICROS_PER_SECOND).alias("usual_gap_seconds"), (third / first).alias("gap_spread")
+    )
+    return mark_blocked_ips(paces.where(F.col("gap_spread") <= max_spread), blocked)
 
-def _median_gaps(gaps: DataFrame) -> DataFrame:
-    """The exact median of each ip's gaps, from their histogram.
+
+def _sliced_instants(views: DataFrame) -> DataFrame:
+    """`views_per_instant` with the `slice` and the `gap` to the instant before, if that is in the same slice."""
+    instants = views_per_instant(views).withColumn("slice", floor_to("micros", _SLICE_MICROS))
+    in_slice = Window.partitionBy("ip", "slice").orderBy("micros")
+    return instants.withColumn("gap", F.col("micros") - F.lag("micros").over(in_slice))
+
+
+def _gaps(instants: DataFrame) -> DataFrame:
+    """Every `gap` between an ip's consecutive instants, within slices and across them, with `times` of 1."""
+    slices = instants.groupBy("ip", "slice").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+    across = F.col("first") - F.lag("last").over(Window.partitionBy("ip").orderBy("slice"))
+    gaps = instants.select("ip", "gap").union(slices.select("ip", across))
+    return gaps.dropna(subset="gap").withColumn("times", F.lit(1))
+
+
+def _ranked(gaps: DataFrame) -> DataFrame:
+    """Each ip's distinct gaps, with its `gap_count` and the number of its gaps `up_to` this length.
 
     An ip's gaps add up to its span of T microseconds, so there are at most sqrt(2T) distinct ones.
     """
     histogram = gaps.groupBy("ip", "gap").agg(F.sum("times").alias("times"))
     ascending = Window.partitionBy("ip").orderBy("gap")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = 2 * F.sum("times").over(ascending) - F.sum("times").over(whole)
-    lower = F.min(F.when(F.col("surplus") >= 0, F.col("gap")))
-    upper = F.min(F.when(F.col("surplus") > 0, F.col("gap")))
-    median = ((lower + upper) / (2 * MICROS_PER_SECOND)).alias("median_gap_seconds")
-    return histogram.withColumn("surplus", surplus).groupBy("ip").agg(median)
+    return histogram.withColumns({"up_to": F.sum("times").over(ascending), "gap_count": F.sum("times").over(whole)})
+
+
+def _first_gap(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("gap")))
 
 
 def views_before_reviews(reviews: DataFrame, views: DataFrame) -> DataFrame:
@@ -130,7 +153,8 @@ def views_before_reviews(reviews: DataFrame, views: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.sum("views")).over(earlier), F.lit(0)).alias("earlier_views"),
         F.max(F.max("seen")).over(earlier).alias("earlier_seen"),
     )
-    answers = within.where("posted").join(carried, [*pair, "slice"]).select(
+    posts = within.where("posted").join(carried, [*pair, "slice"])
+    answers = posts.select(
         *pair,
         "micros",
         (F.col("views") + F.col("earlier_views")).alias("prior_views"),

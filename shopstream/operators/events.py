@@ -36,7 +36,7 @@ def on_time(events: DataFrame) -> DataFrame:
 
 
 def clean(events: DataFrame, blocked: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The events that name an ip which is not blocked. For a stream, see `like` of `lookup_join`."""
+    """The events that name an ip which is not blocked. For `like`, see `lookup_join`."""
     return lookup_join(with_ip(events), blocked.select("ip"), "ip", "left_anti", like).select(*events.columns)
 
 
@@ -53,7 +53,7 @@ def where_ip_not_in(events: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 def mark_blocked(rows: DataFrame, blocked: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add `is_blocked`, which is never null. For a stream, see `like` of `lookup_join`."""
+    """Add `is_blocked`, which is never null. For `like`, see `lookup_join`."""
     marks = blocked.select("ip", F.lit(True).alias("is_blocked"))
     marked = lookup_join(rows, marks, "ip", "left", like)
     return marked.select(*rows.columns, F.isnotnull("is_blocked").alias("is_blocked"))

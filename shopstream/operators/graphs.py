@@ -1,6 +1,6 @@
 """Graph steps as joins and aggregations, with hubs salted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
@@ -9,6 +9,9 @@ from shopstream.scratch import materialize
 # Iterations that one query plan may hold before its lineage is cut.
 ITERATIONS_PER_PLAN = 10
 
+# Merging has stalled if it leaves more than this share of the edges.
+_STALLED_SHARE = 0.75
+
 
 class Bipartite:
     """Distinct edges between two kinds of nodes, along which values are passed back and forth.
@@ -40,12 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels, seed = None, None
     while True:
         leaders = materialize(_leaders(edges, seed))
-        labels = leaders.withColumnRenamed("leader", "component") if labels is None else _follow(labels, "component", leaders)
+        labels = leaders.toDF("node", "component") if labels is None else _follow(labels, "component", leaders)
         edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
         before, remaining = remaining, edges.count()
         if remaining == 0:
             return labels
-        seed = remaining if remaining > 0.75 * before else None
+        seed = remaining if remaining > _STALLED_SHARE * before else None
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -54,11 +57,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
-    def in_order(end: str):
+    """Each `node` with its `leader`, the first of itself and its neighbours by name or by `seed`."""
+
+    def in_order(end: str) -> Column:
         position = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
         return F.struct(position.alias("position"), F.col(end).alias("name"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(in_order("a"), in_order("b")).alias("first"))
+    first = F.least(in_order("a"), in_order("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return offers.groupBy("node").agg(F.min("first")["name"].alias("leader"))
 
 

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.scratch import materialize
+
 # Salting the most frequent 1,000 keys covers every key that has more than 0.1% of the rows.
 _MAX_HOT_KEYS = 1_000
+_MIN_HOT_ROWS = 1_000
 _SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 10
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -22,15 +25,32 @@ def lookup_join(
     """An `inner`, `left`, `left_semi` or `left_anti` join whose left side may be skewed.
 
     A lookup within the session's broadcast limit is broadcast, so the events are not shuffled.
-    Beyond it, one extra pass over the keys of the events finds those that need salting. A stream
-    cannot be measured in advance, so `like` must then be a table with similar keys, such as its past.
+    Beyond it, one extra pass over the keys of the events finds those that need salting. That pass reads
+    `like` instead if it is given: a table with similar keys, such as the input of a costly step or the
+    past of a stream, which cannot be measured in advance.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _as_list(keys)
     if fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), keys, how)
     return salted_join(events, lookup, keys, hot_keys(events if like is None else like, keys), how)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: str | Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """`lookup_join` of rows with an aggregate of their own groups, whose column `size` counts the rows.
+
+    An aggregate is often far smaller than its estimate, so one that seems too large to broadcast is
+    stored and measured. Its sizes then tell which keys are hot, and the rows need no extra pass.
+    """
+    keys = _as_list(keys)
+    if not fits_broadcast(groups):
+        groups = materialize(groups)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), keys, how)
+    return salted_join(rows, groups, keys, _largest(groups, keys, F.col(size)), how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -38,10 +58,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(events: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. They steer where rows are joined, never which."""
-    counts = events.sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key for row in frequent.collect()]
+    """Hashes of the most frequent keys, judged by a sample. They steer where rows are joined, never which."""
+    sampled = events.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    return _largest(sampled, keys, F.col("count") / _SAMPLED_SHARE)
 
 
 def salted_join(
@@ -59,10 +78,19 @@ def salted_join(
     """
     if not hot:
         return events.join(lookup, list(keys), how)
-    salts = 4 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(list(hot))
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     one_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = events.withColumn(_SALT, one_salt)
     return salted.join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
+
+
+def _largest(groups: DataFrame, keys: Sequence[str], size: Column) -> list[int]:
+    leading = groups.where(size >= _MIN_HOT_ROWS).orderBy(size.desc()).limit(_MAX_HOT_KEYS)
+    return [key for (key,) in leading.select(F.xxhash64(*keys)).collect()]
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

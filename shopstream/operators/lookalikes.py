@@ -5,6 +5,8 @@ share one, unrelated texts almost never, and only texts that share one are compa
 just qualifies is missed about twice in a thousand times; texts with the same words never are.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,45 +33,60 @@ def spam_lookalikes(reviews: DataFrame, verdicts: DataFrame) -> DataFrame:
     settles a campaign of any size in linear time. Only texts still without a match meet the others.
     """
     distinct_texts = reviews.groupBy("review_text").agg(F.count("*").alias("review_count"))
-    texts = _signed(_with_words(distinct_texts).withColumn("text_id", F.xxhash64("review_text")))
-    spam = _signed(_with_words(verdicts.where("is_spam")).groupBy("words").agg(F.min("label_id").alias("label_id")))
+    texts = _signed(distinct_texts.withColumns({"text_id": F.xxhash64("review_text"), "words": _word_set()}))
+    spam_texts = verdicts.where("is_spam").withColumn("words", _word_set())
+    spam = _signed(spam_texts.groupBy("words").agg(F.min("label_id").alias("label_id")))
 
-    members = spam.select("label_id", F.explode("signatures").alias("signature"))
+    signature = F.explode("signatures").alias("signature")
+    members = spam.select("label_id", signature)
     buckets = members.groupBy("signature").agg(F.min("label_id").alias("label_id"), F.count("*").alias("size"))
-    hits = materialize(lookup_join(texts.select("text_id", F.explode("signatures").alias("signature")), buckets, "signature"))
+    hits = materialize(lookup_join(texts.select("text_id", signature), buckets, "signature"))
     matched = materialize(_best_matches(hits, texts, spam))
 
     unmatched = texts.join(matched, "review_text", "left_anti")
     open_hits = hits.where(F.col("size") > 1).join(unmatched, "text_id", "left_semi").select("text_id", "signature")
-    return matched.unionByName(_best_matches(lookup_join(open_hits, members, "signature"), unmatched, spam))
+    candidates = lookup_join(open_hits, members, "signature", like=hits)
+    return matched.unionByName(_best_matches(candidates, unmatched, spam))
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    words = F.sort_array(F.array_distinct(ascii_words("review_text")))
-    return texts.withColumn("words", words)
+def _word_set() -> Column:
+    return F.sort_array(F.array_distinct(ascii_words("review_text")))
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """The texts with enough words, with their `signatures`."""
-    length = F.size("words")
+    """The texts with enough `words`, stored with their `signatures`."""
+    length, hashes = F.size("words"), F.transform("words", lambda word: F.xxhash64(word))
+    short = _signatures(F.when(length.between(MIN_WORDS, _LONGEST_SHORT_TEXT), hashes), _SHORT_SIGNATURE_WORDS)
+    long = _signatures(F.when(length >= _SHORTEST_LONG_TEXT, hashes), _LONG_SIGNATURE_WORDS)
+    return materialize(texts.withColumn("signatures", F.concat(short, long))).where(length >= MIN_WORDS)
 
-    def signatures(word_count: int, applies: Column) -> Column:
-        def signature(order: Column) -> Column:
-            places = F.transform("words", lambda word: F.xxhash64(order, word))
-            return F.xxhash64(F.slice(F.sort_array(places), 1, word_count))
 
-        return F.when(applies, F.transform(F.sequence(F.lit(1), F.lit(_WORD_ORDERS)), signature)).otherwise(F.array())
+def _signatures(word_hashes: Column, word_count: int) -> Column:
+    """For each order, the sum of the places of a text's first `word_count` words; none for a null text."""
+    # Multiplying by an odd number permutes the 64-bit hashes, so each such number stands for an order.
+    orders = np.random.default_rng(seed=0).integers(2**63, size=_WORD_ORDERS) | 1
 
-    short = signatures(_SHORT_SIGNATURE_WORDS, length.between(MIN_WORDS, _LONGEST_SHORT_TEXT))
-    long = signatures(_LONG_SIGNATURE_WORDS, length >= _SHORTEST_LONG_TEXT)
-    return materialize(texts.withColumn("signatures", F.concat(short, long))).where(length >= MIN_WORDS)
+    @F.arrow_udf("array<bigint>")
+    def sign(texts: pa.Array) -> pa.Array:
+        hashes, starts = texts.values.to_numpy(), texts.offsets.to_numpy()
+        lengths = np.diff(starts)
+        sums = np.empty((len(texts), len(orders)), np.int64)
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            words = hashes[starts[rows, None] + np.arange(length)]
+            for column, order in enumerate(orders):
+                sums[rows, column] = np.partition(words * order, word_count - 1)[:, :word_count].sum(axis=1)
+        ends = np.cumsum(lengths > 0) * len(orders)
+        return pa.ListArray.from_arrays(np.append(0, ends), sums[lengths > 0].ravel())
+
+    return sign(word_hashes)
 
 
 def _best_matches(candidates: DataFrame, texts: DataFrame, spam: DataFrame) -> DataFrame:
     """For each text the most similar of its candidates, if that one qualifies."""
     pairs = materialize(candidates.select("text_id", "label_id").distinct())
     with_spam = lookup_join(pairs, spam.select("label_id", F.col("words").alias("spam_words")), "label_id")
-    compared = lookup_join(with_spam, texts.drop("signatures"), "text_id").select(
+    compared = lookup_join(with_spam, texts.drop("signatures"), "text_id", like=pairs).select(
         "review_text",
         "review_count",
         "label_id",

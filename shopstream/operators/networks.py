@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.text import normalized
 from shopstream.operators.events import mark_blocked, mark_blocked_ips, with_ip, with_item, with_time
 from shopstream.operators.graphs import ITERATIONS_PER_PLAN, Bipartite, connected_components
-from shopstream.operators.joins import lookup_join
+from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.spam import keyed_texts
 from shopstream.scratch import materialize
 
@@ -26,7 +26,7 @@ def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
     """
     visits = materialize(with_item(with_time(with_ip(views))).select("ip", *_MOMENT).distinct())
     crowds = visits.groupBy(*_MOMENT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = materialize(lookup_join(visits, crowds, _MOMENT))
+    shared = materialize(join_groups(visits, crowds, _MOMENT, size="crowd"))
 
     order = F.struct("crowd", *_MOMENT)
     place = F.row_number().over(Window.partitionBy("ip").orderBy(order.desc()))
@@ -38,7 +38,7 @@ def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
     candidates = met.select("ip_a", "ip_b").distinct()
     both_ways = candidates.toDF("ip", "other").union(candidates.select("ip_b", "ip_a"))
     probes = lookup_join(both_ways, held_back, "ip")
-    confirmed = lookup_join(probes, shared.select(F.col("ip").alias("other"), *_MOMENT), ["other", *_MOMENT], "left_semi")
+    confirmed = lookup_join(probes, shared.withColumnRenamed("ip", "other"), ["other", *_MOMENT], "left_semi")
     meetings = met.union(confirmed.select(F.least("ip", "other"), F.greatest("ip", "other"), *_MOMENT)).distinct()
     pairs = meetings.groupBy("ip_a", "ip_b").agg(
         F.count("*").alias("shared_moments"), F.count_distinct("item_id").alias("shared_items")
@@ -55,7 +55,8 @@ def _meetings(visits: DataFrame) -> DataFrame:
     def side(name: str, row: Column, column: Column) -> DataFrame:
         return visits.select(F.col("ip").alias(name), *_MOMENT, row.alias("tile_row"), column.alias("tile_column"))
 
-    met = side("ip_a", own_tile, every_tile).join(side("ip_b", every_tile, own_tile), [*_MOMENT, "tile_row", "tile_column"])
+    rows, columns = side("ip_a", own_tile, every_tile), side("ip_b", every_tile, own_tile)
+    met = rows.join(columns, [*_MOMENT, "tile_row", "tile_column"])
     return met.where(F.col("ip_a") < F.col("ip_b")).select("ip_a", "ip_b", *_MOMENT)
 
 
@@ -68,12 +69,13 @@ def posting_rings(reviews: DataFrame, blocked: DataFrame, min_length: int = 40)
     long_enough = F.length(normalized("review_text")) >= min_length
     posts = materialize(keyed_texts(with_ip(reviews).where(long_enough)).select("text_key", "ip").distinct())
     hubs = posts.groupBy("text_key").agg(F.min("ip").alias("b"), F.count("*").alias("ips")).where(F.col("ips") > 1)
-    links = lookup_join(posts, hubs, "text_key").select(F.col("ip").alias("a"), "b")
+    links = join_groups(posts, hubs, "text_key", size="ips").select(F.col("ip").alias("a"), "b")
     members = materialize(mark_blocked_ips(connected_components(links).withColumnRenamed("node", "ip"), blocked))
     rings = members.groupBy("component").agg(
         F.min("ip").alias("ring_id"), F.count("*").alias("ring_size"), F.count_if("is_blocked").alias("blocked_members")
     )
-    return lookup_join(members, rings, "component").select("ip", "ring_id", "ring_size", "blocked_members")
+    described = join_groups(members, rings, "component", size="ring_size")
+    return described.select("ip", "ring_id", "ring_size", "blocked_members")
 
 
 def suspicion_scores(views: DataFrame, blocked: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

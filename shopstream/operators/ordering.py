@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators.joins import lookup_join
+from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.scratch import materialize
 
 # Percentile search fixes this many bits of the answer at a time.
@@ -18,22 +18,33 @@ def top(rows: DataFrame, limit: int, order: Sequence[Column | str], rank_name: s
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), "*")
 
 
+def top_within(rows: DataFrame, group: str, limit: int, order: Sequence[Column | str], rank_name: str) -> DataFrame:
+    """`top` of each `group`. Spark applies such a limit before the shuffle, so no group is gathered whole."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    numbered = rows.select(group, place.alias(rank_name), *rows.drop(group).columns)
+    return numbered.where(F.col(rank_name) <= limit)
+
+
 def with_share(counts: DataFrame, count_name: str, share_name: str) -> DataFrame:
     """Add each count's part of the sum of all counts."""
     total = counts.agg(F.sum(count_name)).scalar()
     return counts.withColumn(share_name, F.col(count_name) / total)
 
 
-def rank_by_count(rows: DataFrame, count_name: str, rank_name: str, within: Sequence[str] = ()) -> DataFrame:
-    """The rank of each distinct count: 1 plus the number of rows with a higher one.
+def with_ranks(rows: DataFrame, **rankings: Sequence[str]) -> DataFrame:
+    """Add a rank under each given name: 1 plus the number of rows in the same group with a higher count.
 
-    Only distinct counts are ordered, and counts that add up to N have at most sqrt(2N) distinct
-    values. Join the result to the rows on `within` and the count.
+    A ranking lists the columns of the group, if any, and then the count. Only distinct counts are
+    ordered, and counts that add up to N have at most sqrt(2N) distinct values.
     """
-    ties = rows.groupBy(*within, count_name).agg(F.count("*").alias("ties"))
-    descending = Window.partitionBy(*within).orderBy(F.desc(count_name))
-    rank = F.sum("ties").over(descending) - F.col("ties") + 1
-    return ties.select(*within, count_name, rank.alias(rank_name))
+    ranked = rows
+    for name, keys in rankings.items():
+        *group, count = keys
+        descending = Window.partitionBy(*group).orderBy(F.desc(count))
+        rank = F.sum("ties").over(descending) - F.col("ties") + 1
+        ranks = rows.groupBy(*keys).agg(F.count("*").alias("ties")).withColumn(name, rank)
+        ranked = join_groups(ranked, ranks, keys, size="ties").drop("ties")
+    return ranked.select(*rows.columns, *rankings)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -43,7 +54,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     before it. The table of shifts has one row per shuffle partition.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_mark": F.monotonically_increasing_id()}))
+    marks = {"_range": F.spark_partition_id(), "_mark": F.monotonically_increasing_id()}
+    marked = materialize(ranges.withColumns(marks))
     sizes = marked.groupBy("_range").agg(F.count("*").alias("size"), F.max("_mark").alias("last_mark"))
     shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last_mark")
     shifts = sizes.select("_range", shift.alias("_shift"))
@@ -59,9 +71,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     """
     rows = rows.select(*keys, value).dropna(subset=value)
     coarse = materialize(rows.groupBy(*keys, F.shiftright(value, _DIGIT_BITS).alias("prefix")).count())
-    coarsest = coarse.groupBy(*keys, F.shiftright("prefix", _DIGIT_BITS).alias("prefix")).agg(
-        F.sum("count").alias("count")
-    )
+    parent = F.shiftright("prefix", _DIGIT_BITS)
+    coarsest = coarse.groupBy(*keys, parent.alias("prefix")).agg(F.sum("count").alias("count"))
     wanted = (
         coarsest.withColumn("total", F.sum("count").over(Window.partitionBy(*keys)))
         .withColumn("percent", F.explode(F.lit(list(percents))))
@@ -69,8 +80,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     )
 
     def below(finer: DataFrame, found: DataFrame) -> DataFrame:
-        children = finer.withColumn("parent", F.shiftright("prefix", _DIGIT_BITS))
-        return lookup_join(children, materialize(found).withColumnRenamed("prefix", "parent"), [*keys, "parent"])
+        parents = materialize(found).withColumnRenamed("prefix", "parent")
+        return lookup_join(finer.withColumn("parent", parent), parents, [*keys, "parent"])
 
     found = _prefix_at_rank(below(coarse, _prefix_at_rank(wanted, keys)), keys)
     values = below(rows.withColumnRenamed(value, "prefix"), found)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.clock import event_time
 from shopstream.operators.events import mark_blocked, with_date, with_item
 from shopstream.operators.items import unpadded, with_catalog
-from shopstream.operators.joins import lookup_join
-from shopstream.operators.ordering import rank_by_count, top, with_share
+from shopstream.operators.ordering import top, top_within, with_ranks, with_share
 from shopstream.scratch import materialize
 
 TOP_SIZE = 10
@@ -28,7 +27,8 @@ def views_per_catalog_item(views: DataFrame, items: DataFrame) -> DataFrame:
 
 def daily_item_views(views: DataFrame) -> DataFrame:
     """`view_count` and `last_arrival` per event date and item."""
-    return with_item(with_date(views)).groupBy("event_date", "item_id").agg(
+    dated = with_item(with_date(views))
+    return dated.groupBy("event_date", "item_id").agg(
         F.count("*").alias("view_count"), F.max("arrived_at").alias("last_arrival")
     )
 
@@ -58,10 +58,9 @@ def device_shares(views: DataFrame) -> DataFrame:
 def top_items_per_category(views: DataFrame, items: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     """The items ranked up to `limit` in their category, ties included, with their rank in the shop."""
     counts = materialize(views_per_catalog_item(views, items))
-    in_category = rank_by_count(counts, "view_count", "category_rank", ["category"])
-    leading = lookup_join(counts, in_category.where(F.col("category_rank") <= limit), ["category", "view_count"])
-    ranked = lookup_join(leading, rank_by_count(counts, "view_count", "shop_rank"), "view_count")
-    return ranked.select("item_id", "category", "view_count", "shop_rank", "category_rank")
+    ranked = with_ranks(counts, shop_rank=["view_count"], category_rank=["category", "view_count"])
+    leading = ranked.where(F.col("category_rank") <= limit)
+    return leading.select("item_id", "category", "view_count", "shop_rank", "category_rank")
 
 
 def rank_shifts(views: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -71,10 +70,8 @@ def rank_shifts(views: DataFrame, blocked: DataFrame) -> DataFrame:
     counts = materialize(
         marked.groupBy("item_id").agg(F.count("*").alias("raw_views"), F.count_if(is_clean).alias("clean_views"))
     )
-    ranked = lookup_join(counts, rank_by_count(counts, "raw_views", "raw_rank"), "raw_views")
-    ranked = lookup_join(ranked, rank_by_count(counts, "clean_views", "clean_rank"), "clean_views")
-    lost = (F.col("clean_rank") - F.col("raw_rank")).alias("places_lost")
-    return ranked.select("item_id", "raw_views", "clean_views", "raw_rank", "clean_rank", lost)
+    ranked = with_ranks(counts, raw_rank=["raw_views"], clean_rank=["clean_views"])
+    return ranked.withColumn("places_lost", F.col("clean_rank") - F.col("raw_rank"))
 
 
 def trending_items(views: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
@@ -82,14 +79,12 @@ def trending_items(views: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     day_before = Window.partitionBy("item_id").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
     gains = (
         daily_item_views(views)
+        .drop("last_arrival")
         .withColumn("previous_views", F.coalesce(F.sum("view_count").over(day_before), F.lit(0)))
         .withColumn("view_gain", F.col("view_count") - F.col("previous_views"))
         .where(F.col("view_gain") > 0)
     )
-    # Spark applies this limit on the row number before the shuffle, so no date gathers all its items.
-    place = F.row_number().over(Window.partitionBy("event_date").orderBy(F.desc("view_gain"), "item_id"))
-    leading = gains.withColumn("trend_rank", place).where(F.col("trend_rank") <= limit)
-    return leading.select("event_date", "trend_rank", "item_id", "view_count", "previous_views", "view_gain")
+    return top_within(gains, "event_date", limit, [F.desc("view_gain"), "item_id"], "trend_rank")
 
 
 def category_device_cube(views: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from shopstream.functions import clock, fields
 from shopstream.functions.clock import ALLOWED_DELAY_SECONDS, MICROS_PER_SECOND, utc_date
 from shopstream.functions.text import has_content, is_blank
 from shopstream.operators.events import tagged, with_time
-from shopstream.operators.joins import lookup_join
+from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.ordering import exact_percentiles
+from shopstream.scratch import materialize
 
 DELAY_PERCENTS = (50, 95, 99)
 
@@ -54,7 +55,9 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
         F.struct(*reviews.columns).alias("raw"),
     )
     reason = (
-        F.when(F.isnull("event_time"), "bad_time").when(F.isnull("item_id"), "bad_item").when(F.isnull("stars"), "bad_stars")
+        F.when(F.isnull("event_time"), "bad_time")
+        .when(F.isnull("item_id"), "bad_item")
+        .when(F.isnull("stars"), "bad_stars")
     )
     return typed.withColumns({"has_content": has_content(), "reject_reason": reason})
 
@@ -68,6 +71,19 @@ def collapse_redeliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def mark_copied_files(described: DataFrame) -> DataFrame:
+    """Give each of `describe_log_files` the name of the earlier file that it is a `copy_of`, if any.
+
+    Landing takes such a file like any other, so its events count twice. Files without events are no copies.
+    """
+    files = materialize(described)
+    first = F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original")
+    groups = files.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    is_copy = (F.col("event_count") > 0) & (F.col("original") != F.col("file_name"))
+    matched = join_groups(files, groups, "digest", size="copies", how="left")
+    return matched.select(*files.drop("digest").columns, F.when(is_copy, F.col("original")).alias("copy_of"))
+
+
 def field_quality(views: DataFrame, reviews: DataFrame) -> DataFrame:
     """Null, blank, valid and malformed values per source, arrival date and field."""
     return tagged(_field_quality(views), _field_quality(reviews))
@@ -88,7 +104,8 @@ def _field_quality(events: DataFrame) -> DataFrame:
         F.array(*tallies).alias("tallies"), F.count("*").alias("total")
     )
     malformed = F.col("total") - F.col("null_count") - F.col("blank_count") - F.col("valid_count")
-    return daily.select("arrival_date", F.inline("tallies"), "total").withColumn("malformed_count", malformed).drop("total")
+    per_field = daily.select("arrival_date", F.inline("tallies"), "total")
+    return per_field.withColumn("malformed_count", malformed).drop("total")
 
 
 def delay_profile(views: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -104,11 +121,13 @@ def delay_profile(views: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count_if(delay > ALLOWED_DELAY_SECONDS * MICROS_PER_SECOND).alias("late_count"),
         (F.max(delay) / MICROS_PER_SECOND).alias("max_seconds"),
     )
-    names = {percent: f"p{percent}_seconds" for percent in DELAY_PERCENTS}
-    percentiles = exact_percentiles(delays, group, "delay", DELAY_PERCENTS).groupBy(*group).agg(
-        *(F.max(F.when(F.col("percent") == percent, delay / MICROS_PER_SECOND)).alias(name) for percent, name in names.items())
+    columns = {f"p{percent}_seconds": F.when(F.col("percent") == percent, delay) for percent in DELAY_PERCENTS}
+    found = exact_percentiles(delays, group, "delay", DELAY_PERCENTS)
+    percentiles = found.groupBy(*group).agg(
+        *((F.max(micros) / MICROS_PER_SECOND).alias(name) for name, micros in columns.items())
     )
-    return counts.join(percentiles, group).select(*group, "row_count", "early_count", "late_count", *names.values(), "max_seconds")
+    profile = counts.join(percentiles, group)
+    return profile.select(*group, "row_count", "early_count", "late_count", *columns, "max_seconds")
 
 
 def filter_balance(events: DataFrame, kept: DataFrame, blocked: DataFrame) -> DataFrame:

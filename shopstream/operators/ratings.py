@@ -4,8 +4,6 @@ A rating is accepted if its review has a title, a text, an item and a number of
 comes from an ip that is not blocked.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +12,10 @@ from shopstream.functions.text import has_content
 from shopstream.operators.events import clean, mark_blocked, with_date, with_ip, with_item
 from shopstream.operators.graphs import ITERATIONS_PER_PLAN, Bipartite
 from shopstream.operators.items import unpadded
-from shopstream.operators.ordering import with_share
-from shopstream.operators.popularity import views_per_item
-from shopstream.operators.spam import SPAM_PATTERNS, advertises, keyed_texts, labelled_spam
+from shopstream.operators.joins import join_groups
+from shopstream.operators.ordering import top_within, with_share
+from shopstream.operators.popularity import TOP_SIZE, views_per_item
+from shopstream.operators.spam import HAM, SHOP_RULES, SpamRules, judge_reviews, keyed_texts
 from shopstream.scratch import materialize
 
 
@@ -25,27 +24,34 @@ def with_rating(reviews: DataFrame) -> DataFrame:
     return with_item(reviews).where(is_rating("stars")).withColumn("stars", F.col("stars").try_cast("int"))
 
 
-def rating_offers(reviews: DataFrame, patterns: Iterable[str] = SPAM_PATTERNS) -> DataFrame:
+def rating_offers(
+    reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES, like: DataFrame | None = None
+) -> DataFrame:
     """Per review with a text: `text_key`, and the `item_id` and `stars` that count unless it is copied.
 
-    Both are null where the review fails for another reason. The input needs `is_blocked`.
+    Both are null where the review fails for another reason. For `like`, see `lookup_join`.
     """
-    readable = F.isnotnull(item_number()) & F.isnotnull(rating())
-    eligible = F.isnotnull("ip") & ~F.col("is_blocked") & has_content() & readable & ~advertises(patterns)
-    return keyed_texts(reviews).withColumn("eligible", eligible).select(
+    offers = keyed_texts(reviews).select(
         "text_key",
-        F.when(F.col("eligible"), F.col("item_id").try_cast("bigint")).alias("item_id"),
-        F.when(F.col("eligible"), F.col("stars").try_cast("int")).alias("stars"),
+        "ip",
+        item_number().alias("item_id"),
+        rating().alias("stars"),
+        (has_content() & ~rules.hit()).alias("reads_honest"),
     )
+    marked = mark_blocked(offers, blocked, reviews if like is None else like)
+    is_complete = F.isnotnull("ip") & F.isnotnull("item_id") & F.isnotnull("stars")
+    counts = is_complete & F.col("reads_honest") & ~F.col("is_blocked")
+    return marked.select("text_key", *(F.when(counts, F.col(name)).alias(name) for name in ("item_id", "stars")))
 
 
-def accepted_ratings(reviews: DataFrame, blocked: DataFrame, patterns: Iterable[str] = SPAM_PATTERNS) -> DataFrame:
+def accepted_ratings(reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
     """`item_id` and `stars` of every accepted rating.
 
     Only a text that occurs once can count, so its rating rides along while copies are counted. The
     texts are read once and are never shuffled.
     """
-    per_text = rating_offers(mark_blocked(reviews, blocked), patterns).groupBy("text_key").agg(
+    offers = rating_offers(reviews, blocked, rules)
+    per_text = offers.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.max("item_id").alias("item_id"), F.max("stars").alias("stars")
     )
     return per_text.where((F.col("copies") == 1) & F.isnotnull("stars")).select("item_id", "stars")
@@ -53,7 +59,7 @@ def accepted_ratings(reviews: DataFrame, blocked: DataFrame, patterns: Iterable[
 
 def labelled_ratings(labelled: DataFrame) -> DataFrame:
     """`accepted_ratings` of reviews that have been labelled and cleaned before."""
-    return with_rating(labelled.where(~labelled_spam() & has_content())).select("item_id", "stars")
+    return with_rating(labelled.where((F.col("spam_label") == HAM) & has_content())).select("item_id", "stars")
 
 
 def average_ratings(ratings: DataFrame) -> DataFrame:
@@ -61,9 +67,33 @@ def average_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count("*").alias("rating_count"), F.avg("stars").alias("avg_rating"))
 
 
+def best_rated(ratings: DataFrame, items: DataFrame, limit: int = TOP_SIZE, prior_votes: int = 5) -> DataFrame:
+    """The best rated items of each category, where a single rave does not beat many good ratings.
+
+    An item's `fair_rating` is its mean after `prior_votes` more ratings at its category's mean.
+    Ties go to the smaller id.
+    """
+    per_item = ratings.groupBy("item_id").agg(F.count("*").alias("rating_count"), F.sum("stars").alias("star_sum"))
+    rated = materialize(per_item.join(unpadded(items.select("item_id", "title", "category")), "item_id"))
+    categories = rated.groupBy("category").agg(
+        F.count("*").alias("rated_items"), (F.sum("star_sum") / F.sum("rating_count")).alias("category_avg")
+    )
+    stars, votes = F.col("star_sum"), F.col("rating_count")
+    scored = join_groups(rated, categories, "category", size="rated_items").select(
+        "category",
+        "item_id",
+        "title",
+        "rating_count",
+        (stars / votes).alias("avg_rating"),
+        ((stars + prior_votes * F.col("category_avg")) / (votes + prior_votes)).alias("fair_rating"),
+    )
+    return top_within(scored, "category", limit, [F.desc("fair_rating"), "item_id"], "rating_rank")
+
+
 def star_distribution(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Count and share of every number of stars, given or not, in each category that has ratings."""
-    per_item = ratings.groupBy("item_id", "stars").count().join(unpadded(items.select("item_id", "category")), "item_id")
+    categories = unpadded(items.select("item_id", "category"))
+    per_item = ratings.groupBy("item_id", "stars").count().join(categories, "item_id")
     bars = [
         F.struct(
             F.lit(stars).alias("stars"),
@@ -76,25 +106,27 @@ def star_distribution(ratings: DataFrame, items: DataFrame) -> DataFrame:
     return rows.withColumn("review_share", F.col("review_count") / F.col("total")).drop("total")
 
 
-def exclusion_funnel(labelled: DataFrame, blocked: DataFrame) -> DataFrame:
+def exclusion_funnel(reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
     """How many reviews are `rated`, and how many fail at each earlier hurdle."""
     outcome = (
         F.when(F.isnull("ip"), "no_ip")
         .when(F.col("is_blocked"), "blocked")
-        .when(labelled_spam(), "spam")
-        .when(~has_content(), "blank")
+        .when(F.col("is_spam"), "spam")
+        .when(~F.col("has_content"), "blank")
         .when(F.isnull(item_number()), "bad_item")
         .when(F.isnull(rating()), "bad_stars")
         .otherwise("rated")
     )
-    counts = mark_blocked(labelled, blocked).groupBy(outcome.alias("outcome")).agg(F.count("*").alias("review_count"))
+    marked = mark_blocked(judge_reviews(reviews, rules), blocked, like=reviews)
+    counts = marked.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("review_count"))
     return with_share(counts, "review_count", "review_share")
 
 
-def spam_effect(labelled: DataFrame) -> DataFrame:
+def spam_effect(reviews: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
     """For each item rated by spam, its mean rating over all reviews, over spam and over the rest."""
-    is_spam, stars = labelled_spam(), F.col("stars")
-    per_item = with_rating(labelled.where(has_content())).groupBy("item_id").agg(
+    rated = with_rating(judge_reviews(reviews, rules).where("has_content"))
+    is_spam, stars = F.col("is_spam"), F.col("stars")
+    per_item = rated.groupBy("item_id").agg(
         F.count_if(is_spam).alias("spam_count"),
         F.count_if(~is_spam).alias("ham_count"),
         F.avg(stars).alias("avg_all"),
@@ -104,12 +136,15 @@ def spam_effect(labelled: DataFrame) -> DataFrame:
     return per_item.where(F.col("spam_count") > 0)
 
 
-def scorecards(items: DataFrame, views: DataFrame, labelled: DataFrame, blocked: DataFrame) -> DataFrame:
+def scorecards(
+    items: DataFrame, views: DataFrame, reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES
+) -> DataFrame:
     """Every catalog item with its clean views, its clean reviews, the spam among them and its rating."""
-    reviewed = with_item(clean(labelled, blocked)).groupBy("item_id").agg(
+    posted = with_item(clean(judge_reviews(reviews, rules), blocked, like=reviews))
+    reviewed = posted.groupBy("item_id").agg(
         F.count("*").alias("review_count"),
-        F.count_if(labelled_spam()).alias("spam_count"),
-        F.avg(F.when(~labelled_spam() & has_content(), rating())).alias("avg_rating"),
+        F.count_if("is_spam").alias("spam_count"),
+        F.avg(F.when(~F.col("is_spam") & F.col("has_content"), rating())).alias("avg_rating"),
     )
     return (
         unpadded(items.select("item_id", "category"))
@@ -121,7 +156,8 @@ def scorecards(items: DataFrame, views: DataFrame, labelled: DataFrame, blocked:
 
 def bombing_days(reviews: DataFrame, min_ips: int = 5, min_other: int = 5, min_shift: int = 3) -> DataFrame:
     """The days on which many ips rated an item at least `min_shift` stars off its mean on other days."""
-    daily = with_rating(with_date(with_ip(reviews))).groupBy("item_id", "event_date").agg(
+    rated = with_rating(with_date(with_ip(reviews)))
+    daily = rated.groupBy("item_id", "event_date").agg(
         F.count("*").alias("review_count"), F.count_distinct("ip").alias("ip_count"), F.sum("stars").alias("day_stars")
     )
     all_days = Window.partitionBy("item_id")

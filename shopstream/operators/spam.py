@@ -3,7 +3,8 @@
 Copies are looked for among all reviews given, so label first and filter afterwards.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -12,94 +13,114 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import event_time
 from shopstream.functions.fields import item_number
-from shopstream.functions.text import ascii_words, fingerprint, is_blank, normalized, word_pairs
-from shopstream.operators.events import clean
-from shopstream.operators.joins import lookup_join
-
-# Java regular expressions by rule name; their (?i) ignores ASCII case only. One character before the
-# "@" finds the same addresses as a whole local part would, without rescanning long words.
-SPAM_RULES = {
-    "buy now": "(?i)buy now",
-    "click here": "(?i)click here",
-    "free": "(?i)free",
-    "subscribe": "(?i)subscribe",
-    "email": "[A-Za-z0-9._-]@[A-Za-z0-9-]+[.][A-Za-z]{2,}",
-}
-SPAM_PATTERNS = tuple(SPAM_RULES.values())
+from shopstream.functions.text import (
+    ascii_lower,
+    ascii_words,
+    fingerprint,
+    has_content,
+    is_blank,
+    normalized,
+    word_pairs,
+)
+from shopstream.operators.events import with_ip
+from shopstream.operators.joins import join_groups
 
 SPAM, HAM = "spam", "ham"
 
+# What advertising texts contain: one of these phrases, or an e-mail address. One character before the
+# "@" finds the same addresses as a whole local part would, without rescanning long words.
+SPAM_PHRASES = ("buy now", "click here", "free", "subscribe")
+EMAIL_PATTERN = "[A-Za-z0-9._-]@[A-Za-z0-9-]+[.][A-Za-z]{2,}"
 
-def advertises(patterns: Iterable[str] = SPAM_PATTERNS) -> Column:
-    """Whether `review_text` is not blank and contains one of the patterns."""
-    hits = (F.col("review_text").rlike(pattern) for pattern in patterns)
-    return ~is_blank("review_text") & reduce(or_, hits, F.lit(False))
 
+@dataclass(frozen=True)
+class SpamRules:
+    """Plain `phrases`, which match in any case and inside words, and Java regular expressions."""
 
-def spam_label(is_spam: Column) -> Column:
-    return F.when(is_spam, SPAM).otherwise(HAM)
+    phrases: Sequence[str] = ()
+    patterns: Sequence[str] = ()
 
+    def hit(self) -> Column:
+        """Whether `review_text` is not blank and contains one of the phrases or patterns."""
+        lowered = ascii_lower("review_text")
+        hits = [lowered.contains(phrase.lower()) for phrase in self.phrases]
+        hits += [F.col("review_text").rlike(pattern) for pattern in self.patterns]
+        return ~is_blank("review_text") & reduce(or_, hits, F.lit(False))
 
-def labelled_spam() -> Column:
-    """Whether a row of `label_reviews` is spam."""
-    return F.col("spam_label") == SPAM
 
+SHOP_RULES = SpamRules(SPAM_PHRASES, [EMAIL_PATTERN])
+RULES_BY_NAME = {
+    **{phrase: SpamRules(phrases=[phrase]) for phrase in SPAM_PHRASES},
+    "email": SpamRules(patterns=[EMAIL_PATTERN]),
+}
 
-def with_text_key(reviews: DataFrame) -> DataFrame:
-    """Add `text_key`, which copies of a text share; it is null for blank texts."""
-    return reviews.withColumn("text_key", F.when(~is_blank("review_text"), fingerprint("review_text")))
+
+def spam_label(is_spam: Column) -> Column:
+    """`SPAM` where the condition holds, else `HAM`."""
+    return F.when(is_spam, SPAM).otherwise(HAM)
 
 
 def keyed_texts(reviews: DataFrame) -> DataFrame:
-    """The reviews whose text is not blank, with their `text_key`."""
+    """The reviews whose text is not blank, with the `text_key` that copies of a text share."""
     return reviews.where(~is_blank("review_text")).withColumn("text_key", fingerprint("review_text"))
 
 
 def mark_copies(reviews: DataFrame) -> DataFrame:
     """Add `is_copied`: whether the text is not blank and occurs in another row too."""
-    repeated = keyed_texts(reviews).groupBy("text_key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    marked = lookup_join(with_text_key(reviews), repeated, "text_key", "left")
+    keyed = reviews.withColumn("text_key", F.when(~is_blank("review_text"), fingerprint("review_text")))
+    # Blank texts stay in as the null key, which matches nothing but may well be the hottest.
+    repeated = _repeated_texts(keyed, min_copies=2)
+    marked = join_groups(keyed, repeated, "text_key", size="copies", how="left")
     return marked.select(*reviews.columns, F.isnotnull("copies").alias("is_copied"))
 
 
-def label_reviews(reviews: DataFrame, patterns: Iterable[str] = SPAM_PATTERNS) -> DataFrame:
-    """Every review with its `spam_label`. All copies of a text are spam, the first one too."""
-    is_spam = F.col("is_copied") | advertises(patterns)
-    return mark_copies(reviews).withColumn("spam_label", spam_label(is_spam)).drop("is_copied")
+def judge_reviews(reviews: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
+    """Add `has_content` and `is_spam`. All copies of a text are spam, the first one too.
+
+    The texts are judged before the join that finds copies, so they are shuffled only if they are kept.
+    """
+    read = reviews.withColumns({"has_content": has_content(), "is_spam": rules.hit()})
+    return mark_copies(read).withColumn("is_spam", F.col("is_spam") | F.col("is_copied")).drop("is_copied")
+
+
+def label_reviews(reviews: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
+    """Every review, unchanged, with its `spam_label`."""
+    return judge_reviews(reviews, rules).select(*reviews.columns, spam_label(F.col("is_spam")).alias("spam_label"))
 
 
 def campaigns(reviews: DataFrame, min_ips: int = 2) -> DataFrame:
     """The texts that at least `min_ips` ips posted, with their reach."""
     texts = keyed_texts(reviews)
-    repeated = texts.groupBy("text_key").count().where(F.col("count") >= min_ips).select("text_key")
-    posts = lookup_join(texts, repeated, "text_key", "left_semi").select(
-        normalized("review_text").alias("shared_text"), "ip", item_number().alias("item"), event_time().alias("time")
-    )
-    reach = posts.groupBy("shared_text").agg(
+    copies = join_groups(texts, _repeated_texts(texts, min_ips), "text_key", size="copies", how="left_semi")
+    reach = copies.groupBy(normalized("review_text").alias("shared_text")).agg(
         F.count("*").alias("review_count"),
         F.count_distinct("ip").alias("ip_count"),
-        F.count_distinct("item").alias("item_count"),
-        F.min("time").alias("first_posted"),
-        F.max("time").alias("last_posted"),
+        F.count_distinct(item_number()).alias("item_count"),
+        F.min(event_time()).alias("first_posted"),
+        F.max(event_time()).alias("last_posted"),
     )
     return reach.where(F.col("ip_count") >= min_ips)
 
 
-def spam_posters(labelled: DataFrame, blocked: DataFrame, min_spam: int = 3) -> DataFrame:
+def spam_posters(reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES, min_spam: int = 3) -> DataFrame:
     """The unblocked ips with at least `min_spam` spam reviews that are most of what they posted."""
-    per_ip = clean(labelled, blocked).groupBy("ip").agg(
-        F.count("*").alias("review_count"), F.count_if(labelled_spam()).alias("spam_count")
-    )
+    judged = with_ip(judge_reviews(reviews, rules))
+    per_ip = judged.groupBy("ip").agg(F.count("*").alias("review_count"), F.count_if("is_spam").alias("spam_count"))
     spam, total = F.col("spam_count"), F.col("review_count")
-    return per_ip.where((spam >= min_spam) & (2 * spam > total)).withColumn("spam_share", spam / total)
+    posters = per_ip.where((spam >= min_spam) & (2 * spam > total)).withColumn("spam_share", spam / total)
+    return posters.join(blocked, "ip", "left_anti")
 
 
-def rule_accuracy(verdicts: DataFrame, rules: Mapping[str, str] = SPAM_RULES) -> DataFrame:
+def rule_accuracy(verdicts: DataFrame, rules: Mapping[str, SpamRules] = RULES_BY_NAME) -> DataFrame:
     """Precision and recall against the moderators of each rule, of the copy rule, and of all together."""
-    hits = {name: advertises([pattern]) for name, pattern in rules.items()} | {"copied": F.col("is_copied")}
+    rule_hits = F.array(*(rule.hit() for rule in rules.values()))
+    judged = mark_copies(verdicts.withColumn("hits", rule_hits)).dropna(subset="is_spam")
+    outcomes = {
+        **{name: F.col("hits")[index] for index, name in enumerate(rules)},
+        "copied": F.col("is_copied"),
+        "any": F.col("is_copied") | F.array_contains("hits", True),
+    }
     is_spam = F.col("is_spam")
-    decided = mark_copies(verdicts).where(is_spam.isNotNull()).select("is_spam", F.array(*hits.values()).alias("hits"))
-    outcomes = {name: F.col("hits")[index] for index, name in enumerate(hits)} | {"any": F.array_contains("hits", True)}
     tallies = [
         F.struct(
             F.lit(name).alias("rule_name"),
@@ -109,8 +130,9 @@ def rule_accuracy(verdicts: DataFrame, rules: Mapping[str, str] = SPAM_RULES) ->
         )
         for name, hit in outcomes.items()
     ]
+    per_rule = judged.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
     caught = F.col("spam_hit")
-    return decided.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")).withColumns(
+    return per_rule.withColumns(
         {
             "rule_precision": F.try_divide(caught, caught + F.col("ham_hit")),
             "rule_recall": F.try_divide(caught, caught + F.col("spam_missed")),
@@ -120,7 +142,8 @@ def rule_accuracy(verdicts: DataFrame, rules: Mapping[str, str] = SPAM_RULES) ->
 
 def telling_phrases(verdicts: DataFrame, limit: int = 50, min_spam: int = 3) -> DataFrame:
     """The two-word phrases with the best odds of occurring in spam rather than in honest reviews."""
-    worded = verdicts.dropna(subset=["is_spam", "review_text"]).select("is_spam", ascii_words("review_text").alias("words"))
+    decided = verdicts.dropna(subset=["is_spam", "review_text"])
+    worded = decided.select("is_spam", ascii_words("review_text").alias("words"))
     phrases = worded.select("is_spam", F.explode(F.array_distinct(word_pairs("words"))).alias("phrase"))
     counts = phrases.groupBy("phrase").agg(
         F.count_if("is_spam").alias("spam_count"), F.count_if(~F.col("is_spam")).alias("ham_count")
@@ -128,3 +151,8 @@ def telling_phrases(verdicts: DataFrame, limit: int = 50, min_spam: int = 3) ->
     odds = (F.col("spam_count") + 1) / (F.col("ham_count") + 1)
     frequent = counts.where(F.col("spam_count") >= min_spam).withColumn("spam_odds", odds)
     return frequent.orderBy(F.desc("spam_odds"), "phrase").limit(limit)
+
+
+def _repeated_texts(keyed: DataFrame, min_copies: int) -> DataFrame:
+    counts = keyed.groupBy("text_key").agg(F.count("*").alias("copies"))
+    return counts.where(F.col("copies") >= min_copies)

@@ -51,6 +51,33 @@ SELECT strftime(arrival, 'reviews_%Y/%m/%d/%H') AS folder, {sql.REVIEW_COLUMNS}
 """
 
 
+def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waiting log file with its events, its damaged lines, and the earlier file that it copies."""
+    shop = Shop(spark, data_dir)
+    views = landing.audit_logs(spark, "views", shop.location("view_log_files"))
+    reviews = landing.audit_logs(spark, "reviews", shop.location("review_log_files"))
+    return tagged(views, reviews)
+
+
+LOG_FILE_AUDIT_SQL = f"""
+WITH files(source, fields, file_name, arrived_at, file_text) AS (
+    SELECT 'views', '{sql.VIEW_COLUMNS}', file_name, arrived_at, file_text FROM view_log_files
+    UNION ALL SELECT 'reviews', '{sql.REVIEW_COLUMNS}', file_name, arrived_at, file_text FROM review_log_files
+), split AS (
+    SELECT *, string_split(replace(fields, 'date_timestamp', 'timestamp'), ', ') AS headings,
+           string_split(file_text, chr(10)) AS lines,
+           [len(string_split(line, chr(9))) FOR line IN lines[2:] IF trim(line, ' ' || chr(9)) <> ''] AS widths,
+           first(file_name) OVER (PARTITION BY source, file_text ORDER BY arrived_at, file_name) AS original
+    FROM files)
+SELECT source, file_name, arrived_at, string_split(lines[1], chr(9)) = headings AS has_header,
+       len(widths)::INTEGER AS event_count,
+       len([w FOR w IN widths IF w < len(headings)])::INTEGER AS short_lines,
+       len([w FOR w IN widths IF w > len(headings)])::INTEGER AS long_lines,
+       CASE WHEN event_count > 0 AND original <> file_name THEN original END AS copy_of
+FROM split
+"""
+
+
 def register_landed_views(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 12) -> DataFrame:
     """Count a month's views per arrival hour by SQL, on an external table registered before they landed."""
     work = Workspace(spark, data_dir)

@@ -1,5 +1,6 @@
 """Suspicious ips: detecting them, filtering their events, and the evidence that analysts ask for."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,16 @@ from shopstream.schemas import EVENTS, REVIEWS, VIEWS
 from shopstream.sources.datasets import read_dataset
 from shopstream.sources.shop import Shop
 
+_APPEND_REPORT = pa.schema(
+    {
+        "arrival_year": pa.int32(),
+        "views_read": pa.int64(),
+        "blocked_count": pa.int64(),
+        "views_written": pa.int64(),
+        "folder_rows": pa.int64(),
+    }
+)
+
 
 def detect_and_store_suspicious_ips(spark: SparkSession, data_dir: str, year: int = 2020, month: int = 12) -> DataFrame:
     """The stored set after the hourly rule has run over one month of landed views."""
@@ -71,9 +82,8 @@ def filter_views_append(spark: SparkSession, data_dir: str) -> DataFrame:
             f" AND arrived_at < TIMESTAMP '{year + 1:04d}-01-01 00:00:00Z'"
         )
         counts = fraud.append_filtered_events(spark, "views", yearly, blocked, output)
-        runs.append((year, *counts, spark.read.text(output).count()))
-    columns = "arrival_year int, views_read bigint, blocked_count bigint, views_written bigint, folder_rows bigint"
-    return spark.createDataFrame(runs, columns)
+        runs.append(dict(zip(_APPEND_REPORT.names, (year, *counts, spark.read.text(output).count()), strict=True)))
+    return spark.createDataFrame(pa.Table.from_pylist(runs, _APPEND_REPORT))
 
 
 FILTER_VIEWS_APPEND_SQL = f"""
@@ -311,6 +321,25 @@ FROM numbered GROUP BY ip, session_no
 """
 
 
+def steady_pace_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ips that view like clockwork, which exposes slow crawlers that never reach the rate limit."""
+    shop = Shop(spark, data_dir)
+    return behaviour.steady_ips(shop.views, shop.blocked)
+
+
+STEADY_PACE_IPS_SQL = f"""
+WITH {sql.TIMED_VIEWS}, steps AS (
+    SELECT ip, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY ip ORDER BY event_time) AS gap
+    FROM (SELECT DISTINCT ip, event_time FROM timed)
+), paces AS (
+    SELECT ip, count(*) AS gap_count, list(gap ORDER BY gap) AS gaps FROM steps WHERE gap IS NOT NULL GROUP BY ip)
+SELECT ip, gap_count, gaps[(gap_count + 1) // 2] / 1e6 AS usual_gap_seconds,
+       gaps[(3 * gap_count + 3) // 4] / gaps[(gap_count + 3) // 4] AS gap_spread,
+       ip IN (SELECT ip FROM blocked_ips) AS is_blocked
+FROM paces WHERE gap_count >= 15 AND gap_spread <= 1.5
+"""
+
+
 def lockstep_ip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ips that keep viewing the same items in the same second, a sign of one operator."""
     return networks.lockstep_pairs(Shop(spark, data_dir).views)

@@ -42,10 +42,28 @@ def item_ratings_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_RATINGS_FROM_LOGS_SQL = f"WITH {sql.LOGGED_REVIEWS}, {sql.ACCEPTED} {_AVERAGES}"
 
 
+def best_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best rated items of each category, where a single rave does not beat many good ratings."""
+    shop = Shop(spark, data_dir)
+    return ratings.best_rated(ratings.accepted_ratings(shop.reviews, shop.blocked), shop.items)
+
+
+BEST_RATED_ITEMS_SQL = f"""
+WITH {sql.REVIEWS}, {sql.ACCEPTED}, {sql.ITEMS}, rated AS (
+    SELECT category, item AS item_id, title, count(*) AS rating_count, sum(rating) AS stars,
+           sum(stars) OVER same_category / sum(rating_count) OVER same_category AS category_avg,
+           (stars + 5 * category_avg) / (rating_count + 5) AS fair_rating
+    FROM accepted JOIN items USING (item) GROUP BY 1, 2, 3 WINDOW same_category AS (PARTITION BY category))
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY fair_rating DESC, item_id))::INTEGER AS rating_rank,
+       item_id, title, rating_count, stars / rating_count AS avg_rating, fair_rating
+FROM rated QUALIFY rating_rank <= 10
+"""
+
+
 def item_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per catalog item with its views, reviews, spam and rating, also if nobody looked at it."""
     shop = Shop(spark, data_dir)
-    return ratings.scorecards(shop.items, shop.views, spam.label_reviews(shop.reviews), shop.blocked)
+    return ratings.scorecards(shop.items, shop.views, shop.reviews, shop.blocked)
 
 
 ITEM_SCORECARD_SQL = f"""
@@ -60,7 +78,7 @@ FROM items LEFT JOIN posted USING (item) GROUP BY item, category
 def review_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews reach the ratings, and why the others are left out."""
     shop = Shop(spark, data_dir)
-    return ratings.exclusion_funnel(spam.label_reviews(shop.reviews), shop.blocked)
+    return ratings.exclusion_funnel(shop.reviews, shop.blocked)
 
 
 REVIEW_EXCLUSION_FUNNEL_SQL = f"""
@@ -89,7 +107,7 @@ FROM (SELECT category, rating, unnest(range(10)) AS stars FROM accepted JOIN ite
 
 def rating_shift_from_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spammed item's rating with and without the spam."""
-    return ratings.spam_effect(spam.label_reviews(Shop(spark, data_dir).reviews))
+    return ratings.spam_effect(Shop(spark, data_dir).reviews)
 
 
 RATING_SHIFT_FROM_SPAM_SQL = f"""
@@ -172,7 +190,7 @@ FROM reviews WHERE shared_text <> '' GROUP BY 1 HAVING ip_count >= 2
 def spam_poster_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unblocked ips that mostly post spam, which the view-rate rule never sees."""
     shop = Shop(spark, data_dir)
-    return spam.spam_posters(spam.label_reviews(shop.reviews), shop.blocked)
+    return spam.spam_posters(shop.reviews, shop.blocked)
 
 
 SPAM_POSTER_IPS_SQL = f"""

@@ -38,6 +38,21 @@ SELECT ip, second_start, count(*) AS view_count FROM timed WHERE {sql.IS_ON_TIME
 """
 
 
+def stream_closed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append-only log of bursts, which lacks those of the last day because they may still grow."""
+    run = _StreamRun(spark, data_dir)
+    replay({run.inbox: run.views}, partial(fraud.log_closed_bursts, spark, run.inbox, run.output, run.checkpoint))
+    return spark.read.schema(fraud.ALERT_COLUMNS).json(run.output)
+
+
+STREAM_CLOSED_BURSTS_SQL = f"""
+WITH {sql.TIMED_VIEWS}, punctual AS (SELECT * FROM timed WHERE {sql.IS_ON_TIME})
+SELECT ip, second_start, count(*) AS view_count FROM punctual
+WHERE second_start + INTERVAL 1 SECOND <= (SELECT max(event_time) FROM punctual) - INTERVAL 86401 SECOND
+GROUP BY ALL HAVING view_count > 5
+"""
+
+
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set after it has grown by every ip that burst on the view stream."""
     run = _StreamRun(spark, data_dir)

@@ -18,6 +18,9 @@ VIEW_FIELDS = ("item_id", "date_timestamp", "device_type", "ip")
 REVIEW_FIELDS = (*VIEW_FIELDS, "review_title", "review_text", "stars")
 EVENT_FIELDS = {"views": VIEW_FIELDS, "reviews": REVIEW_FIELDS}
 
+# The fields that a log's header calls by another name.
+LOG_HEADINGS = {"date_timestamp": "timestamp"}
+
 ITEM_TEXT_FIELDS = ("title", "description", "category")
 ITEM_FIELDS = ("item_id", *ITEM_TEXT_FIELDS)
 

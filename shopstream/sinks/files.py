@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shopstream.functions.clock import HOUR_COLUMNS
+from shopstream.schemas import LOG_HEADINGS
 
 # The default timestamp format of the JSON writer would cut microseconds to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -28,7 +29,7 @@ _UNQUOTED_CSV = {**_VERBATIM, "header": "true", "quote": "\r", "escape": "\r", "
 
 def with_hour_columns(schema: StructType) -> StructType:
     """`schema` followed by the partition columns of an hourly layout."""
-    return StructType([*schema, *(StructField(name, StringType()) for name in HOUR_COLUMNS)])
+    return StructType([*schema, *(StructField(name, IntegerType()) for name in HOUR_COLUMNS)])
 
 
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
@@ -65,8 +66,7 @@ def write_event_logs(events: DataFrame, fields: Sequence[str], path: str) -> Non
 
     The format has no quoting, so within a field tabs become spaces and line breaks are removed.
     """
-    headings = {"date_timestamp": "timestamp"}
-    columns = [F.translate(name, "\t\n\r", " ").alias(headings.get(name, name)) for name in fields]
+    columns = [F.translate(name, "\t\n\r", " ").alias(LOG_HEADINGS.get(name, name)) for name in fields]
     writer = events.select(*columns).write.options(**_UNQUOTED_CSV, maxRecordsPerFile=LINES_PER_LOG_FILE)
     writer.mode("overwrite").csv(path, sep="\t")
 

@@ -1,7 +1,7 @@
 """Landed events: JSON lines in one folder per UTC hour of arrival.
 
-Jobs write `<root>/year=2020/month=12/day=21/hour=00`. Archives that a delivery service filed as
-`views_2020/12/21/00` can be read too.
+Jobs write `<root>/year=2020/month=12/day=21/hour=0`. Archives that a delivery service filed as
+`<root>/views_2020/12/21/00` can be read too.
 """
 
 from datetime import UTC, datetime
@@ -15,18 +15,24 @@ from shopstream.schemas import EVENTS, Source
 from shopstream.sinks.files import with_hour_columns
 
 
+def is_streamed(spark: SparkSession, root: str) -> bool:
+    """Whether a stream lands under `root`. Its log of committed files then decides what Spark reads there."""
+    return FileSystem(spark, root).exists(f"{root}/_spark_metadata")
+
+
 def read_landed(spark: SparkSession, root: str, source: Source) -> DataFrame:
     """All landed `views` or `reviews`, with the hour columns of their folder."""
     return spark.read.schema(with_hour_columns(EVENTS[source])).json(root)
 
 
 def read_landed_month(spark: SparkSession, root: str, source: Source, year: int, month: int) -> DataFrame:
-    """The events that arrived in one month; the files of other months stay unread."""
+    """The events that arrived in one month; the folders of other months are neither read nor listed."""
     schema = EVENTS[source]
-    archived = f"{root}/{source}_{year:04d}/{month:02d}"
-    if FileSystem(spark, root).exists(archived):
-        return spark.read.schema(schema).json(archived, recursiveFileLookup=True)
-    in_month = (F.col("year") == f"{year:04d}") & (F.col("month") == f"{month:02d}")
+    layouts = (f"{root}/year={year}/month={month}", f"{root}/{source}_{year:04d}/{month:02d}")
+    folders = list(filter(FileSystem(spark, root).exists, layouts))
+    if folders and not is_streamed(spark, root):
+        return spark.read.schema(schema).json(folders, recursiveFileLookup=True)
+    in_month = (F.col("year") == year) & (F.col("month") == month)
     return read_landed(spark, root, source).where(in_month).select(*schema.names)
 
 
@@ -36,7 +42,7 @@ def arrived_between(events: DataFrame, after: datetime | None, until: datetime)
     if after is not None:
         events = events.where(F.col("arrived_at") > after)
     if set(HOUR_COLUMNS) <= set(events.columns):
-        folder = F.expr("((bigint(year) * 100 + int(month)) * 100 + int(day)) * 100 + int(hour)")
+        folder = F.expr("((bigint(year) * 100 + month) * 100 + day) * 100 + hour")
         events = events.where(folder.between(_hour_number(after) if after else 0, _hour_number(until)))
     return events
 

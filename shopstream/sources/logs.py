@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.schemas import LOG_HEADINGS
+
 
 def body_lines(files: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty line after each file's first: the `carried` columns, `line_no` and `line`.
@@ -21,7 +23,31 @@ def parse_log_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     Fields are named by position and stay as written, since the logs know no quoting. Missing and
     empty fields are null, surplus fields are dropped, and lines of only spaces and tabs are skipped.
     """
-    lines = body_lines(files, "arrived_at").where(F.col("line").rlike("[^ \t]"))
+    lines = body_lines(files, "arrived_at").where(_holds_event(F.col("line")))
     values = lines.select("arrived_at", F.split("line", "\t").alias("values"))
     named = [F.nullif(F.get("values", index), F.lit("")).alias(name) for index, name in enumerate(fields)]
     return values.select(*named, "arrived_at")
+
+
+def describe_log_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per file, what `parse_log_files` would pass over in silence, and a `digest` of its whole text.
+
+    `short_lines` and `long_lines` count the events with too few and too many fields. A file without
+    `has_header` begins with something else, which is skipped all the same.
+    """
+    header = "\t".join(LOG_HEADINGS.get(name, name) for name in fields)
+    events = F.filter(F.split("file_text", "\n"), lambda line, line_no: (line_no > 0) & _holds_event(line))
+    measured = files.withColumn("widths", F.transform(events, lambda line: F.size(F.split(line, "\t"))))
+    return measured.select(
+        "file_name",
+        "arrived_at",
+        (F.substring_index("file_text", "\n", 1) == header).alias("has_header"),
+        F.size("widths").alias("event_count"),
+        F.size(F.filter("widths", lambda width: width < len(fields))).alias("short_lines"),
+        F.size(F.filter("widths", lambda width: width > len(fields))).alias("long_lines"),
+        F.sha2("file_text", 256).alias("digest"),
+    )
+
+
+def _holds_event(line: Column) -> Column:
+    return line.rlike("[^ \t]")

@@ -4,7 +4,8 @@ Every streaming job takes `every`. Given an interval such as "1 minute", the job
 pace. Without one, it works off what has arrived and returns when it is done.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,21 @@ class AppendedJson:
         self._files.make_folder(path)
 
     def append(self, rows: DataFrame, batch_name: str) -> None:
+        """Write the rows of a batch, unless an earlier attempt has finished doing so."""
         folder = f"{self._path}/batch={batch_name}"
         if not self._files.exists(f"{folder}/_SUCCESS"):
             write_json(rows.write, folder, "overwrite")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep the rows computed, and their size known to joins, for a block that is given their number."""
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start the query at the pace of `every`, or drain its input."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -75,11 +86,9 @@ def for_each_batch(
         if not cache:
             handle(batch)
             return
-        try:
-            if rows.persist().count():
+        with cached(rows) as row_count:
+            if row_count:
                 handle(batch)
-        finally:
-            rows.unpersist()
 
     return start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.events import clean, mark_blocked, on_time, with_item
+from shopstream.operators.events import clean, on_time, with_item
 from shopstream.operators.items import with_catalog
 from shopstream.operators.popularity import TOP_SIZE, most_viewed
 from shopstream.operators.ratings import rating_offers
@@ -14,7 +14,7 @@ from shopstream.sinks.versioned import KeyedTable, VersionedTable
 from shopstream.sources.datasets import read_dataset, stream_dataset
 from shopstream.sources.messages import decode_messages
 from shopstream.streaming.batches import Batch, added_to, for_each_batch
-from shopstream.streaming.state import first_sightings, part, side_by_side, windowed_counts
+from shopstream.streaming.state import Bundle, first_sightings, windowed_counts
 
 _HOURLY_COLUMNS = "hour_start timestamp, category string, device_type string, view_count bigint"
 _RATING_COLUMNS = "item_id bigint, rating_count bigint, star_sum bigint, avg_rating double"
@@ -53,7 +53,8 @@ def track_top_items(
     counts = KeyedTable(spark, f"{checkpoint}/item_counts", "item_id bigint, view_count bigint", ["item_id"])
     published = VersionedTable(spark, leaders, "item_rank int, item_id bigint, view_count bigint").created()
 
-    views = decode_messages(stream_dataset(spark, messages, MESSAGES)).select("message_id", "arrived_at", "item_id", "ip")
+    decoded = decode_messages(stream_dataset(spark, messages, MESSAGES))
+    views = decoded.select("message_id", "arrived_at", "item_id", "ip")
     views = views.withWatermark("arrived_at", remember) if remember else views.drop("arrived_at")
 
     def handle(batch: Batch) -> None:
@@ -76,20 +77,20 @@ def track_item_ratings(
     """
     table = KeyedTable(spark, ratings, _RATING_COLUMNS, ["item_id"]).created()
     stream, past = stream_dataset(spark, reviews, REVIEWS), read_dataset(spark, reviews, REVIEWS)
-    offers = rating_offers(mark_blocked(stream, read_dataset(spark, blocked, IPS), like=past))
-    texts = offers.withColumn("seen", F.current_timestamp()).groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.min_by("item_id", "seen").alias("item_id"), F.min_by("stars", "seen").alias("stars")
-    )
+    offers = rating_offers(stream, read_dataset(spark, blocked, IPS), like=past)
+    per_text = offers.withColumn("seen", F.current_timestamp()).groupBy("text_key")
+    first_rating = (F.min_by(name, "seen").alias(name) for name in ("item_id", "stars"))
+    texts = per_text.agg(F.count("*").alias("copies"), *first_rating).dropna(subset="stars")
+    bundle = Bundle(texts=texts, arrived=keyed_texts(stream).select("text_key"))
 
     def handle(batch: Batch) -> None:
         if batch.is_in(table.latest().progress):
             return
-        totals = added_to(table, _rating_changes(part(batch.rows, "texts"), part(batch.rows, "arrived")))
-        averaged = totals.withColumn("avg_rating", F.try_divide("star_sum", "rating_count"))
+        changes = _rating_changes(bundle.part(batch.rows, "texts"), bundle.part(batch.rows, "arrived"))
+        averaged = added_to(table, changes).withColumn("avg_rating", F.try_divide("star_sum", "rating_count"))
         table.upsert(averaged, delete_if=F.col("rating_count") == 0, progress=batch.progress)
 
-    both = side_by_side(texts=texts.where(F.isnotnull("stars")), arrived=keyed_texts(stream).select("text_key"))
-    return for_each_batch(both, handle, checkpoint, every)
+    return for_each_batch(bundle.stream, handle, checkpoint, every)
 
 
 def _rating_changes(texts: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from shopstream.operators.events import clean, on_time, with_ip
 from shopstream.operators.joins import lookup_join
 from shopstream.schemas import IPS, VIEWS
 from shopstream.sinks.blocklist import Blocklist
+from shopstream.sinks.files import JSON_OPTIONS
 from shopstream.sinks.versioned import KeyedTable, VersionedTable
 from shopstream.sources.datasets import read_dataset, stream_dataset
-from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
-from shopstream.streaming.state import part, side_by_side, windowed_counts
+from shopstream.streaming.batches import AppendedJson, Batch, cached, for_each_batch, start
+from shopstream.streaming.state import Bundle, windowed_counts
 
-_ALERT_COLUMNS = "ip string, second_start timestamp, view_count bigint"
+ALERT_COLUMNS = "ip string, second_start timestamp, view_count bigint"
 _UNTIMELY_COLUMNS = "arrival_hour timestamp, row_count bigint"
 _RATE_COLUMNS = (
     "ip string, view_count bigint, first_second timestamp, last_second timestamp, "
@@ -36,7 +37,7 @@ def alert_on_bursts(
 
     The table `untimely` counts the rows that were not on time, per hour of arrival.
     """
-    alert_table = KeyedTable(spark, alerts, _ALERT_COLUMNS, ["ip", "second_start"]).created()
+    alert_table = KeyedTable(spark, alerts, ALERT_COLUMNS, ["ip", "second_start"]).created()
     untimely_table = KeyedTable(spark, untimely, _UNTIMELY_COLUMNS, ["arrival_hour"]).created()
 
     # Untimely rows are counted by the same aggregation, without an ip and at the start of their arrival hour.
@@ -55,8 +56,25 @@ def alert_on_bursts(
     return for_each_batch(reported, handle, checkpoint, every)
 
 
+def log_closed_bursts(
+    spark: SparkSession, views: str, output: str, checkpoint: str, threshold: int = VIEW_LIMIT, every: str | None = None
+) -> StreamingQuery:
+    """Append each burst to a JSON folder once, when no on-time view can add to it any more.
+
+    This comes a day later than `alert_on_bursts`, but suits readers that cannot take a count back.
+    """
+    bursts = _running_bursts(stream_dataset(spark, views, VIEWS), threshold)
+    rows = bursts.select("ip", F.timestamp_seconds("second").alias("second_start"), "view_count")
+    return start(rows.writeStream.format("json").options(**JSON_OPTIONS, path=output), checkpoint, every)
+
+
 def grow_blocklist(
-    spark: SparkSession, views: str, blocklist: str, checkpoint: str, threshold: int = VIEW_LIMIT, every: str | None = None
+    spark: SparkSession,
+    views: str,
+    blocklist: str,
+    checkpoint: str,
+    threshold: int = VIEW_LIMIT,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Add an ip to the stored set once more than `threshold` of its on-time views fall into one second."""
     stored = Blocklist(spark, blocklist).created()
@@ -92,26 +110,29 @@ def block_live(
     """
     stored, passed = Blocklist(spark, blocklist).created(), AppendedJson(spark, output)
     catches = VersionedTable(spark, f"{checkpoint}/catches", "ip string, caught_at timestamp")
+    stream = with_ip(stream_dataset(spark, views, VIEWS))
+    bundle = Bundle(views=stream, bursts=_running_bursts(stream, threshold))
 
     def handle(batch: Batch) -> None:
-        arrived, blocked = part(batch.rows, "views"), stored.read().select("ip")
+        arrived, blocked = bundle.part(batch.rows, "views"), stored.read()
         if not batch.is_in(catches.latest().progress):
-            new_bursts = clean(part(batch.rows, "bursts"), blocked)
-            catches.append(_catch_times(arrived, new_bursts, threshold), batch.progress)
+            new_bursts = clean(bundle.part(batch.rows, "bursts"), blocked)
+            with cached(new_bursts):
+                catches.append(_catch_times(arrived, new_bursts, threshold), batch.progress)
         caught = catches.read()
-        barred = blocked.unionByName(caught, allowMissingColumns=True).groupBy("ip").agg(
-            F.max("caught_at").alias("caught_at"), F.lit(True).alias("is_barred")
-        )
-        may_pass = F.isnull("is_barred") | (F.col("arrived_at") <= F.col("caught_at"))
-        passed.append(lookup_join(arrived, barred, "ip", "left").where(may_pass).select(*VIEWS.names), batch.name)
+        passed.append(_passing(arrived, blocked, caught), batch.name)
         stored.add(caught, "burst")
 
-    stream = with_ip(stream_dataset(spark, views, VIEWS))
-    return for_each_batch(side_by_side(views=stream, bursts=_running_bursts(stream, threshold)), handle, checkpoint, every)
+    return for_each_batch(bundle.stream, handle, checkpoint, every)
 
 
 def track_ip_rates(
-    spark: SparkSession, views: str, rates: str, checkpoint: str, threshold: float = VIEW_LIMIT, every: str | None = None
+    spark: SparkSession,
+    views: str,
+    rates: str,
+    checkpoint: str,
+    threshold: float = VIEW_LIMIT,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each ip's views per second, from its first view to its last, current in a table keyed by ip."""
     current = span_rates(stream_dataset(spark, views, VIEWS)).drop("span_seconds")
@@ -121,7 +142,7 @@ def track_ip_rates(
 
 
 def _running_bursts(views: DataFrame, threshold: int) -> DataFrame:
-    """In each batch, the bursts that it added views to, with their `view_count` so far."""
+    """The seconds in which an ip made more than `threshold` on-time views, with their `view_count` so far."""
     counts = windowed_counts(on_time(with_ip(views)), "1 second", "ip").where(F.col("view_count") > threshold)
     return counts.select("ip", F.unix_seconds("window_start").alias("second"), "view_count")
 
@@ -135,3 +156,11 @@ def _catch_times(arrived: DataFrame, bursts: DataFrame, threshold: int) -> DataF
     first_arrivals = members.withColumn("arrival_no", arrival_no).where(F.col("arrival_no") <= threshold + 1)
     crossing = first_arrivals.join(earlier, burst).where(F.col("earlier_views") + F.col("arrival_no") > threshold)
     return crossing.groupBy("ip").agg(F.min("arrived_at").alias("caught_at"))
+
+
+def _passing(arrived: DataFrame, blocked: DataFrame, caught: DataFrame) -> DataFrame:
+    """The views of ips that are neither blocked nor caught, and those that arrived by their ip's catch."""
+    listed = blocked.select("ip").unionByName(caught, allowMissingColumns=True)
+    barred = listed.groupBy("ip").agg(F.max("caught_at").alias("caught_at"), F.lit(True).alias("is_barred"))
+    may_pass = F.isnull("is_barred") | (F.col("arrived_at") <= F.col("caught_at"))
+    return lookup_join(arrived, barred, "ip", "left").where(may_pass).select(*arrived.columns)

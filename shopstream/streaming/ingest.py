@@ -10,7 +10,7 @@ from shopstream.sinks.files import JSON_OPTIONS
 from shopstream.sources.datasets import stream_dataset
 from shopstream.sources.logs import parse_log_files
 from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch, start
-from shopstream.streaming.state import WATERMARK, first_sightings, part, side_by_side
+from shopstream.streaming.state import WATERMARK, Bundle, first_sightings
 
 
 def ingest_logs(
@@ -28,11 +28,11 @@ def deduplicate_reviews(
     """Append each on-time review to `output` once, and every row that is not on time to `set_aside`."""
     stream = stream_dataset(spark, reviews, REVIEWS)
     timely = on_time(stream).select(*REVIEW_FIELDS, "event_time").withWatermark("event_time", WATERMARK)
-    passed, untimely = AppendedJson(spark, output), AppendedJson(spark, set_aside)
+    bundle = Bundle(new=first_sightings(timely).drop("event_time"), untimely=stream.where(~is_on_time(event_time())))
+    folders = {"new": AppendedJson(spark, output), "untimely": AppendedJson(spark, set_aside)}
 
     def handle(batch: Batch) -> None:
-        passed.append(part(batch.rows, "new"), batch.name)
-        untimely.append(part(batch.rows, "untimely"), batch.name)
+        for name, folder in folders.items():
+            folder.append(bundle.part(batch.rows, name), batch.name)
 
-    both = side_by_side(new=first_sightings(timely).drop("event_time"), untimely=stream.where(~is_on_time(event_time())))
-    return for_each_batch(both, handle, checkpoint, every)
+    return for_each_batch(bundle.stream, handle, checkpoint, every)

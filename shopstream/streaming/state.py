@@ -4,6 +4,8 @@ All state is kept by aggregations, which Spark reduces within each task before i
 stateful operators would send every row of a busy ip, or every copy of a row, to one task.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +33,14 @@ def first_sightings(events: DataFrame) -> DataFrame:
     return seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def side_by_side(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that they share batches and a checkpoint. `part` gets each back."""
-    packed = [stream.select(F.struct(*stream.columns).alias(name)) for name, stream in streams.items()]
-    combined = packed[0]
-    for other in packed[1:]:
-        combined = combined.unionByName(other, allowMissingColumns=True)
-    return combined
+class Bundle:
+    """Several named streams as one `stream`, so that they share their batches and a checkpoint."""
 
+    def __init__(self, **streams: DataFrame):
+        self._columns = {name: stream.columns for name, stream in streams.items()}
+        marked = (stream.withColumn("_origin", F.lit(name)) for name, stream in streams.items())
+        self.stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
 
-def part(rows: DataFrame, name: str) -> DataFrame:
-    """The rows that one of the streams of `side_by_side` gave to a batch."""
-    return rows.where(F.isnotnull(name)).select(f"{name}.*")
+    def part(self, rows: DataFrame, name: str) -> DataFrame:
+        """Those rows of a batch that the stream `name` gave to it."""
+        return rows.where(F.col("_origin") == name).select(*self._columns[name])

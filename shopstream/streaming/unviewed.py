@@ -6,7 +6,7 @@ a view exactly if it holds the first view of the review's clock hour or the last
 Those summaries and the reviews that still wait are kept in a table beside the checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +20,11 @@ from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
 
 FLAGGED_COLUMNS = "ip string, item_id bigint, review_time timestamp"
 
+# A waiting row is a summary of views or a review, which has `posted`. All times are in microseconds.
+_WAITING_COLUMNS = "ip string, item_id bigint, hour bigint, first_view bigint, last_view bigint, posted bigint"
 _HOUR = SECONDS_PER["hour"] * MICROS_PER_SECOND
 _DELAY = ALLOWED_DELAY_SECONDS * MICROS_PER_SECOND
-_PAIR_HOUR = ["ip", "item_id", "hour"]
+_PAIR = ["ip", "item_id"]
 
 
 def flag_unviewed_reviews(
@@ -39,17 +41,20 @@ def flag_unviewed_reviews(
         before = waiting.latest().progress
         if batch.is_in(before):
             return
-        latest_arrivals = batch.rows.groupBy("source").agg(F.max(F.unix_micros("arrived_at"))).collect()
+        latest_arrivals = batch.rows.groupBy("source").agg(F.max("arrival")).collect()
         after = {**before, **{source: max(micros, before.get(source, 0)) for source, micros in latest_arrivals}}
-        is_due = F.col("posted") < _complete_until(after, "views")
 
-        arrived = _entries(batch.rows)
+        arrived = _summarized(batch.rows)
         known = waiting.read().where(_is_needed(before)).unionByName(arrived)
-        flagged.append(_unviewed(known.where(is_due), known), batch.name)
+        due = known.where(F.col("posted") < _complete_until(after, "views"))
+        flagged.append(_unviewed(due, known), batch.name)
         waiting.append(arrived.where(_is_needed(after)), {**after, **batch.progress}, retain=_is_needed(after))
 
-    events = tagged(stream_dataset(spark, views, VIEWS), stream_dataset(spark, reviews, REVIEWS)).drop("device_type")
-    return for_each_batch(events, handle, checkpoint, every)
+    events = tagged(stream_dataset(spark, views, VIEWS), stream_dataset(spark, reviews, REVIEWS))
+    usable = with_item(on_time(with_ip(events))).select(
+        "source", *_PAIR, F.unix_micros("event_time").alias("micros"), F.unix_micros("arrived_at").alias("arrival")
+    )
+    return for_each_batch(usable, handle, checkpoint, every)
 
 
 def flag_remaining_reviews(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -62,9 +67,7 @@ def flag_remaining_reviews(spark: SparkSession, output: str, checkpoint: str) ->
 
 
 def _waiting_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
-    """Rows are view summaries, with `first_view` and `last_view`, or reviews, with `posted`; all in microseconds."""
-    columns = "ip string, item_id bigint, hour bigint, first_view bigint, last_view bigint, posted bigint"
-    return VersionedTable(spark, f"{checkpoint}/waiting", columns)
+    return VersionedTable(spark, f"{checkpoint}/waiting", _WAITING_COLUMNS)
 
 
 def _complete_until(progress: Progress, source: str) -> int:
@@ -72,30 +75,37 @@ def _complete_until(progress: Progress, source: str) -> int:
     return progress.get(source, 0) - _DELAY
 
 
-def _is_needed(progress: Progress):
+def _is_needed(progress: Progress) -> Column:
     """Whether a row is an undecided review, or a summary that an undecided or future review may ask for."""
     decided_until = _complete_until(progress, "views")
     earliest_open_review = min(decided_until, _complete_until(progress, "reviews"))
     return (F.col("posted") >= decided_until) | (F.col("last_view") >= earliest_open_review - _HOUR)
 
 
-def _entries(events: DataFrame) -> DataFrame:
-    usable = with_item(on_time(with_ip(events))).withColumn("micros", F.unix_micros("event_time"))
-    hourly = usable.withColumn("hour", floor_to("micros", _HOUR))
-    summaries = hourly.where(F.col("source") == "views").groupBy(*_PAIR_HOUR).agg(
+def _summarized(events: DataFrame) -> DataFrame:
+    """A batch as waiting rows: its reviews, and one summary per ip, item and hour of its views."""
+    hourly = events.withColumn("hour", floor_to("micros", _HOUR))
+    views, reviews = (hourly.where(F.col("source") == source) for source in ("views", "reviews"))
+    summaries = views.groupBy(*_PAIR, "hour").agg(
         F.min("micros").alias("first_view"), F.max("micros").alias("last_view")
     )
-    posts = hourly.where(F.col("source") == "reviews").select(*_PAIR_HOUR, F.col("micros").alias("posted"))
+    posts = reviews.select(*_PAIR, "hour", F.col("micros").alias("posted"))
     return summaries.unionByName(posts, allowMissingColumns=True)
 
 
-def _unviewed(reviews: DataFrame, entries: DataFrame) -> DataFrame:
-    offered = entries.dropna(subset="last_view").withColumn("ahead", F.explode(F.lit([0, _HOUR])))
-    nearest = offered.groupBy("ip", "item_id", (F.col("hour") + F.col("ahead")).alias("hour")).agg(
+def _unviewed(reviews: DataFrame, known: DataFrame) -> DataFrame:
+    """The `reviews` for which no summary among the `known` rows shows a view in the hour before."""
+    # A batch decides the reviews of a short span, so most of the day's summaries can stay unread.
+    first_hour, last_hour = (hour or 0 for hour in reviews.agg(F.min("hour"), F.max("hour")).first())
+    in_span = known.where(F.isnotnull("last_view") & F.col("hour").between(first_hour - _HOUR, last_hour))
+    relevant = in_span.join(reviews.select(*_PAIR).distinct(), _PAIR, "left_semi")
+
+    offered = relevant.withColumn("ahead", F.explode(F.lit([0, _HOUR])))
+    nearest = offered.groupBy(*_PAIR, (F.col("hour") + F.col("ahead")).alias("hour")).agg(
         F.min(F.when(F.col("ahead") == 0, F.col("first_view"))).alias("first_of_hour"),
         F.max(F.when(F.col("ahead") > 0, F.col("last_view"))).alias("last_before_hour"),
     )
+    matched = lookup_join(reviews.select(*_PAIR, "hour", "posted"), nearest, [*_PAIR, "hour"], "left")
     posted = F.col("posted")
     was_viewed = (F.col("first_of_hour") <= posted) | (F.col("last_before_hour") >= posted - _HOUR)
-    matched = lookup_join(reviews.select(*_PAIR_HOUR, "posted"), nearest, _PAIR_HOUR, "left")
-    return matched.where(~was_viewed.eqNullSafe(True)).select("ip", "item_id", F.timestamp_micros(posted).alias("review_time"))
+    return matched.where(~was_viewed.eqNullSafe(True)).select(*_PAIR, F.timestamp_micros(posted).alias("review_time"))

@@ -171,8 +171,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return mostly("\n".join(lines) + draw.choice(["", "\n"]), ["", "\n", header])
 
     def logs(events: Sequence[tuple]) -> list[tuple]:
-        parts = [[row[:-1] for row in events[number::12]] for number in range(12)]
-        return [(f"node/{n}.tsv", at(2 * DAY + (n - 6) * 1_200), file_of("header", part, "\t")) for n, part in enumerate(parts)]
+        texts = [file_of("header", [row[:-1] for row in events[number::12]], "\t") for number in range(12)]
+        texts += [texts[0], "item_id\ttimestamp\tdevice_type\tip\n", "item_id\ttimestamp\tdevice_type\tip\n"]
+        return [(f"node/{number}.tsv", at(2 * DAY + (number - 6) * 1_200), text) for number, text in enumerate(texts)]
 
     def message(number: int) -> tuple:
         item, _, device, ip, arrived_at = event(draw.choice(ips))
@@ -197,6 +198,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     views = [event(draw.choice(ips)) for _ in range(1_200)] + [event("203.0.113.9") for _ in range(1_000)]
     for host in range(20, 32):
         views += [event(f"203.0.113.{host}", 2 * DAY - 1 + 1.4 * draw.random()) for _ in range(host - 16)]
+    views += [view("203.0.113.40", DAY + 40 * step + step % 3) for step in range(20)]
     views += draw.sample(views, 100) + [view("203.0.113.9", 10, "2")] * 1_500
     reviews = [posted(draw.choice([*ips, "203.0.113.9"])) for _ in range(600)]
     reviews += draw.sample(reviews, 30)
