@@ -6,6 +6,7 @@ Every job function is a command, and its parameters are that command's options.
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -47,6 +48,7 @@ COMMANDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="shopstream", description="Fraud filtering and shop analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in COMMANDS.items():
@@ -62,7 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show, save or wait for what it returns."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shopstream").setLevel(logging.INFO)
     job, save_to = options.pop("job"), options.pop("save_to", None)
     match job(build_session(f"shopstream {job.__name__}"), **options):
         case DataFrame() as rows if save_to:

@@ -107,7 +107,8 @@ def purge_views(spark: SparkSession, store: str, blocklist: str, threshold: int
         .groupBy(hour)
         .agg(F.count("*").alias("rows_before"), F.count_if("is_blocked").alias("rows_deleted"))
     )
-    touched = published.partitions_of(hours.where(F.col("rows_deleted") > 0).withColumnRenamed("arrival_hour", "arrived_at"))
+    affected = hours.where(F.col("rows_deleted") > 0).select(F.col("arrival_hour").alias("arrived_at"))
+    touched = published.partitions_of(affected)
     if touched:
         published.replace(clean(published.read(touched), blocked), touched)
     remaining = published.read().groupBy(hour).agg(F.count("*").alias("rows_after"))

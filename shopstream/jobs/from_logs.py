@@ -34,16 +34,14 @@ def build_view_statistics(
     stored.add(suspicious_ips(views, "burst", threshold), "burst")
     kept = _stage(clean(views, stored.read()), f"{output}/filtered")
 
-    counts = {
-        "item": popularity.most_viewed(popularity.views_per_item(kept), limit).withColumnRenamed("item_id", "label"),
-        "category": popularity.top_categories(kept, read_dataset(spark, items, ITEMS), limit).withColumnRenamed("category", "label"),
-        "device": popularity.device_shares(kept).withColumnRenamed("device_type", "label"),
-    }
-    item, category, device = (
-        rows.select(F.lit(statistic).alias("statistic"), F.col("label").cast("string"), "view_count")
-        for statistic, rows in counts.items()
+    item_counts = popularity.most_viewed(popularity.views_per_item(kept), limit)
+    category_counts = popularity.top_categories(kept, read_dataset(spark, items, ITEMS), limit)
+    statistics = (
+        _statistic("item", item_counts, "item_id")
+        .union(_statistic("category", category_counts, "category"))
+        .union(_statistic("device", popularity.views_per_device(kept), "device_type"))
     )
-    return _stage(item.union(category).union(device), f"{output}/statistics")
+    return _stage(statistics, f"{output}/statistics")
 
 
 def build_item_ratings(spark: SparkSession, logs: str, blocked: str, output: str) -> DataFrame:
@@ -54,6 +52,10 @@ def build_item_ratings(spark: SparkSession, logs: str, blocked: str, output: str
     return _stage(ratings.average_ratings(ratings.labelled_ratings(kept)), f"{output}/ratings")
 
 
+def _statistic(name: str, counts: DataFrame, label: str) -> DataFrame:
+    return counts.select(F.lit(name).alias("statistic"), F.col(label).cast("string").alias("label"), "view_count")
+
+
 def _stage(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -82,5 +82,5 @@ def sync_items(spark: SparkSession, catalog: str, copy: str, first_export: str |
     if not changes.isEmpty():
         stored.upsert(changes, delete_if=F.col("change_type") == "delete")
         if not items.changes(stored.read(), current).isEmpty():
-            raise RuntimeError(f"the copy under {copy} still differs from the item table, which may have changed meanwhile")
+            raise RuntimeError(f"the copy under {copy} still differs from the item table; has that changed meanwhile?")
     return changes

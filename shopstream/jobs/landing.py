@@ -6,8 +6,8 @@ from shopstream.filesystem import FileSystem
 from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, hour_parts
 from shopstream.operators.quality import mark_copied_files
 from shopstream.schemas import EVENT_FIELDS, EVENTS, LOG_FILES, Source
-from shopstream.sinks.catalog import register_table
-from shopstream.sinks.files import partitioned_writer, write_json
+from shopstream.sinks.catalog import register_table, relocate_table
+from shopstream.sinks.files import partitioned_writer, with_hour_columns, write_json
 from shopstream.sources.datasets import read_dataset
 from shopstream.sources.landing import is_streamed
 from shopstream.sources.logs import describe_log_files
@@ -45,7 +45,10 @@ def land_events(spark: SparkSession, source: Source, events: str, landed: str) -
 def register_landed(spark: SparkSession, source: Source, landed: str, table: str) -> None:
     """Make the hourly folders an external table if they are none yet, and show it the new hours."""
     FileSystem(spark, landed).make_folder(landed)
-    register_table(spark, table, landed, EVENTS[source], "json", hourly=True)
+    if not spark.catalog.tableExists(table):
+        # Declared right on a stream's files, the table would lose its schema and its partitions.
+        register_table(spark, table, f"{landed}/_declared", with_hour_columns(EVENTS[source]), "json", HOUR_COLUMNS)
+        relocate_table(spark, table, landed)
     spark.catalog.recoverPartitions(table)
 
 

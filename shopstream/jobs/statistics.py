@@ -16,6 +16,7 @@ from shopstream.sinks.versioned import PartitionedTable
 from shopstream.sources.datasets import read_dataset, read_partitioned
 from shopstream.sources.landing import arrived_between
 
+_DAILY_COLUMNS = "event_date date, item_id bigint, view_count bigint, last_arrival timestamp"
 _PROCESSED_UNTIL = "processed_until"
 
 
@@ -46,8 +47,7 @@ def update_daily_views(spark: SparkSession, views: str, blocked: str, counts: st
     All views that arrive by `until` must have landed. Only dates that gain views are rewritten, and
     `until` is recorded in the same step, so a repeated or interrupted run counts nothing twice.
     """
-    columns = "event_date date, item_id bigint, view_count bigint, last_arrival timestamp"
-    table = PartitionedTable(spark, counts, columns, F.unix_date("event_date"))
+    table = PartitionedTable(spark, counts, _DAILY_COLUMNS, F.unix_date("event_date"))
     recorded = table.latest().progress.get(_PROCESSED_UNTIL)
     after = datetime.fromisoformat(recorded) if recorded else None
     if after is not None and after >= until:
@@ -56,7 +56,8 @@ def update_daily_views(spark: SparkSession, views: str, blocked: str, counts: st
     arrived = arrived_between(read_partitioned(spark, views, VIEWS), after, until)
     gains = materialize(popularity.daily_item_views(clean(arrived, read_dataset(spark, blocked, IPS))))
     dates = table.partitions_of(gains)
-    merged = table.read(dates).unionByName(gains).groupBy("event_date", "item_id").agg(
+    old_and_new = table.read(dates).unionByName(gains)
+    merged = old_and_new.groupBy("event_date", "item_id").agg(
         F.sum("view_count").alias("view_count"), F.max("last_arrival").alias("last_arrival")
     )
     table.replace(merged, dates, {_PROCESSED_UNTIL: until.isoformat()})
@@ -65,7 +66,8 @@ def update_daily_views(spark: SparkSession, views: str, blocked: str, counts: st
 def summarize_audience(spark: SparkSession, views: str, blocked: str, items: str, summaries: str) -> None:
     """Store one count and one small sketch of visitors per category and day of the clean views."""
     kept = clean(read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS))
-    sketches.daily_audience_summaries(kept, read_dataset(spark, items, ITEMS)).write.mode("overwrite").parquet(summaries)
+    daily = sketches.daily_audience_summaries(kept, read_dataset(spark, items, ITEMS))
+    daily.write.mode("overwrite").parquet(summaries)
 
 
 def estimate_audience(spark: SparkSession, summaries: str, days: int = 7) -> DataFrame:

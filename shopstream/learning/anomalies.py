@@ -21,7 +21,9 @@ from shopstream.scratch import materialize
 _BORROWED_VIEWS = 100
 
 
-def traffic_anomalies(views: DataFrame, items: DataFrame, min_score: float = 6.0, min_ips: int = 3, min_views: int = 10) -> DataFrame:
+def traffic_anomalies(
+    views: DataFrame, items: DataFrame, min_score: float = 6.0, min_ips: int = 3, min_views: int = 10
+) -> DataFrame:
     """The item hours of clean views whose `crowd_views` lie `min_score` deviations above expectation.
 
     In `crowd_views` the hour's busiest ip counts once, so no single ip can raise an alert. The score is
@@ -47,7 +49,8 @@ def traffic_anomalies(views: DataFrame, items: DataFrame, min_score: float = 6.0
 
 def _item_hours(views: DataFrame, items: DataFrame) -> DataFrame:
     hour = floor_to("second", SECONDS_PER["hour"]).alias("hour")
-    per_hour = with_item(with_time(views)).groupBy("item_id", hour, "ip").count().groupBy("item_id", "hour").agg(
+    per_ip = with_item(with_time(views)).groupBy("item_id", hour, "ip").count()
+    per_hour = per_ip.groupBy("item_id", "hour").agg(
         F.sum("count").alias("view_count"),
         F.count("*").alias("ip_count"),
         (F.sum("count") - F.max("count") + 1).alias("crowd_views"),
@@ -71,6 +74,8 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     days = hours.groupBy("day").agg(views.alias("views"))
     weights = days.select("day", F.try_divide("views", hours.agg(views).scalar() - F.col("views")).alias("day_weight"))
 
-    known = lookup_join(lookup_join(on_other_days, rhythms, ["category", "time_of_day"], like=hours), weights, "day", like=hours)
-    hour_share = (F.col("at_this_time") + _BORROWED_VIEWS * F.col("category_share")) / (F.col("level") + _BORROWED_VIEWS)
+    with_rhythm = lookup_join(on_other_days, rhythms, ["category", "time_of_day"], like=hours)
+    known = lookup_join(with_rhythm, weights, "day", like=hours)
+    borrowed = _BORROWED_VIEWS * F.col("category_share")
+    hour_share = (F.col("at_this_time") + borrowed) / (F.col("level") + _BORROWED_VIEWS)
     return known.withColumn("expected_views", (F.col("level") + 1) * F.col("day_weight") * hour_share)

@@ -76,7 +76,8 @@ def score_held_out(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     A model that had seen an unblocked bot would have learned to call it harmless.
     """
     if examples.select("label").distinct().count() > 1:
-        scored = classifiers.score_out_of_fold(_pipeline(), examples.withColumn("fold", classifiers.fold_of("ip", folds)), folds)
+        folded = examples.withColumn("fold", classifiers.fold_of("ip", folds))
+        scored = classifiers.score_out_of_fold(_pipeline(), folded, folds)
     else:
         scored = examples.withColumn("score", F.col("label").cast("double"))
     return scored.select("ip", "view_count", F.col("label").alias("is_blocked"), F.col("score").alias("bot_score"))

@@ -10,6 +10,7 @@ from shopstream.scratch import materialize
 
 MEASURES = ("view_count", "active_seconds", "peak_views")
 
+# Training sees about this many rows per distinct point, but never more than so many beyond one each.
 _ROWS_PER_POINT = 20
 _MAX_EXTRA_ROWS = 5_000_000
 

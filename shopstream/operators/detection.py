@@ -72,7 +72,8 @@ def crowded_hours(views: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame:
 
 def pace(views: DataFrame) -> DataFrame:
     """Per ip: `view_count`, its number of `active_seconds` and `peak_views` in one of them."""
-    return views_per_bucket(views).groupBy("ip").agg(
+    seconds = views_per_bucket(views)
+    return seconds.groupBy("ip").agg(
         F.sum("view_count").alias("view_count"),
         F.count("*").alias("active_seconds"),
         F.max("view_count").alias("peak_views"),
@@ -87,7 +88,8 @@ def fast_while_active(views: DataFrame, threshold: float = VIEW_LIMIT) -> DataFr
 
 def span_rates(views: DataFrame) -> DataFrame:
     """Each ip's views per second from its first second to its last. Works on tables and streams."""
-    spans = with_time(with_ip(views)).groupBy("ip").agg(
+    timed = with_time(with_ip(views))
+    spans = timed.groupBy("ip").agg(
         F.count("*").alias("view_count"), F.min("second").alias("first"), F.max("second").alias("last")
     )
     length = F.col("last") - F.col("first") + 1
@@ -174,7 +176,13 @@ def peaks(views: DataFrame, units: Sequence[str] = ("minute", "hour", "day")) ->
             "peak_second": F.col("view_count"),
         }
     )
-    merge = {"view_count": F.sum, "active_seconds": F.sum, "first_second": F.min, "last_second": F.max, "peak_second": F.max}
+    merge = {
+        "view_count": F.sum,
+        "active_seconds": F.sum,
+        "first_second": F.min,
+        "last_second": F.max,
+        "peak_second": F.max,
+    }
 
     def rolled_up(*keys: Column | str) -> DataFrame:
         return level.groupBy(*keys).agg(*(function(name).alias(name) for name, function in merge.items()))
@@ -189,27 +197,30 @@ def peaks(views: DataFrame, units: Sequence[str] = ("minute", "hour", "day")) ->
 def compare_rules(views: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame:
     """Which readings of the fraud rule flag each ip. Every other one implies the hourly reading."""
     count = F.col("view_count")
-    return peaks(views, ["hour"]).select(
+    flags = peaks(views, ["hour"]).select(
         "ip",
         "view_count",
         (F.col("peak_hour") > threshold).alias("by_hour"),
         (F.col("peak_second") > threshold).alias("by_second"),
         (count > threshold * F.col("active_seconds")).alias("by_active_seconds"),
         (count > threshold * (F.col("last_second") - F.col("first_second") + 1)).alias("by_span"),
-    ).where("by_hour")
+    )
+    return flags.where("by_hour")
 
 
 def sweep_thresholds(views: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:
     """For each bucket unit and threshold, how many ips and views the burst rule would remove."""
-    outcomes = [
-        F.expr(
-            f"named_struct('bucket_unit', '{unit}', 'threshold', {limit:d},"
-            f" 'flagged_ips', count_if(peak_{unit} > {limit:d}),"
-            f" 'removed_views', coalesce(sum(if(peak_{unit} > {limit:d}, view_count, 0)), 0))"
+
+    def outcome(unit: str, threshold: int) -> Column:
+        is_flagged = F.col(f"peak_{unit}") > threshold
+        return F.struct(
+            F.lit(unit).alias("bucket_unit"),
+            F.lit(threshold).alias("threshold"),
+            F.count_if(is_flagged).alias("flagged_ips"),
+            F.coalesce(F.sum(F.when(is_flagged, F.col("view_count"))), F.lit(0)).alias("removed_views"),
         )
-        for unit in SECONDS_PER
-        for limit in thresholds
-    ]
+
+    outcomes = [outcome(unit, threshold) for unit in SECONDS_PER for threshold in thresholds]
     summary = peaks(views).agg(F.array(*outcomes).alias("outcomes"), F.sum("view_count").alias("all_views"))
     rows = summary.select(F.inline("outcomes"), "all_views")
     return rows.withColumn("removed_share", F.col("removed_views") / F.col("all_views")).drop("all_views")
@@ -238,15 +249,17 @@ def audit_blocklist(blocked: DataFrame, views: DataFrame, reviews: DataFrame, th
     events = views.select("ip", "arrived_at", "date_timestamp", F.lit(True).alias("is_view")).unionByName(
         reviews.select("ip", "arrived_at", F.lit(False).alias("is_view")), allowMissingColumns=True
     )
-    per_second = lookup_join(events, ips, "ip", "left_semi").groupBy("ip", clock.event_second().alias("second")).agg(
+    of_blocked = lookup_join(events, ips, "ip", "left_semi")
+    per_second = of_blocked.groupBy("ip", clock.event_second().alias("second")).agg(
         F.count_if("is_view").alias("views"),
         F.count_if(~F.col("is_view")).alias("reviews"),
         F.max("arrived_at").alias("arrived_at"),
     )
+    is_burst = F.isnotnull("second") & (F.col("views") > threshold)
     activity = per_second.groupBy("ip").agg(
         F.sum("views").alias("view_count"),
         F.sum("reviews").alias("review_count"),
         F.max("arrived_at").alias("last_arrival"),
-        F.when(F.bool_or(F.isnotnull("second") & (F.col("views") > threshold)), "bursting").otherwise("quiet").alias("status"),
+        F.when(F.bool_or(is_burst), "bursting").otherwise("quiet").alias("status"),
     )
     return ips.join(activity, "ip", "left").fillna({"view_count": 0, "review_count": 0, "status": "absent"})

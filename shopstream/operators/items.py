@@ -1,6 +1,6 @@
 """The item table: its plain form, its rules, and what changed between two copies of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.joins import lookup_join
@@ -20,7 +20,8 @@ def with_catalog(events: DataFrame, items: DataFrame, *columns: str, like: DataF
 
 def with_serial_ids(lines: DataFrame, last_id: int = 0) -> DataFrame:
     """Parsed list lines as padded items, numbered on from `last_id` by file name and line."""
-    numbered = number_rows(lines.select("file_name", "line_no", *ITEM_TEXT_FIELDS), ["file_name", "line_no"], "position")
+    order = ["file_name", "line_no"]
+    numbered = number_rows(lines.select(*order, *ITEM_TEXT_FIELDS), order, "position")
     return numbered.select(
         (F.col("position") + last_id).alias("item_id"),
         F.rpad("title", ITEM_NAME_WIDTH, " ").alias("title"),
@@ -42,7 +43,7 @@ def with_placeholders(items: DataFrame) -> DataFrame:
     """The items as the published list shows them: all text, with stand-ins for missing names."""
     item_id = F.col("item_id").cast("string")
 
-    def or_else(name: str, prefix: str):
+    def or_else(name: str, prefix: str) -> Column:
         return F.coalesce(F.nullif(F.col(name), F.lit("")), F.concat(F.lit(prefix), item_id)).alias(name)
 
     return unpadded(items).select(

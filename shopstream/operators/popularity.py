@@ -20,6 +20,11 @@ def views_per_item(views: DataFrame) -> DataFrame:
     return with_item(views).groupBy("item_id").agg(F.count("*").alias("view_count"))
 
 
+def views_per_device(views: DataFrame) -> DataFrame:
+    """`view_count` per device type, exactly as clients wrote it."""
+    return views.groupBy("device_type").agg(F.count("*").alias("view_count"))
+
+
 def views_per_catalog_item(views: DataFrame, items: DataFrame) -> DataFrame:
     """`view_count` and `category` of each viewed item that is in the catalog."""
     return views_per_item(views).join(unpadded(items.select("item_id", "category")), "item_id")
@@ -51,8 +56,8 @@ def top_categories(views: DataFrame, items: DataFrame, limit: int = TOP_SIZE) ->
 
 
 def device_shares(views: DataFrame) -> DataFrame:
-    """Count and share of views per device type, exactly as clients wrote it."""
-    return with_share(views.groupBy("device_type").agg(F.count("*").alias("view_count")), "view_count", "view_share")
+    """Count and share of views per device type."""
+    return with_share(views_per_device(views), "view_count", "view_share")
 
 
 def top_items_per_category(views: DataFrame, items: DataFrame, limit: int = TOP_SIZE) -> DataFrame:

@@ -44,8 +44,8 @@ def daily_audience_summaries(views: DataFrame, items: DataFrame) -> DataFrame:
 
 def trailing_audience(summaries: DataFrame, days: int = 7) -> DataFrame:
     """For each daily summary, the views and estimated distinct ips of the `days` that end with it."""
-    reach = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
-    weeks = summaries.withColumn("age", reach).groupBy("category", F.date_add("event_date", "age").alias("event_date")).agg(
+    aged = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    weeks = aged.groupBy("category", F.date_add("event_date", "age").alias("event_date")).agg(
         F.min("age").alias("age"), F.sum("view_count").alias("week_views"), F.hll_union_agg("ips").alias("ips")
     )
     estimate = _estimate(F.col("ips"), "week_views").alias("approx_week_ips")
@@ -67,7 +67,8 @@ def heavy_hitters(events: DataFrame, fields: Sequence[str] = ("ip", "item_id"),
     Each task sketches its rows. The sketches are merged in two steps, so no task receives them all.
     """
     values = events.unpivot([], list(fields), "field_name", "field_value").dropna(subset="field_value")
-    partial = values.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("field_name", "merger").agg(
+    assigned = values.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    partial = assigned.groupBy("field_name", "merger").agg(
         F.count("*").alias("total"),
         F.call_function("approx_top_k_accumulate", F.col("field_value"), F.lit(_TRACKED_VALUES)).alias("sketch"),
     )
@@ -83,7 +84,8 @@ def heavy_hitters(events: DataFrame, fields: Sequence[str] = ("ip", "item_id"),
 def rate_percentiles(views: DataFrame) -> DataFrame:
     """Per event date, estimated percentiles of the views that one ip makes in one active second."""
     quantiles = F.percentile_approx("view_count", list(RATE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    daily = views_per_bucket(views).groupBy(date_of_second(F.col("second")).alias("event_date")).agg(
+    rates = views_per_bucket(views).withColumn("event_date", date_of_second(F.col("second")))
+    daily = rates.groupBy("event_date").agg(
         F.count("*").alias("rate_count"), F.max("view_count").alias("max_rate"), quantiles.alias("quantiles")
     )
     named = [F.col("quantiles")[index].alias(name) for index, name in enumerate(RATE_QUANTILES)]

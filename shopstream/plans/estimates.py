@@ -18,8 +18,13 @@ def approx_item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_category_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated distinct visitors over the trailing week, from stored daily summaries."""
     work = Workspace(spark, data_dir)
-    inputs = map(work.location, ("item_views", "blocked_ips", "item_catalog"))
-    statistics.summarize_audience(spark, *inputs, work.path("summaries"))
+    statistics.summarize_audience(
+        spark,
+        views=work.location("item_views"),
+        blocked=work.location("blocked_ips"),
+        items=work.location("item_catalog"),
+        summaries=work.path("summaries"),
+    )
     return statistics.estimate_audience(spark, work.path("summaries"))
 
 

@@ -168,7 +168,8 @@ EVENT_QUALITY_REPORT_SQL = f"""
 WITH {sql.BOTH_SOURCES}, fields(source, arrival, field_name, content, is_valid) AS (
     SELECT source, arrival, 'item_id', item_id, item IS NOT NULL FROM sources
     UNION ALL SELECT source, arrival, 'date_timestamp', date_timestamp, event_time IS NOT NULL FROM sources
-    UNION ALL SELECT source, arrival, 'device_type', device_type, device_type IN ('desktop', 'mobile', 'tablet') FROM sources
+    UNION ALL SELECT source, arrival, 'device_type', device_type, device_type IN ('desktop', 'mobile', 'tablet')
+              FROM sources
     UNION ALL SELECT source, arrival, 'ip', ip, {sql.IS_IPV4} FROM sources
     UNION ALL SELECT 'reviews', arrival, 'stars', stars, rating IS NOT NULL FROM reviews)
 SELECT source, arrival::DATE AS arrival_date, field_name,
@@ -232,7 +233,9 @@ def export_events_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_EVENTS_TSV_SQL = f"""
-SELECT source, array_to_string([translate(coalesce(f, ''), chr(9) || chr(10) || chr(13), ' ') FOR f IN fields], chr(9)) AS tsv_line
+SELECT source,
+       array_to_string([translate(coalesce(f, ''), chr(9) || chr(10) || chr(13), ' ') FOR f IN fields], chr(9))
+           AS tsv_line
 FROM (SELECT 'views' AS source, [{sql.VIEW_COLUMNS}] AS fields FROM item_views
       UNION ALL SELECT 'reviews', [{sql.REVIEW_COLUMNS}] FROM item_reviews)
 """

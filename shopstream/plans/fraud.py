@@ -43,8 +43,9 @@ SELECT ip, false AS is_new FROM blocked_ips UNION SELECT ip, true FROM detected
 
 def _filtered(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     work = Workspace(spark, data_dir)
-    fraud.filter_events(spark, source, work.cataloged(f"item_{source}"), work.cataloged("blocked_ips"), work.path("filtered"))
-    return read_dataset(spark, f"json:{work.path('filtered')}", EVENTS[source])
+    events, blocked, output = work.cataloged(f"item_{source}"), work.cataloged("blocked_ips"), work.path("filtered")
+    fraud.filter_events(spark, source, events, blocked, output)
+    return read_dataset(spark, f"json:{output}", EVENTS[source])
 
 
 def filter_views_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,14 @@ def detect_then_filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bursting ips, filter views and reviews by the updated set, and account for every row."""
     work = Workspace(spark, data_dir)
     views, reviews = work.path("filtered_views"), work.path("filtered_reviews")
-    fraud.detect_and_filter(spark, work.location("item_views"), work.location("item_reviews"), work.blocklist, views, reviews)
+    fraud.detect_and_filter(
+        spark,
+        views=work.location("item_views"),
+        reviews=work.location("item_reviews"),
+        blocklist=work.blocklist,
+        filtered_views=views,
+        filtered_reviews=reviews,
+    )
     kept = tagged(read_dataset(spark, f"json:{views}", VIEWS), read_dataset(spark, f"json:{reviews}", REVIEWS))
     return quality.filter_balance(tagged(work.views, work.reviews), kept, work.stored_ips())
 
@@ -246,7 +254,8 @@ buckets AS (
     GROUP BY bucket_unit, ip, date_trunc(bucket_unit, event_time)
 ), peaks AS (SELECT bucket_unit, max(held) AS peak, sum(held) AS total FROM buckets GROUP BY bucket_unit, ip)
 SELECT bucket_unit, threshold, count(*) FILTER (peak > threshold) AS flagged_ips,
-       coalesce(sum(total) FILTER (peak > threshold), 0)::BIGINT AS removed_views, removed_views / sum(total) AS removed_share
+       coalesce(sum(total) FILTER (peak > threshold), 0)::BIGINT AS removed_views,
+       removed_views / sum(total) AS removed_share
 FROM settings LEFT JOIN peaks USING (bucket_unit) GROUP BY 1, 2
 """
 
@@ -258,7 +267,8 @@ def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETECTION_DELAY_SQL = f"""
 WITH {sql.TIMED_VIEWS}, bursts AS (
-    SELECT ip, second_start, list(arrival ORDER BY arrival)[6] AS visible_at FROM timed GROUP BY 1, 2 HAVING count(*) > 5
+    SELECT ip, second_start, list(arrival ORDER BY arrival)[6] AS visible_at
+    FROM timed GROUP BY 1, 2 HAVING count(*) > 5
 ), caught AS (SELECT ip, min(second_start) AS first_burst, min(visible_at) AS detected_at FROM bursts GROUP BY ip)
 SELECT ip, first_burst, detected_at,
        count(*) FILTER (arrival <= detected_at) AS views_before, count(*) FILTER (arrival > detected_at) AS views_after
@@ -277,7 +287,8 @@ WITH {sql.BOTH_SOURCES}, bursting AS (
     SELECT ip FROM views WHERE event_time IS NOT NULL GROUP BY ip, second_start HAVING count(*) > 5)
 SELECT ip, count(*) FILTER (source = 'views') AS view_count, count(*) FILTER (source = 'reviews') AS review_count,
        max(arrival) AS last_arrival,
-       CASE WHEN ip IN (SELECT ip FROM bursting) THEN 'bursting' WHEN count(source) = 0 THEN 'absent' ELSE 'quiet' END AS status
+       CASE WHEN ip IN (SELECT ip FROM bursting) THEN 'bursting'
+            WHEN count(source) = 0 THEN 'absent' ELSE 'quiet' END AS status
 FROM blocked_ips LEFT JOIN sources USING (ip) GROUP BY ip
 """
 
@@ -311,9 +322,11 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IP_SESSIONS_SQL = f"""
 WITH {sql.TIMED_VIEWS}, starts AS (
-    SELECT ip, event_time, event_time > lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) + INTERVAL 30 MINUTE AS is_start
+    SELECT ip, event_time,
+           event_time > lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) + INTERVAL 30 MINUTE AS is_start
     FROM timed
-), numbered AS (SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY ip ORDER BY event_time) AS session_no FROM starts)
+), numbered AS (
+    SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY ip ORDER BY event_time) AS session_no FROM starts)
 SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS view_count,
        view_count / greatest((epoch_us(session_end) - epoch_us(session_start)) / 1e6, 1) AS views_per_second,
        views_per_second > 5 AS is_suspicious
@@ -361,13 +374,15 @@ def spread_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
 _SUSPICION_STEPS = "".join(
     f""", scores_{step + 1} AS MATERIALIZED (
     SELECT ip, is_blocked, count(*) AS item_count, CASE WHEN is_blocked THEN 1 ELSE 0.85 * avg(taint) END AS suspicion
-    FROM links JOIN (SELECT item, avg(suspicion) AS taint FROM links JOIN scores_{step} USING (ip) GROUP BY item) USING (item)
+    FROM links
+    JOIN (SELECT item, avg(suspicion) AS taint FROM links JOIN scores_{step} USING (ip) GROUP BY item) USING (item)
     GROUP BY 1, 2)"""
     for step in range(10)
 )
 SPREAD_SUSPICION_SQL = f"""
 WITH {sql.VIEWS}, links AS MATERIALIZED (
-    SELECT DISTINCT ip, item, ip IN (SELECT ip FROM blocked_ips) AS is_blocked FROM views WHERE ip IS NOT NULL AND item IS NOT NULL
+    SELECT DISTINCT ip, item, ip IN (SELECT ip FROM blocked_ips) AS is_blocked
+    FROM views WHERE ip IS NOT NULL AND item IS NOT NULL
 ), scores_0 AS (SELECT DISTINCT ip, is_blocked::DOUBLE AS suspicion FROM links){_SUSPICION_STEPS}
 SELECT * FROM scores_10
 """

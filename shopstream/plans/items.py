@@ -14,8 +14,9 @@ from shopstream.sources.shop import Shop
 def load_item_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new item table after the CSV files have been loaded into it under serial ids."""
     work = Workspace(spark, data_dir)
-    items.load_items(spark, work.location("item_csv_files"), work.table("item"), work.path("rejected"), work.path("item"))
-    return spark.table(work.table("item"))
+    files, table = work.location("item_csv_files"), work.table("item")
+    items.load_items(spark, files, table, rejected=work.path("rejected"), path=work.path("item"))
+    return spark.table(table)
 
 
 LOAD_ITEM_CSV_SQL = """

@@ -36,7 +36,8 @@ AVERAGE_ITEM_RATINGS_SQL = f"WITH {sql.REVIEWS}, {sql.ACCEPTED} {_AVERAGES}"
 def item_ratings_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average ratings of one run from raw review logs, with labelling and filtering."""
     work = Workspace(spark, data_dir)
-    return from_logs.build_item_ratings(spark, work.location("review_log_files"), work.location("blocked_ips"), work.path("run"))
+    logs, blocked = work.location("review_log_files"), work.location("blocked_ips")
+    return from_logs.build_item_ratings(spark, logs, blocked, output=work.path("run"))
 
 
 ITEM_RATINGS_FROM_LOGS_SQL = f"WITH {sql.LOGGED_REVIEWS}, {sql.ACCEPTED} {_AVERAGES}"
@@ -100,7 +101,8 @@ def category_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_STAR_DISTRIBUTION_SQL = f"""
 WITH {sql.REVIEWS}, {sql.ACCEPTED}, {sql.ITEMS}
-SELECT category, stars::INTEGER AS stars, count(*) FILTER (rating = stars) AS review_count, review_count / count(*) AS review_share
+SELECT category, stars::INTEGER AS stars, count(*) FILTER (rating = stars) AS review_count,
+       review_count / count(*) AS review_share
 FROM (SELECT category, rating, unnest(range(10)) AS stars FROM accepted JOIN items USING (item)) GROUP BY 1, 2
 """
 
@@ -128,11 +130,13 @@ WITH {sql.REVIEWS}, daily AS (
     SELECT item, event_date, count(*) AS review_count, count(DISTINCT ip) AS ip_count, sum(rating) AS day_sum,
            (sum(count(*)) OVER (PARTITION BY item) - count(*))::BIGINT AS other_count,
            sum(sum(rating)) OVER (PARTITION BY item) - sum(rating) AS other_sum
-    FROM reviews WHERE ip IS NOT NULL AND item IS NOT NULL AND rating IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2)
+    FROM reviews WHERE ip IS NOT NULL AND item IS NOT NULL AND rating IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY 1, 2)
 SELECT item AS item_id, event_date, review_count, ip_count, day_sum / review_count AS day_avg,
        other_count, other_sum / other_count AS other_avg
 FROM daily
-WHERE ip_count >= 5 AND other_count >= 5 AND abs(day_sum * other_count - other_sum * review_count) >= 3 * review_count * other_count
+WHERE ip_count >= 5 AND other_count >= 5
+  AND abs(day_sum * other_count - other_sum * review_count) >= 3 * review_count * other_count
 """
 
 
@@ -152,7 +156,8 @@ _TRUST_STEPS = "".join(
 )
 TRUST_WEIGHTED_RATINGS_SQL = f"""
 WITH {sql.REVIEWS}, votes AS MATERIALIZED (
-    SELECT ip, item, avg(rating) AS vote FROM reviews WHERE {sql.IS_CLEAN} AND item IS NOT NULL AND rating IS NOT NULL GROUP BY ALL
+    SELECT ip, item, avg(rating) AS vote
+    FROM reviews WHERE {sql.IS_CLEAN} AND item IS NOT NULL AND rating IS NOT NULL GROUP BY ALL
 ), scores_1 AS (SELECT item, count(*) AS voter_count, avg(vote) AS score FROM votes GROUP BY item){_TRUST_STEPS}
 SELECT item AS item_id, voter_count, scores_1.score AS plain_rating, scores_10.score AS trusted_rating
 FROM scores_1 JOIN scores_10 USING (item)
@@ -167,8 +172,10 @@ def last_view_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAST_VIEW_BEFORE_REVIEW_SQL = f"""
 WITH {sql.TIMED_VIEWS}, {sql.REVIEWS}, seen AS (
-    SELECT DISTINCT ip, item, event_time, count(*) OVER (PARTITION BY ip, item ORDER BY event_time) AS so_far FROM timed)
-SELECT r.ip, r.item AS item_id, r.event_time AS review_time, coalesce(so_far, 0) AS prior_views, seen.event_time AS last_view_time
+    SELECT DISTINCT ip, item, event_time, count(*) OVER (PARTITION BY ip, item ORDER BY event_time) AS so_far
+    FROM timed)
+SELECT r.ip, r.item AS item_id, r.event_time AS review_time, coalesce(so_far, 0) AS prior_views,
+       seen.event_time AS last_view_time
 FROM reviews r ASOF LEFT JOIN seen ON r.ip = seen.ip AND r.item = seen.item AND r.event_time >= seen.event_time
 WHERE r.ip IS NOT NULL AND r.item IS NOT NULL AND r.event_time IS NOT NULL
 """
@@ -219,7 +226,8 @@ def spam_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPAM_RULE_ACCURACY_SQL = f"""
 WITH judged AS (
-    SELECT is_spam, [phrase FOR phrase IN ['buy now', 'click here', 'free', 'subscribe'] IF contains({sql.ASCII_LOWER_TEXT}, phrase)]
+    SELECT is_spam, [phrase FOR phrase IN ['buy now', 'click here', 'free', 'subscribe']
+                     IF contains({sql.ASCII_LOWER_TEXT}, phrase)]
            || if(regexp_matches(review_text, {sql.EMAIL}), ['email'], [])
            || if({sql.PLAIN_TEXT} <> '' AND count(*) OVER (PARTITION BY {sql.PLAIN_TEXT}) > 1, ['copied'], []) AS rules
     FROM moderated_reviews
@@ -229,7 +237,8 @@ tallies AS (
            (SELECT count(*) FROM moderated_reviews WHERE is_spam) - spam_hit AS spam_missed
     FROM (SELECT unnest(['buy now', 'click here', 'free', 'subscribe', 'email', 'copied', 'any']) AS rule_name)
     LEFT JOIN hits USING (rule_name) GROUP BY rule_name)
-SELECT *, spam_hit / nullif(spam_hit + ham_hit, 0) AS rule_precision, spam_hit / nullif(spam_hit + spam_missed, 0) AS rule_recall
+SELECT *, spam_hit / nullif(spam_hit + ham_hit, 0) AS rule_precision,
+       spam_hit / nullif(spam_hit + spam_missed, 0) AS rule_recall
 FROM tallies
 """
 
@@ -243,7 +252,8 @@ SUGGEST_SPAM_PHRASES_SQL = f"""
 WITH worded AS (
     SELECT is_spam, regexp_extract_all({sql.ASCII_LOWER_TEXT}, '[a-z0-9]+') AS words FROM moderated_reviews
 ), phrases AS (
-    SELECT is_spam, unnest(list_distinct([words[n] || ' ' || words[n + 1] FOR n IN range(1, len(words))])) AS phrase FROM worded)
+    SELECT is_spam, unnest(list_distinct([words[n] || ' ' || words[n + 1] FOR n IN range(1, len(words))])) AS phrase
+    FROM worded)
 SELECT phrase, count(*) FILTER (is_spam) AS spam_count, count(*) FILTER (NOT is_spam) AS ham_count,
        (spam_count + 1) / (ham_count + 1) AS spam_odds
 FROM phrases GROUP BY phrase HAVING spam_count >= 3 ORDER BY spam_odds DESC, phrase LIMIT 50

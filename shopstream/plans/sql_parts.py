@@ -38,7 +38,8 @@ def _judged(reviews: str) -> str:
 
 
 def _log_lines(files: str, columns: str) -> str:
-    fields = ", ".join(f"nullif(string_split(line, chr(9))[{n}], '') AS {name}" for n, name in enumerate(columns.split(", "), 1))
+    positions = enumerate(columns.split(", "), 1)
+    fields = ", ".join(f"nullif(string_split(line, chr(9))[{position}], '') AS {name}" for position, name in positions)
     return f"""(
     SELECT {fields}, arrived_at
     FROM (SELECT arrived_at, unnest(string_split(file_text, chr(10))[2:]) AS line FROM {files})

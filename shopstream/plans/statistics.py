@@ -13,8 +13,8 @@ from shopstream.streaming.replay import arrival_cuts
 
 
 def _exposed_clean_views(spark: SparkSession, work: Workspace) -> str:
-    table = work.table("clean_views")
-    statistics.expose_clean_views(spark, work.location("item_views"), work.location("blocked_ips"), work.path("clean_views"), table)
+    views, blocked, table = work.location("item_views"), work.location("blocked_ips"), work.table("clean_views")
+    statistics.expose_clean_views(spark, views, blocked, work.path("clean_views"), table)
     return table
 
 
@@ -26,7 +26,8 @@ def top_items_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ITEMS_BY_VIEWS_SQL = f"""
 WITH {sql.CLEAN_VIEWS}, {sql.ITEMS}
-SELECT (row_number() OVER (ORDER BY count(*) DESC, item))::INTEGER AS item_rank, item AS item_id, title, count(*) AS view_count
+SELECT (row_number() OVER (ORDER BY count(*) DESC, item))::INTEGER AS item_rank,
+       item AS item_id, title, count(*) AS view_count
 FROM clean LEFT JOIN items USING (item) WHERE item IS NOT NULL GROUP BY item, title QUALIFY item_rank <= 10
 """
 
@@ -41,7 +42,8 @@ def top_categories_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CATEGORIES_BY_VIEWS_SQL = f"""
 WITH {sql.CLEAN_VIEWS}, {sql.ITEMS}
-SELECT (row_number() OVER (ORDER BY count(*) DESC, category))::INTEGER AS category_rank, category, count(*) AS view_count
+SELECT (row_number() OVER (ORDER BY count(*) DESC, category))::INTEGER AS category_rank,
+       category, count(*) AS view_count
 FROM clean JOIN items USING (item) GROUP BY category QUALIFY category_rank <= 10
 """
 
@@ -68,19 +70,28 @@ def view_statistics_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 VIEW_STATISTICS_FROM_LOGS_SQL = f"""
 WITH {sql.LOGGED_VIEWS}, {sql.ITEMS}, kept AS (
     SELECT * FROM views WHERE {sql.IS_CLEAN} AND ip NOT IN (
-        SELECT ip FROM views WHERE ip IS NOT NULL AND event_time IS NOT NULL GROUP BY ip, second_start HAVING count(*) > 5))
+        SELECT ip FROM views WHERE ip IS NOT NULL AND event_time IS NOT NULL
+        GROUP BY ip, second_start HAVING count(*) > 5))
 (SELECT 'item' AS statistic, item::VARCHAR AS label, count(*) AS view_count
  FROM kept WHERE item IS NOT NULL GROUP BY item ORDER BY 3 DESC, item LIMIT 10)
-UNION ALL (SELECT 'category', category, count(*) FROM kept JOIN items USING (item) GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 10)
-UNION ALL SELECT 'device', device_type, count(*) FROM kept GROUP BY 2
+UNION ALL
+(SELECT 'category', category, count(*) FROM kept JOIN items USING (item) GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 10)
+UNION ALL
+SELECT 'device', device_type, count(*) FROM kept GROUP BY 2
 """
 
 
 def enrich_views_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table for ad-hoc reports: every clean view with its item's title and category."""
     work = Workspace(spark, data_dir)
-    inputs = map(work.location, ("item_views", "blocked_ips", "item_catalog"))
-    curation.enrich_views(spark, *inputs, work.table("view_facts"), work.path("view_facts"))
+    curation.enrich_views(
+        spark,
+        views=work.location("item_views"),
+        blocked=work.location("blocked_ips"),
+        items=work.location("item_catalog"),
+        table=work.table("view_facts"),
+        path=work.path("view_facts"),
+    )
     return spark.table(work.table("view_facts"))
 
 
@@ -133,7 +144,8 @@ WITH {sql.CLEAN_VIEWS}, daily AS (
     SELECT today.event_date, today.item AS item_id, today.seen AS view_count, coalesce(eve.seen, 0) AS previous_views,
            view_count - previous_views AS view_gain
     FROM daily today LEFT JOIN daily eve ON eve.item = today.item AND eve.event_date = today.event_date - 1)
-SELECT event_date, (row_number() OVER (PARTITION BY event_date ORDER BY view_gain DESC, item_id))::INTEGER AS trend_rank,
+SELECT event_date,
+       (row_number() OVER (PARTITION BY event_date ORDER BY view_gain DESC, item_id))::INTEGER AS trend_rank,
        item_id, view_count, previous_views, view_gain
 FROM gains WHERE view_gain > 0 QUALIFY trend_rank <= 10
 """
@@ -147,8 +159,9 @@ def category_device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_DEVICE_TOTALS_SQL = f"""
 WITH {sql.CLEAN_VIEWS}, {sql.ITEMS}, known AS (SELECT * FROM clean JOIN items USING (item))
-SELECT ['both', 'category', 'device', 'total'][grouping(category, device_type) + 1] AS grouped_by, category, device_type,
-       count(*) AS view_count, count(DISTINCT ip) AS ip_count, count(*) / (SELECT count(*) FROM known) AS view_share
+SELECT ['both', 'category', 'device', 'total'][grouping(category, device_type) + 1] AS grouped_by,
+       category, device_type, count(*) AS view_count, count(DISTINCT ip) AS ip_count,
+       count(*) / (SELECT count(*) FROM known) AS view_share
 FROM known GROUP BY CUBE (category, device_type) HAVING count(*) > 0
 """
 
@@ -156,9 +169,10 @@ FROM known GROUP BY CUBE (category, device_type) HAVING count(*) > 0
 def incremental_daily_item_views(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The table of daily views per item after the views have been merged into it in several runs."""
     work = Workspace(spark, data_dir)
+    views, blocked, counts = work.location("item_views"), work.location("blocked_ips"), work.path("daily")
     for until in arrival_cuts(work.views, runs):
-        statistics.update_daily_views(spark, work.location("item_views"), work.location("blocked_ips"), work.path("daily"), until)
-    return read_current(spark, work.path("daily"))
+        statistics.update_daily_views(spark, views, blocked, counts, until)
+    return read_current(spark, counts)
 
 
 INCREMENTAL_DAILY_ITEM_VIEWS_SQL = f"""

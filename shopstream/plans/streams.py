@@ -79,13 +79,15 @@ STREAM_FILTER_VIEWS_SQL = f"WITH {sql.CLEAN_VIEWS} SELECT {sql.VIEW_COLUMNS}, ar
 def stream_live_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that pass when an ip is blocked from the moment at which its first burst shows."""
     run = _StreamRun(spark, data_dir)
-    replay({run.inbox: run.views}, partial(fraud.block_live, spark, run.inbox, run.blocklist, run.output, run.checkpoint))
+    job = partial(fraud.block_live, spark, run.inbox, run.blocklist, run.output, run.checkpoint)
+    replay({run.inbox: run.views}, job)
     return read_dataset(spark, f"json:{run.output}", VIEWS)
 
 
 STREAM_LIVE_BLOCKING_SQL = f"""
 WITH {sql.CLEAN_VIEWS}, bursts AS (
-    SELECT ip, list(arrival ORDER BY arrival)[6] AS visible_at FROM clean WHERE {sql.IS_ON_TIME} GROUP BY ip, second_start)
+    SELECT ip, list(arrival ORDER BY arrival)[6] AS visible_at
+    FROM clean WHERE {sql.IS_ON_TIME} GROUP BY ip, second_start)
 SELECT {sql.VIEW_COLUMNS}, arrival AS arrived_at
 FROM clean LEFT JOIN (SELECT ip, min(visible_at) AS caught_at FROM bursts GROUP BY ip) USING (ip)
 WHERE caught_at IS NULL OR arrival <= caught_at
@@ -142,7 +144,8 @@ FROM messages WHERE item IS NOT NULL AND {sql.IS_CLEAN} GROUP BY item QUALIFY it
 def stream_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table at the end of the review stream, without the ratings that later copies withdrew."""
     run = _StreamRun(spark, data_dir)
-    job = partial(dashboards.track_item_ratings, spark, run.inbox, run.location("blocked_ips"), run.output, run.checkpoint)
+    blocked = run.location("blocked_ips")
+    job = partial(dashboards.track_item_ratings, spark, run.inbox, blocked, run.output, run.checkpoint)
     replay({run.inbox: run.reviews}, job)
     return read_current(spark, run.output).drop("star_sum")
 
@@ -174,7 +177,8 @@ def stream_unviewed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_UNVIEWED_REVIEWS_SQL = f"""
-WITH {sql.BOTH_SOURCES}, usable AS (SELECT * FROM sources WHERE ip IS NOT NULL AND item IS NOT NULL AND {sql.IS_ON_TIME})
+WITH {sql.BOTH_SOURCES}, usable AS (
+    SELECT * FROM sources WHERE ip IS NOT NULL AND item IS NOT NULL AND {sql.IS_ON_TIME})
 SELECT ip, item AS item_id, event_time AS review_time FROM usable r
 WHERE source = 'reviews' AND NOT EXISTS (
     SELECT 1 FROM usable v

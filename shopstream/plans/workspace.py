@@ -20,6 +20,7 @@ class Workspace(Shop):
         self._root = scratch_folder(spark)
 
     def path(self, name: str) -> str:
+        """A location in the run's scratch folder."""
         return f"{self._root}/{name}"
 
     def table(self, name: str) -> str:
@@ -44,5 +45,6 @@ class Workspace(Shop):
     @cached_property
     def _database(self) -> str:
         name = self._root.rpartition("/")[2]
-        self._spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", args={"name": name, "path": self.path("catalog")})
+        arguments = {"name": name, "path": self.path("catalog")}
+        self._spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", args=arguments)
         return name

@@ -1,26 +1,31 @@
 """External tables, through which SQL users reach the files that jobs write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopstream.filesystem import FileSystem
-from shopstream.functions.clock import HOUR_COLUMNS
-from shopstream.sinks.files import with_hour_columns
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str, hourly: bool = False
+    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str, partitions: Sequence[str] = ()
 ) -> None:
     """Declare the files under `path` as the external table `name`, unless that table exists."""
-    columns = (with_hour_columns(schema) if hourly else schema).toDDL()
-    partitions = f"PARTITIONED BY ({', '.join(HOUR_COLUMNS)})" if hourly else ""
+    divided = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {file_format} {partitions} LOCATION :path",
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING {file_format} {divided} LOCATION :path",
         args={"name": name, "path": FileSystem(spark, path).qualified(path)},
     )
     spark.catalog.refreshTable(name)
 
 
+def relocate_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point an external table at other files, in one step. No file is moved."""
+    arguments = {"name": name, "path": FileSystem(spark, path).qualified(path)}
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args=arguments)
+
+
 def replace_table(rows: DataFrame, name: str, path: str) -> None:
     """Write `rows` as the external Parquet table `name`, in place of what it held."""
     location = FileSystem(rows.sparkSession, path).qualified(path)

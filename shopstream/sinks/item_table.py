@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
 from shopstream.schemas import ITEM_FIELDS, ITEM_NAME_WIDTH, ITEMS
-from shopstream.sinks.catalog import register_table
+from shopstream.sinks.catalog import register_table, relocate_table
 from shopstream.sinks.files import read_parquet_folders
 
 # Tasks that read from or write to the database at the same time.
@@ -51,12 +51,12 @@ class CatalogItemTable:
         location = self._new_location()
         self.read().unionByName(items).write.parquet(location)
         self.loaded_files().unionByName(files).write.parquet(f"{location}/{_LEDGER_FOLDER}")
-        self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": self._name, "path": location})
+        relocate_table(self._spark, self._name, location)
 
     def _new_location(self) -> str:
         if self._path is None:
             raise ValueError(f"a path is needed to write the catalog table {self._name}")
-        return FileSystem(self._spark, self._path).qualified(f"{self._path}/{uuid.uuid4().hex}")
+        return f"{self._path}/{uuid.uuid4().hex}"
 
 
 class DatabaseItemTable:

@@ -8,6 +8,7 @@ A table has one writer at a time. A writer that finds its version number taken f
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from shopstream.filesystem import FileSystem
 from shopstream.sinks.files import partitioned_writer, read_parquet_folders
 
+logger = logging.getLogger(__name__)
+
 # A table that has gathered this many folders is rewritten as one with its next change.
 MAX_FOLDERS = 16
 
@@ -52,6 +55,7 @@ class _Table:
 
     def latest(self) -> Version:
         """The current version; number 0 if nothing has been written."""
+        # Versions are numbered without gaps, so a search finds the last without listing them all.
         present, absent = 0, 1
         while self._files.exists(self._version_file(absent)):
             present, absent = absent, absent * 2
@@ -109,15 +113,18 @@ class _Table:
     def _publish(self, base: Version, folders: Sequence[str], progress: Progress | None) -> None:
         version = Version(base.number + 1, self.columns, self.keys, folders, {**base.progress, **(progress or {})})
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        logger.info("published version %d of %s", version.number, self.path)
 
 
 class VersionedTable(_Table):
     """A table that is appended to or replaced as a whole."""
 
     def read(self) -> DataFrame:
+        """The current rows; later changes do not affect the result."""
         return self._scan(self.latest().folders)
 
     def replace(self, rows: DataFrame) -> None:
+        """Put `rows` in the place of all current ones."""
         base = self.latest()
         self._publish(base, [self._write(rows)], None)
 
@@ -145,9 +152,11 @@ class PartitionedTable(_Table):
         self._partition = partition
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions to which `rows` belong."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of `partitions`, or of all."""
         folders = self.latest().folders
         return self._scan([f for f in folders if partitions is None or _partition_number(f) in partitions])
 

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from shopstream.filesystem import FileSystem
 from shopstream.sinks.versioned import read_current
 
+# With this setting, streams work off a backlog so many files at a time, the oldest first.
+FILES_PER_BATCH_SETTING = "spark.shopstream.filesPerBatch"
+
 _FORMATS = ("parquet", "json", "text", "versioned")
 
 
@@ -41,7 +44,10 @@ def stream_dataset(spark: SparkSession, location: str, schema: StructType) -> Da
     if form != "catalog" and FileSystem(spark, path).is_file(path):
         # A stream watches folders and globs only, so a single file is named by a glob that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _load(spark.readStream, form, path, schema).select(*schema.names)
+    reader = spark.readStream
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _load(reader, form, path, schema).select(*schema.names)
 
 
 def _split(location: str) -> tuple[str, str]:

@@ -26,9 +26,11 @@ class Shop:
         self._data_dir = str(data_dir).rstrip("/")
 
     def location(self, table: str) -> str:
+        """Where one of `TABLE_SCHEMAS` lies, in the form that jobs take."""
         return f"{self._data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """One of `TABLE_SCHEMAS`, read with its declared schema."""
         return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.location(table))
 
     @property

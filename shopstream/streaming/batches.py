@@ -4,6 +4,7 @@ Every streaming job takes `every`. Given an interval such as "1 minute", the job
 pace. Without one, it works off what has arrived and returns when it is done.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from shopstream.filesystem import FileSystem
 from shopstream.sinks.files import write_json
 from shopstream.sinks.versioned import KeyedTable, Progress
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,6 +30,7 @@ class Batch:
 
     @property
     def name(self) -> str:
+        """A name that only replays of this batch share."""
         return f"{self.stream_id}-{self.number:012d}"
 
     @property
@@ -35,6 +39,7 @@ class Batch:
         return {self.stream_id: self.number}
 
     def is_in(self, progress: Progress) -> bool:
+        """Whether a table with this recorded progress already holds the batch."""
         return progress.get(self.stream_id, -1) >= self.number
 
 
@@ -87,6 +92,7 @@ def for_each_batch(
             handle(batch)
             return
         with cached(rows) as row_count:
+            logger.info("batch %d of %s has %d rows", number, checkpoint, row_count)
             if row_count:
                 handle(batch)
 

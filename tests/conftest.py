@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.tables import odd_tables, write_shop
 
+_CASES_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -35,12 +38,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     before = {}
 
     def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -49,6 +55,30 @@ def no_broadcast(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def together(request: pytest.FixtureRequest, outcomes: dict[Callable, dict[str, Future]]) -> Callable:
+    """Call `check(name)` for a test that is parametrized by `name`, and return the result.
+
+    Small Spark jobs leave most cores idle. So the first case of the test runs all that were selected, a
+    few at a time, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str], object], name: str) -> object:
+        test = request.function
+        if test not in outcomes:
+            selected = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+                outcomes[test] = {case: pool.submit(check, case) for case in selected}
+        return outcomes[test][name].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

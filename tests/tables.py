@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopstream.schemas import ITEM_FIELDS
 from shopstream.sources.shop import TABLE_SCHEMAS
 
 START = datetime(2020, 12, 30, tzinfo=UTC)
@@ -33,8 +34,14 @@ def view(ip: str | None, seconds: float = 0, item: str | None = "1", arrived: fl
 
 
 def review(
-    ip: str | None, text: str | None, seconds: float = 0, item: str = "1", stars: str = "5", arrived: float | None = None
+    ip: str | None,
+    text: str | None,
+    seconds: float = 0,
+    item: str = "1",
+    stars: str = "5",
+    arrived: float | None = None,
 ) -> tuple:
+    """A review with a title, timed like a `view`."""
     return (item, epoch(seconds), "mobile", ip, "title", text, stars, at(seconds if arrived is None else arrived))
 
 
@@ -78,7 +85,17 @@ def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
 
 _ODD_TEXT = [None, "", " ", "a,b", '"', '"x y"', "\\", '\\"', "a\tb", "a\nb", "a\r\nb", "\r", "#1", "null", "﻿é😀"]
 _ODD_ITEMS = ["007", "1\n", " 1", "+1", "-1", "1.0", "١", "9" * 18, "1" * 19, "99", "0", "5000000000", *_ODD_TEXT]
-_ODD_TIMES = ["0", "9999999999.999999", "1609286400\n", "1609286400.", "1609286400.1234567", "1e9", "NaN", "-1.0", *_ODD_TEXT]
+_ODD_TIMES = [
+    "0",
+    "9999999999.999999",
+    "1609286400\n",
+    "1609286400.",
+    "1609286400.1234567",
+    "1e9",
+    "NaN",
+    "-1.0",
+    *_ODD_TEXT,
+]
 _ODD_IPS = ["192.0.2.1 ", "192.0.2.01", "192.0.2.256", "192.0.2.1\n", "2001:db8::1", "￿", "😀", "Z", *_ODD_TEXT]
 _ODD_STARS = ["10", "5\n", "five", "٥", "-1", *_ODD_TEXT]
 _ODD_REVIEWS = [
@@ -129,6 +146,14 @@ _ODD_ISO_TIMES = [
     "9999-12-31T23:59:59Z",
     None,
 ]
+_ODD_ITEM_OBJECTS = [
+    {},
+    {"item_id": "3", "title": 5},
+    {"item_id": 2**63},
+    {"item_id": 4.0},
+    {"item_id": 5, "x": [{"a": {}}, {}]},
+]
+_EXPORT_ENDINGS = ["", "\n", '{"item_id": 1, "ti', ',{"item_id": 1}', '}{"item_id": 1}', " x {}", "[{}]"]
 
 # Offsets in seconds that fall on and beside the edges of seconds, slices, sessions, hours and days.
 _EDGES = [0, 0.000001, 0.5, 0.999999, 1, 9.5, 10, 10.499999, 59.999999, 60, 1_800, 1_860.000001, HOUR - 0.000001, HOUR]
@@ -177,7 +202,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
     def message(number: int) -> tuple:
         item, _, device, ip, arrived_at = event(draw.choice(ips))
-        body = {"item_id": item, "ts": mostly("2021-01-04T09:30:00Z", _ODD_ISO_TIMES, 0.3), "device_type": device, "ip": ip}
+        time = mostly("2021-01-04T09:30:00Z", _ODD_ISO_TIMES, 0.3)
+        body = {"item_id": item, "ts": time, "device_type": device, "ip": ip}
         return (number, arrived_at, mostly(json.dumps(body), _ODD_PAYLOADS, 0.2) + "\n")
 
     def item(number: int) -> tuple:
@@ -185,14 +211,15 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return (number, title.ljust(50), mostly("a }{ lamp", _ODD_TEXT, 0.5), category.ljust(50))
 
     def export() -> str:
-        objects = [dict(zip(TABLE_SCHEMAS["item_catalog"].names, item(draw.randint(1, 20)), strict=True)) for _ in range(4)]
-        odd = [{}, {"item_id": "3", "title": 5}, {"item_id": 2**63}, {"item_id": 4.0}, {"item_id": 5, "x": [{"a": {}}, {}]}]
-        body = draw.choice(["", " \n"]).join(json.dumps(mostly(entry, odd, 0.2)) for entry in objects)
-        return body + draw.choice(["", "\n", '{"item_id": 1, "ti', ',{"item_id": 1}', '}{"item_id": 1}', " x {}", "[{}]"])
+        objects = [dict(zip(ITEM_FIELDS, item(draw.randint(1, 20)), strict=True)) for _ in range(4)]
+        body = draw.choice(["", " \n"]).join(json.dumps(mostly(entry, _ODD_ITEM_OBJECTS, 0.2)) for entry in objects)
+        return body + draw.choice(_EXPORT_ENDINGS)
 
     def item_list() -> str:
         names = ["é" * 50, "😀" * 50 + "  ", "x" * 51, " " * 60, *_ODD_TEXT]
-        rows = [("1000", mostly("lamp", names, 0.4), mostly("bright", _ODD_TEXT), mostly("3", names)) for _ in range(12)]
+        rows = [
+            ("1000", mostly("lamp", names, 0.4), mostly("bright", _ODD_TEXT), mostly("3", names)) for _ in range(12)
+        ]
         return file_of("item_id,title,description,category", rows, ",")
 
     views = [event(draw.choice(ips)) for _ in range(1_200)] + [event("203.0.113.9") for _ in range(1_000)]

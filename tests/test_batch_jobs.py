@@ -12,10 +12,11 @@ from shopstream.operators.events import where_ip_not_in
 from shopstream.plans.events import spread_views_evenly
 from shopstream.plans.reviews import ITEM_RATINGS_FROM_LOGS_SQL
 from shopstream.plans.statistics import VIEW_STATISTICS_FROM_LOGS_SQL
-from shopstream.schemas import IPS, ITEMS, REVIEW_FIELDS, REVIEWS, VIEW_FIELDS, VIEWS
+from shopstream.schemas import IPS, ITEMS, LOG_FILES, REVIEW_FIELDS, REVIEWS, VIEW_FIELDS, VIEWS
 from shopstream.sinks.blocklist import Blocklist
 from shopstream.sinks.versioned import PartitionedTable, open_table, read_current
 from shopstream.sources.datasets import read_dataset
+from shopstream.sources.landing import read_landed_month
 from shopstream.sources.shop import Shop
 from shopstream.streaming.ingest import ingest_logs
 from tests.compare import assert_same_table, run_sql
@@ -73,7 +74,7 @@ def test_the_filter_keeps_what_sql_not_in_keeps(spark, blocked):
 def test_detection_reads_one_month_and_feeds_the_filter_through_the_catalog(spark, tmp_path, place):
     views = [view("december", 0)] * 3 + [view("january", 3 * DAY)] * 3 + [view("calm", 0)] * 2
     landing.land_events(spark, "views", deliver(tmp_path / "views", views, VIEWS), place("landed"))
-    spoil(tmp_path / "landed/year=2020/month=11/day=01/hour=00")
+    spoil(tmp_path / "landed/year=2020/month=11/day=1/hour=0")
     for _ in range(2):
         fraud.detect_ips(spark, place("landed"), place("blocklist"), 2020, 12, threshold=2, table="detected_ips")
         fraud.filter_events(spark, "views", place("views"), "detected_ips", place("filtered"))
@@ -137,21 +138,51 @@ def test_a_purge_touches_only_affected_hours_and_survives_a_stop(spark, tmp_path
 
 
 def test_the_external_table_gains_new_hours_and_skips_other_months(spark, tmp_path, place):
-    spoil(tmp_path / "landed/year=2020/month=11/day=01/hour=00")
+    spoil(tmp_path / "landed/year=2020/month=11/day=1/hour=0")
     for hour in range(2):
-        landing.land_events(spark, "views", deliver(tmp_path / f"{hour}", [view("a", hour * HOUR)], VIEWS), place("landed"))
+        views = deliver(tmp_path / f"{hour}", [view("a", hour * HOUR)], VIEWS)
+        landing.land_events(spark, "views", views, place("landed"))
         landing.register_landed(spark, "views", place("landed"), "landed_views")
         counts = rows_of(landing.count_hourly_views(spark, "landed_views", 2020, 12))
         assert [row[:3] for row in counts] == [(at(seen * HOUR), 1, 1) for seen in range(hour + 1)]
 
 
+def test_files_that_a_lost_executor_left_in_a_streamed_folder_are_never_read(spark, tmp_path, place):
+    log = "header\n" + f"1\t{epoch(0)}\tmobile\ta\n" * 3
+    logs = deliver(tmp_path / "logs", [("log", at(0), log)], LOG_FILES)
+    ingest_logs(spark, "views", logs, place("landed"), place("checkpoint"))
+    (committed,) = (tmp_path / "landed").rglob("part-*")
+    committed.with_name("part-uncommitted.json").write_bytes(committed.read_bytes())
+
+    assert read_landed_month(spark, place("landed"), "views", 2020, 12).count() == 3
+    landing.register_landed(spark, "views", place("landed"), "streamed_views")
+    assert rows_of(landing.count_hourly_views(spark, "streamed_views", 2020, 12)) == [(at(0), 3, 1, at(0), at(0))]
+    with pytest.raises(ValueError, match="a stream lands"):
+        landing.land_events(spark, "views", deliver(tmp_path / "views", [view("b")], VIEWS), place("landed"))
+
+
+def test_the_log_audit_finds_damage_and_copies(spark, tmp_path):
+    # The lines of these made-up logs are cut short or lengthened on purpose.
+    header = "item_id\ttimestamp\tdevice_type\tip\n"
+    damaged = header + "1\t2\t3\t4\n\t\t\n1\t2\n\n1\t2\t3\t4\t5"
+    files = [("z", at(0), damaged), ("a", at(1), damaged), ("b", at(0), header), ("c", at(1), header), ("d", at(0), "")]
+    audit = landing.audit_logs(spark, "views", deliver(tmp_path, files, LOG_FILES))
+    assert rows_of(audit.drop("arrived_at")) == [
+        ("a", True, 3, 1, 1, "z"),
+        ("b", True, 0, 0, 0, None),
+        ("c", True, 0, 0, 0, None),
+        ("d", False, 0, 0, 0, None),
+        ("z", True, 3, 1, 1, None),
+    ]
+
+
 def test_daily_counts_take_each_arrival_once_and_read_only_new_hours(spark, tmp_path, place):
     views = [view("a", 0), view("a", DAY), view("a", 5, arrived=2 * DAY)]
     landing.land_events(spark, "views", deliver(tmp_path / "views", views, VIEWS), place("landed"))
     inputs = spark, f"json:{place('landed')}", deliver(tmp_path / "blocked", [], IPS), place("daily")
     statistics.update_daily_views(*inputs, at(DAY))
     second_day = open_table(spark, place("daily")).latest().folders[-1]
-    spoil(tmp_path / "landed/year=2020/month=12/day=30/hour=09")
+    spoil(tmp_path / "landed/year=2020/month=12/day=30/hour=9")
 
     with stop_at(PartitionedTable, "_publish"), pytest.raises(Stopped):
         statistics.update_daily_views(*inputs, at(2 * DAY))
@@ -167,9 +198,10 @@ def test_exporting_an_hour_again_replaces_only_that_hour(spark, tmp_path, place)
     exports.export_hourly_views(spark, views, place("out"), at(2.5 * HOUR))
     deliver(tmp_path / "views", [view("late", 1), view("late", HOUR + 1)], VIEWS)
     exports.export_hourly_views(spark, views, place("out"), at(2.5 * HOUR), since=at(HOUR))
-    assert {str(name.parent): sorted(text.decode().splitlines()) for name, text in data_files(tmp_path / "out").items()} == {
-        "year=2020/month=12/day=30/hour=00": [f'1,{epoch(0)},mobile,"a,b"'],
-        "year=2020/month=12/day=30/hour=01": [f"1,{epoch(HOUR)},mobile,c", f"1,{epoch(HOUR + 1)},mobile,late"],
+    files = data_files(tmp_path / "out")
+    assert {str(name.parent): sorted(text.decode().splitlines()) for name, text in files.items()} == {
+        "year=2020/month=12/day=30/hour=0": [f'1,{epoch(0)},mobile,"a,b"'],
+        "year=2020/month=12/day=30/hour=1": [f"1,{epoch(HOUR)},mobile,c", f"1,{epoch(HOUR + 1)},mobile,late"],
     }
 
 
@@ -196,25 +228,28 @@ def test_shards_are_even_also_for_the_busiest_ip(spark, odd_shop):
 
 def test_curation_divides_by_date_keeps_raw_rejects_and_replaces_both(spark, tmp_path, place):
     items = deliver(tmp_path / "items", [(1, "lamp", None, "7")], ITEMS)
-    for run, views in enumerate([[view("a", 0), view(" ", 0)], [view("a", DAY), view("a", item="sku-1")]]):
-        curation.curate_views(spark, deliver(tmp_path / f"{run}", views, VIEWS), items, place("typed"), place("quarantine"))
+    for run, rows in enumerate([[view("a", 0), view(" ", 0)], [view("a", DAY), view("a", item="sku-1")]]):
+        views = deliver(tmp_path / f"{run}", rows, VIEWS)
+        curation.curate_views(spark, views, items, place("typed"), place("quarantine"))
     assert [str(name.parent) for name in data_files(tmp_path / "typed")] == ["event_date=2020-12-31"]
     quarantined = spark.read.parquet(place("quarantine")).select("raw.*", "reject_reason")
     assert rows_of(quarantined) == [(*view("a", item="sku-1"), "bad_item")]
 
 
-def test_labelling_takes_patterns_and_replaces_its_table(spark, tmp_path, place):
-    reviews = deliver(tmp_path / "reviews", [review("a", text) for text in (" ", "free lamp", "win a prize")], REVIEWS)
+def test_labelling_takes_phrases_and_patterns_and_replaces_its_table(spark, tmp_path, place):
+    texts = (" ", "$$$ DEAL", "free lamp", "win a prize")
+    reviews = deliver(tmp_path / "reviews", [review("a", text) for text in texts], REVIEWS)
     curation.label_spam(spark, reviews, "labelled", place("labelled"))
-    curation.label_spam(spark, reviews, "labelled", place("labelled"), patterns=["prize", "^ *$"])
+    curation.label_spam(spark, reviews, "labelled", place("labelled"), phrases=["$$ Deal"], patterns=["pri.e", "^ *$"])
     labels = rows_of(spark.table("labelled").select("review_text", "spam_label"))
-    assert labels == [(" ", "ham"), ("free lamp", "ham"), ("win a prize", "spam")]
+    assert labels == [(" ", "ham"), ("$$$ DEAL", "spam"), ("free lamp", "ham"), ("win a prize", "spam")]
 
 
 def test_rankings_read_external_tables_and_take_a_limit(spark, tmp_path, place):
     views = deliver(tmp_path / "views", [view("a", item=item) for item in "3221"] + [view("bot")] * 9, VIEWS)
     items = deliver(tmp_path / "items", [(1, "lamp ", None, "2 "), (3, "kite", None, "10")], ITEMS)
-    statistics.expose_clean_views(spark, views, deliver(tmp_path / "blocked", [("bot",)], IPS), place("clean"), "clean_views")
+    blocked = deliver(tmp_path / "blocked", [("bot",)], IPS)
+    statistics.expose_clean_views(spark, views, blocked, place("clean"), "clean_views")
     assert spark.sql("SELECT count(*) FROM clean_views").first()[0] == 4
     assert rows_of(statistics.rank_items(spark, "clean_views", items, 2)) == [(1, 2, None, 2), (2, 1, "lamp", 1)]
     assert rows_of(statistics.rank_categories(spark, "clean_views", items, 1)) == [(1, "10", 1)]

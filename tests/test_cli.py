@@ -25,8 +25,10 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_options_get_the_types_of_the_jobs_parameters():
-    export = parse("export-hourly-views --views v --output o --run-time 2021-01-04T09:30 --since 2021-01-04T09:00+02:00")
-    assert (export.run_time, export.since) == (datetime(2021, 1, 4, 9, 30, tzinfo=UTC), datetime(2021, 1, 4, 7, tzinfo=UTC))
+    times = "--run-time 2021-01-04T09:30 --since 2021-01-04T09:00+02:00"
+    export = parse(f"export-hourly-views --views v --output o {times}")
+    assert export.run_time == datetime(2021, 1, 4, 9, 30, tzinfo=UTC)
+    assert export.since == datetime(2021, 1, 4, 7, tzinfo=UTC)
     detect = parse("detect-ips --landed l --blocklist b --year 2020 --month 12")
     assert (detect.month, detect.threshold, detect.table) == (12, 5, None)
     assert parse("label-spam --reviews r --table t --path p --patterns win prize").patterns == ["win", "prize"]
@@ -38,7 +40,8 @@ def test_options_get_the_types_of_the_jobs_parameters():
 def test_a_job_prints_its_counts(tmp_path, capsys):
     views = deliver(tmp_path / "views", [view("a"), view("b")], VIEWS)
     blocked = deliver(tmp_path / "blocked", [("a",)], IPS)
-    cli.main(f"append-filtered-events --source views --events {views} --blocked {blocked} --output {tmp_path}/out".split())
+    options = f"--source views --events {views} --blocked {blocked} --output {tmp_path}/out"
+    cli.main(["append-filtered-events", *options.split()])
     assert json.loads(capsys.readouterr().out) == {"rows_read": 2, "blocked_count": 1, "rows_written": 1}
 
 
@@ -47,4 +50,5 @@ def test_a_plan_is_shown_or_saved(spark, small_shop, tmp_path, capsys):
     cli.main(command)
     assert "view_share" in capsys.readouterr().out
     cli.main([*command, "--save-to", f"{tmp_path}/result"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == rows_of(cli.PLANS["device_distribution"](spark, small_shop))
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert rows_of(saved) == rows_of(cli.PLANS["device_distribution"](spark, small_shop))

@@ -1,3 +1,4 @@
+import sys
 from datetime import UTC, date, datetime
 
 import pytest
@@ -25,13 +26,14 @@ def test_event_time_is_exact_and_strict(spark, configure, ansi):
 
 
 def test_calendar_is_utc_in_any_session_zone(spark):
-    instants = [datetime(2020, 12, 3, 9, 53, 20, tzinfo=UTC), datetime(2020, 10, 3, 23, 59, 59, 999_999, tzinfo=UTC), None]
+    hours = [datetime(2020, 12, 3, 9, tzinfo=UTC), datetime(2020, 10, 3, 23, tzinfo=UTC), None]
+    instants = [hours[0].replace(minute=53), hours[1].replace(minute=59, second=59, microsecond=999_999), None]
 
     def of(column):
         return evaluate(spark, column, instants, "value timestamp")
 
     assert of(clock.utc_date("value")) == [date(2020, 12, 3), date(2020, 10, 3), None]
-    assert of(clock.utc_hour("value")) == [datetime(2020, 12, 3, 9, tzinfo=UTC), datetime(2020, 10, 3, 23, tzinfo=UTC), None]
+    assert of(clock.utc_hour("value")) == hours
     assert of(clock.legacy_bucket_key("value")) == ["03/12/2020 09:12:00", "03/10/2020 23:10:00", None]
 
 
@@ -65,6 +67,11 @@ def test_copies_differ_in_case_and_outer_spaces_only(spark):
     assert long_a != long_b
 
 
+def test_no_other_character_becomes_an_ascii_letter_in_lower_case(spark):
+    beyond_ascii = "".join(chr(code) for code in range(128, sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    assert evaluate(spark, text.ascii_words("value"), [f"Plain{beyond_ascii}TEXT"]) == [["plain", "text"]]
+
+
 def test_word_pairs_span_any_separator(spark):
     pairs = text.word_pairs(text.ascii_words(F.col("value")))
     found = evaluate(spark, pairs, ["Buy, NOW: cafés K2", "one", "", "!?"])

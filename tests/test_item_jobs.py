@@ -82,7 +82,9 @@ def test_a_refused_database_load_leaves_no_trace(spark, tmp_path):
     assert loader.table.loaded_files().count() == 1
 
 
-@pytest.mark.parametrize("row", [(1, "again", None, "1"), (2, None, "d", "1"), (2, "t", "d", None), (None, "t", "d", "1")])
+@pytest.mark.parametrize(
+    "row", [(1, "again", None, "1"), (2, None, "d", "1"), (2, "t", "d", None), (None, "t", "d", "1")]
+)
 def test_validation_refuses_broken_items(spark, row):
     with pytest.raises(ValueError, match="repeated or lacks"):
         items.validate(frame(spark, [(1, "t", None, "1"), row], ITEMS))

@@ -1,10 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.operators.joins import fits_broadcast, hot_keys, lookup_join
+from shopstream.operators.joins import fits_broadcast, hot_keys, join_groups, lookup_join
+from tests.shapes import steps
 from tests.tables import frame, rows_of
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 @pytest.fixture
 def events(spark):
     """Half of the rows have the key 0 and a quarter have none."""
@@ -15,7 +20,8 @@ def events(spark):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_the_result(spark, events, how):
-    lookup = frame(spark, [(0, "hot"), (0, "hot again"), (5, "cold"), (-1, "unused"), (None, "null")], "key bigint, name string")
+    names = [(0, "hot"), (0, "hot again"), (5, "cold"), (-1, "unused"), (None, "null")]
+    lookup = frame(spark, names, "key bigint, name string")
     assert len(hot_keys(events, ["key"])) == 2
     assert rows_of(lookup_join(events, lookup, "key", how)) == rows_of(events.join(lookup, "key", how))
 
@@ -24,9 +30,24 @@ def test_salting_does_not_change_the_result(spark, events, how):
 def test_a_hot_key_is_spread_over_many_tasks(spark, configure, events):
     configure("spark.sql.adaptive.enabled", "false")
     joined = lookup_join(events, frame(spark, [(0, "hot")], "key bigint, name string"), "key")
-    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(per_task) == 20_000
-    assert max(per_task) < 20_000 / 3
+    assert sum(rows_per_task(joined)) == 20_000
+    assert max(rows_per_task(joined)) < 20_000 / 3
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_rows_meet_their_own_groups_without_a_hot_task(configure, events):
+    configure("spark.sql.adaptive.enabled", "false")
+    groups = events.groupBy("key").count()
+    joined = join_groups(events, groups, "key", size="count", how="left")
+    assert rows_of(joined) == rows_of(events.join(groups, "key", "left"))
+    assert max(rows_per_task(joined)) < 40_000 / 4
+
+
+def test_an_aggregate_is_broadcast_once_it_has_proved_small(configure, events):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    groups = events.groupBy("key").count().where(F.col("count") > 1)
+    assert not fits_broadcast(groups)
+    assert steps(join_groups(events, groups, "key", size="count"), "Exchange") == []
 
 
 def test_only_lookups_within_the_limit_are_broadcast(spark):

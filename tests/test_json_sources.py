@@ -66,7 +66,8 @@ def damaged_texts(count, most_objects):
         text = draw.choice(["", " ", "\r\n"]).join(draw.choices(OBJECTS, k=draw.randint(1, most_objects)))
         for _ in range(draw.randint(0, 2)):
             cut = draw.choice([draw.randint(0, len(text)), len(text)])
-            text = text[:cut] + draw.choice(["", *"{}[]\",:\\'\n\t\f\0 0x", "NaN"]) + text[cut + draw.choice([0, 0, 1, 999]) :]
+            inserted, lost = draw.choice(["", *"{}[]\",:\\'\n\t\f\0 0x", "NaN"]), draw.choice([0, 0, 1, 999])
+            text = text[:cut] + inserted + text[cut + lost :]
         yield text
 
 

@@ -88,7 +88,8 @@ def test_cross_validation_cannot_predict_random_verdicts(spark):
 
 def test_bot_scores_rank_blocked_ips_first_now_and_in_later_traffic(spark, medium_shop, small_shop, tmp_path):
     shop, later = Shop(spark, medium_shop), Shop(spark, small_shop)
-    scored = jobs.train_bot_model(spark, shop.location("item_views"), shop.location("blocked_ips"), str(tmp_path)).toPandas()
+    inputs = shop.location("item_views"), shop.location("blocked_ips")
+    scored = jobs.train_bot_model(spark, *inputs, str(tmp_path)).toPandas()
     views = pd.read_parquet(shop.location("item_views"))
     assert scored.set_index("ip").view_count.to_dict() == views.ip.value_counts().to_dict()
     assert scored.bot_score.between(0, 1).all()
@@ -101,7 +102,8 @@ def test_bot_scores_rank_blocked_ips_first_now_and_in_later_traffic(spark, mediu
 
 @pytest.mark.parametrize(("blocked", "score"), [([], 0.0), ([("a",)], 1.0)])
 def test_equal_labels_are_their_own_bot_score(spark, blocked, score):
-    examples = bot_model.labelled_features(frame(spark, [(None, None, None, "a", at(0))], VIEWS), frame(spark, blocked, IPS))
+    views = frame(spark, [(None, None, None, "a", at(0))], VIEWS)
+    examples = bot_model.labelled_features(views, frame(spark, blocked, IPS))
     assert rows_of(bot_model.score_held_out(examples)) == [("a", 1, bool(blocked), score)]
 
 
@@ -137,7 +139,8 @@ def test_only_a_crowd_outside_the_items_rhythm_is_an_anomaly(spark):
     draw = random.Random(4)
 
     def visitors(item, day, hour, count, ip=None):
-        return [view(ip or f"ip {draw.random()}", day * DAY + hour * HOUR + draw.randrange(HOUR), item) for _ in range(count)]
+        start = day * DAY + hour * HOUR
+        return [view(ip or f"ip {draw.random()}", start + draw.randrange(HOUR), item) for _ in range(count)]
 
     views = []
     for day in range(10):

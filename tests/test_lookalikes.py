@@ -34,7 +34,8 @@ def assert_close_to_brute_force(found, texts, spam):
 def test_spam_lookalike_reviews(spark, medium_shop, odd_shop):
     for data_dir in (medium_shop, odd_shop):
         texts = [row["review_text"] for row in table_rows(data_dir, "item_reviews")]
-        spam = {row["label_id"]: row["review_text"] for row in table_rows(data_dir, "moderated_reviews") if row["is_spam"]}
+        verdicts = table_rows(data_dir, "moderated_reviews")
+        spam = {row["label_id"]: row["review_text"] for row in verdicts if row["is_spam"]}
         assert_close_to_brute_force(rows_of(spam_lookalike_reviews(spark, data_dir)), texts, spam)
 
 

@@ -40,7 +40,8 @@ def test_spam_rings(spark, medium_shop, odd_shop):
             if row["ip"] is not None and len(text) >= 40:
                 posters[text].add(row["ip"])
         blocked = {row["ip"] for row in table_rows(data_dir, "blocked_ips")}
-        expected = [(ip, ring[0], len(ring), len(blocked & set(ring))) for ring in merged(posters.values()) for ip in ring]
+        rings = merged(posters.values())
+        expected = [(ip, ring[0], len(ring), len(blocked & set(ring))) for ring in rings for ip in ring]
         assert rows_of(spam_rings(spark, data_dir)) == sorted(expected)
 
 
@@ -50,7 +51,8 @@ def test_lockstep_pairs_are_exact_in_crowded_moments(spark, monkeypatch, min_sha
     draw = random.Random(2)
     moments = [(item, second) for item in range(6) for second in range(10)]
     weights = [1 / (place + 1) for place in range(len(moments))]
-    seen = {f"ip {number}": set(draw.choices(moments, weights, k=draw.choice([2, 4, 6, 9, 60]))) for number in range(150)}
+    volumes = [2, 4, 6, 9, 60]
+    seen = {f"ip {number}": set(draw.choices(moments, weights, k=draw.choice(volumes))) for number in range(150)}
     views = [view(ip, second + 0.5, str(item)) for ip, own in seen.items() for item, second in own] * 2
     shared = {pair: seen[pair[0]] & seen[pair[1]] for pair in combinations(sorted(seen), 2)}
     expected = [(*pair, len(both), len(dict(both))) for pair, both in shared.items() if len(both) >= min_shared]

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopstream.operators.ordering import exact_percentiles, number_rows, rank_by_count, top
+from shopstream.operators.ordering import exact_percentiles, number_rows, top, top_within, with_ranks
 from tests.tables import frame, rows_of
 
 
@@ -14,14 +14,21 @@ def test_numbering_has_no_gaps_across_many_ranges(spark, configure):
 
 
 def test_ties_share_a_rank_and_leave_gaps(spark):
-    counts = frame(spark, [(9,), (7,), (7,), (7,), (2,)], "views bigint")
-    assert rows_of(rank_by_count(counts, "views", "rank")) == [(2, 5), (7, 2), (9, 1)]
+    counts = frame(spark, [("a", 9), ("a", 7), ("b", 7), ("b", 7), ("b", 2)], "kind string, views bigint")
+    ranked = with_ranks(counts, overall=["views"], in_kind=["kind", "views"])
+    assert rows_of(ranked) == [("a", 7, 2, 2), ("a", 9, 1, 1), ("b", 2, 5, 3), ("b", 7, 2, 1), ("b", 7, 2, 1)]
 
 
 def test_top_numbers_fewer_rows_than_its_limit(spark):
     assert rows_of(top(spark.range(3), 10, [F.desc("id")], "rank")) == [(1, 2), (2, 1), (3, 0)]
 
 
+def test_each_group_has_its_own_top(spark):
+    numbers = spark.range(5).withColumn("parity", F.col("id") % 2)
+    leading = top_within(numbers, "parity", 2, [F.desc("id")], "rank")
+    assert rows_of(leading) == [(0, 1, 4), (0, 2, 2), (1, 1, 3), (1, 2, 1)]
+
+
 def test_percentiles_are_exact_at_every_magnitude(spark):
     draw = random.Random(3)
     groups = {
@@ -37,4 +44,5 @@ def test_percentiles_are_exact_at_every_magnitude(spark):
         for name, values in sorted(groups.items())
         for percent in percents
     ]
-    assert rows_of(exact_percentiles(frame(spark, rows, "name string, value bigint"), ["name"], "value", percents)) == expected
+    found = exact_percentiles(frame(spark, rows, "name string, value bigint"), ["name"], "value", percents)
+    assert rows_of(found) == expected

@@ -1,11 +1,13 @@
 """Every plan against its SQL statement, on sample, odd and empty tables."""
 
 import sys
+from functools import partial
 
 import pytest
 
 from shopstream.cli import PLANS
 from tests.compare import assert_same_table, run_sql
+from tests.shapes import assert_scalable
 from tests.tables import odd_tables, write_shop
 
 STATEMENTS = {
@@ -13,41 +15,54 @@ STATEMENTS = {
     for name, plan in PLANS.items()
     if (statement := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
 }
+FILTERS = (
+    "filter_views_overwrite",
+    "filter_views_append",
+    "filter_reviews",
+    "stream_filter_views",
+    "detect_then_filter_events",
+)
 
 
-def check(spark, name, data_dir):
-    assert_same_table(PLANS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+def check(spark, data_dir, name):
+    """Fail unless the plan's result is that of its statement; return its number of rows."""
+    result, expected = PLANS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    assert_same_table(result, expected)
+    assert_scalable(result)
+    return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql_on_the_sample_shop(spark, small_shop, name):
-    check(spark, name, small_shop)
+def test_plan_matches_its_sql_on_the_sample_shop(spark, small_shop, together, name):
+    together(partial(check, spark, small_shop), name)
 
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql_on_odd_and_skewed_rows(spark, odd_shop, name):
-    assert run_sql(STATEMENTS[name], odd_shop).num_rows > 0
-    check(spark, name, odd_shop)
+def test_plan_matches_its_sql_on_odd_and_skewed_rows(spark, odd_shop, together, name):
+    assert together(partial(check, spark, odd_shop), name) > 0
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_shop, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_shop)
-    else:
-        assert PLANS[name](spark, empty_shop).collect() == []
+def test_plan_copes_with_empty_tables(spark, empty_shop, together, name):
+    def check_empty(name):
+        if name in STATEMENTS:
+            check(spark, empty_shop, name)
+        else:
+            assert PLANS[name](spark, empty_shop).collect() == []
 
+    together(check_empty, name)
 
-@pytest.mark.parametrize(
-    "name",
-    ["filter_views_overwrite", "filter_views_append", "filter_reviews", "stream_filter_views", "detect_then_filter_events"],
-)
-def test_filters_treat_missing_ips_by_their_own_rule_when_nothing_is_blocked(spark, tmp_path, name):
-    check(spark, name, write_shop(tmp_path, **odd_tables(seed=2) | {"blocked_ips": []}))
 
+@pytest.mark.parametrize("name", FILTERS)
+def test_filters_treat_missing_ips_by_their_own_rule_when_nothing_is_blocked(spark, tmp_path, together, name):
+    shop = write_shop(tmp_path, **odd_tables(seed=2) | {"blocked_ips": []})
+    together(partial(check, spark, shop), name)
 
-@pytest.mark.parametrize(("name", "order"), [("burst_seconds", ["view_count", "ip"]), ("hourly_bucket_report", ["amount"])])
+
+@pytest.mark.parametrize(
+    ("name", "order"), [("burst_seconds", ["view_count", "ip"]), ("hourly_bucket_report", ["amount"])]
+)
 def test_evidence_comes_worst_first(spark, odd_shop, name, order):
     found = PLANS[name](spark, odd_shop).toArrow()
     assert found.select(order).to_pylist() == run_sql(STATEMENTS[name], odd_shop).select(order).to_pylist()

@@ -13,8 +13,6 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    )
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -24,7 +24,9 @@ def side_by_side(found, statement, data_dir):
 
 
 def test_item_audience(spark, shop):
-    exact = f"WITH {sql.CLEAN_VIEWS} SELECT item, count(*), count(DISTINCT ip) FROM clean WHERE item NOT NULL GROUP BY 1"
+    exact = f"""
+    WITH {sql.CLEAN_VIEWS} SELECT item, count(*), count(DISTINCT ip) FROM clean WHERE item NOT NULL GROUP BY 1
+    """
     for (*found, estimate), (*expected, ips) in side_by_side(estimates.approx_item_audience(spark, shop), exact, shop):
         assert found == expected
         assert 1 <= estimate <= found[1]
@@ -61,7 +63,9 @@ def test_heavy_hitters(spark, shop):
 
 
 def test_rate_percentiles(spark, shop):
-    exact = f"WITH {sql.SECONDS} SELECT second_start::DATE, count(*), max(view_count), list(view_count) FROM seconds GROUP BY 1"
+    exact = f"""
+    WITH {sql.SECONDS} SELECT second_start::DATE, count(*), max(view_count), list(view_count) FROM seconds GROUP BY 1
+    """
     for found, (*expected, rates) in side_by_side(estimates.approx_ip_rate_percentiles(spark, shop), exact, shop):
         assert list(found[:3]) == expected
         for estimate, quantile in zip(found[3:], RATE_QUANTILES.values(), strict=True):
@@ -72,8 +76,8 @@ def test_rate_percentiles(spark, shop):
 
 def test_blocklist_screen(spark, shop):
     exact = "SELECT ip, count(*), ip IN (SELECT ip FROM blocked_ips) FROM item_views WHERE ip NOT NULL GROUP BY 1"
-    false_alarms = 0
-    for (*found, maybe), (*expected, blocked) in side_by_side(estimates.approx_blocklist_screen(spark, shop), exact, shop):
+    screened, false_alarms = estimates.approx_blocklist_screen(spark, shop), 0
+    for (*found, maybe), (*expected, blocked) in side_by_side(screened, exact, shop):
         assert found == expected
         assert maybe >= blocked
         false_alarms += maybe > blocked
@@ -83,7 +87,8 @@ def test_blocklist_screen(spark, shop):
 @pytest.mark.parametrize("size", [0, 1, 30, 300, 50_000])
 def test_the_stored_summary_is_small_and_lets_no_blocked_ip_through(spark, tmp_path, size):
     summary = tmp_path / "summary"
-    summarize_blocklist(spark, deliver(tmp_path / "blocked", [(str(number),) for number in range(size)], IPS), str(summary))
+    blocked = deliver(tmp_path / "blocked", [(str(number),) for number in range(size)], IPS)
+    summarize_blocklist(spark, blocked, str(summary))
     assert sum(file.stat().st_size for file in summary.iterdir()) <= 4 * size + 1_024
 
     ips = spark.range(size + 20_000).select("id", F.col("id").cast("string").alias("ip"))

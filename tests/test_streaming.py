@@ -11,7 +11,7 @@ from shopstream.plans import events, streams
 from shopstream.schemas import IPS, MESSAGES, REVIEW_FIELDS, REVIEWS, VIEWS
 from shopstream.sinks.blocklist import Blocklist
 from shopstream.sinks.versioned import VersionedTable, open_table, read_current
-from shopstream.sources.datasets import read_dataset
+from shopstream.sources.datasets import FILES_PER_BATCH_SETTING, read_dataset
 from shopstream.streaming import dashboards, fraud, ingest, unviewed
 from shopstream.streaming.batches import AppendedJson
 from shopstream.streaming.replay import replay
@@ -19,7 +19,10 @@ from tests.compare import assert_same_table, run_sql
 from tests.failures import stop_at
 from tests.tables import DAY, HOUR, at, deliver, in_order, review, rows_of, view
 
-STREAM_PLANS = [(streams, name) for name in vars(streams) if name.startswith("stream_")] + [(events, "ingest_view_logs")]
+STREAM_PLANS = {"ingest_view_logs": events, **{name: streams for name in vars(streams) if name.startswith("stream_")}}
+
+# This plan emits its last rows in a batch without input, so it has a test of its own.
+del STREAM_PLANS["stream_closed_bursts"]
 
 
 class Folders:
@@ -49,7 +52,7 @@ def run(spark, tmp_path):
 
 
 def replay_with_lost_commits(archives, drain):
-    """Deliver in five parts, and repeat every batch as after a crash between its output and its commit."""
+    """Deliver in five parts, and repeat each run's last batch as after a crash before its commit."""
 
     def drain_twice():
         drain()
@@ -62,20 +65,28 @@ def replay_with_lost_commits(archives, drain):
     replay(archives, drain_twice, deliveries=5)
 
 
-@pytest.mark.parametrize(("module", "name"), STREAM_PLANS, ids=[name for _, name in STREAM_PLANS])
-def test_more_batches_and_replays_do_not_change_the_result(spark, configure, monkeypatch, odd_shop, module, name):
+@pytest.mark.parametrize("name", STREAM_PLANS)
+def test_more_batches_and_replays_do_not_change_the_result(spark, configure, monkeypatch, odd_shop, together, name):
+    # Without batches that only drop state, it is always a batch with rows that is repeated.
     configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     configure("spark.sql.shuffle.partitions", "2")
     monkeypatch.setattr("shopstream.sinks.versioned.MAX_FOLDERS", 2)
-    monkeypatch.setattr(module, "replay", replay_with_lost_commits)
-    expected = run_sql(getattr(module, f"{name.upper()}_SQL"), odd_shop)
-    assert_same_table(getattr(module, name)(spark, odd_shop), expected)
+    monkeypatch.setattr(events, "replay", replay_with_lost_commits)
+    monkeypatch.setattr(streams, "replay", replay_with_lost_commits)
+
+    def check(name):
+        module = STREAM_PLANS[name]
+        expected = run_sql(getattr(module, f"{name.upper()}_SQL"), odd_shop)
+        assert_same_table(getattr(module, name)(spark, odd_shop), expected)
+
+    together(check, name)
 
 
 def test_log_files_on_disk_are_landed_once_by_their_hour(spark, run):
     logs = run.root / "logs" / "node"
     logs.mkdir(parents=True)
-    for name, text in {"first.tsv": "\n1\t2\n \t\n", "empty.tsv": "", "second.tsv": 'header\n"3"\t\t\tip\textra'}.items():
+    files = {"first.tsv": "\n1\t2\n \t\n", "empty.tsv": "", "second.tsv": 'header\n"3"\t\t\tip\textra'}
+    for name, text in files.items():
         (logs / name).write_text(text)
         ingest.ingest_logs(spark, "views", f"text:{logs.parent}", run.output, run.checkpoint)
     landed = read_dataset(spark, f"json:{run.output}", VIEWS)
@@ -94,6 +105,24 @@ def test_an_alert_grows_with_late_views_and_untimely_rows_are_counted(spark, run
     assert run.table(run.side) == [(at(0), 2), (at(DAY), 1)]
 
 
+def test_a_burst_is_logged_once_and_only_when_it_cannot_grow(spark, run):
+    job = partial(fraud.log_closed_bursts, spark, run.inbox, run.output, run.checkpoint)
+    run.feed(job, [view("a", 0)] * 6 + [view("b", DAY)])
+    assert run.appended(fraud.ALERT_COLUMNS) == []
+    run.feed(job, [view("a", 0.5, arrived=DAY), view("b", DAY + 2)])
+    run.feed(job, [view("b", 3 * DAY)])
+    assert run.appended(fraud.ALERT_COLUMNS) == [("a", at(0), 7)]
+
+
+def test_a_backlog_can_be_worked_off_in_batches(spark, configure, run):
+    configure(FILES_PER_BATCH_SETTING, "2")
+    for second in range(5):
+        deliver(Path(run.inbox), [view("a", second)], VIEWS)
+    query = fraud.filter_view_stream(spark, run.inbox, run.nobody, run.output, run.checkpoint)
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 1]
+    assert run.appended() == [view("a", second) for second in range(5)]
+
+
 def test_state_is_dropped_once_no_on_time_view_can_reach_it(spark, run):
     job = partial(fraud.grow_blocklist, spark, run.inbox, run.output, run.checkpoint)
     run.feed(job, [view(f"ip {second}", second) for second in range(50)] + [view("bot")] * 6)
@@ -107,7 +136,8 @@ def test_state_is_dropped_once_no_on_time_view_can_reach_it(spark, run):
 def test_a_running_filter_follows_the_stored_set(spark, run):
     import_blocklist(spark, run.nobody, run.side)
     deliver(Path(run.inbox), [view("a"), view(None)], VIEWS)
-    query = fraud.filter_view_stream(spark, run.inbox, f"versioned:{run.side}", run.output, run.checkpoint, "100 milliseconds")
+    blocked = f"versioned:{run.side}"
+    query = fraud.filter_view_stream(spark, run.inbox, blocked, run.output, run.checkpoint, every="100 milliseconds")
     try:
         query.processAllAvailable()
         import_blocklist(spark, deliver(run.root / "ips", [("a",)], IPS), run.side)
@@ -121,7 +151,8 @@ def test_a_running_filter_follows_the_stored_set(spark, run):
 @pytest.mark.parametrize("step", [(VersionedTable, "append"), (AppendedJson, "append"), (Blocklist, "add")])
 def test_live_blocking_goes_by_arrival_wherever_a_batch_ends_or_stops(spark, run, step):
     job = partial(fraud.block_live, spark, run.inbox, run.side, run.output, run.checkpoint)
-    before, revealing, same_moment = [view("bot", arrived=1)] * 4, [view("bot", arrived=2)] * 3, [view("bot", 1, arrived=2)]
+    before, revealing = [view("bot", arrived=1)] * 4, [view("bot", arrived=2)] * 3
+    same_moment = [view("bot", 1, arrived=2)]
     run.feed(job, before)
     with stop_at(*step), pytest.raises(StreamingQueryException):
         run.feed(job, revealing)
@@ -154,7 +185,8 @@ def test_the_leaders_are_published_after_each_batch_and_a_stop_counts_nothing_tw
 
 def test_a_later_copy_withdraws_a_rating_once(spark, run):
     job = partial(dashboards.track_item_ratings, spark, run.inbox, run.nobody, run.output, run.checkpoint)
-    run.feed(job, [review("a", "good", stars="9"), review("b", "fair", stars="4"), review("c", "only", item="2")], REVIEWS)
+    originals = [review("a", "good", stars="9"), review("b", "fair", stars="4"), review("c", "only", item="2")]
+    run.feed(job, originals, REVIEWS)
     assert run.table() == [(1, 2, 13, 6.5), (2, 1, 5, 5.0)]
     for _ in range(2):
         run.feed(job, [review(None, " GOOD", item="3"), review("d", "only"), review("d", "only")], REVIEWS)
@@ -184,7 +216,8 @@ def test_a_review_is_flagged_only_when_no_view_can_come_any_more(spark, run):
     run.feed(job, [view("seen late", HOUR, arrived=DAY + HOUR), view("other", 9 * DAY)], inbox=run.side)
     assert flagged() == ["blind", "blind"]
 
-    run.feed(job, [review("slow and seen", "x", HOUR), review("slow", "x", HOUR), review("last", "x", 9 * DAY)], REVIEWS)
+    lagging = [review("slow and seen", "x", HOUR), review("slow", "x", HOUR), review("last", "x", 9 * DAY)]
+    run.feed(job, lagging, REVIEWS)
     assert flagged() == ["blind", "blind", "slow"]
     for _ in range(2):
         unviewed.flag_remaining_reviews(spark, run.output, run.checkpoint)
