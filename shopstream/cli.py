@@ -1,6 +1,6 @@
-"""The command line: `python -m shopstream JOB --option value ...`.
+"""The command line: `python -m shopstream COMMAND --option value ...`.
 
-Every job function is a command, and its parameters are that command's options.
+Every job and report is a command, and its parameters are that command's options.
 """
 
 import argparse
@@ -10,66 +10,51 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from importlib import import_module
 from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.commands import JOBS, REPORT_TABLES, REPORTS
 from shopstream.session import build_session
+from shopstream.sources import datasets
 
+COMMANDS = JOBS | REPORTS
 
-def _functions_of(package: str, *modules: str) -> dict[str, Callable]:
-    """The public functions that the named modules of one of the library's packages define."""
-    return {
-        name: function
-        for module in (import_module(f"shopstream.{package}.{name}") for name in modules)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-PLANS = _functions_of("plans", "events", "fraud", "items", "statistics", "reviews", "streams", "estimates", "models")
-
-
-def run_plan(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run one of the ready-made plans over a folder of the shop's tables."""
-    if name not in PLANS:
-        raise ValueError(f"unknown plan {name!r}; choose one of {', '.join(PLANS)}")
-    return PLANS[name](spark, data_dir)
-
-
-COMMANDS = {
-    "run_plan": run_plan,
-    **_functions_of("jobs", "landing", "fraud", "curation", "statistics", "from_logs"),
-    **_functions_of("jobs", "items", "exports", "models", "upkeep"),
-    **_functions_of("streaming", "ingest", "fraud", "dashboards", "unviewed"),
-}
+# Parameters that take Python objects and are therefore no options.
+_NOT_OFFERED = ("spark", "rules")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="shopstream", description="Fraud filtering and shop analytics on Spark.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        signature = inspect.signature(job)
-        for parameter in list(signature.parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    for name, function in COMMANDS.items():
+        description = inspect.getdoc(function)
+        command = commands.add_parser(
+            name.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
+            epilog=datasets.LOCATION_FORMS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(function=function)
+        signature = inspect.signature(function)
+        for parameter in signature.parameters.values():
+            if parameter.name not in _NOT_OFFERED:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         if signature.return_annotation is DataFrame:
             command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names, and show, save or wait for what it returns."""
+    """Run what the command line names, and show, save or wait for what it returns."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shopstream").setLevel(logging.INFO)
-    job, save_to = options.pop("job"), options.pop("save_to", None)
-    match job(build_session(f"shopstream {job.__name__}"), **options):
+    function, save_to = options.pop("function"), options.pop("save_to", None)
+    match _call(function, build_session(f"shopstream {function.__name__}"), options):
         case DataFrame() as rows if save_to:
             rows.write.parquet(save_to)
         case DataFrame() as rows:
@@ -82,10 +67,21 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(*lines, sep="\n")
 
 
+def _call(function: Callable, spark: SparkSession, options: dict) -> object:
+    """Call a job with the session, or a report with the tables that its options locate."""
+    if function in JOBS.values():
+        return function(spark, **options)
+    located = options.keys() & REPORT_TABLES.keys()
+    tables = {name: datasets.read_dataset(spark, options[name], REPORT_TABLES[name]) for name in located}
+    return function(**options | tables)
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """The argparse settings of a job's parameter, from its annotation and default."""
     if parameter.annotation is bool:
         return {"action": "store_true"}
+    if parameter.annotation is DataFrame:
+        return {"required": True}
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:

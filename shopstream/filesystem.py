@@ -1,7 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +47,22 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def make_temporary_folder(self, parent: str) -> str:
         """Create a folder with a fresh name that goes away when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}_{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._make_fresh_folder(parent)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a fresh name that goes away when the block ends."""
+        folder = self._make_fresh_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _make_fresh_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/shopstream_{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder

@@ -3,9 +3,13 @@
 Everything is computed from epoch numbers, so no result depends on the session's time zone.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Unit = Literal["second", "minute", "hour", "day"]
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import utc_date
 from shopstream.operators import popularity, quality, spam
-from shopstream.operators.events import clean
 from shopstream.schemas import IPS, ITEMS, REVIEWS, VIEWS
 from shopstream.sinks.catalog import replace_table
 from shopstream.sinks.files import partitioned_writer
@@ -33,8 +32,10 @@ def curate_reviews(spark: SparkSession, reviews: str, accepted: str, quarantine:
 
 def enrich_views(spark: SparkSession, views: str, blocked: str, items: str, table: str, path: str) -> None:
     """Write the clean views, with their item's title and category, as a catalog table."""
-    kept = clean(read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS))
-    replace_table(popularity.enriched_views(kept, read_dataset(spark, items, ITEMS)), table, path)
+    facts = popularity.enriched_views(
+        read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS), read_dataset(spark, items, ITEMS)
+    )
+    replace_table(facts, table, path)
 
 
 def label_spam(

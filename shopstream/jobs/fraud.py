@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import SECONDS_PER, floor_to, utc_hour
+from shopstream.functions.clock import SECONDS_PER, Unit, floor_to, utc_hour
 from shopstream.operators import detection, sketches
-from shopstream.operators.detection import VIEW_LIMIT
+from shopstream.operators.detection import VIEW_LIMIT, Rule
 from shopstream.operators.events import clean, mark_blocked, where_ip_not_in, with_ip
+from shopstream.operators.joins import lookup_join
 from shopstream.schemas import EVENTS, IPS, REVIEWS, VIEWS, Source
 from shopstream.scratch import materialize
 from shopstream.sinks.blocklist import IMPORTED, Blocklist
@@ -35,7 +36,7 @@ def detect_ips(
     blocklist: str,
     year: int,
     month: int,
-    rule: str = "hourly",
+    rule: Rule = "hourly",
     threshold: int = VIEW_LIMIT,
     table: str | None = None,
 ) -> None:
@@ -44,7 +45,7 @@ def detect_ips(
     _store(spark, detection.suspicious_ips(views, rule, threshold), rule, blocklist, table)
 
 
-def list_bursts(spark: SparkSession, views: str, unit: str = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
+def list_bursts(spark: SparkSession, views: str, unit: Unit = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
     """Every second, minute, hour or day in which one ip made more than `threshold` views, worst first."""
     return detection.worst_bursts_first(read_dataset(spark, views, VIEWS), unit, threshold)
 
@@ -70,7 +71,7 @@ def detect_and_filter(
     blocklist: str,
     filtered_views: str,
     filtered_reviews: str,
-    rule: str = "burst",
+    rule: Rule = "burst",
     threshold: int = VIEW_LIMIT,
 ) -> None:
     """Store the suspicious ips of the views, then replace both filtered JSON folders by the updated set.
@@ -115,6 +116,25 @@ def purge_views(spark: SparkSession, store: str, blocklist: str, threshold: int
     return hours.join(remaining, "arrival_hour", "left").fillna(0, ["rows_after"])
 
 
+def release_ips(spark: SparkSession, ips: str, views: str, store: str, blocklist: str) -> DataFrame:
+    """Unblock `ips`, and put their withheld `views` back among the published ones.
+
+    Only hours that gain views are rewritten. The ips leave the stored set last, so a stopped run can be
+    run again and restores nothing twice. Returns each hour's rows afterwards and those restored.
+    """
+    published, stored = _view_store(spark, store), Blocklist(spark, blocklist)
+    released = materialize(stored.read().select("ip").join(read_dataset(spark, ips, IPS), "ip", "left_semi"))
+    withheld = materialize(lookup_join(read_dataset(spark, views, VIEWS), released, "ip", "left_semi"))
+    if touched := published.partitions_of(withheld):
+        published.replace(clean(published.read(touched), released).unionByName(withheld), touched)
+    stored.remove(released)
+
+    marked = mark_blocked(published.read().select("ip", "arrived_at"), released)
+    return marked.groupBy(utc_hour("arrived_at").alias("arrival_hour")).agg(
+        F.count_if("is_blocked").alias("rows_restored"), F.count("*").alias("rows_after")
+    )
+
+
 def summarize_blocklist(spark: SparkSession, blocked: str, summary: str) -> None:
     """Store a Bloom filter of the blocked ips as ORC, for jobs that cannot afford to read the set itself."""
     sketches.bloom_filter(read_dataset(spark, blocked, IPS)).hint("rebalance").write.mode("overwrite").orc(summary)

@@ -1,15 +1,18 @@
-"""Checking log files, filing events by hour of arrival, and querying those folders with SQL."""
+"""Checking log files, filing events by hour of arrival, and querying and archiving those folders."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
-from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, hour_parts
-from shopstream.operators.quality import mark_copied_files
+from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, hour_parts, utc_date
+from shopstream.operators.quality import mark_copied_files, reconcile
 from shopstream.schemas import EVENT_FIELDS, EVENTS, LOG_FILES, Source
 from shopstream.sinks.catalog import register_table, relocate_table
 from shopstream.sinks.files import partitioned_writer, with_hour_columns, write_json
 from shopstream.sources.datasets import read_dataset
-from shopstream.sources.landing import is_streamed
+from shopstream.sources.landing import is_streamed, read_landed
 from shopstream.sources.logs import describe_log_files
 
 _HOURLY_TRAFFIC = """
@@ -55,3 +58,20 @@ def register_landed(spark: SparkSession, source: Source, landed: str, table: str
 def count_hourly_views(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
     """Views, ips and the span of event times per arrival hour of a month; other months stay unread."""
     return spark.sql(_HOURLY_TRAFFIC, args={"table": table, "year": year, "month": month, "epoch_text": EPOCH_TEXT})
+
+
+def archive_landed(
+    spark: SparkSession, source: Source, landed: str, archive: str, since: datetime | None = None
+) -> DataFrame:
+    """Compact the many small JSON files of landed events into Parquet, one folder per day of arrival.
+
+    Every job can read the archive in place of the JSON, and then scans only the columns it needs. With
+    `since`, the run begins at that day. Archived days are replaced and all others stay. Returns for each
+    whether it equals the JSON, which is kept for a retention policy to expire.
+    """
+    days = read_landed(spark, landed, source).withColumn("arrival_date", F.make_date("year", "month", "day"))
+    is_due = F.lit(True) if since is None else F.col("arrival_date") >= utc_date(F.lit(since))
+    due = days.drop(*HOUR_COLUMNS).where(is_due)
+    writer = partitioned_writer(due, ["arrival_date"]).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(archive, compression="zstd")
+    return reconcile(due, spark.read.schema(due.schema).parquet(archive).where(is_due), ["arrival_date"])

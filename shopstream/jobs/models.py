@@ -1,23 +1,23 @@
 """Training, saving, applying and assessing the learned models."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.learning import bot_model, clusters, spam_model
 from shopstream.schemas import IPS, REVIEWS, VERDICTS, VIEWS
 from shopstream.scratch import materialize
 from shopstream.sinks.files import write_json
+from shopstream.sinks.models import ModelStore
 from shopstream.sources.datasets import read_dataset
 
 
 def train_spam_model(spark: SparkSession, verdicts: str, model: str) -> None:
     """Learn from the moderators' verdicts what spam texts look like, and save the model."""
-    spam_model.train(read_dataset(spark, verdicts, VERDICTS)).write().overwrite().save(model)
+    ModelStore(spark, model).save(spam_model.train(read_dataset(spark, verdicts, VERDICTS)))
 
 
 def apply_spam_model(spark: SparkSession, reviews: str, model: str, output: str) -> None:
     """Write every review with the score and label that the saved model gives its text."""
-    labelled = spam_model.label_reviews(PipelineModel.load(model), read_dataset(spark, reviews, REVIEWS))
+    labelled = spam_model.label_reviews(ModelStore(spark, model).load(), read_dataset(spark, reviews, REVIEWS))
     labelled.write.mode("overwrite").parquet(output)
 
 
@@ -31,13 +31,13 @@ def assess_spam_model(spark: SparkSession, verdicts: str, report: str, folds: in
 def train_bot_model(spark: SparkSession, views: str, blocked: str, model: str) -> DataFrame:
     """Save a model of how blocked ips view, and return a held-out score for each ip that it learned from."""
     examples = bot_model.labelled_features(read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS))
-    bot_model.train(examples).write().overwrite().save(model)
+    ModelStore(spark, model).save(bot_model.train(examples))
     return bot_model.score_held_out(examples)
 
 
 def apply_bot_model(spark: SparkSession, views: str, model: str) -> DataFrame:
     """Score each ip of later traffic by the saved model."""
-    return bot_model.score_traffic(PipelineModel.load(model), read_dataset(spark, views, VIEWS))
+    return bot_model.score_traffic(ModelStore(spark, model).load(), read_dataset(spark, views, VIEWS))
 
 
 def cluster_ips(spark: SparkSession, views: str, report: str, groups: int = 6) -> DataFrame:

@@ -1,14 +1,14 @@
-"""View statistics over warehouse tables, and the summaries that keep them cheap to refresh."""
+"""View and rating statistics over warehouse tables, and the summaries that keep them cheap to refresh."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import popularity, sketches
+from shopstream.operators import popularity, ratings, sketches
 from shopstream.operators.events import clean
 from shopstream.operators.popularity import TOP_SIZE
-from shopstream.schemas import IPS, ITEMS, VIEWS
+from shopstream.schemas import IPS, ITEMS, REVIEWS, VIEWS
 from shopstream.scratch import materialize
 from shopstream.sinks.catalog import register_table
 from shopstream.sinks.files import write_json
@@ -41,6 +41,15 @@ def rank_categories(spark: SparkSession, clean_views: str, items: str, limit: in
     return popularity.top_categories(read_dataset(spark, clean_views, VIEWS), read_dataset(spark, items, ITEMS), limit)
 
 
+def rate_items(spark: SparkSession, reviews: str, blocked: str) -> DataFrame:
+    """Each item's mean rating over non-spam reviews with a title and a text, from ips that are not blocked.
+
+    Give it the reviews unfiltered, since a copy posted by a blocked ip also makes a text spam.
+    """
+    accepted = ratings.accepted_ratings(read_dataset(spark, reviews, REVIEWS), read_dataset(spark, blocked, IPS))
+    return ratings.average_ratings(accepted)
+
+
 def update_daily_views(spark: SparkSession, views: str, blocked: str, counts: str, until: datetime) -> None:
     """Merge the clean views that arrived since the last run, up to `until`, into daily counts per item.
 
@@ -65,8 +74,9 @@ def update_daily_views(spark: SparkSession, views: str, blocked: str, counts: st
 
 def summarize_audience(spark: SparkSession, views: str, blocked: str, items: str, summaries: str) -> None:
     """Store one count and one small sketch of visitors per category and day of the clean views."""
-    kept = clean(read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS))
-    daily = sketches.daily_audience_summaries(kept, read_dataset(spark, items, ITEMS))
+    daily = sketches.daily_audience_summaries(
+        read_dataset(spark, views, VIEWS), read_dataset(spark, blocked, IPS), read_dataset(spark, items, ITEMS)
+    )
     daily.write.mode("overwrite").parquet(summaries)
 
 

@@ -6,12 +6,13 @@ Repeated rows count, since fast clients make equal rows by themselves.
 """
 
 from collections.abc import Sequence
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions import clock
-from shopstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER, floor_to
+from shopstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER, Unit, floor_to
 from shopstream.functions.fields import is_ipv4, subnet
 from shopstream.operators.events import with_ip, with_time
 from shopstream.operators.joins import lookup_join
@@ -20,14 +21,15 @@ from shopstream.scratch import materialize
 # More views than this, within the unit of time that a rule looks at, are suspicious.
 VIEW_LIMIT = 5
 
-RULES = ("hourly", "burst", "active_seconds", "span", "sliding")
+Rule = Literal["hourly", "burst", "active_seconds", "span", "sliding"]
+RULES = get_args(Rule)
 SWEPT_THRESHOLDS = (2, 5, 10, 20, 50, 100)
 
 # Sliding windows are evaluated per ip and slice of this many seconds.
 _SLICE_SECONDS = 10
 
 
-def suspicious_ips(views: DataFrame, rule: str = "burst", threshold: int = VIEW_LIMIT) -> DataFrame:
+def suspicious_ips(views: DataFrame, rule: Rule = "burst", threshold: int = VIEW_LIMIT) -> DataFrame:
     """The distinct, non-null ips that one of `RULES` flags."""
     evidence = {
         "hourly": crowded_hours,
@@ -41,7 +43,7 @@ def suspicious_ips(views: DataFrame, rule: str = "burst", threshold: int = VIEW_
     return evidence[rule](with_ip(views), threshold=threshold).select("ip").distinct()
 
 
-def views_per_bucket(views: DataFrame, unit: str = "second") -> DataFrame:
+def views_per_bucket(views: DataFrame, unit: Unit = "second") -> DataFrame:
     """`view_count` per ip and UTC clock bucket, which is named by its first epoch `second`."""
     if unit not in SECONDS_PER:
         raise ValueError(f"unknown unit {unit!r}; choose one of {', '.join(SECONDS_PER)}")
@@ -49,13 +51,13 @@ def views_per_bucket(views: DataFrame, unit: str = "second") -> DataFrame:
     return with_time(with_ip(views)).groupBy("ip", bucket).agg(F.count("*").alias("view_count"))
 
 
-def bursts(views: DataFrame, unit: str = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
+def bursts(views: DataFrame, unit: Unit = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
     """Every clock bucket in which one ip made more than `threshold` views."""
     crowded = views_per_bucket(views, unit).where(F.col("view_count") > threshold)
     return crowded.select("ip", F.timestamp_seconds("second").alias(f"{unit}_start"), "view_count")
 
 
-def worst_bursts_first(views: DataFrame, unit: str = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
+def worst_bursts_first(views: DataFrame, unit: Unit = "second", threshold: int = VIEW_LIMIT) -> DataFrame:
     """`bursts` in the order in which an analyst reads them."""
     return bursts(views, unit, threshold).orderBy(F.desc("view_count"), "ip", f"{unit}_start")
 
@@ -241,25 +243,3 @@ def detection_delays(views: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame
         .groupBy("ip", "first_burst", "detected_at")
         .agg(F.count_if(in_time).alias("views_before"), F.count_if(~in_time).alias("views_after"))
     )
-
-
-def audit_blocklist(blocked: DataFrame, views: DataFrame, reviews: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame:
-    """Each blocked ip with its recent activity and a status: `bursting`, `quiet` or `absent`."""
-    ips = blocked.select("ip")
-    events = views.select("ip", "arrived_at", "date_timestamp", F.lit(True).alias("is_view")).unionByName(
-        reviews.select("ip", "arrived_at", F.lit(False).alias("is_view")), allowMissingColumns=True
-    )
-    of_blocked = lookup_join(events, ips, "ip", "left_semi")
-    per_second = of_blocked.groupBy("ip", clock.event_second().alias("second")).agg(
-        F.count_if("is_view").alias("views"),
-        F.count_if(~F.col("is_view")).alias("reviews"),
-        F.max("arrived_at").alias("arrived_at"),
-    )
-    is_burst = F.isnotnull("second") & (F.col("views") > threshold)
-    activity = per_second.groupBy("ip").agg(
-        F.sum("views").alias("view_count"),
-        F.sum("reviews").alias("review_count"),
-        F.max("arrived_at").alias("last_arrival"),
-        F.when(F.bool_or(is_burst), "bursting").otherwise("quiet").alias("status"),
-    )
-    return ips.join(activity, "ip", "left").fillna({"view_count": 0, "review_count": 0, "status": "absent"})

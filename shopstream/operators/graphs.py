@@ -40,16 +40,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     remaining = edges.count()
-    labels, seed = None, None
-    while True:
-        leaders = materialize(_leaders(edges, seed))
-        labels = leaders.toDF("node", "component") if labels is None else _follow(labels, "component", leaders)
-        edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
+    merges, seed = [], None
+    while remaining or not merges:
+        merges.append(materialize(_leaders(edges, seed)))
+        edges = _simplified(_follow(edges, merges[-1], "a", "b"))
         before, remaining = remaining, edges.count()
-        if remaining == 0:
-            return labels
         seed = remaining if remaining > _STALLED_SHARE * before else None
 
+    # Labels are handed back from the smallest graph to the largest, so all nodes are joined only once.
+    labels = merges.pop()
+    for leaders in reversed(merges):
+        labels = materialize(_follow(leaders, labels, "leader"))
+    return labels.toDF("node", "component")
+
 
 def _simplified(edges: DataFrame) -> DataFrame:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -68,7 +71,10 @@ def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["name"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    led = lookup_join(rows, leaders.withColumnRenamed("node", column), column, "left")
-    return led.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their leaders, where they have one."""
+    led = rows
+    for column in columns:
+        joined = lookup_join(led, leaders.toDF(column, "successor"), column, "left", like=rows)
+        led = joined.withColumn(column, F.coalesce("successor", column)).select(*rows.columns)
+    return led

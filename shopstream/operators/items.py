@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.events import clean, with_item
 from shopstream.operators.joins import lookup_join
 from shopstream.operators.ordering import number_rows
 from shopstream.schemas import ITEM_NAME_WIDTH, ITEM_TEXT_FIELDS
@@ -13,9 +14,16 @@ def unpadded(items: DataFrame) -> DataFrame:
     return items.withColumns({name: F.rtrim(name) for name in ("title", "category") if name in items.columns})
 
 
-def with_catalog(events: DataFrame, items: DataFrame, *columns: str, like: DataFrame | None = None) -> DataFrame:
-    """The events whose numeric `item_id` is in the catalog, with the item's unpadded `columns`."""
-    return lookup_join(events, unpadded(items.select("item_id", *columns)), "item_id", like=like)
+def catalog_views(
+    views: DataFrame, blocked: DataFrame, items: DataFrame, *columns: str, like: DataFrame | None = None
+) -> DataFrame:
+    """The clean views of catalog items, with a numeric `item_id` and the item's unpadded `columns`.
+
+    Both joins look for hot keys in the raw views or in `like`, so neither runs twice; see `lookup_join`.
+    """
+    measured = with_item(views if like is None else like)
+    kept = clean(with_item(views), blocked, like=measured)
+    return lookup_join(kept, unpadded(items.select("item_id", *columns)), "item_id", like=measured)
 
 
 def with_serial_ids(lines: DataFrame, last_id: int = 0) -> DataFrame:

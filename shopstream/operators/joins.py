@@ -24,14 +24,18 @@ def lookup_join(
 ) -> DataFrame:
     """An `inner`, `left`, `left_semi` or `left_anti` join whose left side may be skewed.
 
-    A lookup within the session's broadcast limit is broadcast, so the events are not shuffled.
-    Beyond it, one extra pass over the keys of the events finds those that need salting. That pass reads
-    `like` instead if it is given: a table with similar keys, such as the input of a costly step or the
-    past of a stream, which cannot be measured in advance.
+    - A lookup within the session's broadcast limit is broadcast, so the events are not shuffled.
+    - Events within that limit, such as a micro-batch, first pick their rows from the lookup, which is
+      then scanned but not shuffled.
+    - Otherwise one extra pass over the keys of the events finds those that need salting. That pass reads
+      `like` instead if it is given: a table with similar keys, such as the input of a costly step or the
+      past of a stream, which cannot be measured in advance.
     """
     keys = _as_list(keys)
     if fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), keys, how)
+    if not events.isStreaming and fits_broadcast(events):
+        return events.join(lookup.join(F.broadcast(events.select(*keys)), keys, "left_semi"), keys, how)
     return salted_join(events, lookup, keys, hot_keys(events if like is None else like, keys), how)
 
 

@@ -1,6 +1,6 @@
 """Ips that act together: in lockstep, by posting the same texts, or by pushing the same items."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import normalized
@@ -10,54 +10,70 @@ from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.spam import keyed_texts
 from shopstream.scratch import materialize
 
-_MOMENT = ["item_id", "second"]
-
-# A moment with more ips than this is matched in tiles, each in a task of its own.
-_TILE_IPS = 500
-
 
 def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of ips that viewed the same item in the same second at least `min_shared` times.
 
-    With moments ordered from the emptiest to the most crowded, the first moment that such a pair shares
-    is followed by `min_shared - 1` others for both ips. So each ip's most crowded moments, where most
-    chance meetings are, propose no pairs. They are only looked up for pairs found elsewhere, which
-    keeps the result exact.
+    Pairing everyone at a moment would take quadratic time on popular items, where strangers meet all
+    the time. So `_met_twice` proposes only pairs that met repeatedly, and the moments of the quieter ip
+    of each are then looked up among those of the busier. The result is exact. Below three shared
+    moments, chance meetings are what is asked for and every one is proposed.
     """
-    visits = materialize(with_item(with_time(with_ip(views))).select("ip", *_MOMENT).distinct())
-    crowds = visits.groupBy(*_MOMENT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = materialize(join_groups(visits, crowds, _MOMENT, size="crowd"))
-
-    order = F.struct("crowd", *_MOMENT)
-    place = F.row_number().over(Window.partitionBy("ip").orderBy(order.desc()))
-    most_crowded = materialize(shared.withColumn("place", place).where(F.col("place") <= min_shared))
-    held_back = most_crowded.where(F.col("place") < min_shared).select("ip", *_MOMENT)
-    cutoffs = most_crowded.where(F.col("place") == min_shared).select("ip", order.alias("cutoff"))
-    met = materialize(_meetings(lookup_join(shared, cutoffs, "ip").where(order <= F.col("cutoff"))))
-
-    candidates = met.select("ip_a", "ip_b").distinct()
-    both_ways = candidates.toDF("ip", "other").union(candidates.select("ip_b", "ip_a"))
-    probes = lookup_join(both_ways, held_back, "ip")
-    confirmed = lookup_join(probes, shared.withColumnRenamed("ip", "other"), ["other", *_MOMENT], "left_semi")
-    meetings = met.union(confirmed.select(F.least("ip", "other"), F.greatest("ip", "other"), *_MOMENT)).distinct()
-    pairs = meetings.groupBy("ip_a", "ip_b").agg(
-        F.count("*").alias("shared_moments"), F.count_distinct("item_id").alias("shared_items")
+    visits = _shared_visits(views, min_shared)
+    candidates = _met_twice(visits) if min_shared >= 3 else _pairs(visits, visits, "moment")
+    quiet, busy = (visits.select(F.col("visitor").alias(side), "moment") for side in ("quiet", "busy"))
+    to_look_up = lookup_join(quiet, materialize(candidates.distinct()), "quiet")
+    meetings = to_look_up.join(busy, ["busy", "moment"], "left_semi")
+
+    ips = "quiet.ip", "busy.ip"
+    pairs = meetings.groupBy(F.least(*ips).alias("ip_a"), F.greatest(*ips).alias("ip_b")).agg(
+        F.count("*").alias("shared_moments"), F.count_distinct("moment.item_id").alias("shared_items")
     )
     return pairs.where(F.col("shared_moments") >= min_shared)
 
 
-def _meetings(visits: DataFrame) -> DataFrame:
-    """`ip_a` before `ip_b` with a moment that both have among `visits`."""
-    tiles = F.ceil(F.col("crowd") / _TILE_IPS)
-    own_tile = F.pmod(F.xxhash64("ip"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+def _shared_visits(views: DataFrame, min_shared: int) -> DataFrame:
+    """The moments at which an ip was not alone, for the ips that have at least `min_shared` of them.
+
+    A `moment` sorts by its `crowd` and a `visitor` by its number of `moments`.
+    """
+    when = ["item_id", "second"]
+    visits = materialize(with_item(with_time(with_ip(views))).select("ip", *when).distinct())
+    crowds = visits.groupBy(*when).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    moment = F.struct("crowd", *when).alias("moment")
+    shared = materialize(join_groups(visits, crowds, when, size="crowd").select("ip", moment))
+
+    per_ip = shared.groupBy("ip").agg(F.count("*").alias("moments"), F.max("moment").alias("fullest"))
+    regular = join_groups(shared, per_ip.where(F.col("moments") >= min_shared), "ip", size="moments")
+    is_fullest = (F.col("moment") == F.col("fullest")).alias("is_fullest")
+    return materialize(regular.select(F.struct("moments", "ip").alias("visitor"), "moment", is_fullest))
+
+
+def _met_twice(visits: DataFrame) -> DataFrame:
+    """The pairs that share two moments besides the fullest of either, as all do that share three.
+
+    An ip meets the others at a moment only while that crowd is smaller than the number of ways to combine
+    two of its own moments. In a larger throng it looks up those combinations instead, which only ips that
+    were at both moments have in common. Strangers thus cost an ip no more as the shop grows.
+    """
+    proposing = visits.where(~F.col("is_fullest"))
+    in_throng = F.col("moment.crowd") > F.pow("visitor.moments", 2)
+
+    meetings = _pairs(proposing, proposing.where(~in_throng), "moment")
+    outside_throngs = meetings.groupBy("quiet", "busy").count().where(F.col("count") > 1).drop("count")
 
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        return visits.select(F.col("ip").alias(name), *_MOMENT, row.alias("tile_row"), column.alias("tile_column"))
+    emptier = proposing.select("visitor", F.col("moment").alias("emptier"))
+    combined = lookup_join(emptier, proposing.where(in_throng).select("visitor", "moment"), "visitor")
+    combinations = materialize(combined.where(F.col("emptier") < F.col("moment")))
+    return outside_throngs.union(_pairs(combinations, combinations, "emptier", "moment"))
 
-    rows, columns = side("ip_a", own_tile, every_tile), side("ip_b", every_tile, own_tile)
-    met = rows.join(columns, [*_MOMENT, "tile_row", "tile_column"])
-    return met.where(F.col("ip_a") < F.col("ip_b")).select("ip_a", "ip_b", *_MOMENT)
+
+def _pairs(quiet: DataFrame, busy: DataFrame, *keys: str) -> DataFrame:
+    """Each `quiet` visitor with every `busy` one that has the same `keys` and sorts after it."""
+    matched = lookup_join(
+        quiet.select(F.col("visitor").alias("quiet"), *keys), busy.select(F.col("visitor").alias("busy"), *keys), keys
+    )
+    return matched.where(F.col("quiet") < F.col("busy")).select("quiet", "busy")
 
 
 def posting_rings(reviews: DataFrame, blocked: DataFrame, min_length: int = 40) -> DataFrame:
@@ -69,7 +85,15 @@ def posting_rings(reviews: DataFrame, blocked: DataFrame, min_length: int = 40)
     long_enough = F.length(normalized("review_text")) >= min_length
     posts = materialize(keyed_texts(with_ip(reviews).where(long_enough)).select("text_key", "ip").distinct())
     hubs = posts.groupBy("text_key").agg(F.min("ip").alias("b"), F.count("*").alias("ips")).where(F.col("ips") > 1)
-    links = join_groups(posts, hubs, "text_key", size="ips").select(F.col("ip").alias("a"), "b")
+    return _rings(join_groups(posts, hubs, "text_key", size="ips").select(F.col("ip").alias("a"), "b"), blocked)
+
+
+def lockstep_rings(views: DataFrame, blocked: DataFrame, min_shared: int = 3) -> DataFrame:
+    """The ips that chains of `lockstep_pairs` link, each with its ring's first ip, size and blocked members."""
+    return _rings(lockstep_pairs(views, min_shared).select("ip_a", "ip_b").toDF("a", "b"), blocked)
+
+
+def _rings(links: DataFrame, blocked: DataFrame) -> DataFrame:
     members = materialize(mark_blocked_ips(connected_components(links).withColumnRenamed("node", "ip"), blocked))
     rings = members.groupBy("component").agg(
         F.min("ip").alias("ring_id"), F.count("*").alias("ring_size"), F.count_if("is_blocked").alias("blocked_members")

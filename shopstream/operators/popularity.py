@@ -1,6 +1,6 @@
 """What is viewed most. Unless a function takes `blocked`, it expects views that are already clean.
 
-Views are counted per item before they meet the catalog, so these joins have one row per key.
+Rankings count the views per item before they meet the catalog, so their joins have one row per key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import event_time
 from shopstream.operators.events import mark_blocked, with_date, with_item
-from shopstream.operators.items import unpadded, with_catalog
+from shopstream.operators.items import catalog_views, unpadded
 from shopstream.operators.ordering import top, top_within, with_ranks, with_share
 from shopstream.scratch import materialize
 
@@ -92,9 +92,9 @@ def trending_items(views: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     return top_within(gains, "event_date", limit, [F.desc("view_gain"), "item_id"], "trend_rank")
 
 
-def category_device_cube(views: DataFrame, items: DataFrame) -> DataFrame:
-    """Views and distinct ips by category and device, by each alone, and in total."""
-    known = with_catalog(with_item(views), items, "category")
+def category_device_cube(views: DataFrame, blocked: DataFrame, items: DataFrame) -> DataFrame:
+    """Clean views and their distinct ips by category and device, by each alone, and in total."""
+    known = catalog_views(views, blocked, items, "category")
     per_visitor = known.groupBy("category", "device_type", "ip").agg(F.count("*").alias("views"))
     level = F.get(F.lit(["both", "category", "device", "total"]), F.grouping_id().cast("int"))
     cube = per_visitor.cube("category", "device_type").agg(
@@ -104,8 +104,8 @@ def category_device_cube(views: DataFrame, items: DataFrame) -> DataFrame:
     return cube.select("grouped_by", "category", "device_type", "view_count", "ip_count", share.alias("view_share"))
 
 
-def enriched_views(views: DataFrame, items: DataFrame) -> DataFrame:
-    """The views of catalog items, typed and with the item's title and category."""
-    return with_catalog(with_item(views), items, "title", "category").select(
+def enriched_views(views: DataFrame, blocked: DataFrame, items: DataFrame) -> DataFrame:
+    """The clean views of catalog items, typed and with the item's title and category."""
+    return catalog_views(views, blocked, items, "title", "category").select(
         "item_id", "title", "category", event_time().alias("event_time"), "device_type", "ip"
     )

@@ -1,5 +1,7 @@
 """How sound the landed events are: typing, quarantine, redeliveries, field quality and lateness."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +132,22 @@ def delay_profile(views: DataFrame, reviews: DataFrame) -> DataFrame:
     return profile.select(*group, "row_count", "early_count", "late_count", *columns, "max_seconds")
 
 
+def reconcile(original: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of `keys`, the rows of a table and of its copy, and whether they are the same rows.
+
+    A sum of row hashes does not depend on order, so only one count and one sum per group are shuffled.
+    """
+    # Hashing skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*original.columns, *map(F.isnull, original.columns)).cast("decimal(28,0)")
+    both = original.withColumn("sign", F.lit(1)).unionByName(copy.withColumn("sign", F.lit(-1)))
+    sign = F.col("sign")
+    return both.groupBy(*keys).agg(
+        F.count_if(sign > 0).alias("original_rows"),
+        F.count_if(sign < 0).alias("copied_rows"),
+        (F.sum(row_hash * sign) == 0).alias("is_identical"),
+    )
+
+
 def filter_balance(events: DataFrame, kept: DataFrame, blocked: DataFrame) -> DataFrame:
     """Per source and arrival date, the rows read, those dropped and why, and those found in the output.
 

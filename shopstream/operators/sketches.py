@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.clock import date_of_second, floor_to
 from shopstream.operators.detection import views_per_bucket
 from shopstream.operators.events import with_date, with_item
-from shopstream.operators.items import with_catalog
-from shopstream.operators.joins import lookup_join
+from shopstream.operators.items import catalog_views
 
 # HyperLogLog sketches of 2^14 registers: at most 8 KB each, with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -36,9 +35,9 @@ def item_audience(views: DataFrame) -> DataFrame:
     return per_item.select("item_id", "view_count", _estimate(F.col("ips"), "view_count").alias("approx_ips"))
 
 
-def daily_audience_summaries(views: DataFrame, items: DataFrame) -> DataFrame:
+def daily_audience_summaries(views: DataFrame, blocked: DataFrame, items: DataFrame) -> DataFrame:
     """Per category and event date of clean views, `view_count` and a sketch of their `ips`."""
-    known = with_catalog(with_item(with_date(views)), items, "category")
+    known = catalog_views(with_date(views), blocked, items, "category", like=views)
     return known.groupBy("category", "event_date").agg(F.count("*").alias("view_count"), _ip_sketch())
 
 
@@ -61,12 +60,12 @@ def _estimate(sketch: Column, upper_bound: str) -> Column:
     return F.least(F.hll_sketch_estimate(sketch), F.col(upper_bound))
 
 
-def heavy_hitters(events: DataFrame, fields: Sequence[str] = ("ip", "item_id"), share: float = 0.0015) -> DataFrame:
+def heavy_hitters(views: DataFrame, fields: Sequence[str] = ("ip", "item_id"), share: float = 0.0015) -> DataFrame:
     """The non-null values that are estimated to make up more than `share` of their field.
 
     Each task sketches its rows. The sketches are merged in two steps, so no task receives them all.
     """
-    values = events.unpivot([], list(fields), "field_name", "field_value").dropna(subset="field_value")
+    values = views.unpivot([], list(fields), "field_name", "field_value").dropna(subset="field_value")
     assigned = values.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
     partial = assigned.groupBy("field_name", "merger").agg(
         F.count("*").alias("total"),
@@ -114,7 +113,8 @@ def screen_ips(per_ip: DataFrame, bloom: DataFrame) -> DataFrame:
     """Add `maybe_blocked` to a table with one row per ip; it is true for every ip in the filter."""
     any_row = bloom.select("word_count").first()
     located = per_ip.withColumn("word_no", _word_of_ip(any_row.word_count if any_row else 1))
-    probed = lookup_join(located.withColumn("first_word", _first_word()), bloom, "first_word", "left")
+    # Distinct ips hash evenly over the words, so this join has no hot key.
+    probed = located.withColumn("first_word", _first_word()).join(bloom, "first_word", "left")
     word = F.get("words", (F.col("word_no") - F.col("first_word")).cast("int"))
     bits = _bits_of_ip()
     return probed.select(*per_ip.columns, word.bitwiseAND(bits).eqNullSafe(bits).alias("maybe_blocked"))

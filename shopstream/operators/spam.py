@@ -27,10 +27,10 @@ from shopstream.operators.joins import join_groups
 
 SPAM, HAM = "spam", "ham"
 
-# What advertising texts contain: one of these phrases, or an e-mail address. One character before the
-# "@" finds the same addresses as a whole local part would, without rescanning long words.
+# What advertising texts contain: one of these phrases, or an e-mail address. Looking back one character
+# from each "@" finds the same addresses as matching whole local parts would, in a fraction of the time.
 SPAM_PHRASES = ("buy now", "click here", "free", "subscribe")
-EMAIL_PATTERN = "[A-Za-z0-9._-]@[A-Za-z0-9-]+[.][A-Za-z]{2,}"
+EMAIL_PATTERN = "@(?<=[A-Za-z0-9._-]@)[A-Za-z0-9-]+[.][A-Za-z]{2,}"
 
 
 @dataclass(frozen=True)

@@ -96,6 +96,20 @@ FROM views WHERE strftime(arrival, '%Y-%m') = '2020-12' GROUP BY ALL
 """
 
 
+def archive_landed_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the view logs, compact their JSON into daily Parquet, and check each day against its source."""
+    work = Workspace(spark, data_dir)
+    ingest_logs(spark, "views", work.location("view_log_files"), work.path("landed"), work.path("checkpoint"))
+    return landing.archive_landed(spark, "views", work.path("landed"), work.path("archive"))
+
+
+ARCHIVE_LANDED_VIEWS_SQL = f"""
+WITH {sql.LOGGED_VIEWS}
+SELECT arrival::DATE AS arrival_date, count(*) AS original_rows, count(*) AS copied_rows, true AS is_identical
+FROM views GROUP BY 1
+"""
+
+
 def parse_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON message once, as a typed view with a status that marks the unreadable ones."""
     return decode_messages(distinct_messages(Shop(spark, data_dir).read("view_messages")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import utc_date
 from shopstream.jobs import fraud, landing
-from shopstream.operators import behaviour, detection, networks, quality
+from shopstream.operators import behaviour, blocking, detection, networks, quality
 from shopstream.operators.events import tagged
 from shopstream.plans import sql_parts as sql
 from shopstream.plans.workspace import Workspace
@@ -142,6 +142,24 @@ FROM marked GROUP BY ALL
 """
 
 
+def release_harmless_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unblock the ips that not even the hourly rule flags any more, and report the views each hour regains."""
+    work = Workspace(spark, data_dir)
+    views, store = work.location("item_views"), work.path("store")
+    fraud.publish_clean_views(spark, views, work.location("blocked_ips"), store)
+    blocking.harmless_ips(work.blocked, work.views).write.parquet(work.path("harmless"))
+    return fraud.release_ips(spark, work.path("harmless"), views, store, work.blocklist)
+
+
+RELEASE_HARMLESS_IPS_SQL = f"""
+WITH {sql.VIEWS}, still_blocked AS (
+    SELECT ip FROM views JOIN blocked_ips USING (ip) GROUP BY ip, date_trunc('hour', event_time) HAVING count(*) > 5)
+SELECT date_trunc('hour', arrival) AS arrival_hour,
+       count(*) FILTER (ip IN (SELECT ip FROM blocked_ips)) AS rows_restored, count(*) AS rows_after
+FROM views WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM still_blocked) GROUP BY 1
+"""
+
+
 def burst_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clock second in which one ip made more than five views, worst first."""
     return detection.worst_bursts_first(Shop(spark, data_dir).views)
@@ -279,7 +297,7 @@ FROM caught JOIN timed USING (ip) GROUP BY ALL
 def blocklist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which blocked ips still burst, which look harmless and which are gone."""
     shop = Shop(spark, data_dir)
-    return detection.audit_blocklist(shop.blocked, shop.views, shop.reviews)
+    return blocking.audit_blocklist(shop.blocked, shop.views, shop.reviews)
 
 
 BLOCKLIST_AUDIT_SQL = f"""
@@ -293,6 +311,27 @@ FROM blocked_ips LEFT JOIN sources USING (ip) GROUP BY ip
 """
 
 
+def block_expiry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many attack views and calm views a block of 1 to 30 days would have withheld, to choose its length."""
+    return blocking.backtest_expiry(Shop(spark, data_dir).views)
+
+
+BLOCK_EXPIRY_BACKTEST_SQL = f"""
+WITH {sql.SECONDS}, daily AS (
+    SELECT ip, second_start::DATE AS day, sum(view_count) AS seen, max(view_count) > 5 AS bursts
+    FROM seconds GROUP BY ALL
+), tried AS (
+    SELECT *, EXISTS (SELECT 1 FROM daily past WHERE past.ip = today.ip AND past.bursts
+                      AND today.day - past.day BETWEEN 1 AND block_days) AS is_blocked
+    FROM (SELECT *, unnest([1, 2, 3, 7, 14, 30]) AS block_days FROM daily) today)
+SELECT block_days, count(*) FILTER (bursts AND NOT is_blocked) AS blocks_begun,
+       coalesce(sum(seen) FILTER (bursts AND is_blocked), 0)::BIGINT AS stopped_views,
+       coalesce(sum(seen) FILTER (bursts AND NOT is_blocked), 0)::BIGINT AS missed_views,
+       coalesce(sum(seen) FILTER (is_blocked AND NOT bursts), 0)::BIGINT AS calm_views_lost
+FROM (SELECT unnest([1, 2, 3, 7, 14, 30]) AS block_days) LEFT JOIN tried USING (block_days) GROUP BY 1
+"""
+
+
 def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of evidence per ip: volume, variety, pace, reviews and block status."""
     shop = Shop(spark, data_dir)
@@ -365,6 +404,23 @@ FROM visits a JOIN visits b USING (item, second_start) WHERE a.ip < b.ip GROUP B
 """
 
 
+def lockstep_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks of ips that move in lockstep, so that an operator's addresses can be blocked together."""
+    shop = Shop(spark, data_dir)
+    return networks.lockstep_rings(shop.views, shop.blocked)
+
+
+LOCKSTEP_RINGS_SQL = f"""
+WITH RECURSIVE pairs AS MATERIALIZED ({LOCKSTEP_IP_PAIRS_SQL}),
+links(ip, other) AS (SELECT ip_a, ip_b FROM pairs UNION ALL SELECT ip_b, ip_a FROM pairs),
+reached(ip, other) AS (
+    SELECT * FROM links UNION SELECT reached.ip, links.other FROM reached JOIN links ON links.ip = reached.other)
+SELECT ip, min(other) AS ring_id, count(*) AS ring_size,
+       count(*) FILTER (other IN (SELECT ip FROM blocked_ips)) AS blocked_members
+FROM reached GROUP BY ip
+"""
+
+
 def spread_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicion spread from blocked ips, through the items they viewed, to other ips that push those items."""
     shop = Shop(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.jobs import curation, from_logs
+from shopstream.jobs import curation, from_logs, statistics
 from shopstream.operators import behaviour, lookalikes, networks, ratings, spam
 from shopstream.operators.events import clean
 from shopstream.plans import sql_parts as sql
@@ -26,7 +26,7 @@ SELECT {sql.REVIEW_COLUMNS}, arrival AS arrived_at, if(is_spam, 'spam', 'ham') A
 def average_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean rating over non-spam reviews with a title and a text, from ips that are not blocked."""
     shop = Shop(spark, data_dir)
-    return ratings.average_ratings(ratings.accepted_ratings(shop.reviews, shop.blocked))
+    return statistics.rate_items(spark, shop.location("item_reviews"), shop.location("blocked_ips"))
 
 
 _AVERAGES = "SELECT item AS item_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM accepted GROUP BY item"

@@ -154,7 +154,7 @@ FROM gains WHERE view_gain > 0 QUALIFY trend_rank <= 10
 def category_device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct visitors by category and device, with subtotals and a grand total."""
     shop = Shop(spark, data_dir)
-    return popularity.category_device_cube(clean(shop.views, shop.blocked), shop.items)
+    return popularity.category_device_cube(shop.views, shop.blocked, shop.items)
 
 
 CATEGORY_DEVICE_TOTALS_SQL = f"""

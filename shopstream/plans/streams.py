@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.jobs.models import train_spam_model
 from shopstream.plans import sql_parts as sql
 from shopstream.plans.reviews import AVERAGE_ITEM_RATINGS_SQL
 from shopstream.plans.workspace import Workspace
 from shopstream.schemas import REVIEW_FIELDS, REVIEWS, VIEWS
 from shopstream.sinks.versioned import read_current
 from shopstream.sources.datasets import read_dataset
-from shopstream.streaming import dashboards, fraud, ingest, unviewed
+from shopstream.streaming import dashboards, fraud, reviews, unviewed
 from shopstream.streaming.replay import replay
 
 
@@ -156,7 +157,7 @@ STREAM_ITEM_RATINGS_SQL = AVERAGE_ITEM_RATINGS_SQL
 def stream_drop_redelivered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time reviews that the stream passed on, each once however often it was delivered."""
     run = _StreamRun(spark, data_dir)
-    job = partial(ingest.deduplicate_reviews, spark, run.inbox, run.output, run.path("set_aside"), run.checkpoint)
+    job = partial(reviews.deduplicate_reviews, spark, run.inbox, run.output, run.path("set_aside"), run.checkpoint)
     replay({run.inbox: run.reviews}, job)
     return read_dataset(spark, f"json:{run.output}", REVIEWS).select(*REVIEW_FIELDS)
 
@@ -166,6 +167,16 @@ WITH {sql.REVIEWS} SELECT DISTINCT {sql.REVIEW_COLUMNS} FROM reviews WHERE {sql.
 """
 
 
+def stream_spam_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review of the stream with the score and label of a model that learned from the moderators."""
+    run = _StreamRun(spark, data_dir)
+    train_spam_model(spark, run.location("moderated_reviews"), run.path("model"))
+    job = partial(reviews.label_review_stream, spark, run.inbox, run.path("model"), run.output, run.checkpoint)
+    replay({run.inbox: run.reviews}, job)
+    columns = f"{REVIEWS.toDDL()}, spam_score double, spam_label string, model_version int"
+    return spark.read.schema(columns).json(run.output).drop("batch")
+
+
 def stream_unviewed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that the two streams showed to come without a view of the item in the hour before."""
     run = _StreamRun(spark, data_dir)

@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql.types import (
     BooleanType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -45,6 +46,7 @@ MESSAGES = StructType([StructField("message_id", LongType()), _ARRIVED_AT, *_tex
 ITEMS = StructType([StructField("item_id", LongType()), *_text(*ITEM_TEXT_FIELDS)])
 ITEM_LIST = StructType(_text(*ITEM_FIELDS))
 IPS = StructType(_text("ip"))
+RATINGS = StructType([StructField("item_id", LongType()), StructField("stars", IntegerType())])
 VERDICTS = StructType(
     [
         StructField("label_id", LongType()),

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent, "shopstream")
+    return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,7 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint, this cuts the lineage and survives lost executors. Unlike one, it lets later
     steps read single columns and tells the optimizer the true size of the data.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream which runs for months leaves nothing behind.
+
+    The rows come back in the session `spark`, since that of a stateful stream has no adaptive execution.
+    """
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).short_lived_folder(parent) as folder:
+        yield _stored(spark, rows, folder)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,31 +1,56 @@
 """The stored set of suspicious ips."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.sinks.versioned import VersionedTable
+from shopstream.sinks.versioned import Version, VersionedTable
 
 # The rule recorded for ips that were taken over from another list and not detected here.
 IMPORTED = "imported"
 
 
 class Blocklist(VersionedTable):
-    """A set that only grows: one row per `ip`, never null, with the `rule` that first caught it."""
+    """A set of ips: one row per `ip`, never null, with the `rule` that first caught it."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "ip string, rule string")
 
     def add(self, ips: DataFrame, rule: str) -> None:
         """Store those of `ips` that are missing. If none is, the current version stays in force."""
-        base = self.latest()
         candidates = ips.select("ip").dropna().distinct()
-        missing = candidates.join(self._scan(base.folders), "ip", "left_anti")
-        folder = self._write(missing.withColumn("rule", F.lit(rule)))
-        if not base.folders or not self._scan([folder]).isEmpty():
-            self._publish(base, [*self._merged_if_many(base.folders), folder], None)
+
+        def add_to(base: Version) -> None:
+            missing = candidates.join(self._scan(base.folders), "ip", "left_anti")
+            folder = self._write(missing.withColumn("rule", F.lit(rule)))
+            if not base.folders or not self._scan([folder]).isEmpty():
+                self._publish(base, [*self._merged_if_many(base.folders), folder], None)
+
+        self._change(add_to)
+
+    def remove(self, ips: DataFrame) -> None:
+        """Take `ips` out of the set. If none of them is in it, the current version stays in force."""
+
+        def remove_from(base: Version) -> None:
+            stored = self._scan(base.folders)
+            if not stored.join(ips, "ip", "left_semi").isEmpty():
+                self._publish(base, [self._write(stored.join(ips, "ip", "left_anti"))], None)
+
+        self._change(remove_from)
 
     def expose(self, name: str) -> None:
         """Point the catalog view `name` at the current version, for jobs and SQL that read by name."""
         data = self._files.qualified(f"{self.path}/data").replace("`", "``")
         folders = ",".join(self.latest().folders)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT ip, rule FROM parquet.`{data}/{{{folders}}}`")
+
+    def _change(self, apply: Callable[[Version], None]) -> None:
+        """Batch jobs and streams share the set, so a change that another has overtaken is made again."""
+        while True:
+            base = self.latest()
+            try:
+                return apply(base)
+            except FileExistsError:
+                if self.latest() == base:
+                    raise

@@ -4,7 +4,7 @@ Plain Parquet has no transactions. Here a change is written to a new folder, and
 numbered file names the folders that make up the table. A job that stops earlier leaves the previous
 version in force, and readers of an older version are never disturbed, as no folder is altered.
 
-A table has one writer at a time. A writer that finds its version number taken fails.
+A writer that finds its version number taken fails with `FileExistsError`, so no change is lost unnoticed.
 """
 
 import json
@@ -43,10 +43,10 @@ class Version:
     progress: Progress = field(default_factory=dict)
 
 
-class _Table:
+class VersionedStore:
     """The numbered versions under `path`, and the folders that they name."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, columns: str = "", keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns
@@ -116,7 +116,7 @@ class _Table:
         logger.info("published version %d of %s", version.number, self.path)
 
 
-class VersionedTable(_Table):
+class VersionedTable(VersionedStore):
     """A table that is appended to or replaced as a whole."""
 
     def read(self) -> DataFrame:
@@ -140,7 +140,7 @@ class VersionedTable(_Table):
         return [self._write((rows if retain is None else rows.where(retain)).hint("rebalance"))]
 
 
-class PartitionedTable(_Table):
+class PartitionedTable(VersionedStore):
     """A table of hours or days, of which a change rewrites only those it touches.
 
     `partition` gives a row's hour or day as an integer. The numbers of the partitions, though never
@@ -172,7 +172,7 @@ class PartitionedTable(_Table):
         self._publish(base, kept + self._partitions_in(folder), progress)
 
 
-class KeyedTable(_Table):
+class KeyedTable(VersionedStore):
     """A table with one row per key, whose upserts write only the changed rows.
 
     Reading takes each key's newest row. A key has at most one row per folder, so no key is hot.
@@ -210,7 +210,7 @@ class KeyedTable(_Table):
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable | KeyedTable:
     """An existing table of any kind, for reading."""
-    version = _Table(spark, path, "").latest()
+    version = VersionedStore(spark, path).latest()
     if version.number == 0:
         raise FileNotFoundError(f"no table has been published under {path}")
     kind = KeyedTable if version.keys else VersionedTable

@@ -1,13 +1,4 @@
-"""Open a dataset by its location, as a table or as a stream.
-
-A location takes one of these forms:
-
-- `NAME` or `DATABASE.NAME`: a table or view of the catalog;
-- `PATH` or `parquet:PATH`: Parquet files (a bare path must contain a slash);
-- `json:PATH`: JSON lines; the path may be a glob;
-- `text:PATH`: whole text files, one row each;
-- `versioned:PATH`: the current version of a table that this library keeps, such as the blocklist.
-"""
+"""Open a dataset by its location, as a table or as a stream."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +8,15 @@ from pyspark.sql.types import StructType
 from shopstream.filesystem import FileSystem
 from shopstream.sinks.versioned import read_current
 
+LOCATION_FORMS = """\
+The location of an input takes one of these forms:
+  NAME, DATABASE.NAME   a table or view of the catalog
+  PATH, parquet:PATH    Parquet files; a bare path must contain a slash
+  json:PATH             JSON lines; the path may be a glob
+  text:PATH             whole text files, such as logs, one row each
+  versioned:PATH        a table that this library keeps, such as the blocklist
+"""
+
 # With this setting, streams work off a backlog so many files at a time, the oldest first.
 FILES_PER_BATCH_SETTING = "spark.shopstream.filesPerBatch"
 

@@ -5,8 +5,7 @@ pace. Without one, it works off what has arrived and returns when it is done.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +57,6 @@ class AppendedJson:
             write_json(rows.write, folder, "overwrite")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Keep the rows computed, and their size known to joins, for a block that is given their number."""
-    try:
-        yield rows.persist().count()
-    finally:
-        rows.unpersist()
-
-
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start the query at the pace of `every`, or drain its input."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -91,10 +81,13 @@ def for_each_batch(
         if not cache:
             handle(batch)
             return
-        with cached(rows) as row_count:
+        try:
+            row_count = rows.persist().count()
             logger.info("batch %d of %s has %d rows", number, checkpoint, row_count)
             if row_count:
                 handle(batch)
+        finally:
+            rows.unpersist()
 
     return start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.events import clean, on_time, with_item
-from shopstream.operators.items import with_catalog
+from shopstream.operators.events import clean, on_time
+from shopstream.operators.items import catalog_views
 from shopstream.operators.popularity import TOP_SIZE, most_viewed
 from shopstream.operators.ratings import rating_offers
 from shopstream.operators.spam import keyed_texts
@@ -27,9 +27,13 @@ def track_category_views(
 
     The blocked ips and the catalog are those of the moment at which the job starts.
     """
-    past = read_dataset(spark, views, VIEWS)
-    counted = clean(on_time(stream_dataset(spark, views, VIEWS)), read_dataset(spark, blocked, IPS), like=past)
-    known = with_catalog(with_item(counted), read_dataset(spark, items, ITEMS), "category", like=with_item(past))
+    known = catalog_views(
+        on_time(stream_dataset(spark, views, VIEWS)),
+        read_dataset(spark, blocked, IPS),
+        read_dataset(spark, items, ITEMS),
+        "category",
+        like=read_dataset(spark, views, VIEWS),
+    )
     hourly = windowed_counts(known, "1 hour", "category", "device_type").withColumnRenamed("window_start", "hour_start")
     table = KeyedTable(spark, counts, _HOURLY_COLUMNS, ["hour_start", "category", "device_type"]).created()
     return for_each_batch(hourly, lambda batch: table.upsert(batch.rows), checkpoint, every)

@@ -9,19 +9,22 @@ from shopstream.operators.detection import VIEW_LIMIT, span_rates
 from shopstream.operators.events import clean, on_time, with_ip
 from shopstream.operators.joins import lookup_join
 from shopstream.schemas import IPS, VIEWS
+from shopstream.scratch import staged
 from shopstream.sinks.blocklist import Blocklist
 from shopstream.sinks.files import JSON_OPTIONS
 from shopstream.sinks.versioned import KeyedTable, VersionedTable
 from shopstream.sources.datasets import read_dataset, stream_dataset
-from shopstream.streaming.batches import AppendedJson, Batch, cached, for_each_batch, start
+from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch, start
 from shopstream.streaming.state import Bundle, windowed_counts
 
 ALERT_COLUMNS = "ip string, second_start timestamp, view_count bigint"
 _UNTIMELY_COLUMNS = "arrival_hour timestamp, row_count bigint"
+_CATCH_COLUMNS = "ip string, caught_at timestamp, batch string"
 _RATE_COLUMNS = (
     "ip string, view_count bigint, first_second timestamp, last_second timestamp, "
     "views_per_second double, is_suspicious boolean"
 )
+_BURST = ["ip", "second"]
 
 
 def alert_on_bursts(
@@ -109,21 +112,31 @@ def block_live(
     batch that happens to carry it.
     """
     stored, passed = Blocklist(spark, blocklist).created(), AppendedJson(spark, output)
-    catches = VersionedTable(spark, f"{checkpoint}/catches", "ip string, caught_at timestamp")
+    catches = VersionedTable(spark, f"{checkpoint}/catches", _CATCH_COLUMNS)
     stream = with_ip(stream_dataset(spark, views, VIEWS))
     bundle = Bundle(views=stream, bursts=_running_bursts(stream, threshold))
 
+    def record_catches(batch: Batch, arrived: DataFrame, bursts: DataFrame) -> None:
+        timely = on_time(arrived).select(*_BURST, "arrived_at")
+        with (
+            staged(spark, clean(bursts, stored.read())) as new_bursts,
+            staged(spark, lookup_join(timely, new_bursts, _BURST)) as members,
+        ):
+            catches.append(_catch_times(members, threshold).withColumn("batch", F.lit(batch.name)), batch.progress)
+
     def handle(batch: Batch) -> None:
-        arrived, blocked = bundle.part(batch.rows, "views"), stored.read()
-        if not batch.is_in(catches.latest().progress):
-            new_bursts = clean(bundle.part(batch.rows, "bursts"), blocked)
-            with cached(new_bursts):
-                catches.append(_catch_times(arrived, new_bursts, threshold), batch.progress)
-        caught = catches.read()
-        passed.append(_passing(arrived, blocked, caught), batch.name)
-        stored.add(caught, "burst")
+        # The batch holds every view, which is too much to cache.
+        with staged(spark, batch.rows) as rows:
+            if rows.isEmpty():
+                return
+            arrived = bundle.part(rows, "views")
+            if not batch.is_in(catches.latest().progress):
+                record_catches(batch, arrived, bundle.part(rows, "bursts"))
+            caught = catches.read()
+            stored.add(caught.where(F.col("batch") == batch.name), "burst")
+            passed.append(_passing(arrived, stored.read(), caught), batch.name)
 
-    return for_each_batch(bundle.stream, handle, checkpoint, every)
+    return for_each_batch(bundle.stream, handle, checkpoint, every, cache=False)
 
 
 def track_ip_rates(
@@ -147,20 +160,21 @@ def _running_bursts(views: DataFrame, threshold: int) -> DataFrame:
     return counts.select("ip", F.unix_seconds("window_start").alias("second"), "view_count")
 
 
-def _catch_times(arrived: DataFrame, bursts: DataFrame, threshold: int) -> DataFrame:
-    """Per ip, the earliest arrival in this batch that took one of its `bursts` over the threshold."""
-    burst = ["ip", "second"]
-    members = lookup_join(on_time(arrived).select(*burst, "arrived_at"), bursts, burst)
-    earlier = members.groupBy(*burst).agg((F.max("view_count") - F.count("*")).alias("earlier_views"))
-    arrival_no = F.row_number().over(Window.partitionBy(*burst).orderBy("arrived_at"))
+def _catch_times(members: DataFrame, threshold: int) -> DataFrame:
+    """Per ip, the earliest arrival that took one of its bursts over the threshold.
+
+    `members` are a batch's views within bursts, each with the `view_count` that its burst has reached.
+    """
+    earlier = members.groupBy(*_BURST).agg((F.max("view_count") - F.count("*")).alias("earlier_views"))
+    arrival_no = F.row_number().over(Window.partitionBy(*_BURST).orderBy("arrived_at"))
     first_arrivals = members.withColumn("arrival_no", arrival_no).where(F.col("arrival_no") <= threshold + 1)
-    crossing = first_arrivals.join(earlier, burst).where(F.col("earlier_views") + F.col("arrival_no") > threshold)
+    crossing = first_arrivals.join(earlier, _BURST).where(F.col("earlier_views") + F.col("arrival_no") > threshold)
     return crossing.groupBy("ip").agg(F.min("arrived_at").alias("caught_at"))
 
 
 def _passing(arrived: DataFrame, blocked: DataFrame, caught: DataFrame) -> DataFrame:
-    """The views of ips that are neither blocked nor caught, and those that arrived by their ip's catch."""
-    listed = blocked.select("ip").unionByName(caught, allowMissingColumns=True)
-    barred = listed.groupBy("ip").agg(F.max("caught_at").alias("caught_at"), F.lit(True).alias("is_barred"))
-    may_pass = F.isnull("is_barred") | (F.col("arrived_at") <= F.col("caught_at"))
-    return lookup_join(arrived, barred, "ip", "left").where(may_pass).select(*arrived.columns)
+    """The views of ips that are not blocked, and those that had arrived when this stream caught their ip."""
+    listed = blocked.select("ip", F.lit(True).alias("is_blocked")).unionByName(caught, allowMissingColumns=True)
+    known = listed.groupBy("ip").agg(F.max("is_blocked").alias("is_blocked"), F.max("caught_at").alias("caught_at"))
+    may_pass = F.isnull("is_blocked") | (F.col("arrived_at") <= F.col("caught_at"))
+    return lookup_join(arrived, known, "ip", "left").where(may_pass).select(*arrived.columns)

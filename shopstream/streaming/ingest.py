@@ -1,16 +1,14 @@
-"""Landing log files as JSON, and passing each delivered review on only once."""
+"""Landing log files as JSON."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import HOUR_COLUMNS, event_time, hour_parts, is_on_time
-from shopstream.operators.events import on_time
-from shopstream.schemas import EVENT_FIELDS, LOG_FILES, REVIEW_FIELDS, REVIEWS, Source
+from shopstream.functions.clock import HOUR_COLUMNS, hour_parts
+from shopstream.schemas import EVENT_FIELDS, LOG_FILES, Source
 from shopstream.sinks.files import JSON_OPTIONS
 from shopstream.sources.datasets import stream_dataset
 from shopstream.sources.logs import parse_log_files
-from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch, start
-from shopstream.streaming.state import WATERMARK, Bundle, first_sightings
+from shopstream.streaming.batches import start
 
 
 def ingest_logs(
@@ -20,19 +18,3 @@ def ingest_logs(
     events = parse_log_files(stream_dataset(spark, logs, LOG_FILES), EVENT_FIELDS[source])
     writer = events.withColumns(hour_parts("arrived_at")).writeStream.partitionBy(*HOUR_COLUMNS)
     return start(writer.format("json").options(**JSON_OPTIONS, path=landed), checkpoint, every)
-
-
-def deduplicate_reviews(
-    spark: SparkSession, reviews: str, output: str, set_aside: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each on-time review to `output` once, and every row that is not on time to `set_aside`."""
-    stream = stream_dataset(spark, reviews, REVIEWS)
-    timely = on_time(stream).select(*REVIEW_FIELDS, "event_time").withWatermark("event_time", WATERMARK)
-    bundle = Bundle(new=first_sightings(timely).drop("event_time"), untimely=stream.where(~is_on_time(event_time())))
-    folders = {"new": AppendedJson(spark, output), "untimely": AppendedJson(spark, set_aside)}
-
-    def handle(batch: Batch) -> None:
-        for name, folder in folders.items():
-            folder.append(bundle.part(batch.rows, name), batch.name)
-
-    return for_each_batch(bundle.stream, handle, checkpoint, every)

@@ -14,6 +14,7 @@ from shopstream.functions.clock import ALLOWED_DELAY_SECONDS, MICROS_PER_SECOND,
 from shopstream.operators.events import on_time, tagged, with_ip, with_item
 from shopstream.operators.joins import lookup_join
 from shopstream.schemas import REVIEWS, VIEWS
+from shopstream.scratch import staged
 from shopstream.sinks.versioned import Progress, VersionedTable
 from shopstream.sources.datasets import stream_dataset
 from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
@@ -41,20 +42,17 @@ def flag_unviewed_reviews(
         before = waiting.latest().progress
         if batch.is_in(before):
             return
-        latest_arrivals = batch.rows.groupBy("source").agg(F.max("arrival")).collect()
-        after = {**before, **{source: max(micros, before.get(source, 0)) for source, micros in latest_arrivals}}
+        with staged(spark, _summarized(batch.rows)) as arrived:
+            latest_arrivals = arrived.groupBy("source").agg(F.unix_micros(F.max("arrived_at"))).collect()
+            after = {**before, **{source: max(micros, before.get(source, 0)) for source, micros in latest_arrivals}}
 
-        arrived = _summarized(batch.rows)
-        known = waiting.read().where(_is_needed(before)).unionByName(arrived)
-        due = known.where(F.col("posted") < _complete_until(after, "views"))
-        flagged.append(_unviewed(due, known), batch.name)
-        waiting.append(arrived.where(_is_needed(after)), {**after, **batch.progress}, retain=_is_needed(after))
+            known = waiting.read().where(_is_needed(before)).unionByName(arrived.drop("source", "arrived_at"))
+            due = known.where(F.col("posted") < _complete_until(after, "views"))
+            flagged.append(_unviewed(due, known), batch.name)
+            waiting.append(arrived.where(_is_needed(after)), {**after, **batch.progress}, retain=_is_needed(after))
 
     events = tagged(stream_dataset(spark, views, VIEWS), stream_dataset(spark, reviews, REVIEWS))
-    usable = with_item(on_time(with_ip(events))).select(
-        "source", *_PAIR, F.unix_micros("event_time").alias("micros"), F.unix_micros("arrived_at").alias("arrival")
-    )
-    return for_each_batch(usable, handle, checkpoint, every)
+    return for_each_batch(events.drop("device_type"), handle, checkpoint, every, cache=False)
 
 
 def flag_remaining_reviews(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -83,14 +81,18 @@ def _is_needed(progress: Progress) -> Column:
 
 
 def _summarized(events: DataFrame) -> DataFrame:
-    """A batch as waiting rows: its reviews, and one summary per ip, item and hour of its views."""
-    hourly = events.withColumn("hour", floor_to("micros", _HOUR))
-    views, reviews = (hourly.where(F.col("source") == source) for source in ("views", "reviews"))
-    summaries = views.groupBy(*_PAIR, "hour").agg(
-        F.min("micros").alias("first_view"), F.max("micros").alias("last_view")
+    """A batch as waiting rows with their `source` and `arrived_at`: its reviews, and summaries of its views."""
+
+    def usable(source: str) -> DataFrame:
+        timely = with_item(on_time(with_ip(events.where(F.col("source") == source))))
+        return timely.withColumn("hour", floor_to(F.col("second") * MICROS_PER_SECOND, _HOUR))
+
+    keys, micros = ["source", *_PAIR, "hour"], F.unix_micros("event_time")
+    views, reviews = usable("views"), usable("reviews")
+    summaries = views.groupBy(*keys).agg(
+        F.min(micros).alias("first_view"), F.max(micros).alias("last_view"), F.max("arrived_at").alias("arrived_at")
     )
-    posts = reviews.select(*_PAIR, "hour", F.col("micros").alias("posted"))
-    return summaries.unionByName(posts, allowMissingColumns=True)
+    return summaries.unionByName(reviews.select(*keys, micros.alias("posted"), "arrived_at"), allowMissingColumns=True)
 
 
 def _unviewed(reviews: DataFrame, known: DataFrame) -> DataFrame:

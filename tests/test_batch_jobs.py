@@ -9,6 +9,7 @@ import pytest
 from shopstream.jobs import curation, exports, fraud, from_logs, landing, statistics
 from shopstream.operators.detection import RULES, suspicious_ips
 from shopstream.operators.events import where_ip_not_in
+from shopstream.operators.quality import reconcile
 from shopstream.plans.events import spread_views_evenly
 from shopstream.plans.reviews import ITEM_RATINGS_FROM_LOGS_SQL
 from shopstream.plans.statistics import VIEW_STATISTICS_FROM_LOGS_SQL
@@ -137,6 +138,55 @@ def test_a_purge_touches_only_affected_hours_and_survives_a_stop(spark, tmp_path
     assert store.latest() == version
 
 
+def test_a_release_restores_each_view_once_even_after_a_stop(spark, tmp_path, place):
+    honest = [view("a", 0), view("a", 2 * HOUR), view("wronged", 0), view("wronged", 0), view("wronged", HOUR)]
+    views = deliver(tmp_path / "views", [*honest, view("bot", 0)], VIEWS)
+    blocked = deliver(tmp_path / "blocked", [("bot",), ("wronged",)], IPS)
+    appeals = deliver(tmp_path / "appeals", [("wronged",), ("wronged",), ("a",), (None,)], IPS)
+    fraud.import_blocklist(spark, blocked, place("blocklist"))
+    fraud.publish_clean_views(spark, views, blocked, place("store"))
+    store = open_table(spark, place("store"))
+    untouched = store.latest().folders[-1]
+
+    arguments = spark, appeals, views, place("store"), place("blocklist")
+    with stop_at(Blocklist, "remove"), pytest.raises(Stopped):
+        fraud.release_ips(*arguments)
+    assert rows_of(fraud.release_ips(*arguments)) == [(at(0), 2, 3), (at(HOUR), 1, 1), (at(2 * HOUR), 0, 1)]
+    assert rows_of(store.read()) == in_order(honest)
+    assert rows_of(read_current(spark, place("blocklist"))) == [("bot", "imported")]
+    version = store.latest()
+    assert untouched in version.folders
+
+    assert [row[1] for row in rows_of(fraud.release_ips(*arguments))] == [0, 0, 0]
+    assert store.latest() == version
+
+
+def test_archiving_replaces_only_its_days_and_feeds_other_jobs(spark, tmp_path, place):
+    early, late = [view("a", 0), view(None, HOUR), view("a", DAY)], [view("b", DAY + HOUR)]
+    landing.land_events(spark, "views", deliver(tmp_path / "early", early, VIEWS), place("landed"))
+    landing.archive_landed(spark, "views", place("landed"), place("archive"))
+    landing.land_events(spark, "views", deliver(tmp_path / "late", late, VIEWS), place("landed"))
+    spoil(tmp_path / "landed/year=2020/month=12/day=30/hour=9")
+
+    report = landing.archive_landed(spark, "views", place("landed"), place("archive"), since=at(DAY + 5 * HOUR))
+    assert rows_of(report) == [(at(DAY).date(), 2, 2, True)]
+    assert len(data_files(tmp_path / "archive")) == 2
+    assert rows_of(read_dataset(spark, place("archive"), VIEWS)) == in_order(early + late)
+
+
+def test_reconciling_notices_lost_changed_and_shifted_values(spark):
+    columns = "kind string, first string, second string"
+    original = [("same", "a", None), ("same", "b", "c"), ("changed", "a", "b"), ("shifted", "a", None)]
+    copy = [("same", "b", "c"), ("same", "a", None), ("changed", "a", "c"), ("shifted", None, "a")]
+    found = reconcile(frame(spark, original + [("lost", "a", "b")] * 2, columns), frame(spark, copy, columns), ["kind"])
+    assert rows_of(found) == [
+        ("changed", 1, 1, False),
+        ("lost", 2, 0, False),
+        ("same", 2, 2, True),
+        ("shifted", 1, 1, False),
+    ]
+
+
 def test_the_external_table_gains_new_hours_and_skips_other_months(spark, tmp_path, place):
     spoil(tmp_path / "landed/year=2020/month=11/day=1/hour=0")
     for hour in range(2):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstream.operators import behaviour, ratings
+from shopstream.operators import behaviour, blocking, ratings
 from shopstream.schemas import IPS, ITEMS, REVIEWS, VIEWS
 from tests.tables import DAY, HOUR, at, frame, review, rows_of, view
 
@@ -41,6 +41,11 @@ def test_a_crawler_is_steady_despite_pauses_and_redeliveries(spark):
     assert rows_of(behaviour.steady_ips(views, blocked)) == [("crawler", 19, 40.0, 1.0, False)]
 
 
+def test_a_longer_block_stops_more_attacks_and_loses_more_calm_views(spark):
+    views = views_of(spark, bot=[0] * 6 + [DAY] + [2 * DAY] * 7 + [4 * DAY] * 2, person=[0] * 5 + [DAY])
+    assert rows_of(blocking.backtest_expiry(views, block_days=[1, 2])) == [(1, 2, 0, 13, 1), (2, 1, 7, 6, 3)]
+
+
 def test_a_review_sees_the_views_up_to_its_own_moment(spark):
     reviews = frame(spark, [review("a", "x", second) for second in (5, 10, 10, DAY)], REVIEWS)
     found = behaviour.views_before_reviews(reviews, views_of(spark, a=[10, 10, HOUR], b=[0]))

@@ -1,9 +1,12 @@
+import inspect
 import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shopstream import cli
+from shopstream.commands import PLANS, REPORT_TABLES, REPORTS
 from shopstream.schemas import IPS, VIEWS
 from tests.tables import deliver, rows_of, view
 
@@ -45,10 +48,25 @@ def test_a_job_prints_its_counts(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out) == {"rows_read": 2, "blocked_count": 1, "rows_written": 1}
 
 
+def test_a_report_reads_its_tables_from_locations_and_takes_its_settings(spark, tmp_path):
+    views = deliver(tmp_path / "views", [view("a")] * 3 + [view("b")] * 2, VIEWS)
+    blocked = deliver(tmp_path / "blocked", [("a",), ("b",), ("gone",)], IPS)
+    options = f"--views {views} --blocked {blocked} --rule burst --threshold 2 --save-to {tmp_path}/result"
+    cli.main(["harmless-ips", *options.split()])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("b",), ("gone",)]
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_every_table_of_a_report_has_a_schema(report):
+    parameters = inspect.signature(REPORTS[report]).parameters
+    tables = {name for name, parameter in parameters.items() if parameter.annotation is DataFrame}
+    assert tables == parameters.keys() & REPORT_TABLES.keys()
+
+
 def test_a_plan_is_shown_or_saved(spark, small_shop, tmp_path, capsys):
     command = ["run-plan", "--name", "device_distribution", "--data-dir", small_shop]
     cli.main(command)
     assert "view_share" in capsys.readouterr().out
     cli.main([*command, "--save-to", f"{tmp_path}/result"])
     saved = spark.read.parquet(f"{tmp_path}/result")
-    assert rows_of(saved) == rows_of(cli.PLANS["device_distribution"](spark, small_shop))
+    assert rows_of(saved) == rows_of(PLANS["device_distribution"](spark, small_shop))

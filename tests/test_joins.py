@@ -50,6 +50,16 @@ def test_an_aggregate_is_broadcast_once_it_has_proved_small(configure, events):
     assert steps(join_groups(events, groups, "key", size="count"), "Exchange") == []
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_events_pick_their_rows_before_a_large_lookup_is_shuffled(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    few = frame(spark, [(3,), (3,), (-1,), (None,)], "key bigint")
+    lookup = spark.range(100_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = lookup_join(few, lookup, "key", how)
+    assert any("LeftSemi" in step for step in steps(joined, "BroadcastHashJoin"))
+    assert rows_of(joined) == rows_of(few.join(lookup, "key", how))
+
+
 def test_only_lookups_within_the_limit_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))

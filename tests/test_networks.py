@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -45,9 +46,8 @@ def test_spam_rings(spark, medium_shop, odd_shop):
         assert rows_of(spam_rings(spark, data_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 4])
-def test_lockstep_pairs_are_exact_in_crowded_moments(spark, monkeypatch, min_shared):
-    monkeypatch.setattr(networks, "_TILE_IPS", 10)
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
+def test_lockstep_pairs_are_exact_in_crowded_moments(spark, min_shared):
     draw = random.Random(2)
     moments = [(item, second) for item in range(6) for second in range(10)]
     weights = [1 / (place + 1) for place in range(len(moments))]
@@ -65,6 +65,21 @@ def test_a_flash_sale_does_not_pair_up_its_visitors(spark):
     assert rows_of(networks.lockstep_pairs(frame(spark, crowd + twins, VIEWS))) == [("a", "b", 3, 1)]
 
 
+def test_strangers_on_a_popular_item_are_not_proposed(spark):
+    draw = random.Random(3)
+    seen = {f"visitor {number}": sorted(draw.sample(range(120), 4)) for number in range(9_000)}
+    by_triple = defaultdict(list)
+    for ip in sorted(seen):
+        for triple in combinations(seen[ip], 3):
+            by_triple[triple].append(ip)
+    expected = sorted({pair for ips in by_triple.values() for pair in combinations(ips, 2)})
+
+    views = frame(spark, [view(ip, second) for ip, seconds in seen.items() for second in seconds], VIEWS)
+    assert rows_of(networks.lockstep_pairs(views).select("ip_a", "ip_b")) == expected
+    chance_meetings = 120 * math.comb(9_000 * 4 // 120, 2)
+    assert networks._met_twice(networks._shared_visits(views, 3)).count() < chance_meetings / 50
+
+
 def test_suspicion_settles_over_many_iterations(spark):
     views = frame(spark, [view("bad"), view("near"), view("far", item="2")], VIEWS)
     scores = rows_of(networks.suspicion_scores(views, frame(spark, [("bad",)], IPS), iterations=12, damping=0.5))

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from shopstream.cli import PLANS
+from shopstream.commands import PLANS
 from tests.compare import assert_same_table, run_sql
 from tests.shapes import assert_scalable
 from tests.tables import odd_tables, write_shop

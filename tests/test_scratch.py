@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shopstream.scratch import materialize, shared_folder
+from shopstream.scratch import materialize, shared_folder, staged
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
@@ -11,6 +12,16 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_staged_table_takes_only_its_own_folder_with_it(spark):
+    lasting = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with staged(spark, lasting) as rows:
+        assert rows.count() == 3
+        assert set(Path(shared_folder(spark)).iterdir()) > before
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstream.cli import PLANS
+from shopstream.commands import PLANS
 from shopstream.operators import popularity
 from shopstream.operators.events import where_ip_not_in
 from shopstream.sources.shop import Shop

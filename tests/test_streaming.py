@@ -7,22 +7,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopstream.jobs.fraud import import_blocklist
+from shopstream.jobs.models import train_spam_model
+from shopstream.learning import spam_model
 from shopstream.plans import events, streams
-from shopstream.schemas import IPS, MESSAGES, REVIEW_FIELDS, REVIEWS, VIEWS
+from shopstream.schemas import IPS, MESSAGES, REVIEW_FIELDS, REVIEWS, VERDICTS, VIEWS
 from shopstream.sinks.blocklist import Blocklist
+from shopstream.sinks.models import ModelStore
 from shopstream.sinks.versioned import VersionedTable, open_table, read_current
 from shopstream.sources.datasets import FILES_PER_BATCH_SETTING, read_dataset
-from shopstream.streaming import dashboards, fraud, ingest, unviewed
+from shopstream.sources.shop import Shop
+from shopstream.streaming import dashboards, fraud, ingest, reviews, unviewed
 from shopstream.streaming.batches import AppendedJson
 from shopstream.streaming.replay import replay
 from tests.compare import assert_same_table, run_sql
-from tests.failures import stop_at
-from tests.tables import DAY, HOUR, at, deliver, in_order, review, rows_of, view
+from tests.failures import Stopped, stop_at
+from tests.tables import DAY, HOUR, at, deliver, frame, in_order, review, rows_of, view
 
 STREAM_PLANS = {"ingest_view_logs": events, **{name: streams for name in vars(streams) if name.startswith("stream_")}}
 
-# This plan emits its last rows in a batch without input, so it has a test of its own.
-del STREAM_PLANS["stream_closed_bursts"]
+# One of these emits its last rows in a batch without input and the other has no SQL, so each has its own test.
+del STREAM_PLANS["stream_closed_bursts"], STREAM_PLANS["stream_spam_labels"]
 
 
 class Folders:
@@ -161,6 +165,17 @@ def test_live_blocking_goes_by_arrival_wherever_a_batch_ends_or_stops(spark, run
     assert run.table(run.side) == [("bot", "burst")]
 
 
+def test_a_released_ip_passes_until_it_bursts_again(spark, run):
+    job = partial(fraud.block_live, spark, run.inbox, run.side, run.output, run.checkpoint)
+    first_burst, calm, second_burst = [view("bot", 0)] * 6, [view("bot", 10)], [view("bot", 20)] * 6
+    run.feed(job, [*first_burst, view("bot", 1)])
+    Blocklist(spark, run.side).remove(frame(spark, [("bot",)], IPS))
+    run.feed(job, calm)
+    assert run.table(run.side) == []
+    run.feed(job, [*second_burst, view("bot", 21)])
+    assert run.appended() == first_burst + calm + second_burst
+
+
 def test_an_ip_enters_and_leaves_suspicion(spark, run):
     job = partial(fraud.track_ip_rates, spark, run.inbox, run.output, run.checkpoint)
     run.feed(job, [view("a", 6)] * 6)
@@ -194,7 +209,7 @@ def test_a_later_copy_withdraws_a_rating_once(spark, run):
 
 
 def test_a_redelivered_review_passes_once_and_untimely_rows_are_set_aside(spark, run):
-    job = partial(ingest.deduplicate_reviews, spark, run.inbox, run.output, run.side, run.checkpoint)
+    job = partial(reviews.deduplicate_reviews, spark, run.inbox, run.output, run.side, run.checkpoint)
     distinct = [review("a", None), review("a", ""), review("b", "x", DAY)]
     too_late = review("a", None, arrived=DAY + 1)
     run.feed(job, distinct + distinct, REVIEWS)
@@ -203,6 +218,36 @@ def test_a_redelivered_review_passes_once_and_untimely_rows_are_set_aside(spark,
     assert run.appended(REVIEWS, run.side) == [too_late, too_late]
 
 
+def test_the_review_stream_gets_the_labels_of_a_batch_run_despite_replays(spark, monkeypatch, odd_shop):
+    monkeypatch.setattr(streams, "replay", replay_with_lost_commits)
+    shop = Shop(spark, odd_shop)
+    expected = spam_model.label_reviews(spam_model.train(shop.verdicts), shop.reviews)
+    assert_same_table(streams.stream_spam_labels(spark, odd_shop).drop("model_version"), expected.toArrow())
+
+
+def test_a_running_stream_takes_up_a_new_model_but_not_an_unfinished_one(spark, run):
+    def train(name, spam, ham):
+        verdicts = deliver(run.root / name, [(1, None, spam, True), (2, None, ham, False)], VERDICTS)
+        train_spam_model(spark, verdicts, run.side)
+
+    def post(second):
+        run.feed(query.processAllAvailable, [review("a", "lamp", second)], REVIEWS)
+        query.processAllAvailable()
+
+    train("first", spam="prize", ham="lamp")
+    Path(run.inbox).mkdir()
+    query = reviews.label_review_stream(spark, run.inbox, run.side, run.output, run.checkpoint, "100 milliseconds")
+    try:
+        with stop_at(ModelStore, "_publish"), pytest.raises(Stopped):
+            train("stopped", spam="lamp", ham="prize")
+        post(0)
+        train("second", spam="lamp", ham="prize")
+        post(1)
+    finally:
+        query.stop()
+    assert run.appended("model_version int, spam_label string") == [(1, "ham"), (2, "spam")]
+
+
 def test_a_review_is_flagged_only_when_no_view_can_come_any_more(spark, run):
     job = partial(unviewed.flag_unviewed_reviews, spark, run.inbox, run.side, run.output, run.checkpoint)
 

@@ -86,3 +86,12 @@ def test_the_blocklist_is_a_set_that_remembers_the_first_rule(spark, tmp_path):
 
     stored.expose("stored_ips")
     assert rows_of(spark.table("stored_ips")) == [("", "1"), ("a", "0"), ("a ", "4"), ("b", "2"), ("c", "3")]
+
+
+def test_two_jobs_that_add_to_the_blocklist_at_once_both_get_through(spark, tmp_path, monkeypatch):
+    slow, fast = (Blocklist(spark, str(tmp_path)) for _ in range(2))
+    stale = [slow.latest()]
+    fast.add(frame(spark, [("a",), ("b",)], "ip string"), "fast")
+    monkeypatch.setattr(slow, "latest", lambda: stale.pop() if stale else fast.latest())
+    slow.add(frame(spark, [("b",), ("c",)], "ip string"), "slow")
+    assert rows_of(fast.read()) == [("a", "fast"), ("b", "fast"), ("c", "slow")]
