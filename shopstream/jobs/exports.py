@@ -9,17 +9,26 @@ from shopstream.functions.clock import hour_parts, utc_hour
 from shopstream.operators.events import with_time
 from shopstream.schemas import EVENT_FIELDS, EVENTS, VIEW_FIELDS, VIEWS, Source
 from shopstream.sinks.files import write_event_logs, write_hourly_csv, write_json
-from shopstream.sources.datasets import read_dataset
+from shopstream.sources.datasets import read_dataset, read_partitioned
+from shopstream.sources.landing import arrived_between
 
 
 def export_hourly_views(
-    spark: SparkSession, views: str, output: str, run_time: datetime, since: datetime | None = None
+    spark: SparkSession,
+    views: str,
+    output: str,
+    run_time: datetime,
+    since: datetime | None = None,
+    arrived_after: datetime | None = None,
 ) -> None:
     """Export the views of every hour of event time that was over at `run_time` as CSV, one folder each.
 
     With `since`, the export begins at that hour. Exported hours are replaced and all others stay.
+    `arrived_after` spares an hourly run the scan of older arrivals. Put it well before `since`, because
+    the views of a client whose clock is fast arrive before their own time.
     """
-    due = with_time(read_dataset(spark, views, VIEWS)).where(F.col("event_time") < utc_hour(F.lit(run_time)))
+    recent = arrived_between(read_partitioned(spark, views, VIEWS), arrived_after, None)
+    due = with_time(recent).where(F.col("event_time") < utc_hour(F.lit(run_time)))
     if since is not None:
         due = due.where(F.col("event_time") >= utc_hour(F.lit(since)))
     hours = hour_parts(F.timestamp_seconds("second"))

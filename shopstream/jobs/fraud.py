@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import SECONDS_PER, Unit, floor_to, utc_hour
@@ -102,18 +102,15 @@ def purge_views(spark: SparkSession, store: str, blocklist: str, threshold: int
     stored.add(detection.suspicious_ips(views, "burst", threshold), "burst")
     blocked = stored.read()
 
-    hour = utc_hour("arrived_at").alias("arrival_hour")
     hours = materialize(
         mark_blocked(views.select("ip", "arrived_at"), blocked)
-        .groupBy(hour)
+        .groupBy(_arrival_hour())
         .agg(F.count("*").alias("rows_before"), F.count_if("is_blocked").alias("rows_deleted"))
     )
     affected = hours.where(F.col("rows_deleted") > 0).select(F.col("arrival_hour").alias("arrived_at"))
-    touched = published.partitions_of(affected)
-    if touched:
+    if touched := published.partitions_of(affected):
         published.replace(clean(published.read(touched), blocked), touched)
-    remaining = published.read().groupBy(hour).agg(F.count("*").alias("rows_after"))
-    return hours.join(remaining, "arrival_hour", "left").fillna(0, ["rows_after"])
+    return hours.join(_rows_per_hour(published.read(), "rows_after"), "arrival_hour", "left").fillna(0)
 
 
 def release_ips(spark: SparkSession, ips: str, views: str, store: str, blocklist: str) -> DataFrame:
@@ -129,10 +126,8 @@ def release_ips(spark: SparkSession, ips: str, views: str, store: str, blocklist
         published.replace(clean(published.read(touched), released).unionByName(withheld), touched)
     stored.remove(released)
 
-    marked = mark_blocked(published.read().select("ip", "arrived_at"), released)
-    return marked.groupBy(utc_hour("arrived_at").alias("arrival_hour")).agg(
-        F.count_if("is_blocked").alias("rows_restored"), F.count("*").alias("rows_after")
-    )
+    restored = _rows_per_hour(withheld, "rows_restored")
+    return restored.join(_rows_per_hour(published.read(), "rows_after"), "arrival_hour", "right").fillna(0)
 
 
 def summarize_blocklist(spark: SparkSession, blocked: str, summary: str) -> None:
@@ -155,3 +150,11 @@ def _store(spark: SparkSession, ips: DataFrame, rule: str, blocklist: str, table
 
 def _view_store(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, VIEWS.toDDL(), floor_to(F.unix_seconds("arrived_at"), SECONDS_PER["hour"]))
+
+
+def _arrival_hour() -> Column:
+    return utc_hour("arrived_at").alias("arrival_hour")
+
+
+def _rows_per_hour(views: DataFrame, name: str) -> DataFrame:
+    return views.groupBy(_arrival_hour()).agg(F.count("*").alias(name))

@@ -23,11 +23,14 @@ class Bipartite:
     def __init__(self, edges: DataFrame, left: str, right: str):
         self.edges = materialize(edges)
         self._opposite = {left: right, right: left}
-        small = fits_broadcast(self.edges)
-        self._hubs = {end: [] if small else hot_keys(self.edges, [end]) for end in (left, right)}
+        # No kind has more nodes than there are edges, so the nodes fit a broadcast if the edges do.
+        self._is_small = fits_broadcast(self.edges)
+        self._hubs = {} if self._is_small else {end: hot_keys(self.edges, [end]) for end in (left, right)}
 
     def carry(self, values: DataFrame, end: str) -> DataFrame:
-        """The edges, each with the `values` of its node at `end`."""
+        """The edges, each with the `values` of its node at `end`, of which there is one row per node."""
+        if self._is_small:
+            return self.edges.join(F.broadcast(values), end)
         return salted_join(self.edges, values, [end], self._hubs[end], spread_by=F.col(self._opposite[end]))
 
 

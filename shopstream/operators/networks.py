@@ -33,15 +33,15 @@ def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def _shared_visits(views: DataFrame, min_shared: int) -> DataFrame:
-    """The moments at which an ip was not alone, for the ips that have at least `min_shared` of them.
+    """Each ip's distinct moments with more than one view, for the ips that have at least `min_shared` of them.
 
-    A `moment` sorts by its `crowd` and a `visitor` by its number of `moments`.
+    A `moment` sorts by its `crowd` of views and a `visitor` by its number of `moments`.
     """
     when = ["item_id", "second"]
-    visits = materialize(with_item(with_time(with_ip(views))).select("ip", *when).distinct())
-    crowds = visits.groupBy(*when).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    timed = with_item(with_time(with_ip(views))).select("ip", *when)
+    crowds = timed.groupBy(*when).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     moment = F.struct("crowd", *when).alias("moment")
-    shared = materialize(join_groups(visits, crowds, when, size="crowd").select("ip", moment))
+    shared = materialize(join_groups(timed, crowds, when, size="crowd").distinct().select("ip", moment))
 
     per_ip = shared.groupBy("ip").agg(F.count("*").alias("moments"), F.max("moment").alias("fullest"))
     regular = join_groups(shared, per_ip.where(F.col("moments") >= min_shared), "ip", size="moments")

@@ -24,12 +24,17 @@ class _StreamRun(Workspace):
         self.output = self.path("output")
         self.checkpoint = self.path("checkpoint")
 
+    @property
+    def view_times(self) -> DataFrame:
+        """The only columns of the views that a job which watches their pace reads."""
+        return self.views.select("date_timestamp", "ip", "arrived_at")
+
 
 def stream_burst_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table of the view stream: every second in which one ip made over five on-time views."""
     run = _StreamRun(spark, data_dir)
     job = partial(fraud.alert_on_bursts, spark, run.inbox, run.output, run.path("untimely"), run.checkpoint)
-    replay({run.inbox: run.views}, job)
+    replay({run.inbox: run.view_times}, job)
     return read_current(spark, run.output)
 
 
@@ -42,7 +47,7 @@ SELECT ip, second_start, count(*) AS view_count FROM timed WHERE {sql.IS_ON_TIME
 def stream_closed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only log of bursts, which lacks those of the last day because they may still grow."""
     run = _StreamRun(spark, data_dir)
-    replay({run.inbox: run.views}, partial(fraud.log_closed_bursts, spark, run.inbox, run.output, run.checkpoint))
+    replay({run.inbox: run.view_times}, partial(fraud.log_closed_bursts, spark, run.inbox, run.output, run.checkpoint))
     return spark.read.schema(fraud.ALERT_COLUMNS).json(run.output)
 
 
@@ -57,7 +62,7 @@ GROUP BY ALL HAVING view_count > 5
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set after it has grown by every ip that burst on the view stream."""
     run = _StreamRun(spark, data_dir)
-    replay({run.inbox: run.views}, partial(fraud.grow_blocklist, spark, run.inbox, run.blocklist, run.checkpoint))
+    replay({run.inbox: run.view_times}, partial(fraud.grow_blocklist, spark, run.inbox, run.blocklist, run.checkpoint))
     return run.stored_ips()
 
 
@@ -98,7 +103,7 @@ WHERE caught_at IS NULL OR arrival <= caught_at
 def stream_running_ip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each ip's running views per second at the end of the view stream."""
     run = _StreamRun(spark, data_dir)
-    replay({run.inbox: run.views}, partial(fraud.track_ip_rates, spark, run.inbox, run.output, run.checkpoint))
+    replay({run.inbox: run.view_times}, partial(fraud.track_ip_rates, spark, run.inbox, run.output, run.checkpoint))
     return read_current(spark, run.output)
 
 

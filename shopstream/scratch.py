@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.filesystem import FileSystem
+from shopstream.session import is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
     return context.getCheckpointDir()

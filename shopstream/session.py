@@ -4,26 +4,45 @@ The library itself runs on any session: it does not depend on the session's time
 and it changes no setting.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Streaming state grows with the traffic of the last day, so it belongs on disk and not on the heap.
-_DEFAULTS = {
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the traffic of the last day, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One job has the application to itself, so its streams can share the code that Spark has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Spark's own defaults expect a remote store, on which files are slow to open and to list.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def build_session(name: str = "shopstream", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; defaults apply only where the cluster and `settings` are silent."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in _DEFAULTS.items():
+    defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else DEFAULTS
+    for key, value in defaults.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

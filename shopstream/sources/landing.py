@@ -36,14 +36,16 @@ def read_landed_month(spark: SparkSession, root: str, source: Source, year: int,
     return read_landed(spark, root, source).where(in_month).select(*schema.names)
 
 
-def arrived_between(events: DataFrame, after: datetime | None, until: datetime) -> DataFrame:
-    """The events with `after < arrived_at <= until`; hourly folders outside that span stay unread."""
-    events = events.where(F.col("arrived_at") <= until)
+def arrived_between(events: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+    """The events with `after < arrived_at <= until`, where given; hourly folders outside that span stay unread."""
     if after is not None:
         events = events.where(F.col("arrived_at") > after)
+    if until is not None:
+        events = events.where(F.col("arrived_at") <= until)
     if set(HOUR_COLUMNS) <= set(events.columns):
         folder = F.expr("((bigint(year) * 100 + month) * 100 + day) * 100 + hour")
-        events = events.where(folder.between(_hour_number(after) if after else 0, _hour_number(until)))
+        first, last = (_hour_number(instant) if instant else folder for instant in (after, until))
+        events = events.where(folder.between(first, last))
     return events
 
 

@@ -6,22 +6,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shopstream.session import SINGLE_MACHINE_DEFAULTS
 from tests.tables import odd_tables, write_shop
 
 _CASES_AT_ONCE = 5
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
     settings = {
+        **SINGLE_MACHINE_DEFAULTS,
         "spark.checkpoint.dir": str(root / "checkpoints"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={root}",
+        # On tables this small, Java's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={root} {_QUICK_COMPILER}",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving and a half-hour offset exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -255,6 +255,17 @@ def test_exporting_an_hour_again_replaces_only_that_hour(spark, tmp_path, place)
     }
 
 
+def test_an_hourly_export_leaves_old_arrivals_unread(spark, tmp_path, place):
+    views = [view("early", DAY, arrived=DAY - 60), view("before the export", DAY - 60)]
+    landing.land_events(spark, "views", deliver(tmp_path / "views", views, VIEWS), place("landed"))
+    spoil(tmp_path / "landed/year=2020/month=12/day=30/hour=9")
+    times = {"run_time": at(DAY + HOUR), "since": at(DAY), "arrived_after": at(DAY - HOUR)}
+    exports.export_hourly_views(spark, f"json:{place('landed')}", place("out"), **times)
+    assert {str(name.parent): text.decode() for name, text in data_files(tmp_path / "out").items()} == {
+        "year=2020/month=12/day=31/hour=0": f"1,{epoch(DAY)},mobile,early\n"
+    }
+
+
 def test_exported_logs_have_headers_and_replay_through_ingestion(spark, tmp_path, place, monkeypatch):
     monkeypatch.setattr("shopstream.sinks.files.LINES_PER_LOG_FILE", 2)
     reviews = [review("a", text, item="#1") for text in [' "quoted" \\', "é😀" * 20_000, None, "nul\0", "x", "x"]]
