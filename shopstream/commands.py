@@ -77,6 +77,7 @@ REPORTS = _by_name(
     popularity.device_shares,
     popularity.top_items_per_category,
     popularity.rank_shifts,
+    popularity.retired_items,
     popularity.trending_items,
     popularity.category_device_cube,
     anomalies.traffic_anomalies,
@@ -85,6 +86,7 @@ REPORTS = _by_name(
     ratings.star_distribution,
     ratings.exclusion_funnel,
     ratings.spam_effect,
+    ratings.verified_ratings,
     ratings.scorecards,
     ratings.bombing_days,
     ratings.trusted_ratings,
@@ -104,6 +106,7 @@ REPORT_TABLES = {
     "reviews": schemas.REVIEWS,
     "blocked": schemas.IPS,
     "items": schemas.ITEMS,
+    "former_items": schemas.ITEMS,
     "verdicts": schemas.VERDICTS,
     "ratings": schemas.RATINGS,
 }

@@ -21,6 +21,9 @@ HOUR_COLUMNS = ("year", "month", "day", "hour")
 
 # In Java's regular expressions, \d is an ASCII digit.
 EPOCH_TEXT = r"\A\d{1,10}+(?:\.\d{1,6}+)?+\z"
+_EPOCH_MILLIS = r"\A\d{13}\z"
+_YEAR_FROM_1970 = r"(?:19[7-9]\d|[2-9]\d{3})"
+_ISO_SECOND = rf"\A{_YEAR_FROM_1970}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 
 def is_epoch_text(text: Column | str) -> Column:
@@ -28,9 +31,9 @@ def is_epoch_text(text: Column | str) -> Column:
     return F.rlike(text, F.lit(EPOCH_TEXT))
 
 
-def epoch_to_time(text: str) -> Column:
+def epoch_to_time(text: Column | str) -> Column:
     """The exact instant of a column that `is_epoch_text` has accepted."""
-    return F.timestamp_seconds(F.col(text).try_cast("decimal(16,6)"))
+    return F.timestamp_seconds(_column(text).try_cast("decimal(16,6)"))
 
 
 def epoch_to_second(text: str) -> Column:
@@ -38,6 +41,26 @@ def epoch_to_second(text: str) -> Column:
     return F.substring_index(text, ".", 1).try_cast("bigint")
 
 
+def time_to_epoch(time: Column | str) -> Column:
+    """The instant as epoch text with six decimals."""
+    return F.format_string("%d.%06d", F.unix_seconds(time), F.pmod(F.unix_micros(time), F.lit(MICROS_PER_SECOND)))
+
+
+def iso_to_time(text: Column) -> Column:
+    """The instant of a text like `2021-01-04T09:30:00Z`; null for other forms and impossible dates."""
+    return F.when(text.rlike(_ISO_SECOND), text.try_cast("timestamp"))
+
+
+def other_readings(text: Column) -> dict[str, Column]:
+    """The instant of a text in each of the wrong formats that clients send; null where it is not in that one."""
+    with_point = F.translate(text, ",", ".")
+    return {
+        "milliseconds": F.when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint"))),
+        "decimal_comma": F.when(text.contains(",") & is_epoch_text(with_point), epoch_to_time(with_point)),
+        "iso": iso_to_time(text),
+    }
+
+
 def event_time() -> Column:
     """When the event happened; null if `date_timestamp` is unreadable."""
     return F.when(is_epoch_text("date_timestamp"), epoch_to_time("date_timestamp"))
@@ -50,7 +73,7 @@ def event_second() -> Column:
 
 def floor_to(number: Column | str, step: int) -> Column:
     """The largest multiple of `step` that does not exceed the integer column."""
-    value = F.col(number) if isinstance(number, str) else number
+    value = _column(number)
     return value if step == 1 else value - F.pmod(value, F.lit(step))
 
 
@@ -103,5 +126,9 @@ def is_on_time(time: Column | str) -> Column:
     return F.coalesce(delay_micros(time).between(0, limit), F.lit(False))
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _padded(number: Column, digits: int = 2) -> Column:
     return F.lpad(number.cast("string"), digits, "0")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.clock import utc_date
 from shopstream.operators import popularity, quality, spam
-from shopstream.schemas import IPS, ITEMS, REVIEWS, VIEWS
+from shopstream.schemas import EVENTS, IPS, ITEMS, REVIEWS, VIEWS, Source
 from shopstream.sinks.catalog import replace_table
 from shopstream.sinks.files import partitioned_writer
 from shopstream.sources.datasets import read_dataset
@@ -30,6 +30,14 @@ def curate_reviews(spark: SparkSession, reviews: str, accepted: str, quarantine:
     return _write_sorted_out(quality.typed_reviews(read_dataset(spark, reviews, REVIEWS)), accepted, quarantine)
 
 
+def repair_times(spark: SparkSession, source: Source, events: str, max_days: int = quality.PLAUSIBLE_DAYS) -> DataFrame:
+    """The `views` or `reviews` whose time came in a wrong format, rewritten so that every job can read it.
+
+    Milliseconds, ISO text and decimal commas are repaired if that gives a time within `max_days` of arrival.
+    """
+    return quality.repaired_times(read_dataset(spark, events, EVENTS[source]), max_days)
+
+
 def enrich_views(spark: SparkSession, views: str, blocked: str, items: str, table: str, path: str) -> None:
     """Write the clean views, with their item's title and category, as a catalog table."""
     facts = popularity.enriched_views(

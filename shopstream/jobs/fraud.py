@@ -20,6 +20,8 @@ from shopstream.sources.landing import read_landed_month
 
 
 class FilterCounts(NamedTuple):
+    """What one run of the appending filter read and wrote."""
+
     rows_read: int
     blocked_count: int
     rows_written: int

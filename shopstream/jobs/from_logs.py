@@ -47,8 +47,9 @@ def build_view_statistics(
 def build_item_ratings(spark: SparkSession, logs: str, blocked: str, output: str) -> DataFrame:
     """Land review logs, label and filter them, and write each item's average rating."""
     ingest_logs(spark, "reviews", logs, f"{output}/landed", f"{output}/checkpoint")
-    labelled = spam.label_reviews(read_dataset(spark, f"json:{output}/landed", REVIEWS))
-    kept = _stage(clean(labelled, read_dataset(spark, blocked, IPS)), f"{output}/filtered")
+    reviews = read_dataset(spark, f"json:{output}/landed", REVIEWS)
+    labelled = clean(spam.label_reviews(reviews), read_dataset(spark, blocked, IPS), like=reviews)
+    kept = _stage(labelled, f"{output}/filtered")
     return _stage(ratings.average_ratings(ratings.labelled_ratings(kept)), f"{output}/ratings")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shopstream.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
 from shopstream.scratch import materialize
 
-# Iterations that one query plan may hold before its lineage is cut.
-ITERATIONS_PER_PLAN = 10
+# The lineage is cut after this many iterations, which is the most that a lost executor can make a job repeat.
+ITERATIONS_PER_PLAN = 5
 
 # Merging has stalled if it leaves more than this share of the edges.
 _STALLED_SHARE = 0.75
@@ -17,20 +17,17 @@ class Bipartite:
     """Distinct edges between two kinds of nodes, along which values are passed back and forth.
 
     The edges are stored once, and each end's hubs are measured once. Every pass in one direction then
-    needs the edges partitioned in the same way, so Spark shuffles them once and reuses the result.
+    needs the edges partitioned in the same way, so Spark shuffles them once per plan and reuses that.
     """
 
     def __init__(self, edges: DataFrame, left: str, right: str):
         self.edges = materialize(edges)
         self._opposite = {left: right, right: left}
-        # No kind has more nodes than there are edges, so the nodes fit a broadcast if the edges do.
-        self._is_small = fits_broadcast(self.edges)
-        self._hubs = {} if self._is_small else {end: hot_keys(self.edges, [end]) for end in (left, right)}
+        small = fits_broadcast(self.edges)
+        self._hubs = {end: [] if small else hot_keys(self.edges, [end]) for end in (left, right)}
 
     def carry(self, values: DataFrame, end: str) -> DataFrame:
-        """The edges, each with the `values` of its node at `end`, of which there is one row per node."""
-        if self._is_small:
-            return self.edges.join(F.broadcast(values), end)
+        """The edges, each with the `values` of its node at `end`."""
         return salted_join(self.edges, values, [end], self._hubs[end], spread_by=F.col(self._opposite[end]))
 
 

@@ -35,7 +35,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), keys, how)
     if not events.isStreaming and fits_broadcast(events):
-        return events.join(lookup.join(F.broadcast(events.select(*keys)), keys, "left_semi"), keys, how)
+        needed = lookup.join(F.broadcast(events.select(*keys).distinct()), keys, "left_semi")
+        return events.join(needed, keys, how)
     return salted_join(events, lookup, keys, hot_keys(events if like is None else like, keys), how)
 
 

@@ -79,6 +79,13 @@ def rank_shifts(views: DataFrame, blocked: DataFrame) -> DataFrame:
     return ranked.withColumn("places_lost", F.col("clean_rank") - F.col("raw_rank"))
 
 
+def retired_items(views: DataFrame, items: DataFrame, former_items: DataFrame) -> DataFrame:
+    """The items that are viewed but not in the catalog, and what an older copy of it knew of them, if anything."""
+    unlisted = views_per_item(views).join(items, "item_id", "left_anti")
+    named = unlisted.join(unpadded(former_items), "item_id", "left")
+    return named.select("item_id", "title", "category", "view_count")
+
+
 def trending_items(views: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     """For each date, the items whose views grew most over the calendar day before."""
     day_before = Window.partitionBy("item_id").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)

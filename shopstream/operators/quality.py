@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import clock, fields
-from shopstream.functions.clock import ALLOWED_DELAY_SECONDS, MICROS_PER_SECOND, utc_date
+from shopstream.functions.clock import ALLOWED_DELAY_SECONDS, MICROS_PER_SECOND, SECONDS_PER, utc_date
 from shopstream.functions.text import has_content, is_blank
 from shopstream.operators.events import tagged, with_time
 from shopstream.operators.joins import join_groups, lookup_join
@@ -15,6 +15,9 @@ from shopstream.scratch import materialize
 
 DELAY_PERCENTS = (50, 95, 99)
 
+# A repaired time that lies further than this from its arrival is taken for a misreading.
+PLAUSIBLE_DAYS = 7
+
 _VALIDITY = {
     "item_id": fields.is_item_number,
     "date_timestamp": clock.is_epoch_text,
@@ -64,6 +67,21 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
     return typed.withColumns({"has_content": has_content(), "reject_reason": reason})
 
 
+def repaired_times(events: DataFrame, max_days: int = PLAUSIBLE_DAYS) -> DataFrame:
+    """The events whose time is unreadable only for its `time_format`, with that time as proper epoch text.
+
+    A reading is trusted if it lies within `max_days` of the event's arrival. The text that the client
+    sent is kept as `original_time`.
+    """
+    sent = F.col("date_timestamp")
+    readings = clock.other_readings(sent)
+    unreadable = events.where(~clock.is_epoch_text(sent))
+    read = unreadable.withColumns(readings).unpivot(events.columns, list(readings), "time_format", "reading")
+    trusted = read.where(F.abs(clock.delay_micros("reading")) <= max_days * SECONDS_PER["day"] * MICROS_PER_SECOND)
+    repairs = {"date_timestamp": clock.time_to_epoch("reading"), "original_time": sent}
+    return trusted.withColumns(repairs).drop("reading")
+
+
 def collapse_redeliveries(events: DataFrame) -> DataFrame:
     """One row per distinct event. Events have no id, so rows equal in all but arrival are copies."""
     return events.groupBy(*events.drop("arrived_at").columns).agg(
@@ -114,9 +132,8 @@ def delay_profile(views: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per source and arrival date: how many events came early or late, and exact percentiles of the delay."""
     group = ["source", "arrival_date"]
     delay = F.col("delay")
-    delays = with_time(tagged(views, reviews)).select(
-        "source", utc_date("arrived_at").alias("arrival_date"), clock.delay_micros("event_time").alias("delay")
-    )
+    measures = {"arrival_date": utc_date("arrived_at"), "delay": clock.delay_micros("event_time")}
+    delays = materialize(with_time(tagged(views, reviews)).withColumns(measures).select(*group, "delay"))
     counts = delays.groupBy(*group).agg(
         F.count("*").alias("row_count"),
         F.count_if(delay < 0).alias("early_count"),

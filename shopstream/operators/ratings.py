@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.fields import HIGHEST_STARS, LOWEST_STARS, is_rating, item_number, rating
 from shopstream.functions.text import has_content
-from shopstream.operators.events import clean, mark_blocked, with_date, with_ip, with_item
+from shopstream.operators.events import clean, mark_blocked, with_date, with_ip, with_item, with_time
 from shopstream.operators.graphs import ITERATIONS_PER_PLAN, Bipartite
 from shopstream.operators.items import unpadded
-from shopstream.operators.joins import join_groups
+from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.ordering import top_within, with_share
 from shopstream.operators.popularity import TOP_SIZE, views_per_item
 from shopstream.operators.spam import HAM, SHOP_RULES, SpamRules, judge_reviews, keyed_texts
@@ -136,6 +136,24 @@ def spam_effect(reviews: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
     return per_item.where(F.col("spam_count") > 0)
 
 
+def verified_ratings(reviews: DataFrame, views: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Each item's mean rating by unblocked ips that had viewed it, beside that by those which had not.
+
+    Texts play no part, so this also shows up campaigns whose wording no spam rule catches.
+    """
+    pair = ["ip", "item_id"]
+    posted = with_rating(with_time(reviews))
+    first_views = with_item(with_time(with_ip(views))).groupBy(*pair).agg(F.min("event_time").alias("first_view"))
+    matched = lookup_join(clean(posted, blocked), first_views, pair, "left", like=posted)
+    had_looked, stars = (F.col("first_view") <= F.col("event_time")).eqNullSafe(True), F.col("stars")
+    return matched.groupBy("item_id").agg(
+        F.count_if(had_looked).alias("verified_count"),
+        F.avg(F.when(had_looked, stars)).alias("verified_avg"),
+        F.count_if(~had_looked).alias("blind_count"),
+        F.avg(F.when(~had_looked, stars)).alias("blind_avg"),
+    )
+
+
 def scorecards(
     items: DataFrame, views: DataFrame, reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES
 ) -> DataFrame:

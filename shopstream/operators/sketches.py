@@ -99,7 +99,7 @@ def bloom_filter(ips: DataFrame) -> DataFrame:
     """
     word_count = max(1, math.ceil(ips.count() * _BLOOM_BITS_PER_IP / 64))
     words = ips.groupBy(_word_of_ip(word_count).alias("word_no")).agg(F.bit_or(_bits_of_ip()).alias("bits"))
-    rows = words.groupBy(_first_word().alias("first_word")).agg(
+    rows = words.groupBy(floor_to("word_no", _BLOOM_WORDS_PER_ROW).alias("first_word")).agg(
         F.map_from_entries(F.collect_list(F.struct("word_no", "bits"))).alias("filled")
     )
     last_word = F.least(F.col("first_word") + _BLOOM_WORDS_PER_ROW, F.lit(word_count)) - 1
@@ -113,21 +113,18 @@ def screen_ips(per_ip: DataFrame, bloom: DataFrame) -> DataFrame:
     """Add `maybe_blocked` to a table with one row per ip; it is true for every ip in the filter."""
     any_row = bloom.select("word_count").first()
     located = per_ip.withColumn("word_no", _word_of_ip(any_row.word_count if any_row else 1))
+    unpacked = bloom.select("first_word", F.posexplode("words").alias("offset", "word"))
+    words = unpacked.select((F.col("first_word") + F.col("offset")).alias("word_no"), "word")
     # Distinct ips hash evenly over the words, so this join has no hot key.
-    probed = located.withColumn("first_word", _first_word()).join(bloom, "first_word", "left")
-    word = F.get("words", (F.col("word_no") - F.col("first_word")).cast("int"))
+    probed = located.join(words, "word_no", "left")
     bits = _bits_of_ip()
-    return probed.select(*per_ip.columns, word.bitwiseAND(bits).eqNullSafe(bits).alias("maybe_blocked"))
+    return probed.select(*per_ip.columns, F.col("word").bitwiseAND(bits).eqNullSafe(bits).alias("maybe_blocked"))
 
 
 def _word_of_ip(word_count: int) -> Column:
     return F.pmod(F.xxhash64("ip"), F.lit(word_count))
 
 
-def _first_word() -> Column:
-    return floor_to("word_no", _BLOOM_WORDS_PER_ROW)
-
-
 def _bits_of_ip() -> Column:
     """A word with the ip's bits set; every six bits of a second hash choose one of them."""
     probes = (f"shiftleft(1L, int(shiftright(xxhash64(1, ip), {6 * probe}) & 63))" for probe in range(_BLOOM_PROBES))

@@ -160,6 +160,29 @@ FROM joined
 """
 
 
+def repair_view_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views that can be saved from quarantine because their time is merely in a wrong format."""
+    return curation.repair_times(spark, "views", Shop(spark, data_dir).location("item_views"))
+
+
+REPAIR_VIEW_TIMES_SQL = f"""
+WITH {sql.VIEWS}, classified AS (
+    SELECT *, date_timestamp AS sent, try_strptime(sent, '%Y-%m-%dT%H:%M:%SZ') AS iso,
+           CASE WHEN regexp_full_match(sent, '[0-9]{{13}}') THEN 'milliseconds'
+                WHEN regexp_full_match(sent, '[0-9]{{1,10}},[0-9]{{1,6}}') THEN 'decimal_comma'
+                WHEN strftime(iso, '%Y-%m-%dT%H:%M:%SZ') = sent THEN 'iso' END AS time_format
+    FROM views
+), repaired AS (
+    SELECT *, TRY_CAST(CASE time_format WHEN 'milliseconds' THEN sent[:10] || '.' || sent[11:]
+                                        WHEN 'decimal_comma' THEN replace(sent, ',', '.')
+                                        WHEN 'iso' THEN epoch(iso)::BIGINT::VARCHAR END AS DECIMAL(28, 6)) AS seconds
+    FROM classified)
+SELECT item_id, seconds::VARCHAR AS date_timestamp, device_type, ip, arrival AS arrived_at,
+       time_format, sent AS original_time
+FROM repaired WHERE abs(epoch_us(arrival) - seconds * 1000000) <= 7 * 86400000000
+"""
+
+
 def drop_redelivered_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct view once, with its first and last arrival and its number of copies."""
     return quality.collapse_redeliveries(Shop(spark, data_dir).views)

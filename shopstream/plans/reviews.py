@@ -120,6 +120,23 @@ FROM reviews WHERE has_content AND item IS NOT NULL AND rating IS NOT NULL GROUP
 """
 
 
+def verified_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's rating by those who had viewed it, beside its rating by those who had not."""
+    shop = Shop(spark, data_dir)
+    return ratings.verified_ratings(shop.reviews, shop.views, shop.blocked)
+
+
+VERIFIED_ITEM_RATINGS_SQL = f"""
+WITH {sql.VIEWS}, {sql.REVIEWS}, posted AS (
+    SELECT item, rating,
+           EXISTS (SELECT 1 FROM views v WHERE v.ip = r.ip AND v.item = r.item AND v.event_time <= r.event_time) AS seen
+    FROM reviews r WHERE {sql.IS_CLEAN} AND item IS NOT NULL AND rating IS NOT NULL AND event_time IS NOT NULL)
+SELECT item AS item_id, count(*) FILTER (seen) AS verified_count, avg(rating) FILTER (seen) AS verified_avg,
+       count(*) FILTER (NOT seen) AS blind_count, avg(rating) FILTER (NOT seen) AS blind_avg
+FROM posted GROUP BY item
+"""
+
+
 def review_bombing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which many ips rated an item far above or below its usual rating."""
     return ratings.bombing_days(Shop(spark, data_dir).reviews)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.jobs import curation, from_logs, items, statistics
 from shopstream.operators import popularity
 from shopstream.operators.events import clean
+from shopstream.operators.items import latest_exported
 from shopstream.plans import sql_parts as sql
 from shopstream.plans.workspace import Workspace
 from shopstream.sinks.versioned import read_current
+from shopstream.sources.item_files import parse_item_exports
 from shopstream.sources.shop import Shop
 from shopstream.streaming.replay import arrival_cuts
 
@@ -131,6 +133,13 @@ FROM clean JOIN items USING (item) GROUP BY item, category QUALIFY category_rank
 """
 
 
+def retired_item_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean views that the category statistics lose to retired items, named from the older export."""
+    shop = Shop(spark, data_dir)
+    former_items = latest_exported(parse_item_exports(shop.read("item_export_files")))
+    return popularity.retired_items(clean(shop.views, shop.blocked), shop.items, former_items)
+
+
 def daily_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the ten items whose clean views grew most over the day before."""
     shop = Shop(spark, data_dir)

@@ -1,14 +1,13 @@
 """Views that a producer sends as JSON messages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import strict_json
+from shopstream.functions.clock import iso_to_time
 from shopstream.functions.fields import item_number
 
 _KEYS = ("item_id", "ts", "device_type", "ip")
-_YEAR_FROM_1970 = "(?:19[7-9][0-9]|[2-9][0-9]{3})"
-_UTC_SECOND = rf"\A{_YEAR_FROM_1970}-[0-9]{{2}}-[0-9]{{2}}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *envelope,
         F.col("members").isNull().alias("unreadable"),
         *[strict_json.as_string(f"members.{key}").alias(key) for key in _KEYS],
-    ).withColumn("event_time", _iso_time(F.col("ts")))
+    ).withColumn("event_time", iso_to_time(F.col("ts")))
     status = F.when(F.col("unreadable"), "bad_json").when(F.isnull("event_time"), "bad_ts").otherwise("ok")
     return texts.select(
         *envelope, item_number().alias("item_id"), "event_time", "device_type", "ip", status.alias("status")
@@ -33,8 +32,3 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once. Deliveries that share a `message_id` share their payload."""
     return messages.select("message_id", "payload").distinct()
-
-
-def _iso_time(text: Column) -> Column:
-    """The instant of a text like `2021-01-04T09:30:00Z`; null for other forms and impossible dates."""
-    return F.when(text.rlike(_UTC_SECOND), text.try_cast("timestamp"))

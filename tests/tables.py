@@ -96,6 +96,17 @@ _ODD_TIMES = [
     "-1.0",
     *_ODD_TEXT,
 ]
+_MISFORMATTED_TIMES = [
+    "1609286399001",
+    "1608681600000",
+    "1608681599999",
+    "1609286399,5",
+    "1,609,286,399",
+    "1609286399,1234567",
+    "2020-12-29T23:59:59Z",
+    "2020-12-32T00:00:00Z",
+    "2031-01-01T00:00:00Z",
+]
 _ODD_IPS = ["192.0.2.1 ", "192.0.2.01", "192.0.2.256", "192.0.2.1\n", "2001:db8::1", "￿", "😀", "Z", *_ODD_TEXT]
 _ODD_STARS = ["10", "5\n", "five", "٥", "-1", *_ODD_TEXT]
 _ODD_REVIEWS = [
@@ -230,9 +241,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     reviews = [posted(draw.choice([*ips, "203.0.113.9"])) for _ in range(600)]
     reviews += draw.sample(reviews, 30)
     messages = [message(number) for number in range(400)]
+    misformatted = [("1", time, "mobile", "203.0.113.41", at(0)) for time in _MISFORMATTED_TIMES]
     file_names = ["B", "a", "a/1", "￿", "😀", "10", "9", "é"]
     return {
-        "item_views": draw.sample(views, len(views)),
+        "item_views": draw.sample(views, len(views)) + misformatted,
         "item_reviews": reviews + [review("203.0.113.9", "one text with most of the rows", 10, "2")] * 1_500,
         "view_log_files": logs(views[:2_400]),
         "review_log_files": logs(reviews),

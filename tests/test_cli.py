@@ -1,5 +1,6 @@
 import inspect
 import json
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.sql import DataFrame
 
 from shopstream import cli
 from shopstream.commands import PLANS, REPORT_TABLES, REPORTS
+from shopstream.plans.statistics import VIEW_STATISTICS_FROM_LOGS_SQL
 from shopstream.schemas import IPS, VIEWS
-from tests.tables import deliver, rows_of, view
+from shopstream.sinks.versioned import VersionedTable
+from tests.compare import sql_rows
+from tests.tables import deliver, frame, rows_of, table_rows, view
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +67,39 @@ def test_every_table_of_a_report_has_a_schema(report):
     assert tables == parameters.keys() & REPORT_TABLES.keys()
 
 
+def test_upkeep_shows_a_table_and_lists_its_unused_folders(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), "name string")
+    table.replace(frame(spark, [("outdated",)], "name string"))
+    (replaced,) = table.latest().folders
+    table.replace(frame(spark, [("current",)], "name string"))
+
+    cli.main(["show-table", "--path", str(tmp_path)])
+    assert "current" in capsys.readouterr().out
+    cli.main(["list-unused-folders", "--path", str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path}/data/{replaced}\n"
+
+
+def test_commands_lead_from_log_files_on_disk_to_the_top_items(spark, small_shop, tmp_path):
+    for file in table_rows(small_shop, "view_log_files"):
+        path = tmp_path / "inbox" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_text"].encode())
+        os.utime(path, (file["arrived_at"].timestamp(),) * 2)
+
+    commands = """
+        import-blocklist --ips {shop}/blocked_ips.parquet --blocklist {run}/blocklist
+        ingest-logs --source views --logs text:{run}/inbox --landed {run}/landed --checkpoint {run}/checkpoint
+        detect-ips --landed {run}/landed --blocklist {run}/blocklist --year 2021 --month 1 --rule burst
+        filter-events --source views --events json:{run}/landed --blocked versioned:{run}/blocklist --output {run}/kept
+        rank-items --clean-views json:{run}/kept --items {shop}/item_catalog.parquet --save-to {run}/top
+    """
+    for command in commands.strip().splitlines():
+        cli.main([word.format(shop=small_shop, run=tmp_path) for word in command.split()])
+    expected = f"SELECT label::BIGINT, view_count FROM ({VIEW_STATISTICS_FROM_LOGS_SQL}) WHERE statistic = 'item'"
+    found = spark.read.parquet(f"{tmp_path}/top").select("item_id", "view_count")
+    assert rows_of(found) == sorted(sql_rows(expected, small_shop))
+
+
 def test_a_plan_is_shown_or_saved(spark, small_shop, tmp_path, capsys):
     command = ["run-plan", "--name", "device_distribution", "--data-dir", small_shop]
     cli.main(command)

@@ -4,9 +4,12 @@ import json
 import random
 
 from shopstream.plans import items as item_plans
+from shopstream.plans import sql_parts as sql
+from shopstream.plans.statistics import retired_item_views
 from shopstream.schemas import TEXT_FILES
 from shopstream.sources.item_files import damaged_item_exports, parse_item_exports
 from shopstream.sources.messages import decode_messages
+from tests.compare import sql_rows
 from tests.tables import frame, in_order, rows_of, table_rows
 
 OBJECTS = [
@@ -107,9 +110,24 @@ def test_read_item_export(spark, medium_shop, odd_shop):
         assert rows_of(item_plans.read_item_export(spark, data_dir)) == in_order(exported_items(export_files(data_dir)))
 
 
+def old_copy(data_dir):
+    return {row[2]: row[3:] for row in in_order(exported_items(export_files(data_dir))) if row[2] is not None}
+
+
+def test_retired_item_views(spark, medium_shop, odd_shop):
+    unlisted = f"""
+    WITH {sql.CLEAN_VIEWS}
+    SELECT item, count(*) FROM clean WHERE item NOT IN (SELECT item_id FROM item_catalog) GROUP BY item
+    """
+    for data_dir in (medium_shop, odd_shop):
+        names = {item: (title, category) for item, (title, _, category) in old_copy(data_dir).items()}
+        expected = [(item, *names.get(item, (None, None)), count) for item, count in sql_rows(unlisted, data_dir)]
+        assert rows_of(retired_item_views(spark, data_dir)) == in_order(expected) != []
+
+
 def test_sync_item_copy(spark, medium_shop, odd_shop):
     for data_dir in (medium_shop, odd_shop):
-        old = {row[2]: row[3:] for row in in_order(exported_items(export_files(data_dir))) if row[2] is not None}
+        old = old_copy(data_dir)
         new = {
             row["item_id"]: (row["title"].rstrip(" "), row["description"], row["category"].rstrip(" "))
             for row in table_rows(data_dir, "item_catalog")

@@ -27,11 +27,13 @@ COLUMNS_WITHOUT_STATEMENT = {
         "item_id bigint, change_type string, title string, description string, category string, old_category string"
     ),
     "shuffle_item_ids": "item_id bigint, shuffle_position bigint",
+    "retired_item_views": "item_id bigint, title string, category string, view_count bigint",
     "spam_rings": "ip string, ring_id string, ring_size bigint, blocked_members bigint",
     "spam_lookalike_reviews": "review_text string, review_count bigint, label_id bigint, similarity double",
     "stream_spam_labels": (
         "item_id string, date_timestamp string, device_type string, ip string, review_title string, "
-        "review_text string, stars string, arrived_at timestamp, spam_score double, spam_label string, model_version int"
+        "review_text string, stars string, arrived_at timestamp, "
+        "spam_score double, spam_label string, model_version int"
     ),
     "approx_item_audience": "item_id bigint, view_count bigint, approx_ips bigint",
     "approx_weekly_category_audience": "category string, event_date date, week_views bigint, approx_week_ips bigint",
