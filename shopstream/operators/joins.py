@@ -35,8 +35,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), keys, how)
     if not events.isStreaming and fits_broadcast(events):
-        needed = lookup.join(F.broadcast(events.select(*keys).distinct()), keys, "left_semi")
-        return events.join(needed, keys, how)
+        return events.join(narrowed(lookup, events, keys), keys, how)
     return salted_join(events, lookup, keys, hot_keys(events if like is None else like, keys), how)
 
 
@@ -56,6 +55,13 @@ def join_groups(
     return salted_join(rows, groups, keys, _largest(groups, keys, F.col(size)), how)
 
 
+def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lookup to join `rows` with: cut down to their keys if they are within the broadcast limit and it is not."""
+    if fits_broadcast(lookup) or not fits_broadcast(rows):
+        return lookup
+    return lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

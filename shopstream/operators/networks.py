@@ -52,9 +52,9 @@ def _shared_visits(views: DataFrame, min_shared: int) -> DataFrame:
 def _met_twice(visits: DataFrame) -> DataFrame:
     """The pairs that share two moments besides the fullest of either, as all do that share three.
 
-    An ip meets the others at a moment only while that crowd is smaller than the number of ways to combine
-    two of its own moments. In a larger throng it looks up those combinations instead, which only ips that
-    were at both moments have in common. Strangers thus cost an ip no more as the shop grows.
+    An ip with m moments meets the others at a moment only if that crowd is at most m * m. In a larger throng
+    it is cheaper to combine the moment with each emptier one of its own and to match those combinations,
+    which only ips that were at both have in common. So what strangers cost an ip is bounded by its own m.
     """
     proposing = visits.where(~F.col("is_fullest"))
     in_throng = F.col("moment.crowd") > F.pow("visitor.moments", 2)

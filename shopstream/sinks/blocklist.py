@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators.joins import narrowed
 from shopstream.sinks.versioned import Version, VersionedTable
 
 # The rule recorded for ips that were taken over from another list and not detected here.
@@ -22,7 +23,7 @@ class Blocklist(VersionedTable):
         candidates = ips.select("ip").dropna().distinct()
 
         def add_to(base: Version) -> None:
-            missing = candidates.join(self._scan(base.folders), "ip", "left_anti")
+            missing = candidates.join(narrowed(self._scan(base.folders), candidates, ["ip"]), "ip", "left_anti")
             folder = self._write(missing.withColumn("rule", F.lit(rule)))
             if not base.folders or not self._scan([folder]).isEmpty():
                 self._publish(base, [*self._merged_if_many(base.folders), folder], None)

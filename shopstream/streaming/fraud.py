@@ -133,7 +133,9 @@ def block_live(
             if not batch.is_in(catches.latest().progress):
                 record_catches(batch, arrived, bundle.part(rows, "bursts"))
             caught = catches.read()
-            stored.add(caught.where(F.col("batch") == batch.name), "burst")
+            just_caught = caught.where(F.col("batch") == batch.name)
+            if not just_caught.isEmpty():
+                stored.add(just_caught, "burst")
             passed.append(_passing(arrived, stored.read(), caught), batch.name)
 
     return for_each_batch(bundle.stream, handle, checkpoint, every, cache=False)

@@ -95,3 +95,11 @@ def test_two_jobs_that_add_to_the_blocklist_at_once_both_get_through(spark, tmp_
     monkeypatch.setattr(slow, "latest", lambda: stale.pop() if stale else fast.latest())
     slow.add(frame(spark, [("b",), ("c",)], "ip string"), "slow")
     assert rows_of(fast.read()) == [("a", "fast"), ("b", "fast"), ("c", "slow")]
+
+
+def test_a_few_ips_join_a_set_that_is_too_large_to_broadcast(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    stored = Blocklist(spark, str(tmp_path))
+    stored.add(spark.range(50_000).select(F.col("id").cast("string").alias("ip")), "old")
+    stored.add(frame(spark, [("7",), ("new",)], "ip string"), "new")
+    assert rows_of(stored.read().groupBy("rule").count()) == [("new", 1), ("old", 50_000)]
