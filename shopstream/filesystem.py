@@ -31,15 +31,22 @@ class FileSystem:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear with all of its text, or fail if the name is taken."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Make a new file appear with all of its content, or fail if the name is taken."""
         folder, _, _ = path.rpartition("/")
         draft = self._path(f"{folder}/_draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             self._fs.delete(draft, False)
             raise FileExistsError(path)
