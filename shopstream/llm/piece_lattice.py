@@ -1,16 +1,15 @@
 """The lattice of a SentencePiece model, whose best path in the max-plus sense is a text's encoding.
 
 In a unigram model a piece weighs its score, and any piece may follow any other. In a BPE model the scores only
-order the merges, and adding them up would give other ids than SentencePiece does. There a piece weighs nothing,
-but may follow another only if merging their joint text yields just these two. Exactly one path has that property
-at every step, and it is the one that merging the whole text yields (Berglund et al. 2024).
+order the merges, and adding them up would give other ids than SentencePiece does. There a step weighs nothing
+if `MergeOrder` allows it and minus infinity if not, which leaves exactly one path.
+
+Texts are normalized UTF-8. Many are crossed side by side, so that each step is an operation on arrays.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,181 +18,228 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from shopstream.llm.arrays import bounds_of
+from shopstream.llm.arrays import bounds_of, ranges
+from shopstream.llm.merge_order import MergeOrder
+from shopstream.llm.tasks import slices
 
 SPACE_MARK = "▁"
-ID_TYPE = np.dtype("<i4")
 
-_MEMO_ENTRIES = 300_000
-_MEMO_KEY_LENGTH = 48
-_WORD = re.compile(r" *[^ ]+| +")
+# UTF-8 never has this byte, so no piece reaches across it.
+_BARRIER = b"\xff"
+_CELLS_AT_ONCE = 1 << 22
 
 
-class Span(NamedTuple):
-    """A piece at its place in a text. As a state, it is the piece that covers a cut, or empty at the text's ends."""
+class Chunk(NamedTuple):
+    """The bytes of `text` from `start` to `stop`, with enough around them to see the pieces across both cuts."""
 
+    text: bytes
     start: int
     stop: int
 
 
-class _Memo(dict):
-    """The results of a function for short keys, forgotten all at once when they become many."""
+class State(NamedTuple):
+    """A piece that covers a cut, at its place in a chunk's text. At a document's ends it is empty."""
+
+    start: int
+    stop: int
+    piece: int
+
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+class _Lanes:
+    """Texts side by side. Each place has, for each entry state, the best weight so far and that path's last piece."""
 
-    def __missing__(self, key: str | tuple) -> object:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+    def __init__(self, texts: Sequence[bytes], entries: int, nothing: int):
+        self.data = np.frombuffer(_BARRIER.join([*texts, b""]), np.uint8)
+        places = np.fromiter(map(len, texts), np.int64) + 1
+        self.bounds = bounds_of(places)
+        self.firsts, self.ends = self.bounds[:-1], self.bounds[1:] - 1
+        self.offsets = ranges(np.zeros_like(places), places)[1].astype(np.min_scalar_type(places.max(initial=0)))
+        self.weights = np.full((len(self.data), entries), -np.inf)
+        self.last = np.full((len(self.data), entries), nothing, np.int32)
 
 
 class Lattice:
     """A model with byte fallback. In its pieces and in normalized text, a plain space stands for the space mark."""
 
     def __init__(self, model: bytes):
-        proto = ModelProto.FromString(model)
-        kinds = ModelProto.SentencePiece
-        if proto.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
-            raise ValueError("only BPE and unigram models are supported")
-        if not proto.trainer_spec.byte_fallback or proto.trainer_spec.treat_whitespace_as_suffix:
-            raise ValueError("the model must have byte fallback and mark spaces at the start of words")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
-
+        proto = checked_model(model)
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._merges = proto.trainer_spec.model_type == TrainerSpec.BPE
-        self._prefixed = proto.normalizer_spec.add_dummy_prefix
-        normal = [(number, piece) for number, piece in enumerate(proto.pieces) if piece.type == kinds.NORMAL]
-        self._ids = {piece.piece.replace(SPACE_MARK, " "): number for number, piece in normal}
-        self._scores = {text: proto.pieces[number].score for text, number in self._ids.items()}
-        self._fallback_score = min(self._scores.values()) - 10
-        self._byte_ids = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._prefixes = {piece[:length] for piece in self._ids for length in range(2, len(piece) + 1)}
-        self._neighbours = {pair for piece in self._ids for pair in pairwise(piece)}
-        self._within_words = all(_WORD.fullmatch(piece) for piece in self._ids)
-        self.longest = max(map(len, self._ids))
-
-        surfaces = [b""] * len(proto.pieces)
-        surfaces[self._processor.unk_id()] = proto.trainer_spec.unk_surface.encode()
-        for text, number in self._ids.items():
-            surfaces[number] = text.encode()
+        self._prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
+
+        # One id beyond the vocabulary stands for no piece.
+        self._nothing = len(proto.pieces)
+        texts = [*piece_texts(proto), ""]
+        self._scores = np.array([*(piece.score for piece in proto.pieces), 0.0])
+        scores = {text: score for text, score in zip(texts, self._scores.tolist(), strict=True) if text}
+        self._merges = MergeOrder(texts, scores) if proto.trainer_spec.model_type == TrainerSpec.BPE else None
+
+        surfaces = [text.encode() for text in texts]
+        self._ids = {surface: number for number, surface in enumerate(surfaces) if surface}
+        self._longest = max(map(len, surfaces))
+        self._trie, self._piece_at = _trie(self._ids)
+        self._neighbours = np.zeros(1 << 16, bool)
+        self._neighbours[[left << 8 | right for surface in self._ids for left, right in pairwise(surface)]] = True
+
+        self._byte_ids = np.array([self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         for byte, number in enumerate(self._byte_ids):
             surfaces[number] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.binary())
-
-        self._stay_apart = _Memo(lambda pair: self._merged("".join(pair)) == [piece for piece in pair if piece])
-        self._word_ids = _Memo(lambda word: self._best_path(word, Span(0, 0), Span(len(word), len(word))))
-        # A long run of one character is slow to cross and yields the same chunk again and again.
-        self.transfer = lru_cache(maxsize=8)(self._transfer)
+        self._lengths = np.array([len(surface) for surface in surfaces], np.int32)
+        surfaces[self._processor.unk_id()] = proto.trainer_spec.unk_surface.encode()
+        self._surfaces = pa.array(surfaces[:-1], pa.binary())
 
-    def normalized(self, text: str) -> str:
+    def normalized(self, text: str) -> bytes:
         """The text as the model sees it."""
-        return self._processor.normalize(text).replace(SPACE_MARK, " ")
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a normalized text, as the bytes of an array of `ID_TYPE`."""
-        return b"".join(map(self._word_ids.__getitem__, _WORD.findall(text) if self._within_words else [text]))
+        return self._processor.normalize(text).replace(SPACE_MARK, " ").encode()
+
+    def best_paths(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each text. Texts fall apart wherever no piece can reach across; equal parts are crossed once."""
+        joined, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+        is_break = self._breaks(joined)
+        is_break[bounds] = True
+        breaks = np.flatnonzero(is_break)
+        buffers = [None, pa.py_buffer(breaks), pa.py_buffer(joined)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(breaks) - 1, buffers).dictionary_encode()
+        paths = self._traced(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices)
+        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(breaks, bounds)), paths.values)
+
+    def states(self, text: bytes, cut: int) -> list[State]:
+        """The pieces that could cover the byte at `cut`; one of them is on the best path."""
+        if cut in (0, len(text)):
+            return [State(cut, cut, self._nothing)]
+        starts = range(max(cut - self._longest + 1, 0), cut + 1)
+        spans = ((a, b) for a in starts for b in range(cut + 1, min(a + self._longest, len(text)) + 1))
+        covering = [State(a, b, self._ids[text[a:b]]) for a, b in spans if text[a:b] in self._ids]
+        return covering or [State(cut, cut + 1, int(self._byte_ids[text[cut]]))]
+
+    def transfers(self, chunks: Sequence[Chunk]) -> list[np.ndarray]:
+        """For each chunk, the best weight from each state at its start to each at its stop, up to a constant."""
+        shortened = [self._without_middle(chunk) for chunk in chunks]
+        distinct = list(dict.fromkeys(shortened))
+        entries = [self.states(chunk.text, chunk.start) for chunk in distinct]
+        matrices = []
+        for part in slices(pa.array([chunk.text for chunk in distinct]), _CELLS_AT_ONCE // max(map(len, entries))):
+            matrices += self._crossed(distinct[part], entries[part])
+        return list(map(dict(zip(distinct, matrices, strict=True)).get, shortened))
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
-        """The texts that lists of ids stand for. Control ids vanish, and unknown ones read as the unknown piece."""
+        """The texts that lists of ids stand for. Control ids vanish, and stray ones read as the unknown piece."""
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._surfaces))).fill_null(False)
         pieces = self._surfaces.take(pc.if_else(known, flat, self._processor.unk_id()))
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
         texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=ids.is_null()), b"").to_pylist()
-        prefix = b" " if self._prefixed else b""
-        return [None if text is None else text.removeprefix(prefix).decode(errors="replace") for text in texts]
-
-    def states(self, text: str, cut: int) -> list[Span]:
-        """The pieces that could cover the character at `cut`; one of them is on the best path."""
-        if cut in (0, len(text)):
-            return [Span(cut, cut)]
-        starts = range(max(cut - self.longest + 1, 0), cut + 1)
-        return [Span(start, stop) for start in starts for stop in self._stops(text, start, len(text)) if stop > cut]
-
-    def backtrace(self, text: str, entry: Span, leaving: Span) -> bytes:
-        """The ids of the best path from the piece `entry` up to, but without, the piece `leaving`."""
-        first, last = self._outer_breaks(text, entry.stop, leaving.start)
-        if first is None:
-            return self._best_path(text, entry, leaving)
-        middle = self.encode(text[first.start : last.start])
-        return self._best_path(text, entry, first) + middle + self._best_path(text, last, leaving)
-
-    def _transfer(self, text: str, start: int, stop: int) -> np.ndarray:
-        """The best weight from each state at `start` to each at `stop`, up to a constant that all paths share."""
-        entries, exits = self.states(text, start), self.states(text, stop)
-        first, last = self._outer_breaks(text, max(state.stop for state in entries), exits[0].start)
-        if first is None:
-            return np.array([self._weights(text, entry, exits) for entry in entries])
-        return np.add([self._weights(text, entry, [first]) for entry in entries], self._weights(text, last, exits))
-
-    def _outer_breaks(self, text: str, start: int, stop: int) -> list[Span | None]:
-        """The first and the last place from `start` to `stop` that no piece can reach across."""
-        places = range(max(start, 1), min(stop + 1, len(text)))
-        return [
-            next((Span(at, at) for at in order if (text[at - 1], text[at]) not in self._neighbours), None)
-            for order in (places, reversed(places))
-        ]
-
-    def _weights(self, text: str, entry: Span, exits: list[Span]) -> list[float]:
-        arrivals = self._forward(text, entry, exits[-1].start)
-        return [self._step(arrivals[state.start], text[state.start : state.stop])[0] for state in exits]
-
-    def _best_path(self, text: str, entry: Span, leaving: Span) -> bytes:
-        arrivals = self._forward(text, entry, leaving.start)
-        _, piece = self._step(arrivals[leaving.start], text[leaving.start : leaving.stop])
-        at, ids = leaving.start, []
-        while at > entry.start:
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()[::-1]]
-            at, piece = at - len(piece), arrivals[at][piece][1]
-        return np.array(ids[::-1], ID_TYPE).tobytes()
-
-    def _forward(self, text: str, entry: Span, limit: int) -> dict[int, dict[str, tuple[float, str]]]:
-        """For each place up to `limit` and each piece that can end there: the best weight and the piece before."""
-        arrivals = defaultdict(dict, {entry.stop: {text[entry.start : entry.stop]: (0.0, "")}})
-        for start in range(entry.stop, limit):
-            if arrived := arrivals.get(start):
-                for stop in self._stops(text, start, limit):
-                    if (step := self._step(arrived, piece := text[start:stop]))[0] > -np.inf:
-                        arrivals[stop][piece] = step
-        return arrivals
-
-    def _step(self, arrived: dict[str, tuple[float, str]], piece: str) -> tuple[float, str]:
-        """The best weight with which `piece` can continue one of the paths that have arrived, and after what."""
-        if self._merges:
-            for before in arrived:
-                if self._stay_apart[before, piece]:
-                    return 0.0, before
-            return -np.inf, ""
-        weight, before = max((weight, before) for before, (weight, _) in arrived.items())
-        return weight + (self._scores.get(piece, self._fallback_score) if piece else 0.0), before
-
-    def _stops(self, text: str, start: int, limit: int) -> Iterator[int]:
-        """Where pieces that begin at `start` end. Any single character is a piece, if need be by its bytes."""
-        yield start + 1
-        for stop in range(start + 2, limit + 1):
-            if (piece := text[start:stop]) not in self._prefixes:
-                return
-            if piece in self._ids:
-                yield stop
-
-    def _merged(self, text: str) -> list[str]:
-        """What BPE makes of a short text: it merges the best pair, the leftmost of equals, while there is one."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -np.inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -np.inf:
+        return [None if text is None else text.removeprefix(self._prefix).decode(errors="replace") for text in texts]
+
+    def _breaks(self, text: bytes) -> np.ndarray:
+        """For each place in the text, its end included, whether every path passes through it."""
+        codes = np.frombuffer(_BARRIER + text + _BARRIER, np.uint8).astype(np.uint16)
+        return ~self._neighbours.take(codes[:-1] << 8 | codes[1:])
+
+    def _without_middle(self, chunk: Chunk) -> Chunk:
+        """Leave out what lies between the first break and the last, since it weighs the same on every path."""
+        text, start, stop = chunk
+        breaks = np.flatnonzero(self._breaks(text))
+        inner = breaks[(breaks >= start + self._longest) & (breaks <= stop - self._longest)]
+        if not len(inner):
+            return chunk
+        return Chunk(text[: inner[0]] + _BARRIER + text[inner[-1] :], start, int(stop - inner[-1] + inner[0] + 1))
+
+    def _crossed(self, chunks: list[Chunk], entries: list[list[State]]) -> list[np.ndarray]:
+        lanes = _Lanes([chunk.text for chunk in chunks], max(map(len, entries)), self._nothing)
+        for first, states in zip(lanes.firsts, entries, strict=True):
+            for column, state in enumerate(states):
+                lanes.weights[first + state.stop, column] = 0
+                lanes.last[first + state.stop, column] = state.piece
+        self._forward(lanes)
+
+        matrices = []
+        for first, chunk, states in zip(lanes.firsts, chunks, entries, strict=True):
+            starts, _, pieces = np.array(self.states(chunk.text, chunk.stop)).T
+            matrices.append(self._offers(lanes, first + starts, pieces).T[: len(states)])
+        return matrices
+
+    def _traced(self, texts: Sequence[bytes]) -> pa.ListArray:
+        lanes = _Lanes(texts, 1, self._nothing)
+        lanes.weights[lanes.firsts] = 0
+        self._forward(lanes)
+
+        last, on_path, at = lanes.last[:, 0], np.zeros(len(lanes.data), bool), lanes.ends
+        while len(at := at[lanes.offsets[at] > 0]):
+            on_path[at] = True
+            at = at - self._lengths[last[at]]
+        stops = np.flatnonzero(on_path)
+        return pa.ListArray.from_arrays(np.searchsorted(stops, lanes.bounds).astype(np.int32), last[stops])
+
+    def _forward(self, lanes: _Lanes) -> None:
+        """Relax all edges, those at the same offset in their texts at once; no two of these end in one place."""
+        starts, pieces = self._edges(lanes)
+        order = np.argsort(lanes.offsets[starts], kind="stable")
+        starts, pieces = starts[order], pieces[order]
+        stops = starts + self._lengths[pieces]
+        for low, high in pairwise(bounds_of(np.bincount(lanes.offsets[starts])).tolist()):
+            offers = self._offers(lanes, starts[low:high], pieces[low:high])
+            edges, columns = np.nonzero(offers > lanes.weights.take(stops[low:high], axis=0))
+            cells = stops[low + edges], columns
+            lanes.weights[cells], lanes.last[cells] = offers[edges, columns], pieces[low + edges]
+
+    def _offers(self, lanes: _Lanes, starts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The weights of the best paths to `starts`, continued by `pieces`."""
+        weights, pieces = lanes.weights.take(starts, axis=0), pieces[:, None]
+        if self._merges is None:
+            return weights + self._scores[pieces]
+        return np.where(self._merges.stay_apart(lanes.last.take(starts, axis=0), pieces), weights, -np.inf)
+
+    def _edges(self, lanes: _Lanes) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the id of every piece in the texts. Where none starts, the byte there is the piece."""
+        at, nodes = np.arange(len(lanes.data), dtype=np.int32), np.zeros(len(lanes.data), np.int32)
+        starts, pieces, bare = [], [], np.ones(len(lanes.data), bool)
+        for depth in count():
+            nodes = self._trie.take(nodes << 8 | lanes.data[depth:].take(at))
+            alive = np.flatnonzero(nodes > 0)
+            if not len(alive):
                 break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-
-@lru_cache(maxsize=2)
+            at, nodes = at.take(alive), nodes.take(alive)
+            reached = self._piece_at.take(nodes)
+            whole = np.flatnonzero(reached >= 0)
+            starts.append(at.take(whole))
+            pieces.append(reached.take(whole))
+            bare[starts[-1]] = False
+        bare[lanes.ends] = False
+        starts.append(np.flatnonzero(bare))
+        pieces.append(self._byte_ids[lanes.data[bare]])
+        return np.concatenate(starts), np.concatenate(pieces)
+
+
+def checked_model(model: bytes) -> ModelProto:
+    """The parsed content of a model file; raises if the lattice could not reproduce its encoding."""
+    proto, kinds = ModelProto.FromString(model), ModelProto.SentencePiece
+    if proto.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+        raise ValueError("only BPE and unigram models are supported")
+    if not proto.trainer_spec.byte_fallback or proto.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError("the model must have byte fallback and mark spaces at the start of words")
+    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
+        raise ValueError("user-defined and unused pieces are not supported")
+    texts = piece_texts(proto)
+    if not set(texts).issuperset("".join(texts)):
+        raise ValueError("every character of a piece must be a piece")
+    return proto
+
+
+def piece_texts(proto: ModelProto) -> list[str]:
+    """The text that each id matches; none for control ids and bytes."""
+    return [piece.piece.replace(SPACE_MARK, " ") if piece.type == piece.NORMAL else "" for piece in proto.pieces]
+
+
+@lru_cache(maxsize=1)
 def lattice_of(model: bytes) -> Lattice:
-    """The lattice of a model file's content, which a process builds once and whose memos it keeps."""
+    """The lattice of a model file's content, which a Python worker builds once for all its tasks."""
     return Lattice(model)
+
+
+def _trie(ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The child of each node and byte, or 0, and the id of the piece that ends at each node, or -1."""
+    prefixes = dict.fromkeys(surface[:length] for surface in ids for length in range(len(surface) + 1))
+    nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+    children = np.zeros(len(nodes) << 8, np.int32)
+    children[[nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix]] = np.arange(1, len(nodes))
+    return children, np.array([ids.get(prefix, -1) for prefix in nodes], np.int32)

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
-from shopstream.llm.arrays import bounds_of
-from shopstream.llm.piece_lattice import ID_TYPE, Lattice, lattice_of
+from shopstream.llm.piece_lattice import Chunk, checked_model, lattice_of, piece_texts
 from shopstream.llm.tasks import as_text, quoted, shuffle_partitions, with_computed
 from shopstream.llm.words import unicode_texts
 from shopstream.scratch import materialize
@@ -28,7 +27,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 
 _TOKENS = pa.schema({"token_ids": pa.list_(pa.int32())})
-_CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
+_PATHS = pa.schema({"entry_id": pa.list_(pa.int32()), "further_ids": pa.list_(pa.int32())})
+_CHUNK = pa.struct({"text": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
 _MATRICES = pa.schema({"matrix": pa.list_(pa.list_(pa.float64()))})
 
 
@@ -38,31 +38,32 @@ def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
     model = FileSystem(spark, path).read_bytes(path)
     if len(model) > MAX_MODEL_BYTES:
         raise ValueError(f"{path} has more than {MAX_MODEL_BYTES} bytes")
-    lattice_of(model)
+    checked_model(model)
     return spark.sparkContext.broadcast(model)
 
 
-def encode_pieces(documents: DataFrame, model: Broadcast, chunk_chars: int = 1 << 15) -> DataFrame:
-    """The documents with `token_ids` in place of `text`; the ids do not depend on `chunk_chars`.
+def encode_pieces(documents: DataFrame, model: Broadcast, chunk_bytes: int = 1 << 15) -> DataFrame:
+    """The documents with `token_ids` in place of `text`; the ids do not depend on `chunk_bytes`.
 
     A null text gives null and an empty one no ids. Repeated rows are encoded each, and other columns are kept,
-    except one named `token_ids`. Only texts longer than `chunk_chars` are shuffled. For a BPE model the ids are
+    except one named `token_ids`. Only texts longer than `chunk_bytes` are shuffled. For a BPE model the ids are
     those of SentencePiece; a unigram model may choose another of several equally good paths.
     """
-    if chunk_chars < 2 * lattice_of(model.value).longest:
+    longest = max(len(text.encode()) for text in piece_texts(checked_model(model.value)))
+    if chunk_bytes < 2 * longest:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
 
     def encode(texts: pa.Array) -> list:
         lattice = lattice_of(model.value)
-        paths = [lattice.encode(lattice.normalized(text)) for text in unicode_texts(texts)]
-        return [_id_lists(paths, missing=texts.is_null())]
+        paths = lattice.best_paths([lattice.normalized(text) for text in unicode_texts(texts)])
+        return [pa.ListArray.from_arrays(paths.offsets, paths.values, mask=texts.is_null())]
 
     carried = [quoted(name) for name in documents.columns if name.lower() not in ("text", "token_ids")]
     # The last field gives the struct something to store when there is no other column.
     rows = documents.select(F.struct(*carried, F.lit(0).alias("text")).alias("others"), as_text())
-    giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    giant = F.coalesce(F.octet_length("text") > chunk_bytes, F.lit(False))
     whole = with_computed(rows.where(~giant), encode, _TOKENS, F.col("text")).drop("text")
-    scanned = _scan(rows.where(giant), model, chunk_chars)
+    scanned = _scan(rows.where(giant), model, chunk_bytes, margin=longest)
     return whole.unionByName(scanned).select("others.*", "token_ids").drop("text")
 
 
@@ -97,27 +98,27 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
-def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
+def _scan(giants: DataFrame, model: Broadcast, chunk_bytes: int, margin: int) -> DataFrame:
     """The `others` and `token_ids` of giant documents. Only their small matrices and their ids meet in one task."""
 
     def cut(texts: pa.Array) -> list:
-        lattice = lattice_of(model.value)
-        return [[list(_chunks(lattice, text, chunk_chars)) for text in unicode_texts(texts)]]
+        normalized = map(lattice_of(model.value).normalized, unicode_texts(texts))
+        return [[list(_chunks(text, chunk_bytes, margin)) for text in normalized]]
 
     def transfer(*columns: pa.Array) -> list:
-        matrices = map(lattice_of(model.value).transfer, *(column.to_pylist() for column in columns))
-        return [[matrix.tolist() for matrix in matrices]]
+        chunks = list(map(Chunk, *(column.to_pylist() for column in columns)))
+        return [[matrix.tolist() for matrix in lattice_of(model.value).transfers(chunks)]]
 
     def combine(chains: pa.Array) -> list:
         return [[best_states([np.array(matrix) for matrix in chain]) for chain in chains.to_pylist()]]
 
     def backtrace(*columns: pa.Array) -> list:
-        lattice = lattice_of(model.value)
-        paths = [
-            lattice.backtrace(text, lattice.states(text, start)[entry], lattice.states(text, stop)[leaving])
-            for text, start, stop, (entry, leaving) in zip(*(column.to_pylist() for column in columns), strict=True)
-        ]
-        return [_id_lists(paths)]
+        lattice, entered, between = lattice_of(model.value), [], []
+        for text, start, stop, ends in zip(*(column.to_pylist() for column in columns), strict=True):
+            entry, leaving = lattice.states(text, start)[ends[0]], lattice.states(text, stop)[ends[1]]
+            entered.append([entry.piece] if entry.stop > entry.start else [])
+            between.append(text[entry.stop : leaving.start])
+        return [entered, lattice.best_paths(between)]
 
     # Documents are numbered as they are stored, because their own columns need not tell them apart.
     numbered = giants.withColumn("document", F.monotonically_increasing_id())
@@ -133,24 +134,18 @@ def _scan(giants: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
     combined = with_computed(chains, combine, pa.schema({"states": pa.list_(pa.int32())}), F.col("chain"))
     pairs = F.transform("chain", lambda _, position: F.slice("states", position + 1, 2))
     bounded = chunks.join(combined.select("document", F.posexplode(pairs).alias("position", "ends")), keys)
-    traced = with_computed(bounded, backtrace, _TOKENS, *content, F.col("ends"))
+    traced = with_computed(bounded, backtrace, _PATHS, *content, F.col("ends"))
+    traced = traced.withColumn("token_ids", F.concat(*_PATHS.names))
     joined = traced.groupBy("document").agg(F.flatten(_in_order("token_ids")).alias("token_ids"))
     return stored.where("position = 0").join(joined, "document").select("others", "token_ids")
 
 
-def _chunks(lattice: Lattice, text: str, chunk_chars: int) -> Iterator[tuple[str, int, int]]:
-    """Each chunk's text, with enough around it to see the pieces across its cuts, and where it starts and stops."""
-    text, margin = lattice.normalized(text), lattice.longest
-    for start, stop in pairwise([0, *range(chunk_chars, len(text), chunk_chars), len(text)]):
+def _chunks(text: bytes, chunk_bytes: int, margin: int) -> Iterator[Chunk]:
+    for start, stop in pairwise([0, *range(chunk_bytes, len(text), chunk_bytes), len(text)]):
         origin = max(start - margin, 0)
-        yield text[origin : stop + margin], start - origin, stop - origin
+        yield Chunk(text[origin : stop + margin], start - origin, stop - origin)
 
 
 def _in_order(name: str) -> Column:
     """A document's values of one column, by the position of their chunks."""
     return F.sort_array(F.collect_list(F.struct("position", name)))[name]
-
-
-def _id_lists(paths: list[bytes], missing: pa.Array | None = None) -> pa.ListArray:
-    bounds = (bounds_of([len(path) for path in paths]) // ID_TYPE.itemsize).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(paths), ID_TYPE), mask=missing)

@@ -9,14 +9,14 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shopstream.llm import plans
-from shopstream.llm.piece_lattice import ID_TYPE, lattice_of
+from shopstream.llm.piece_lattice import lattice_of
 from shopstream.llm.pieces import best_states, decode_pieces, encode_pieces, load_model
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, stored_rows, with_clashes
 
 CHANCE = random.Random(0)
 HARD_TEXTS = [
     *filter(None, ODD_TEXTS),
-    *(character * length for character in " a=-" for length in (31, 32, 33, 63, 64, 65, 301)),
+    *(character * length for character in " a=-" for length in (62, 63, 64, 65, 127, 128, 301)),
     *("".join(CHANCE.choices(letters, k=300)) for letters in ("ab", "ethrn", " e", "= -*", "的一是 😀\n") * 4),
     "internationalization" * 20,
     "<s> <unk> <0x41> </s>",
@@ -34,8 +34,8 @@ def library(model):
     return SentencePieceProcessor(model_proto=model.value)
 
 
-def encoded(spark, model, texts: list[str], chunk_chars: int) -> list[list[int]]:
-    rows = encode_pieces(documents(spark, list(enumerate(texts))), model, chunk_chars)
+def encoded(spark, model, texts: list[str], chunk_bytes: int) -> list[list[int]]:
+    rows = encode_pieces(documents(spark, list(enumerate(texts))), model, chunk_bytes)
     return [ids for _, ids in sorted(rows.collect())]
 
 
@@ -46,16 +46,16 @@ def test_the_sample_corpus_gets_the_librarys_ids_and_comes_back(spark, sample_co
     assert not texts
 
 
-@pytest.mark.parametrize("chunk_chars", [32, 75])
-def test_cuts_inside_words_and_runs_change_no_id(spark, model, library, chunk_chars):
-    assert encoded(spark, model, HARD_TEXTS, chunk_chars) == library.encode(HARD_TEXTS)
+@pytest.mark.parametrize("chunk_bytes", [64, 75])
+def test_cuts_inside_words_and_runs_change_no_id(spark, model, library, chunk_bytes):
+    assert encoded(spark, model, HARD_TEXTS, chunk_bytes) == library.encode(HARD_TEXTS)
 
 
 @settings(max_examples=300, database=None, deadline=None)
 @given(st.text() | st.text(" ▁\nethin=."))
 def test_any_text_gets_the_librarys_ids(model, library, text):
     lattice = lattice_of(model.value)
-    assert np.frombuffer(lattice.encode(lattice.normalized(text)), ID_TYPE).tolist() == library.encode(text)
+    assert lattice.best_paths([lattice.normalized(text)]).to_pylist() == [library.encode(text)]
 
 
 def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, model, tmp_path):
@@ -66,7 +66,7 @@ def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, model, tmp_p
         piece.score = -chance.randrange(16, 160) / 16
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     unigram = SentencePieceProcessor(model_proto=proto.SerializeToString())
-    paths = encoded(spark, load_model(spark, str(tmp_path / "unigram.model")), HARD_TEXTS, chunk_chars=40)
+    paths = encoded(spark, load_model(spark, str(tmp_path / "unigram.model")), HARD_TEXTS, chunk_bytes=64)
     for text, ids in zip(HARD_TEXTS, paths, strict=True):
         assert unigram.decode(ids) == text
         assert sum(map(unigram.get_score, ids)) == sum(map(unigram.get_score, unigram.encode(text)))
