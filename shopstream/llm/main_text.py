@@ -57,13 +57,27 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     values = [path_of[block.element].value() for block in blocks]
     least = threshold * max(values, default=0)
     kept = [value > 0 and value >= least for value in values]
-    # A title often stands in a region of its own, just before the text that it belongs to.
+    for position in _under_title(blocks, kept):
+        kept[position] |= values[position] > 0 and blocks[position].element.tag not in _REGION_TAGS
+    # A heading often stands in a region of its own, just before the text that it belongs to.
     for position in range(len(blocks) - 1):
         if blocks[position].element.tag in HEADINGS and blocks[position + 1].element.tag not in HEADINGS:
             kept[position] |= kept[position + 1]
     return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
+def _under_title(blocks: list[Block], kept: list[bool]) -> range:
+    """The blocks from the title to the end of the content, such as a lead, if an element holds just that story."""
+    content = [position for position, keep in enumerate(kept) if keep]
+    titles = [position for position in range(content[0] + 1 if content else 0) if blocks[position].element.tag == "h1"]
+    if not titles:
+        return range(0)
+    story, holder = blocks[titles[-1]].element.parent, blocks[content[-1]].element
+    while holder.parent is not None and holder is not story:
+        holder = holder.parent
+    return range(titles[-1], content[-1]) if holder.parent is not None else range(0)
+
+
 @dataclass(slots=True, eq=False)
 class _Region:
     """Related paths, with the sums of their ratios of length and of punctuation."""
@@ -132,9 +146,11 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 
 
 def _shape(element: Element, content: _Content) -> tuple:
-    """Tells a list of links from one of words, and the parts of a page that gives its regions no names."""
+    """Tells a list of links from one of words, and regions apart that have no class or all the same one."""
     of_links = content.children > 0 and content.link_length > _MAX_LINK_SHARE * content.length
-    return (of_links, content.first_child, content.children > 1) if element.step in ("div", "td") else (of_links,)
+    if element.tag in ("div", "td") and (element.step == element.tag or content.children > 1):
+        return of_links, content.first_child, content.children > 1
+    return (of_links,)
 
 
 def _smooth(paths: list[_Path]) -> None:

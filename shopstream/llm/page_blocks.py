@@ -42,7 +42,7 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo recommended related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "subscribe toolbar topbar".split()
 )
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -52,7 +52,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. `step` is its part of a tag path: its tag and the first word of its class or id."""
+    """A block-level element. `step` is its part of a tag path: its tag and its classes."""
 
     tag: str
     step: str
@@ -161,7 +161,7 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     # By the standard, an article within an article is a comment on it.
     reply = parent.in_article and tag == "article"
     named = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
-    step = "main" if "main" in (tag, role) else ".".join([tag, *words[:1]])
+    step = "main" if "main" in (tag, role) else ".".join([tag, *attributes.get("class", "").split()])
     return Element(tag, step, parent, in_article, page_header or reply or named)
 
 

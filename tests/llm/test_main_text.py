@@ -31,6 +31,10 @@ LAYOUTS = {
     "wrapped": f"<div class=a><h1>Title</h1>{''.join(f'<div class=b><p>{text}</div>' for text in PARAGRAPHS)}</div>"
     "<div class=c><p>Buy now, it is cheap.</div>",
     "form": f"<form><div class='page sidebar-left'><h1>Title</h1>{STORY}<form>Your address, please.</form></div></form>",
+    "numbered": f"<div class=c1>{REMARK}</div><div class=c2><h1>Title</h1>{STORY}</div><div class=c3>{REMARK * 2}</div>",
+    "boxes": f"<div class=box><h1>Title</h1>{STORY}</div><div class=box><h3>About</h3>{REMARK}</div>",
+    "lead": f"<div><h1>Title</h1><div class=a><p>{PARAGRAPHS[0]}</div><div class=b>Buy now.</div>"
+    f"<div class=c>{STORY.partition('</p>')[2]}</div><div class=d>{REMARK}</div></div>",
     "teasers": f"<div class=a><h1>Title</h1>{STORY}</div><div class=b>{f'<article>{REMARK}</article>' * 9}</div>",
     "replies": f"<article><h1>Title</h1>{STORY}<section>{f'<article>{REMARK}</article>' * 9}</section></article>",
 }
