@@ -5,9 +5,11 @@ so when the lookup is an aggregate or the join runs in a stateful stream. Hence
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 from shopstream.scratch import materialize
 
@@ -18,6 +20,11 @@ _SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
+# The Bloom filter of a lookup's keys errs on 0.5% up to 8 million keys. It never exceeds 16 MB.
+_BLOOM_KEYS_PER_WORD = 4
+_BLOOM_PROBES = 4
+_MAX_BLOOM_WORDS = 1 << 21
+
 
 def lookup_join(
     events: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
@@ -28,15 +35,20 @@ def lookup_join(
     - Events within that limit, such as a micro-batch, first pick their rows from the lookup, which is
       then scanned but not shuffled.
     - Otherwise one extra pass over the keys of the events finds those that need salting. That pass reads
-      `like` instead if it is given: a table with similar keys, such as the input of a costly step or the
-      past of a stream, which cannot be measured in advance.
+      `like` instead if it is given: a table with similar keys, such as the input of a costly step. In a semi or
+      anti join, only the events that pass a Bloom filter of the lookup's keys are shuffled at all.
     """
     keys = _as_list(keys)
     if fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), keys, how)
-    if not events.isStreaming and fits_broadcast(events):
+    if fits_broadcast(events):
         return events.join(narrowed(lookup, events, keys), keys, how)
-    return salted_join(events, lookup, keys, hot_keys(events if like is None else like, keys), how)
+    hot = hot_keys(events if like is None else like, keys)
+    if how not in ("left_semi", "left_anti") or events.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return salted_join(events, lookup, keys, hot, how)
+    may_match = _might_be_in(lookup, keys)
+    joined = salted_join(events.where(may_match), lookup, keys, hot, how)
+    return joined if how == "left_semi" else joined.unionByName(events.where(~may_match))
 
 
 def join_groups(
@@ -84,20 +96,40 @@ def salted_join(
 ) -> DataFrame:
     """Join with the events of `hot` keys spread over all partitions and their lookup rows copied there.
 
-    By default the events of one input partition stay together. That splits even identical rows, and
-    a retried task sends each row where the first attempt sent it.
+    By default events are spread by their content and their input partition. That splits a key which lies in
+    one file as well as identical rows in many, and a retried task sends each row where the first attempt did.
     """
     if not hot:
         return events.join(lookup, list(keys), how)
     salts = _SALTS_PER_PARTITION * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
+    spread = F.hash(F.spark_partition_id(), *_exact_columns(events)) if spread_by is None else F.hash(spread_by)
     one_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = events.withColumn(_SALT, one_salt)
     return salted.join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that a retry cannot change, as it can a sum of floats or the order of a list."""
+    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [field.name for field in plain if not isinstance(field.dataType, DoubleType | FloatType)]
+
+
+def _might_be_in(lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """True for every row whose keys the lookup has, and for few others."""
+    word_count = min(1 + lookup.count() // _BLOOM_KEYS_PER_WORD, _MAX_BLOOM_WORDS)
+    word_no = F.pmod(F.xxhash64(*keys), F.lit(word_count))
+    one = F.lit(1).cast("bigint")
+    probes = (F.call_function("shiftleft", one, F.shiftright(F.hash(*keys), 6 * n)) for n in range(_BLOOM_PROBES))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), probes)
+
+    blank = lookup.sparkSession.range(word_count).select("id", F.lit(0).alias("bits"))
+    words = blank.union(lookup.select(word_no, bits)).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bloom = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return F.get(bloom, word_no.cast("int")).bitwiseAND(bits) == bits
+
+
 def _largest(groups: DataFrame, keys: Sequence[str], size: Column) -> list[int]:
     leading = groups.where(size >= _MIN_HOT_ROWS).orderBy(size.desc()).limit(_MAX_HOT_KEYS)
     return [key for (key,) in leading.select(F.xxhash64(*keys)).collect()]

@@ -4,9 +4,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shopstream.session import SINGLE_MACHINE_DEFAULTS
+from tests.shapes import assert_scalable
 from tests.tables import odd_tables, write_shop
 
 _CASES_AT_ONCE = 5
@@ -60,6 +61,18 @@ def no_broadcast(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Hold the plan of every write to `assert_scalable`, that of intermediate tables and micro-batches too."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", checked)
+
+
 @pytest.fixture(scope="session")
 def outcomes() -> dict[Callable, dict[str, Future]]:
     return {}

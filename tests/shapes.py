@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -23,6 +24,23 @@ def columns_read(result: DataFrame) -> set[str]:
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage has."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def rows_shuffled(result: DataFrame, column: str) -> int:
+    """Run a plan that is not adaptive, and count the rows written by its shuffles that carry `column`."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(position) for position in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def assert_scalable(result: DataFrame) -> None:
     """Fail if the plan pairs all rows of two tables or calls Python for each row."""
     plan = explained(result)

@@ -2,12 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators.joins import fits_broadcast, hot_keys, join_groups, lookup_join
-from tests.shapes import steps
-from tests.tables import frame, rows_of
-
-
-def rows_per_task(rows):
-    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+from shopstream.schemas import IPS, VIEWS
+from tests.shapes import rows_per_task, steps
+from tests.tables import deliver, frame, rows_of, view
 
 
 @pytest.fixture
@@ -34,6 +31,16 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, configure, events):
     assert max(rows_per_task(joined)) < 20_000 / 3
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_hot_key_that_lies_in_one_file_is_spread_too(spark, configure, tmp_path, how):
+    configure("spark.sql.adaptive.enabled", "false")
+    views = spark.read.parquet(deliver(tmp_path, [view("bot", second, arrived=0) for second in range(8_000)], VIEWS))
+    tasks = rows_per_task(lookup_join(views, frame(spark, [("bot",)], IPS), "ip", how))
+    assert sum(tasks) == 8_000
+    assert max(tasks) < 8_000 / 3
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_rows_meet_their_own_groups_without_a_hot_task(configure, events):
     configure("spark.sql.adaptive.enabled", "false")

@@ -10,6 +10,8 @@ from tests.compare import assert_same_table, run_sql
 from tests.shapes import assert_scalable
 from tests.tables import odd_tables, write_shop
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 STATEMENTS = {
     name: statement
     for name, plan in PLANS.items()

@@ -5,8 +5,9 @@ import pytest
 from shopstream.commands import PLANS
 from shopstream.operators import popularity
 from shopstream.operators.events import where_ip_not_in
+from shopstream.scratch import materialize
 from shopstream.sources.shop import Shop
-from tests.shapes import assert_scalable, columns_read, explained, steps
+from tests.shapes import assert_scalable, columns_read, explained, rows_shuffled, steps
 
 
 @pytest.mark.parametrize(
@@ -66,6 +67,22 @@ def test_review_texts_are_not_shuffled_to_be_counted(spark, small_shop, name):
     assert not any("review_text" in shuffle for shuffle in shuffles)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_most_views_skip_the_shuffle_with_a_large_blocklist(spark, configure, medium_shop):
+    configure("spark.sql.adaptive.enabled", "false")
+    shop = Shop(spark, medium_shop)
+    blocked_views = shop.views.join(shop.blocked, "ip").count()
+    shuffled = rows_shuffled(where_ip_not_in(shop.views, shop.blocked), "device_type")
+    assert blocked_views <= shuffled < blocked_views + 0.02 * shop.views.count()
+
+
+@pytest.mark.usefixtures("scalable_writes")
+def test_a_cross_join_before_a_write_is_noticed(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+@pytest.mark.usefixtures("scalable_writes")
 @pytest.mark.parametrize("name", ["spam_rings", "spam_lookalike_reviews", "detect_item_traffic_anomalies"])
 def test_plans_without_a_statement_pair_no_whole_tables(spark, small_shop, together, name):
     together(lambda name: assert_scalable(PLANS[name](spark, small_shop)), name)

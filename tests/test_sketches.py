@@ -76,12 +76,13 @@ def test_rate_percentiles(spark, shop):
 
 def test_blocklist_screen(spark, shop):
     exact = "SELECT ip, count(*), ip IN (SELECT ip FROM blocked_ips) FROM item_views WHERE ip NOT NULL GROUP BY 1"
-    screened, false_alarms = estimates.approx_blocklist_screen(spark, shop), 0
+    screened, false_alarms, others = estimates.approx_blocklist_screen(spark, shop), 0, 0
     for (*found, maybe), (*expected, blocked) in side_by_side(screened, exact, shop):
         assert found == expected
         assert maybe >= blocked
         false_alarms += maybe > blocked
-    assert false_alarms <= 15
+        others += not blocked
+    assert false_alarms <= min(max(0.01 * others, 5), 15)
 
 
 @pytest.mark.parametrize("size", [0, 1, 30, 300, 50_000])
