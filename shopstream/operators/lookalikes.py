@@ -1,12 +1,15 @@
 """Rewordings of confirmed spam, found by the Jaccard similarity of their sets of words.
 
-A text's signature is the first few of its words in some random order of all words. Similar texts often
-share one, unrelated texts almost never, and only texts that share one are compared. A pair that only
-just qualifies is missed about twice in a thousand times; texts with the same words never are.
+Every text lists its words from the rarest to the commonest. Two similar texts can skip only a few words before
+the first that they share, so only texts that agree on an early word are compared, and only if enough words are
+left after it on both sides. Near misses spend that allowance on the words in which they differ, and never meet.
+No qualifying text is missed.
 """
 
-import numpy as np
-import pyarrow as pa
+from fractions import Fraction
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,86 +17,101 @@ from shopstream.functions.text import ascii_words
 from shopstream.operators.joins import lookup_join
 from shopstream.scratch import materialize
 
-MIN_SIMILARITY = 0.8
+MIN_SIMILARITY = Fraction(4, 5)
 MIN_WORDS = 5
 
-# In each order, a qualifying pair shares its signature with a probability of at least 0.12.
-_WORD_ORDERS = 48
-
-# Short texts cannot agree in many words, so their signatures take fewer. Texts of 13 to 15 words get
-# both kinds, which gives every two texts of qualifying lengths a kind in common.
-_SHORT_SIGNATURE_WORDS, _LONGEST_SHORT_TEXT = 4, 15
-_LONG_SIGNATURE_WORDS, _SHORTEST_LONG_TEXT = 7, 13
+# Asking for one more shared word costs about as much as this many comparisons for each way of choosing it.
+_COMPARISONS_PER_STEP = 4
 
 
 def spam_lookalikes(reviews: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The distinct review texts that resemble a moderated spam, with that spam and the exact similarity.
 
-    One match per text is enough. Each text therefore first meets a single spam per signature, which
-    settles a campaign of any size in linear time. Only texts still without a match meet the others.
+    One match per text is enough. Each text therefore first meets a single spam per bucket, which settles a
+    campaign of any size in linear time. A text that is still without a match meets the rest of a small
+    bucket, while a crowded one is divided by the next shared word.
     """
     distinct_texts = reviews.groupBy("review_text").agg(F.count("*").alias("review_count"))
-    texts = _signed(distinct_texts.withColumns({"text_id": F.xxhash64("review_text"), "words": _word_set()}))
+    texts = _long_enough(distinct_texts.withColumns({"text_id": F.monotonically_increasing_id(), "words": _word_set()}))
     spam_texts = verdicts.where("is_spam").withColumn("words", _word_set())
-    spam = _signed(spam_texts.groupBy("words").agg(F.min("label_id").alias("label_id")))
-
-    signature = F.explode("signatures").alias("signature")
-    members = spam.select("label_id", signature)
-    buckets = members.groupBy("signature").agg(F.min("label_id").alias("label_id"), F.count("*").alias("size"))
-    hits = materialize(lookup_join(texts.select("text_id", signature), buckets, "signature"))
-    matched = materialize(_best_matches(hits, texts, spam))
-
-    unmatched = texts.join(matched, "review_text", "left_anti")
-    open_hits = hits.where(F.col("size") > 1).join(unmatched, "text_id", "left_semi").select("text_id", "signature")
-    candidates = lookup_join(open_hits, members, "signature", like=hits)
-    return matched.unionByName(_best_matches(candidates, unmatched, spam))
+    spam = _long_enough(spam_texts.groupBy("words").agg(F.min("label_id").alias("label_id")))
+    frequencies = materialize(spam.select(F.explode("words").alias("word")).groupBy("word").count())
+    seekers, members = _rarest_first(texts, "text_id", frequencies), _rarest_first(spam, "label_id", frequencies)
+
+    found = []
+    for shared in count(1):
+        seekers, members = _one_word_further(seekers, shared), _one_word_further(members, shared)
+        hits = materialize(_reachable_buckets(seekers, members, shared))
+        found.append(materialize(_matches(hits, texts, spam)))
+        open_hits = hits.where(F.col("members") > 1).join(found[-1], "text_id", "left_anti")
+        small, crowded = open_hits.where(~F.col("is_crowded")), open_hits.where("is_crowded")
+        candidates = lookup_join(small.drop("label_id"), members.select("bucket", "label_id"), "bucket", like=hits)
+        found.append(_matches(candidates, texts, spam))
+        if crowded.isEmpty():
+            break
+        seekers = seekers.join(crowded, ["text_id", "prefix"], "left_semi")
+        members = lookup_join(members, crowded.select("bucket").distinct(), "bucket", "left_semi")
+
+    matches = reduce(DataFrame.union, found).groupBy("review_text", "review_count")
+    best = matches.agg(F.max(F.struct("similarity", "label_id")).alias("best"))
+    return best.select("review_text", "review_count", "best.label_id", "best.similarity")
 
 
 def _word_set() -> Column:
     return F.sort_array(F.array_distinct(ascii_words("review_text")))
 
 
-def _signed(texts: DataFrame) -> DataFrame:
-    """The texts with enough `words`, stored with their `signatures`."""
-    length, hashes = F.size("words"), F.transform("words", lambda word: F.xxhash64(word))
-    short = _signatures(F.when(length.between(MIN_WORDS, _LONGEST_SHORT_TEXT), hashes), _SHORT_SIGNATURE_WORDS)
-    long = _signatures(F.when(length >= _SHORTEST_LONG_TEXT, hashes), _LONG_SIGNATURE_WORDS)
-    return materialize(texts.withColumn("signatures", F.concat(short, long))).where(length >= MIN_WORDS)
+def _long_enough(texts: DataFrame) -> DataFrame:
+    return materialize(texts).where(F.size("words") >= MIN_WORDS)
+
+
+def _rarest_first(texts: DataFrame, key: str, frequencies: DataFrame) -> DataFrame:
+    """Each text's `length` and the hashes of the words `ahead` of an empty `prefix`, by their frequency in spam."""
+    words = lookup_join(texts.select(key, F.explode("words").alias("word")), frequencies, "word", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("word"))))["word"]
+    listed = words.groupBy(key).agg(ordered.alias("ahead"), F.count("*").alias("length"))
+    return materialize(listed).withColumn("prefix", F.lit(0))
 
 
-def _signatures(word_hashes: Column, word_count: int) -> Column:
-    """For each order, the sum of the places of a text's first `word_count` words; none for a null text."""
-    # Multiplying by an odd number permutes the 64-bit hashes, so each such number stands for an order.
-    orders = np.random.default_rng(seed=0).integers(2**63, size=_WORD_ORDERS) | 1
+def _spare_words() -> Column:
+    """How many of its words a text can lack in a similar one."""
+    share = 1 - MIN_SIMILARITY
+    return F.floor(F.col("length") * share.numerator / share.denominator).cast("int")
 
-    @F.arrow_udf("array<bigint>")
-    def sign(texts: pa.Array) -> pa.Array:
-        hashes, starts = texts.values.to_numpy(), texts.offsets.to_numpy()
-        lengths = np.diff(starts)
-        sums = np.empty((len(texts), len(orders)), np.int64)
-        for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            words = hashes[starts[rows, None] + np.arange(length)]
-            for column, order in enumerate(orders):
-                sums[rows, column] = np.partition(words * order, word_count - 1)[:, :word_count].sum(axis=1)
-        ends = np.cumsum(lengths > 0) * len(orders)
-        return pa.ListArray.from_arrays(np.append(0, ends), sums[lengths > 0].ravel())
 
-    return sign(word_hashes)
+def _one_word_further(prefixes: DataFrame, shared: int) -> DataFrame:
+    """Every way to choose the `shared`-th shared word, with the `bucket` of texts that have as many words left."""
+    skipped = (F.col("length") - F.size("ahead") - (shared - 1)).cast("int")
+    choices = F.posexplode(F.slice("ahead", 1, _spare_words() - skipped + 1)).alias("skip", "word")
+    after = {"prefix": F.xxhash64("prefix", "word"), "ahead": F.slice("ahead", F.col("skip") + 2, F.size("ahead"))}
+    longer = prefixes.select("*", choices).withColumns(after).drop("skip", "word")
+    return longer.withColumn("bucket", F.xxhash64("prefix", "length", F.size("ahead")))
 
 
-def _best_matches(candidates: DataFrame, texts: DataFrame, spam: DataFrame) -> DataFrame:
-    """For each text the most similar of its candidates, if that one qualifies."""
+def _reachable_buckets(seekers: DataFrame, members: DataFrame, shared: int) -> DataFrame:
+    """Each text with the buckets of spam that it could still resemble, and one `label_id` from each."""
+    sides = F.col("length").alias("spam_length"), F.size("ahead").alias("spam_left")
+    buckets = members.groupBy("bucket", "prefix", *sides).agg(
+        F.min("label_id").alias("label_id"), F.count("*").alias("members")
+    )
+    asking = seekers.select("text_id", "prefix", "length", F.size("ahead").alias("left"))
+    met = lookup_join(asking, materialize(buckets), "prefix")
+    in_reach = _is_similar(shared + F.least("left", "spam_left"), F.col("length") + F.col("spam_length"))
+    is_crowded = F.col("members") > _COMPARISONS_PER_STEP * F.pow(_spare_words() + 1, shared)
+    hits = met.where(in_reach).withColumn("is_crowded", is_crowded)
+    return hits.select("text_id", "prefix", "bucket", "label_id", "members", "is_crowded")
+
+
+def _is_similar(common: Column, both: Column) -> Column:
+    """Whether two texts that have `both` words together qualify with `common` shared ones."""
+    return common * MIN_SIMILARITY.denominator >= (both - common) * MIN_SIMILARITY.numerator
+
+
+def _matches(candidates: DataFrame, texts: DataFrame, spam: DataFrame) -> DataFrame:
+    """The candidate pairs that qualify, with their `similarity`."""
     pairs = materialize(candidates.select("text_id", "label_id").distinct())
     with_spam = lookup_join(pairs, spam.select("label_id", F.col("words").alias("spam_words")), "label_id")
-    compared = lookup_join(with_spam, texts.drop("signatures"), "text_id", like=pairs).select(
-        "review_text",
-        "review_count",
-        "label_id",
-        F.size(F.array_intersect("words", "spam_words")).alias("common"),
-        (F.size("words") + F.size("spam_words")).alias("both"),
-    )
-    scored = compared.withColumn("similarity", F.col("common") / (F.col("both") - F.col("common")))
-    best = scored.groupBy("review_text", "review_count").agg(F.max(F.struct("similarity", "label_id")).alias("best"))
-    matches = best.select("review_text", "review_count", "best.label_id", "best.similarity")
-    return matches.where(F.col("similarity") >= MIN_SIMILARITY)
+    common, both = F.size(F.array_intersect("words", "spam_words")), F.size("words") + F.size("spam_words")
+    similar = lookup_join(with_spam, texts, "text_id", like=pairs).where(_is_similar(common, both))
+    similarity = (common / (both - common)).alias("similarity")
+    return similar.select("text_id", "review_text", "review_count", "label_id", similarity)

@@ -1,7 +1,10 @@
-import math
+import random
 import re
 from collections import Counter
 
+import pytest
+
+from shopstream.operators import lookalikes
 from shopstream.operators.lookalikes import spam_lookalikes
 from shopstream.plans.reviews import spam_lookalike_reviews
 from shopstream.schemas import REVIEWS, VERDICTS
@@ -12,7 +15,7 @@ def words(text):
     return frozenset(word.lower() for word in re.findall("[A-Za-z0-9]+", text or ""))
 
 
-def assert_close_to_brute_force(found, texts, spam):
+def assert_equals_brute_force(found, texts, spam):
     known = {label: words(text) for label, text in spam.items() if len(words(text)) >= 5}
     qualifying = {}
     for text in set(texts):
@@ -26,9 +29,7 @@ def assert_close_to_brute_force(found, texts, spam):
     for text, review_count, label, similarity in found:
         assert review_count == counts[text]
         assert similarity == qualifying[text][label] >= 0.8
-    missed = qualifying.keys() - {row[0] for row in found}
-    assert len(missed) <= math.ceil(0.02 * len(qualifying))
-    assert all(max(qualifying[text].values()) < 1 for text in missed)
+    assert qualifying.keys() == {row[0] for row in found}
 
 
 def test_spam_lookalike_reviews(spark, medium_shop, odd_shop):
@@ -36,7 +37,7 @@ def test_spam_lookalike_reviews(spark, medium_shop, odd_shop):
         texts = [row["review_text"] for row in table_rows(data_dir, "item_reviews")]
         verdicts = table_rows(data_dir, "moderated_reviews")
         spam = {row["label_id"]: row["review_text"] for row in verdicts if row["is_spam"]}
-        assert_close_to_brute_force(rows_of(spam_lookalike_reviews(spark, data_dir)), texts, spam)
+        assert_equals_brute_force(rows_of(spam_lookalike_reviews(spark, data_dir)), texts, spam)
 
 
 def test_pairs_that_only_just_qualify_are_found_at_every_length(spark):
@@ -51,4 +52,23 @@ def test_pairs_that_only_just_qualify_are_found_at_every_length(spark):
         spam[2 * pair] = spam[2 * pair + 1] + " three more words"
     reviews = frame(spark, [review("a", text) for text in texts], REVIEWS)
     verdicts = frame(spark, [(label, None, text, True) for label, text in spam.items()], VERDICTS)
-    assert_close_to_brute_force(rows_of(spam_lookalikes(reviews, verdicts)), texts, spam)
+    assert_equals_brute_force(rows_of(spam_lookalikes(reviews, verdicts)), texts, spam)
+
+
+@pytest.mark.parametrize("choices", [10**9, 12])
+def test_a_campaign_of_near_misses_is_not_paired_up(spark, monkeypatch, choices):
+    # Made-up texts: one template, with five gaps that each take one of so many words.
+    draw, compared, match = random.Random(choices), [], lookalikes._matches
+    template = " ".join(f"fixed{number}" for number in range(12))
+    filled = [f"{template} " + " ".join(f"gap{gap}x{draw.randrange(choices)}" for gap in range(5)) for _ in range(2_000)]
+    texts, spam = filled[:1_001], dict(enumerate(filled[1_000:]))
+
+    def counting(candidates, *tables):
+        compared.append(candidates.count())
+        return match(candidates, *tables)
+
+    monkeypatch.setattr(lookalikes, "_matches", counting)
+    reviews = frame(spark, [review("a", text) for text in texts], REVIEWS)
+    verdicts = frame(spark, [(label, None, text, True) for label, text in spam.items()], VERDICTS)
+    assert_equals_brute_force(rows_of(spam_lookalikes(reviews, verdicts)), texts, spam)
+    assert sum(compared) < 50 * len(texts)
