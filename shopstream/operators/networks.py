@@ -1,6 +1,8 @@
 """Ips that act together: in lockstep, by posting the same texts, or by pushing the same items."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import normalized
@@ -10,6 +12,10 @@ from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.spam import keyed_texts
 from shopstream.scratch import materialize
 
+# Ips are gathered into squads before they are paired where more than so many meet, by so many samples of moments.
+_LARGE_MEETING = 64
+_SQUAD_SAMPLES = 4
+
 
 def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of ips that viewed the same item in the same second at least `min_shared` times.
@@ -20,7 +26,15 @@ def lockstep_pairs(views: DataFrame, min_shared: int = 3) -> DataFrame:
     moments, chance meetings are what is asked for and every one is proposed.
     """
     visits = _shared_visits(views, min_shared)
-    candidates = _met_twice(visits) if min_shared >= 3 else _pairs(visits, visits, "moment")
+    return _confirmed(visits, _candidates(visits, min_shared, _pairs), min_shared)
+
+
+def _candidates(visits: DataFrame, min_shared: int, pair: Callable[..., DataFrame]) -> DataFrame:
+    return _met_twice(visits, pair) if min_shared >= 3 else pair(visits, visits, "moment")
+
+
+def _confirmed(visits: DataFrame, candidates: DataFrame, min_shared: int) -> DataFrame:
+    """The candidate pairs that share at least `min_shared` moments."""
     quiet, busy = (visits.select(F.col("visitor").alias(side), "moment") for side in ("quiet", "busy"))
     to_look_up = lookup_join(quiet, materialize(candidates.distinct()), "quiet")
     meetings = to_look_up.join(busy, ["busy", "moment"], "left_semi")
@@ -49,7 +63,7 @@ def _shared_visits(views: DataFrame, min_shared: int) -> DataFrame:
     return materialize(regular.select(F.struct("moments", "ip").alias("visitor"), "moment", is_fullest))
 
 
-def _met_twice(visits: DataFrame) -> DataFrame:
+def _met_twice(visits: DataFrame, pair: Callable[..., DataFrame]) -> DataFrame:
     """The pairs that share two moments besides the fullest of either, as all do that share three.
 
     An ip with m moments meets the others at a moment only if that crowd is at most m * m. In a larger throng
@@ -59,13 +73,13 @@ def _met_twice(visits: DataFrame) -> DataFrame:
     proposing = visits.where(~F.col("is_fullest"))
     in_throng = F.col("moment.crowd") > F.pow("visitor.moments", 2)
 
-    meetings = _pairs(proposing, proposing.where(~in_throng), "moment")
+    meetings = pair(proposing, proposing.where(~in_throng), "moment")
     outside_throngs = meetings.groupBy("quiet", "busy").count().where(F.col("count") > 1).drop("count")
 
     emptier = proposing.select("visitor", F.col("moment").alias("emptier"))
     combined = lookup_join(emptier, proposing.where(in_throng).select("visitor", "moment"), "visitor")
     combinations = materialize(combined.where(F.col("emptier") < F.col("moment")))
-    return outside_throngs.union(_pairs(combinations, combinations, "emptier", "moment"))
+    return outside_throngs.union(pair(combinations, combinations, "emptier", "moment"))
 
 
 def _pairs(quiet: DataFrame, busy: DataFrame, *keys: str) -> DataFrame:
@@ -76,6 +90,14 @@ def _pairs(quiet: DataFrame, busy: DataFrame, *keys: str) -> DataFrame:
     return matched.where(F.col("quiet") < F.col("busy")).select("quiet", "busy")
 
 
+def _pairs_across_squads(quiet: DataFrame, busy: DataFrame, *keys: str) -> DataFrame:
+    """Those `_pairs` whose `squad` differs. A visitor meets the other squads first, so its own costs it nothing."""
+    squad = F.col("visitor.squad").alias("squad")
+    met = lookup_join(quiet.select("visitor", *keys), busy.select(*keys, squad).distinct(), keys)
+    strangers = met.where(F.col("squad") != F.col("visitor.squad"))
+    return _pairs(strangers, busy.select("visitor", *keys, squad), *keys, "squad")
+
+
 def posting_rings(reviews: DataFrame, blocked: DataFrame, min_length: int = 40) -> DataFrame:
     """The ips that chains of shared texts link, each with its ring's first ip, size and blocked members.
 
@@ -89,8 +111,41 @@ def posting_rings(reviews: DataFrame, blocked: DataFrame, min_length: int = 40)
 
 
 def lockstep_rings(views: DataFrame, blocked: DataFrame, min_shared: int = 3) -> DataFrame:
-    """The ips that chains of `lockstep_pairs` link, each with its ring's first ip, size and blocked members."""
-    return _rings(lockstep_pairs(views, min_shared).select("ip_a", "ip_b").toDF("a", "b"), blocked)
+    """The ips that chains of `lockstep_pairs` link, each with its ring's first ip, size and blocked members.
+
+    A ring needs only enough links to hold together, so the pairs within a botnet are never built. Of ips with the
+    same moments, one stands for all. Where many others still meet, those that agree on a sample of `min_shared`
+    moments are linked for certain and form squads, and only ips of different squads are paired. The result is exact.
+    """
+    visits = _shared_visits(views, min_shared).withColumn("ip", F.col("visitor.ip"))
+    links = materialize(_same_moments(visits))
+    visits, pair = materialize(lookup_join(visits, links.select(F.col("a").alias("ip")), "ip", "left_anti")), _pairs
+
+    large = materialize(visits.groupBy("moment").count().where(F.col("count") > _LARGE_MEETING))
+    if not large.isEmpty():
+        squads = _squads(join_groups(visits, large, "moment", size="count"), min_shared).toDF("ip", "squad")
+        visitor = F.col("visitor").withField("squad", F.coalesce("squad", "ip"))
+        visits = materialize(lookup_join(visits, squads, "ip", "left").withColumn("visitor", visitor))
+        links, pair = links.union(squads), _pairs_across_squads
+    pairs = _confirmed(visits, _candidates(visits, min_shared, pair), min_shared)
+    return _rings(links.union(pairs.select("ip_a", "ip_b")), blocked)
+
+
+def _same_moments(visits: DataFrame, *per: str) -> DataFrame:
+    """Links from each ip `a` to the first ip `b` that has the same set of moments, known by a 128-bit digest."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "moment")) for half in range(2))).alias("digest")
+    sets = materialize(visits.groupBy("ip", *per).agg(digest))
+    hubs = sets.groupBy("digest").agg(F.min("ip").alias("b"), F.count("*").alias("ips")).where(F.col("ips") > 1)
+    return join_groups(sets, hubs, "digest", size="ips").select(F.col("ip").alias("a"), "b").where("a != b")
+
+
+def _squads(visits: DataFrame, min_shared: int) -> DataFrame:
+    """The components of ips that have the same first `min_shared` moments in some random order."""
+    ordered = visits.select("ip", "moment", F.explode(F.lit(list(range(_SQUAD_SAMPLES)))).alias("sample"))
+    own = Window.partitionBy("ip", "sample")
+    placed = ordered.withColumn("place", F.row_number().over(own.orderBy(F.xxhash64("sample", "moment"))))
+    firsts = placed.where(F.col("place") <= min_shared).withColumn("size", F.count("*").over(own))
+    return connected_components(_same_moments(firsts.where(F.col("size") == min_shared), "sample"))
 
 
 def _rings(links: DataFrame, blocked: DataFrame) -> DataFrame:

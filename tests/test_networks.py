@@ -77,7 +77,29 @@ def test_strangers_on_a_popular_item_are_not_proposed(spark):
     views = frame(spark, [view(ip, second) for ip, seconds in seen.items() for second in seconds], VIEWS)
     assert rows_of(networks.lockstep_pairs(views).select("ip_a", "ip_b")) == expected
     chance_meetings = 120 * math.comb(9_000 * 4 // 120, 2)
-    assert networks._met_twice(networks._shared_visits(views, 3)).count() < chance_meetings / 50
+    assert networks._met_twice(networks._shared_visits(views, 3), networks._pairs).count() < chance_meetings / 50
+
+
+def test_botnets_are_ringed_exactly_without_pairing_their_members(spark, monkeypatch):
+    draw = random.Random(4)
+    seen = {f"twin {number}": {0, 1, 2, 3} for number in range(600)}
+    seen |= {f"ragged {number}": set(draw.sample(range(10, 40), 20)) for number in range(600)}
+    seen |= {f"stray {number}": set(draw.sample(range(2, 200), 5)) for number in range(100)}
+    seen["bridge"] = {0, 1, 2, *list(seen["stray 0"])[:3]}
+    proposed, confirm = [], networks._confirmed
+
+    def counting(visits, candidates, min_shared):
+        proposed.append(candidates.count())
+        return confirm(visits, candidates, min_shared)
+
+    monkeypatch.setattr(networks, "_confirmed", counting)
+    views = frame(spark, [view(ip, second) for ip, seconds in seen.items() for second in seconds], VIEWS)
+    members = defaultdict(list)
+    for ip, ring_id, _, _ in rows_of(networks.lockstep_rings(views, frame(spark, [], IPS))):
+        members[ring_id].append(ip)
+    partners = ([other for other in seen if len(own & seen[other]) >= 3] for own in seen.values())
+    assert sorted(members.values()) == merged(partners)
+    assert sum(proposed) < 10 * len(seen)
 
 
 def test_suspicion_settles_over_many_iterations(spark):
