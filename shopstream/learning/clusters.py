@@ -10,9 +10,8 @@ from shopstream.scratch import materialize
 
 MEASURES = ("view_count", "active_seconds", "peak_views")
 
-# Training sees about this many rows per distinct point, but never more than so many beyond one each.
+# Training sees about this many rows per distinct point.
 _ROWS_PER_POINT = 20
-_MAX_EXTRA_ROWS = 5_000_000
 
 
 def cluster_ips(views: DataFrame, groups: int = 6) -> DataFrame:
@@ -27,7 +26,7 @@ def cluster_ips(views: DataFrame, groups: int = 6) -> DataFrame:
     if point_count == 0:
         return ips.withColumn("cluster_id", F.lit(0))
 
-    rows = F.ceil(F.col("count") / ip_count * min(_ROWS_PER_POINT * point_count, _MAX_EXTRA_ROWS))
+    rows = F.ceil(F.col("count") / ip_count * (_ROWS_PER_POINT * point_count))
     weighted = points.withColumn("weight", F.explode(F.array_repeat(F.col("count") / rows, rows.cast("int"))))
     features = array_to_vector(F.array(*(F.log(name) for name in MEASURES)))
     kmeans = KMeans(k=groups, weightCol="weight", predictionCol="cluster_id", solver="row", maxIter=100, seed=7)
