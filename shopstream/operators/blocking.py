@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import date_of_second, event_second
-from shopstream.operators.detection import VIEW_LIMIT, Rule, suspicious_ips, views_per_bucket
+from shopstream.operators.detection import VIEW_LIMIT, suspicious_ips, views_per_bucket
 from shopstream.operators.joins import lookup_join
 
 TRIED_BLOCK_DAYS = (1, 2, 3, 7, 14, 30)
@@ -34,11 +34,15 @@ def audit_blocklist(blocked: DataFrame, views: DataFrame, reviews: DataFrame, th
     return ips.join(activity, "ip", "left").fillna({"view_count": 0, "review_count": 0, "status": "absent"})
 
 
-def harmless_ips(blocked: DataFrame, views: DataFrame, rule: Rule = "hourly", threshold: int = VIEW_LIMIT) -> DataFrame:
-    """The blocked ips that `rule` does not flag in these views. The default is the strictest rule."""
+def harmless_ips(blocked: DataFrame, views: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame:
+    """The blocked ips that no rule flags in these views.
+
+    Whatever another rule flags, `sliding` flags too, except for the slow crawlers that only `hourly` sees.
+    """
     ips = blocked.select("ip")
-    still_flagged = suspicious_ips(lookup_join(views, ips, "ip", "left_semi"), rule, threshold)
-    return ips.join(still_flagged, "ip", "left_anti")
+    own_views = lookup_join(views.select("ip", "date_timestamp"), ips, "ip", "left_semi")
+    hourly, sliding = (suspicious_ips(own_views, rule, threshold) for rule in ("hourly", "sliding"))
+    return ips.join(hourly.union(sliding), "ip", "left_anti")
 
 
 def backtest_expiry(

@@ -143,7 +143,7 @@ FROM marked GROUP BY ALL
 
 
 def release_harmless_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unblock the ips that not even the hourly rule flags any more, and report the views each hour regains."""
+    """Unblock the ips that no rule flags any more, and report the views each hour regains."""
     work = Workspace(spark, data_dir)
     views, store = work.location("item_views"), work.path("store")
     fraud.publish_clean_views(spark, views, work.location("blocked_ips"), store)
@@ -153,7 +153,9 @@ def release_harmless_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELEASE_HARMLESS_IPS_SQL = f"""
 WITH {sql.VIEWS}, still_blocked AS (
-    SELECT ip FROM views JOIN blocked_ips USING (ip) GROUP BY ip, date_trunc('hour', event_time) HAVING count(*) > 5)
+    SELECT ip FROM views JOIN blocked_ips USING (ip) GROUP BY ip, date_trunc('hour', event_time) HAVING count(*) > 5
+    UNION SELECT ip FROM views JOIN blocked_ips USING (ip)
+    QUALIFY lead(event_time, 5) OVER (PARTITION BY ip ORDER BY event_time) < event_time + INTERVAL 1 SECOND)
 SELECT date_trunc('hour', arrival) AS arrival_hour,
        count(*) FILTER (ip IN (SELECT ip FROM blocked_ips)) AS rows_restored, count(*) AS rows_after
 FROM views WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM still_blocked) GROUP BY 1
