@@ -41,17 +41,35 @@ class Blocklist(VersionedTable):
         self._change(remove_from)
 
     def expose(self, name: str) -> None:
-        """Point the catalog view `name` at the current version, for jobs and SQL that read by name."""
-        data = self._files.qualified(f"{self.path}/data").replace("`", "``")
-        folders = ",".join(self.latest().folders)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT ip, rule FROM parquet.`{data}/{{{folders}}}`")
+        """Show the set as the catalog view `name`, for jobs and SQL that read by name.
+
+        The name is kept with the set, and whichever job changes the set from then on brings the view up to date.
+        """
+        self._point_at(name, self.latest())
+        table = self.spark.catalog.getTable(name)
+        self._files.make_folder(f"{self.path}/views/{'.'.join([table.catalog, *table.namespace, table.name])}")
+        self._refresh_views()
 
     def _change(self, apply: Callable[[Version], None]) -> None:
         """Batch jobs and streams share the set, so a change that another has overtaken is made again."""
         while True:
             base = self.latest()
             try:
-                return apply(base)
+                apply(base)
+                return self._refresh_views()
             except FileExistsError:
                 if self.latest() == base:
                     raise
+
+    def _refresh_views(self) -> None:
+        """Point the views that this catalog has at the latest version, again if another job changes it meanwhile."""
+        names, shown = list(filter(self.spark.catalog.tableExists, self._files.names_in(f"{self.path}/views"))), None
+        while names and (latest := self.latest()) != shown:
+            for name in names:
+                self._point_at(name, latest)
+            shown = latest
+
+    def _point_at(self, name: str, version: Version) -> None:
+        data = self._files.qualified(f"{self.path}/data").replace("`", "``")
+        folders = ",".join(version.folders)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT ip, rule FROM parquet.`{data}/{{{folders}}}`")
