@@ -11,7 +11,8 @@ class FileSystem:
     """The file system on which `location` lies: HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -30,6 +31,17 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def folders_like(self, pattern: str) -> list[str]:
+        """Sorted names of the folders that a glob matches."""
+        entries = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def modified_millis(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
+    def set_modified_millis(self, path: str, millis: int) -> None:
+        self._fs.setTimes(self._path(path), millis, -1)
+
     def read_text(self, path: str) -> str:
         return self.read_bytes(path).decode()
 
@@ -51,6 +63,15 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a finished file its final name, in place of any file that had it."""
+        old, new = self._path(source), self._path(target)
+        self._fs.mkdirs(new.getParent())
+        if not self._fs.rename(old, new):
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(old, new, overwrite)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

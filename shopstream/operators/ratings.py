@@ -24,24 +24,14 @@ def with_rating(reviews: DataFrame) -> DataFrame:
     return with_item(reviews).where(is_rating("stars")).withColumn("stars", F.col("stars").try_cast("int"))
 
 
-def rating_offers(
-    reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES, like: DataFrame | None = None
-) -> DataFrame:
-    """Per review with a text: `text_key`, and the `item_id` and `stars` that count unless it is copied.
+def honest_ratings(reviews: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
+    """Per review with a text: `text_key`, `ip`, and the `item_id` and `stars` that count unless copied or blocked.
 
-    Both are null where the review fails for another reason. For `like`, see `lookup_join`.
+    `stars` is null where the review fails for another reason.
     """
-    offers = keyed_texts(reviews).select(
-        "text_key",
-        "ip",
-        item_number().alias("item_id"),
-        rating().alias("stars"),
-        (has_content() & ~rules.hit()).alias("reads_honest"),
-    )
-    marked = mark_blocked(offers, blocked, reviews if like is None else like)
-    is_complete = F.isnotnull("ip") & F.isnotnull("item_id") & F.isnotnull("stars")
-    counts = is_complete & F.col("reads_honest") & ~F.col("is_blocked")
-    return marked.select("text_key", *(F.when(counts, F.col(name)).alias(name) for name in ("item_id", "stars")))
+    counts = F.isnotnull("ip") & F.isnotnull(item_number()) & has_content() & ~rules.hit()
+    stars = F.when(counts, rating()).alias("stars")
+    return keyed_texts(reviews).select("text_key", "ip", item_number().alias("item_id"), stars)
 
 
 def accepted_ratings(reviews: DataFrame, blocked: DataFrame, rules: SpamRules = SHOP_RULES) -> DataFrame:
@@ -50,9 +40,10 @@ def accepted_ratings(reviews: DataFrame, blocked: DataFrame, rules: SpamRules =
     Only a text that occurs once can count, so its rating rides along while copies are counted. The
     texts are read once and are never shuffled.
     """
-    offers = rating_offers(reviews, blocked, rules)
+    offers = mark_blocked(honest_ratings(reviews, rules), blocked, like=reviews)
+    stars = F.when(~F.col("is_blocked"), F.col("stars"))
     per_text = offers.groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.max("item_id").alias("item_id"), F.max("stars").alias("stars")
+        F.count("*").alias("copies"), F.max("item_id").alias("item_id"), F.max(stars).alias("stars")
     )
     return per_text.where((F.col("copies") == 1) & F.isnotnull("stars")).select("item_id", "stars")
 

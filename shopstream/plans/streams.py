@@ -45,18 +45,14 @@ SELECT ip, second_start, count(*) AS view_count FROM timed WHERE {sql.IS_ON_TIME
 
 
 def stream_closed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The append-only log of bursts, which lacks those of the last day because they may still grow."""
+    """The append-only log of bursts, to which those of the last day are added when the input ends."""
     run = _StreamRun(spark, data_dir)
     replay({run.inbox: run.view_times}, partial(fraud.log_closed_bursts, spark, run.inbox, run.output, run.checkpoint))
-    return spark.read.schema(fraud.ALERT_COLUMNS).json(run.output)
+    fraud.log_remaining_bursts(spark, run.output, run.checkpoint)
+    return spark.read.schema(fraud.ALERT_COLUMNS).json(run.output).drop("batch")
 
 
-STREAM_CLOSED_BURSTS_SQL = f"""
-WITH {sql.TIMED_VIEWS}, punctual AS (SELECT * FROM timed WHERE {sql.IS_ON_TIME})
-SELECT ip, second_start, count(*) AS view_count FROM punctual
-WHERE second_start + INTERVAL 1 SECOND <= (SELECT max(event_time) FROM punctual) - INTERVAL 86401 SECOND
-GROUP BY ALL HAVING view_count > 5
-"""
+STREAM_CLOSED_BURSTS_SQL = STREAM_BURST_SECONDS_SQL
 
 
 def stream_blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,11 @@ class VersionedStore:
             self._publish(base, [], None)
         return self
 
+    def record(self, progress: Progress) -> None:
+        """Publish the same rows again with more progress."""
+        base = self.latest()
+        self._publish(base, base.folders, progress)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not name, for a retention policy to expire."""
         live = set(self.latest().folders)

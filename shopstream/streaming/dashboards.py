@@ -1,20 +1,24 @@
-"""Statistics that stay current as views, messages and reviews arrive."""
+"""Statistics that stay current as views, messages and reviews arrive.
+
+The blocked ips and the catalog are read anew for every batch, and hot keys are measured in the batch itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.functions.clock import utc_hour
 from shopstream.operators.events import clean, on_time
 from shopstream.operators.items import catalog_views
 from shopstream.operators.popularity import TOP_SIZE, most_viewed
-from shopstream.operators.ratings import rating_offers
-from shopstream.operators.spam import keyed_texts
+from shopstream.operators.ratings import honest_ratings
 from shopstream.schemas import IPS, ITEMS, MESSAGES, REVIEWS, VIEWS
+from shopstream.scratch import staged
 from shopstream.sinks.versioned import KeyedTable, VersionedTable
 from shopstream.sources.datasets import read_dataset, stream_dataset
 from shopstream.sources.messages import decode_messages
-from shopstream.streaming.batches import Batch, added_to, for_each_batch
-from shopstream.streaming.state import Bundle, first_sightings, windowed_counts
+from shopstream.streaming.batches import AppendedJson, Batch, added_to, for_each_batch
+from shopstream.streaming.state import Sightings
 
 _HOURLY_COLUMNS = "hour_start timestamp, category string, device_type string, view_count bigint"
 _RATING_COLUMNS = "item_id bigint, rating_count bigint, star_sum bigint, avg_rating double"
@@ -25,18 +29,21 @@ def track_category_views(
 ) -> StreamingQuery:
     """Keep a table of clean, on-time views per event hour, category and device.
 
-    The blocked ips and the catalog are those of the moment at which the job starts.
+    Each batch adds its own counts to the table, so files may come in any order.
     """
-    known = catalog_views(
-        on_time(stream_dataset(spark, views, VIEWS)),
-        read_dataset(spark, blocked, IPS),
-        read_dataset(spark, items, ITEMS),
-        "category",
-        like=read_dataset(spark, views, VIEWS),
-    )
-    hourly = windowed_counts(known, "1 hour", "category", "device_type").withColumnRenamed("window_start", "hour_start")
     table = KeyedTable(spark, counts, _HOURLY_COLUMNS, ["hour_start", "category", "device_type"]).created()
-    return for_each_batch(hourly, lambda batch: table.upsert(batch.rows), checkpoint, every)
+
+    def handle(batch: Batch) -> None:
+        if batch.is_in(table.latest().progress):
+            return
+        lookups = read_dataset(spark, blocked, IPS), read_dataset(spark, items, ITEMS)
+        known = catalog_views(batch.rows, *lookups, "category")
+        gains = known.groupBy(*table.keys).agg(F.count("*").alias("view_count"))
+        table.upsert(added_to(table, gains), progress=batch.progress)
+
+    timely = on_time(stream_dataset(spark, views, VIEWS))
+    hourly = timely.select("ip", "item_id", "device_type", utc_hour("event_time").alias("hour_start"))
+    return for_each_batch(hourly, handle, checkpoint, every, cache=False)
 
 
 def track_top_items(
@@ -51,24 +58,37 @@ def track_top_items(
 ) -> StreamingQuery:
     """Publish the most viewed items of the message stream after each batch, counting each message once.
 
-    Message ids are remembered for good unless `remember` names an interval such as "2 days". A message
-    that is read more than that long after later ones is then dropped.
+    Message ids are remembered for good unless `remember` names an interval such as "2 days". A message that
+    is read more than that long after later ones may or may not be a repeat. It is then not counted, but
+    appended to the JSON folder `set_aside` within the checkpoint.
     """
     counts = KeyedTable(spark, f"{checkpoint}/item_counts", "item_id bigint, view_count bigint", ["item_id"])
     published = VersionedTable(spark, leaders, "item_rank int, item_id bigint, view_count bigint").created()
+    set_aside = AppendedJson(spark, f"{checkpoint}/set_aside")
 
     decoded = decode_messages(stream_dataset(spark, messages, MESSAGES))
     views = decoded.select("message_id", "arrived_at", "item_id", "ip")
-    views = views.withWatermark("arrived_at", remember) if remember else views.drop("arrived_at")
+    if remember:
+        sightings = Sightings(views.withWatermark("arrived_at", remember), "message_id", "arrived_at")
+    else:
+        sightings = Sightings(views, "message_id")
 
     def handle(batch: Batch) -> None:
-        if not batch.is_in(counts.latest().progress):
-            new_views = clean(batch.rows.dropna(subset="item_id"), read_dataset(spark, blocked, IPS))
-            gains = new_views.groupBy("item_id").agg(F.count("*").alias("view_count"))
-            counts.upsert(added_to(counts, gains), progress=batch.progress)
-        published.replace(most_viewed(counts.read(), limit))
+        progress = counts.latest().progress
+        if batch.is_in(progress):
+            return
+        if remember:
+            set_aside.append(sightings.forgotten(batch.rows), batch.name)
+        new_views = clean(sightings.new(batch.rows).dropna(subset="item_id"), read_dataset(spark, blocked, IPS))
+        gains = new_views.groupBy("item_id").agg(F.count("*").alias("view_count"))
+        with staged(spark, added_to(counts, gains)) as changed:
+            # Counts only rise, so an item that neither led nor changed cannot lead now.
+            rivals = published.read().drop("item_rank") if limit <= progress.get("limit", 0) else counts.read()
+            contenders = rivals.unionByName(changed).groupBy("item_id").agg(F.max("view_count").alias("view_count"))
+            published.replace(most_viewed(contenders, limit))
+            counts.upsert(changed, progress={"limit": limit, **batch.progress})
 
-    return for_each_batch(first_sightings(views), handle, checkpoint, every)
+    return for_each_batch(sightings.stream, handle, checkpoint, every)
 
 
 def track_item_ratings(
@@ -76,32 +96,30 @@ def track_item_ratings(
 ) -> StreamingQuery:
     """Keep a table of accepted ratings per item, withdrawing a rating when a copy of its text arrives.
 
-    The state holds, for every text ever seen, its digest, its number of copies and its first rating.
-    The blocked ips are those of the moment at which the job starts.
+    The state holds the digest and the number of copies of every text ever seen. The ratings that were accepted
+    are kept beside it, so that exactly those are withdrawn, whoever has been blocked or released since.
     """
     table = KeyedTable(spark, ratings, _RATING_COLUMNS, ["item_id"]).created()
-    stream, past = stream_dataset(spark, reviews, REVIEWS), read_dataset(spark, reviews, REVIEWS)
-    offers = rating_offers(stream, read_dataset(spark, blocked, IPS), like=past)
-    per_text = offers.withColumn("seen", F.current_timestamp()).groupBy("text_key")
-    first_rating = (F.min_by(name, "seen").alias(name) for name in ("item_id", "stars"))
-    texts = per_text.agg(F.count("*").alias("copies"), *first_rating).dropna(subset="stars")
-    bundle = Bundle(texts=texts, arrived=keyed_texts(stream).select("text_key"))
+    accepted = VersionedTable(spark, f"{checkpoint}/accepted", "text_key binary, item_id bigint, stars int")
+    sightings = Sightings(honest_ratings(stream_dataset(spark, reviews, REVIEWS)), "text_key")
 
     def handle(batch: Batch) -> None:
         if batch.is_in(table.latest().progress):
             return
-        changes = _rating_changes(bundle.part(batch.rows, "texts"), bundle.part(batch.rows, "arrived"))
-        averaged = added_to(table, changes).withColumn("avg_rating", F.try_divide("star_sum", "rating_count"))
-        table.upsert(averaged, delete_if=F.col("rating_count") == 0, progress=batch.progress)
+        sign = F.when(F.col("copies") == 1, 1).when(F.col("earlier_copies") == 1, -1)
+        with staged(spark, sightings.tally(batch.rows).withColumn("sign", sign).dropna(subset="sign")) as texts:
+            if not batch.is_in(accepted.latest().progress):
+                offered = texts.where(F.col("sign") > 0).dropna(subset="stars")
+                accepted.append(clean(offered, read_dataset(spark, blocked, IPS)), batch.progress)
+            changes = _rating_changes(accepted.read().join(texts.select("text_key", "sign"), "text_key"))
+            averaged = added_to(table, changes).withColumn("avg_rating", F.try_divide("star_sum", "rating_count"))
+            table.upsert(averaged, delete_if=F.col("rating_count") == 0, progress=batch.progress)
 
-    return for_each_batch(bundle.stream, handle, checkpoint, every)
+    return for_each_batch(sightings.stream, handle, checkpoint, every)
 
 
-def _rating_changes(texts: DataFrame, arrived: DataFrame) -> DataFrame:
+def _rating_changes(signed: DataFrame) -> DataFrame:
     """Per item, the ratings of texts that now stand alone, less those of texts that did until this batch."""
-    copies, earlier_copies = F.col("copies"), F.col("copies") - F.col("count")
-    sign = F.when(copies == 1, 1).when(earlier_copies == 1, -1)
-    changed = texts.join(arrived.groupBy("text_key").count(), "text_key").withColumn("sign", sign).dropna(subset="sign")
-    return changed.groupBy("item_id").agg(
+    return signed.groupBy("item_id").agg(
         F.sum("sign").alias("rating_count"), F.sum(F.col("sign") * F.col("stars")).alias("star_sum")
     )

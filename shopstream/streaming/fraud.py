@@ -1,20 +1,23 @@
 """Detecting and blocking suspicious ips on the view stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import event_time, is_on_time, utc_hour
+from shopstream.functions.clock import MICROS_PER_SECOND, event_time, is_on_time, utc_hour
 from shopstream.operators.detection import VIEW_LIMIT, span_rates
 from shopstream.operators.events import clean, on_time, with_ip
 from shopstream.operators.joins import lookup_join
 from shopstream.schemas import IPS, VIEWS
 from shopstream.scratch import staged
 from shopstream.sinks.blocklist import Blocklist
-from shopstream.sinks.files import JSON_OPTIONS
 from shopstream.sinks.versioned import KeyedTable, VersionedTable
 from shopstream.sources.datasets import read_dataset, stream_dataset
-from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch, start
+from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
+from shopstream.streaming.order import Advance, ArrivalOrder
 from shopstream.streaming.state import Bundle, windowed_counts
 
 ALERT_COLUMNS = "ip string, second_start timestamp, view_count bigint"
@@ -25,6 +28,7 @@ _RATE_COLUMNS = (
     "views_per_second double, is_suspicious boolean"
 )
 _BURST = ["ip", "second"]
+_LOGGED_UNTIL = "logged_until"
 
 
 def alert_on_bursts(
@@ -49,14 +53,15 @@ def alert_on_bursts(
     keyed = timed.where(F.isnotnull("ip") | ~timely).select(
         F.when(timely, F.col("ip")).alias("ip"),
         F.when(timely, F.col("event_time")).otherwise(utc_hour("arrived_at")).alias("event_time"),
+        "arrived_at",
     )
     reported = windowed_counts(keyed, "1 second", "ip").where(F.isnull("ip") | (F.col("view_count") > threshold))
 
-    def handle(batch: Batch) -> None:
+    def handle(batch: Batch, _: Advance) -> None:
         alert_table.upsert(with_ip(batch.rows).withColumnRenamed("window_start", "second_start"))
         untimely_table.upsert(batch.rows.where(F.isnull("ip")).drop("ip").toDF("arrival_hour", "row_count"))
 
-    return for_each_batch(reported, handle, checkpoint, every)
+    return _in_arrival_order(spark, keyed, reported, handle, checkpoint, every)
 
 
 def log_closed_bursts(
@@ -64,11 +69,30 @@ def log_closed_bursts(
 ) -> StreamingQuery:
     """Append each burst to a JSON folder once, when no on-time view can add to it any more.
 
-    This comes a day later than `alert_on_bursts`, but suits readers that cannot take a count back.
+    This comes a day later than `alert_on_bursts`, but suits readers that cannot take a count back. When the
+    input has ended, `log_remaining_bursts` appends those of the last day.
     """
-    bursts = _running_bursts(stream_dataset(spark, views, VIEWS), threshold)
-    rows = bursts.select("ip", F.timestamp_seconds("second").alias("second_start"), "view_count")
-    return start(rows.writeStream.format("json").options(**JSON_OPTIONS, path=output), checkpoint, every)
+    still_open, log = _open_bursts(spark, checkpoint), AppendedJson(spark, output)
+    timely = _timely(stream_dataset(spark, views, VIEWS))
+
+    def handle(batch: Batch, complete: Advance) -> None:
+        if not batch.is_in(still_open.latest().progress):
+            grown = batch.rows.withColumn("second_start", F.timestamp_seconds("second"))
+            progress = {_LOGGED_UNTIL: complete.after, **batch.progress}
+            still_open.append(grown, progress, retain=_is_open(complete.before))
+        closed = still_open.read().where(_is_open(complete.before) & ~_is_open(complete.after))
+        log.append(_final_counts(closed), batch.name)
+
+    return _in_arrival_order(spark, timely, _running_bursts(timely, threshold), handle, checkpoint, every)
+
+
+def log_remaining_bursts(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Append the bursts that a stopped `log_closed_bursts` left open, as no more views will come."""
+    still_open = _open_bursts(spark, checkpoint)
+    version = still_open.latest()
+    remaining = still_open.read().where(_is_open(version.progress.get(_LOGGED_UNTIL, 0)))
+    AppendedJson(spark, output).append(_final_counts(remaining), f"end-{version.number:012d}")
+    still_open.replace(remaining.limit(0))
 
 
 def grow_blocklist(
@@ -81,8 +105,13 @@ def grow_blocklist(
 ) -> StreamingQuery:
     """Add an ip to the stored set once more than `threshold` of its on-time views fall into one second."""
     stored = Blocklist(spark, blocklist).created()
-    bursts = _running_bursts(stream_dataset(spark, views, VIEWS), threshold)
-    return for_each_batch(bursts, lambda batch: stored.add(batch.rows, "burst"), checkpoint, every)
+    timely = _timely(stream_dataset(spark, views, VIEWS))
+
+    def handle(batch: Batch, _: Advance) -> None:
+        if not batch.rows.isEmpty():
+            stored.add(batch.rows, "burst")
+
+    return _in_arrival_order(spark, timely, _running_bursts(timely, threshold), handle, checkpoint, every)
 
 
 def filter_view_stream(
@@ -109,12 +138,13 @@ def block_live(
     """Detect and filter at once: withhold an ip's views that arrive after its first burst shows.
 
     The moment of each catch is kept, so a view passes or not by its own arrival time and not by the
-    batch that happens to carry it.
+    batch that happens to carry it. Passed views cannot be withdrawn, so batches must come strictly in order.
     """
     stored, passed = Blocklist(spark, blocklist).created(), AppendedJson(spark, output)
     catches = VersionedTable(spark, f"{checkpoint}/catches", _CATCH_COLUMNS)
     stream = with_ip(stream_dataset(spark, views, VIEWS))
-    bundle = Bundle(views=stream, bursts=_running_bursts(stream, threshold))
+    bundle = Bundle(views=stream, bursts=_running_bursts(_timely(stream), threshold))
+    order = ArrivalOrder(spark, checkpoint, strict=True)
 
     def record_catches(batch: Batch, arrived: DataFrame, bursts: DataFrame) -> None:
         timely = on_time(arrived).select(*_BURST, "arrived_at")
@@ -130,6 +160,7 @@ def block_live(
             if rows.isEmpty():
                 return
             arrived = bundle.part(rows, "views")
+            order.advance(batch, on_time(arrived))
             if not batch.is_in(catches.latest().progress):
                 record_catches(batch, arrived, bundle.part(rows, "bursts"))
             caught = catches.read()
@@ -156,9 +187,45 @@ def track_ip_rates(
     return for_each_batch(judged, lambda batch: table.upsert(batch.rows), checkpoint, every, cache=False)
 
 
-def _running_bursts(views: DataFrame, threshold: int) -> DataFrame:
+def _timely(views: DataFrame) -> DataFrame:
+    return on_time(with_ip(views))
+
+
+def _in_arrival_order(
+    spark: SparkSession,
+    counted: DataFrame,
+    counts: DataFrame,
+    handle: Callable[[Batch, Advance], None],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Pass each batch of `counts` to `handle`, having checked that the watermark took none of the `counted` rows."""
+    bundle = Bundle(counts=counts, times=counted.select("event_time", "arrived_at"))
+    order = ArrivalOrder(spark, checkpoint)
+
+    def checked(batch: Batch) -> None:
+        complete = order.advance(batch, bundle.part(batch.rows, "times"))
+        handle(replace(batch, rows=bundle.part(batch.rows, "counts")), complete)
+
+    return for_each_batch(bundle.stream, checked, checkpoint, every)
+
+
+def _open_bursts(spark: SparkSession, checkpoint: str) -> VersionedTable:
+    """Every count that a burst has reached, until the burst is logged."""
+    return VersionedTable(spark, f"{checkpoint}/open_bursts", ALERT_COLUMNS)
+
+
+def _is_open(complete_until: int) -> Column:
+    return F.unix_micros("second_start") + MICROS_PER_SECOND > complete_until
+
+
+def _final_counts(bursts: DataFrame) -> DataFrame:
+    return bursts.groupBy("ip", "second_start").agg(F.max("view_count").alias("view_count"))
+
+
+def _running_bursts(timely: DataFrame, threshold: int) -> DataFrame:
     """The seconds in which an ip made more than `threshold` on-time views, with their `view_count` so far."""
-    counts = windowed_counts(on_time(with_ip(views)), "1 second", "ip").where(F.col("view_count") > threshold)
+    counts = windowed_counts(timely, "1 second", "ip").where(F.col("view_count") > threshold)
     return counts.select("ip", F.unix_seconds("window_start").alias("second"), "view_count")
 
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.filesystem import FileSystem
 from shopstream.sources.landing import arrived_between
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -28,5 +29,21 @@ def replay(archives: Mapping[str, DataFrame], drain: Callable[[], object], deliv
     arrivals = reduce(DataFrame.union, (events.select("arrived_at") for events in archives.values()))
     for after, until in pairwise([None, *arrival_cuts(arrivals, deliveries)]):
         for inbox, events in archives.items():
-            arrived_between(events, after, until).write.mode("append").parquet(inbox)
+            _deliver(arrived_between(events, after, until), inbox)
         drain()
+
+
+def _deliver(events: DataFrame, inbox: str) -> None:
+    """Add files that each hold their own stretch of arrivals, dated in the order in which a stream must take them."""
+    files = FileSystem(events.sparkSession, inbox)
+
+    def modified() -> dict[str, int]:
+        paths = (f"{inbox}/{name}" for name in files.names_in(inbox) if name.startswith("part-"))
+        return {path: files.modified_millis(path) for path in paths}
+
+    earlier = modified()
+    events.repartitionByRange("arrived_at", F.hash(*events.columns)).write.mode("append").parquet(inbox)
+    present = modified()
+    added = sorted(present.keys() - earlier.keys(), key=lambda path: (len(path), path))
+    for millis, path in enumerate(added, max(present.values(), default=0) + 1):
+        files.set_modified_millis(path, millis)

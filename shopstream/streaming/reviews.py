@@ -11,21 +11,28 @@ from shopstream.schemas import REVIEW_FIELDS, REVIEWS
 from shopstream.sinks.models import ModelStore
 from shopstream.sources.datasets import stream_dataset
 from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
-from shopstream.streaming.state import WATERMARK, Bundle, first_sightings
+from shopstream.streaming.state import WATERMARK, Bundle, Sightings
 
 
 def deduplicate_reviews(
     spark: SparkSession, reviews: str, output: str, set_aside: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each on-time review to `output` once, and every row that is not on time to `set_aside`."""
+    """Append each on-time review to `output` once, and every row that is not on time to `set_aside`.
+
+    An on-time review is set aside as well if it is read more than a day after later ones, since its earlier
+    deliveries would have been forgotten.
+    """
     stream = stream_dataset(spark, reviews, REVIEWS)
-    timely = on_time(stream).select(*REVIEW_FIELDS, "event_time").withWatermark("event_time", WATERMARK)
-    bundle = Bundle(new=first_sightings(timely).drop("event_time"), untimely=stream.where(~is_on_time(event_time())))
-    folders = {"new": AppendedJson(spark, output), "untimely": AppendedJson(spark, set_aside)}
+    timely = on_time(stream).drop("second").withWatermark("event_time", WATERMARK)
+    sightings = Sightings(timely, *REVIEW_FIELDS, "event_time")
+    bundle = Bundle(timely=sightings.stream, untimely=stream.where(~is_on_time(event_time())))
+    passed, held_back = AppendedJson(spark, output), AppendedJson(spark, set_aside)
 
     def handle(batch: Batch) -> None:
-        for name, folder in folders.items():
-            folder.append(bundle.part(batch.rows, name), batch.name)
+        sighted = bundle.part(batch.rows, "timely")
+        overtaken = sightings.forgotten(sighted).drop("event_time")
+        passed.append(sightings.new(sighted).select(*REVIEW_FIELDS), batch.name)
+        held_back.append(bundle.part(batch.rows, "untimely").unionByName(overtaken), batch.name)
 
     return for_each_batch(bundle.stream, handle, checkpoint, every)
 

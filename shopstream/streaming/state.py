@@ -24,13 +24,35 @@ def windowed_counts(events: DataFrame, length: str, *keys: str) -> DataFrame:
     return counts.select(F.col("window.start").alias("window_start"), *keys, F.col("count").alias("view_count"))
 
 
-def first_sightings(events: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. A watermarked column expires the state.
+class Sightings:
+    """Tells for each batch how often its `keys` have occurred before. A watermarked key expires the state.
 
-    Within a stream the current time is that of the batch, so a row is new if it has only been seen then.
+    The `stream` carries the running count of each key that a batch touches, and minus one for each of the
+    batch's own rows. Their sum is the count before the batch.
     """
-    seen = events.withColumn("_seen", F.current_timestamp()).groupBy(*events.columns)
-    return seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+    def __init__(self, events: DataFrame, *keys: str):
+        self._keys, self._columns = keys, events.columns
+        self._others = [name for name in events.columns if name not in keys]
+        own = events.withColumn("count", F.lit(-1))
+        self.stream = events.groupBy(*keys).count().unionByName(own, allowMissingColumns=True)
+
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """One event for each key in a batch of `stream`, with its `copies` so far and its `earlier_copies`."""
+        counted = rows.groupBy(*self._keys).agg(
+            F.max(F.struct(*self._others)).alias("others"),
+            F.max("count").alias("copies"),
+            F.sum("count").alias("earlier_copies"),
+        )
+        return counted.select(*self._keys, "others.*", "copies", "earlier_copies")
+
+    def new(self, rows: DataFrame) -> DataFrame:
+        """One event for each key that the batch is the first to bring."""
+        return self.tally(rows).where(F.col("earlier_copies") == 0).select(*self._columns)
+
+    def forgotten(self, rows: DataFrame) -> DataFrame:
+        """One event for each key that lies behind the watermark, so that the state cannot judge it."""
+        return self.tally(rows).where(F.col("earlier_copies") < 0).select(*self._columns)
 
 
 class Bundle:

@@ -10,21 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.clock import ALLOWED_DELAY_SECONDS, MICROS_PER_SECOND, SECONDS_PER, floor_to
+from shopstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER, floor_to
 from shopstream.operators.events import on_time, tagged, with_ip, with_item
 from shopstream.operators.joins import lookup_join
-from shopstream.schemas import REVIEWS, VIEWS
+from shopstream.schemas import EVENTS, REVIEWS, VIEWS
 from shopstream.scratch import staged
 from shopstream.sinks.versioned import Progress, VersionedTable
 from shopstream.sources.datasets import stream_dataset
 from shopstream.streaming.batches import AppendedJson, Batch, for_each_batch
+from shopstream.streaming.order import ArrivalOrder
 
 FLAGGED_COLUMNS = "ip string, item_id bigint, review_time timestamp"
 
 # A waiting row is a summary of views or a review, which has `posted`. All times are in microseconds.
 _WAITING_COLUMNS = "ip string, item_id bigint, hour bigint, first_view bigint, last_view bigint, posted bigint"
 _HOUR = SECONDS_PER["hour"] * MICROS_PER_SECOND
-_DELAY = ALLOWED_DELAY_SECONDS * MICROS_PER_SECOND
 _PAIR = ["ip", "item_id"]
 
 
@@ -37,14 +37,18 @@ def flag_unviewed_reviews(
     the reviews that are still waiting.
     """
     waiting, flagged = _waiting_table(spark, checkpoint), AppendedJson(spark, output)
+    orders = {source: ArrivalOrder(spark, checkpoint, source) for source in EVENTS}
 
     def handle(batch: Batch) -> None:
         before = waiting.latest().progress
         if batch.is_in(before):
             return
         with staged(spark, _summarized(batch.rows)) as arrived:
-            latest_arrivals = arrived.groupBy("source").agg(F.unix_micros(F.max("arrived_at"))).collect()
-            after = {**before, **{source: max(micros, before.get(source, 0)) for source, micros in latest_arrivals}}
+            timed = arrived.withColumn("event_time", F.timestamp_micros(F.coalesce("first_view", "posted")))
+            after = {
+                source: order.advance(batch, timed.where(F.col("source") == source)).after
+                for source, order in orders.items()
+            }
 
             known = waiting.read().where(_is_needed(before)).unionByName(arrived.drop("source", "arrived_at"))
             due = known.where(F.col("posted") < _complete_until(after, "views"))
@@ -70,7 +74,7 @@ def _waiting_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
 
 def _complete_until(progress: Progress, source: str) -> int:
     """The event time before which all on-time rows of a stream have arrived."""
-    return progress.get(source, 0) - _DELAY
+    return progress.get(source, 0)
 
 
 def _is_needed(progress: Progress) -> Column:

@@ -1,5 +1,6 @@
 """Streaming jobs across batch boundaries, restarts and replays."""
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -10,23 +11,34 @@ from shopstream.jobs.fraud import import_blocklist
 from shopstream.jobs.models import train_spam_model
 from shopstream.learning import spam_model
 from shopstream.plans import events, streams
-from shopstream.schemas import IPS, MESSAGES, REVIEW_FIELDS, REVIEWS, VERDICTS, VIEWS
+from shopstream.schemas import IPS, ITEMS, MESSAGES, REVIEW_FIELDS, REVIEWS, VERDICTS, VIEWS
 from shopstream.sinks.blocklist import Blocklist
 from shopstream.sinks.models import ModelStore
 from shopstream.sinks.versioned import VersionedTable, open_table, read_current
 from shopstream.sources.datasets import FILES_PER_BATCH_SETTING, read_dataset
-from shopstream.sources.shop import Shop
+from shopstream.sources.shop import TABLE_SCHEMAS, Shop
 from shopstream.streaming import dashboards, fraud, ingest, reviews, unviewed
 from shopstream.streaming.batches import AppendedJson
 from shopstream.streaming.replay import replay
 from tests.compare import assert_same_table, run_sql
 from tests.failures import Stopped, stop_at
-from tests.tables import DAY, HOUR, at, deliver, frame, in_order, review, rows_of, view
+from tests.shapes import rows_per_task
+from tests.tables import DAY, HOUR, at, deliver, frame, in_order, odd_tables, review, rows_of, view
 
 STREAM_PLANS = {"ingest_view_logs": events, **{name: streams for name in vars(streams) if name.startswith("stream_")}}
 
-# One of these emits its last rows in a batch without input and the other has no SQL, so each has its own test.
-del STREAM_PLANS["stream_closed_bursts"], STREAM_PLANS["stream_spam_labels"]
+# This one has no SQL, so it has its own test.
+del STREAM_PLANS["stream_spam_labels"]
+
+PLANS_THAT_WAIT_A_DAY = (
+    "stream_burst_seconds",
+    "stream_closed_bursts",
+    "stream_blocklist_upsert",
+    "stream_hourly_category_views",
+    "stream_drop_redelivered_reviews",
+    "stream_live_blocking",
+    "stream_unviewed_reviews",
+)
 
 
 class Folders:
@@ -86,6 +98,63 @@ def test_more_batches_and_replays_do_not_change_the_result(spark, configure, mon
     together(check, name)
 
 
+@pytest.fixture(scope="module")
+def shuffled_shop(tmp_path_factory):
+    """A shop whose tables each lie in four files that span the whole time."""
+    folder = tmp_path_factory.mktemp("shuffled_shop")
+    for table, rows in odd_tables(seed=3).items():
+        shuffled = random.Random(0).sample(rows, len(rows))
+        for part in range(4):
+            deliver(folder / f"{table}.parquet", shuffled[part::4], TABLE_SCHEMAS[table])
+    return str(folder)
+
+
+def check_plan(spark, data_dir, name):
+    expected = run_sql(getattr(streams, f"{name.upper()}_SQL"), data_dir)
+    assert_same_table(getattr(streams, name)(spark, data_dir), expected)
+
+
+@pytest.fixture
+def three_files_per_delivery(configure):
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.usefixtures("three_files_per_delivery")
+@pytest.mark.parametrize("name", PLANS_THAT_WAIT_A_DAY)
+def test_one_file_per_batch_does_not_change_the_result(spark, configure, shuffled_shop, together, name):
+    configure(FILES_PER_BATCH_SETTING, "1")
+    together(partial(check_plan, spark, shuffled_shop), name)
+
+
+@pytest.mark.usefixtures("three_files_per_delivery")
+@pytest.mark.parametrize("name", PLANS_THAT_WAIT_A_DAY)
+def test_two_files_per_batch_do_not_change_the_result(spark, configure, shuffled_shop, together, name):
+    configure(FILES_PER_BATCH_SETTING, "2")
+    together(partial(check_plan, spark, shuffled_shop), name)
+
+
+@pytest.mark.parametrize("name", ["alert_on_bursts", "log_closed_bursts", "grow_blocklist", "block_live", "unviewed"])
+def test_an_overtaken_view_is_listed_and_stops_the_stream_once(spark, configure, tmp_path, together, name):
+    configure("spark.sql.shuffle.partitions", "2")
+
+    def check(name):
+        run = Folders(spark, tmp_path / name)
+        if name == "unviewed":
+            no_reviews = deliver(Path(run.side), [], REVIEWS)
+            job = partial(unviewed.flag_unviewed_reviews, spark, no_reviews, run.inbox, run.output, run.checkpoint)
+        else:
+            outputs = (run.output, run.side) if name in ("alert_on_bursts", "block_live") else (run.output,)
+            job = partial(getattr(fraud, name), spark, run.inbox, *outputs, run.checkpoint)
+        run.feed(job, [view("a", 3 * DAY)])
+        with pytest.raises(StreamingQueryException, match="1 rows came out of order"):
+            run.feed(job, [view("a", 0), view("a", 3 * DAY)])
+        job()
+        assert run.table(f"{run.checkpoint}/overtaken_views") == [(at(0), at(0))]
+
+    together(check, name)
+
+
 def test_log_files_on_disk_are_landed_once_by_their_hour(spark, run):
     logs = run.root / "logs" / "node"
     logs.mkdir(parents=True)
@@ -116,6 +185,10 @@ def test_a_burst_is_logged_once_and_only_when_it_cannot_grow(spark, run):
     run.feed(job, [view("a", 0.5, arrived=DAY), view("b", DAY + 2)])
     run.feed(job, [view("b", 3 * DAY)])
     assert run.appended(fraud.ALERT_COLUMNS) == [("a", at(0), 7)]
+    run.feed(job, [view("b", 3 * DAY)] * 5)
+    for _ in range(2):
+        fraud.log_remaining_bursts(spark, run.output, run.checkpoint)
+        assert run.appended(fraud.ALERT_COLUMNS) == [("a", at(0), 7), ("b", at(3 * DAY), 6)]
 
 
 def test_a_backlog_can_be_worked_off_in_batches(spark, configure, run):
@@ -184,11 +257,56 @@ def test_an_ip_enters_and_leaves_suspicion(spark, run):
     assert run.table() == [("a", 7, at(0), at(6), 1.0, False)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_dashboard_started_on_an_empty_inbox_follows_later_bots_blocks_and_items(spark, configure, monkeypatch, run):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, join = [], dashboards.catalog_views
+
+    def watched(*arguments):
+        tasks.append(rows_per_task(known := join(*arguments)))
+        return known
+
+    monkeypatch.setattr(dashboards, "catalog_views", watched)
+    Path(run.inbox).mkdir()
+    items = deliver(run.root / "items", [(1, "lamp", None, "7")], ITEMS)
+    arguments = spark, run.inbox, run.nobody, items, run.output, run.checkpoint
+    query = dashboards.track_category_views(*arguments, every="100 milliseconds")
+    try:
+        run.feed(query.processAllAvailable, [view("bot", tenth / 10) for tenth in range(6_000)])
+        query.processAllAvailable()
+        deliver(Path(run.nobody), [("bot",)], IPS)
+        deliver(Path(items), [(2, "kite", None, "9")], ITEMS)
+        run.feed(query.processAllAvailable, [view("bot"), view("a", item="2")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert run.table() == [(at(0), "7", "mobile", 6_000), (at(0), "9", "mobile", 1)]
+    assert max(tasks[0]) < 6_000 / 3
+
+
+def message(number, item):
+    return (number, at(number), f'{{"item_id": "{item}", "ip": "a"}}')
+
+
+def test_a_message_too_old_to_be_remembered_is_set_aside(spark, run):
+    job = partial(dashboards.track_top_items, spark, run.inbox, run.nobody, run.output, run.checkpoint, 5, "1 day")
+    run.feed(job, [message(3 * DAY, 7)], MESSAGES)
+    run.feed(job, [message(1, 8)], MESSAGES)
+    assert run.table() == [(1, 7, 1)]
+    assert run.appended("message_id bigint, item_id bigint", f"{run.checkpoint}/set_aside") == [(1, 8)]
+
+
+def test_an_item_from_behind_can_lead_and_a_longer_list_is_filled(spark, run):
+    job = partial(dashboards.track_top_items, spark, run.inbox, run.nobody, run.output, run.checkpoint)
+    run.feed(partial(job, 1), [message(number, item) for number, item in enumerate([8, 8, 7, 6])], MESSAGES)
+    run.feed(partial(job, 1), [message(10, 7)], MESSAGES)
+    assert run.table() == [(1, 7, 2)]
+    run.feed(partial(job, 3), [message(11, 9)], MESSAGES)
+    assert run.table() == [(1, 7, 2), (2, 8, 2), (3, 6, 1)]
+
+
 @pytest.mark.parametrize("remember", [None, "1 day"])
 def test_the_leaders_are_published_after_each_batch_and_a_stop_counts_nothing_twice(spark, run, remember):
-    def message(number, item):
-        return (number, at(number), f'{{"item_id": "{item}", "ip": "a"}}')
-
     job = partial(dashboards.track_top_items, spark, run.inbox, run.nobody, run.output, run.checkpoint, 1, remember)
     run.feed(job, [message(1, 7), message(1, 7)], MESSAGES)
     assert run.table() == [(1, 7, 1)]
@@ -208,6 +326,24 @@ def test_a_later_copy_withdraws_a_rating_once(spark, run):
         assert run.table() == [(1, 1, 4, 4.0)]
 
 
+def test_only_ratings_that_counted_are_withdrawn_whoever_is_blocked_by_then(spark, run):
+    stored = Blocklist(spark, run.side)
+    job = partial(dashboards.track_item_ratings, spark, run.inbox, f"versioned:{run.side}", run.output, run.checkpoint)
+    stored.add(frame(spark, [("released",)], IPS), "burst")
+    run.feed(job, [review("released", "one", stars="1"), review("caught", "two"), review("a", "three")], REVIEWS)
+    stored.remove(frame(spark, [("released",)], IPS))
+    stored.add(frame(spark, [("caught",)], IPS), "burst")
+    run.feed(job, [review("b", "one"), review("b", "two"), review("caught", "four")], REVIEWS)
+    assert run.table() == [(1, 1, 5, 5.0)]
+
+
+def test_an_overtaken_review_is_set_aside(spark, run):
+    job = partial(reviews.deduplicate_reviews, spark, run.inbox, run.output, run.side, run.checkpoint)
+    run.feed(job, [review("a", "x", 3 * DAY)], REVIEWS)
+    run.feed(job, [review("b", "y")], REVIEWS)
+    assert run.appended(REVIEWS, run.side) == [review("b", "y")]
+
+
 def test_a_redelivered_review_passes_once_and_untimely_rows_are_set_aside(spark, run):
     job = partial(reviews.deduplicate_reviews, spark, run.inbox, run.output, run.side, run.checkpoint)
     distinct = [review("a", None), review("a", ""), review("b", "x", DAY)]
