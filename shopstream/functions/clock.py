@@ -99,6 +99,11 @@ def hour_parts(time: Column | str) -> dict[str, Column]:
     return dict(zip(HOUR_COLUMNS, (F.year(date), F.month(date), F.dayofmonth(date), hour), strict=True))
 
 
+def folder_hour() -> Column:
+    """The start of the hour that a row's `HOUR_COLUMNS` name; null if there is no such hour."""
+    return F.try_make_timestamp(*map(F.col, HOUR_COLUMNS), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def hour_label(prefix: str, suffix: str = "") -> Column:
     """`yyyy/MM/dd/HH` of the hourly folder that a row was read from, between the given texts."""
     year, *rest = map(F.col, HOUR_COLUMNS)

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import hour_parts, utc_hour
-from shopstream.operators.events import with_time
+from shopstream.functions.clock import hour_label, hour_parts
+from shopstream.operators.events import whole_hours
 from shopstream.schemas import EVENT_FIELDS, EVENTS, VIEW_FIELDS, VIEWS, Source
+from shopstream.sinks.deliveries import Deliveries
 from shopstream.sinks.files import write_event_logs, write_hourly_csv, write_json
 from shopstream.sources.datasets import read_dataset, read_partitioned
 from shopstream.sources.landing import arrived_between
@@ -23,18 +24,42 @@ def export_hourly_views(
 ) -> None:
     """Export the views of every hour of event time that was over at `run_time` as CSV, one folder each.
 
-    With `since`, the export begins at that hour. Exported hours are replaced and all others stay.
-    `arrived_after` spares an hourly run the scan of older arrivals. Put it well before `since`, because
-    the views of a client whose clock is fast arrive before their own time.
+    With `since`, the export begins at that hour. With `arrived_after`, such as the time of the run before, it
+    covers only the hours that have ended or gained a view since. Each exported hour is replaced by all of its
+    views, whenever they arrived, and all other hours stay.
     """
-    recent = arrived_between(read_partitioned(spark, views, VIEWS), arrived_after, None)
-    due = with_time(recent).where(F.col("event_time") < utc_hour(F.lit(run_time)))
-    if since is not None:
-        due = due.where(F.col("event_time") >= utc_hour(F.lit(since)))
+    due = whole_hours(read_dataset(spark, views, VIEWS), run_time, since, arrived_after)
     hours = hour_parts(F.timestamp_seconds("second"))
     write_hourly_csv(due.withColumns(hours).select(*VIEW_FIELDS, *hours), output)
 
 
+def publish_deliveries(
+    spark: SparkSession, views: str, reviews: str, root: str, run_time: datetime, without_csv: bool = False
+) -> None:
+    """Bring the paths that existing consumers read under `root` up to `run_time`.
+
+    Events that arrived since the last run are added as JSON to `views_yyyy/MM/dd/HH` and `reviews_yyyy/MM/dd/HH`.
+    Each hour of event time that has ended or gained a view becomes the single file `yyyy/MM/dd/HH.csv`. All events
+    that arrive by `run_time` must have landed. A repeated or interrupted run neither loses nor doubles a record.
+    """
+    published = Deliveries(spark, root)
+    last_run = published.resume()
+    if last_run is not None and last_run >= run_time:
+        return
+
+    tables, records = {"views": views, "reviews": reviews}, {}
+    for source, location in tables.items():
+        arrived = arrived_between(read_partitioned(spark, location, EVENTS[source]), last_run, run_time)
+        folder = hour_label(f"{source}_").alias("path")
+        records[source] = arrived.withColumns(hour_parts("arrived_at")).select(*EVENT_FIELDS[source], folder)
+    exports = None
+    if not without_csv:
+        known = arrived_between(read_partitioned(spark, views, VIEWS), None, run_time)
+        due = whole_hours(known, run_time, None, last_run).withColumns(hour_parts(F.timestamp_seconds("second")))
+        exports = due.select(*VIEW_FIELDS, hour_label("", ".csv").alias("path"))
+    published.publish(run_time, records, exports)
+
+
 def export_logs(spark: SparkSession, source: Source, events: str, output: str) -> None:
     """Write landed `views` or `reviews` back to headed tab-separated logs, which ingestion can replay."""
     write_event_logs(read_dataset(spark, events, EVENTS[source]), EVENT_FIELDS[source], output)

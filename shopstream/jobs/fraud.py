@@ -61,9 +61,12 @@ def filter_events(spark: SparkSession, source: Source, events: str, blocked: str
 def append_filtered_events(spark: SparkSession, source: Source, events: str, blocked: str, output: str) -> FilterCounts:
     """Add the `views` or `reviews` whose ip is not in the blocked set to a JSON folder, and count them."""
     rows, ips = read_dataset(spark, events, EVENTS[source]), read_dataset(spark, blocked, IPS)
-    written = Observation()
-    write_json(where_ip_not_in(rows, ips).observe(written, F.count("*").alias("rows")).write, output, "append")
-    return FilterCounts(rows.count(), ips.count(), written.get["rows"])
+    read, written, counted = Observation(), Observation(), F.count("*").alias("rows")
+    kept = where_ip_not_in(rows.observe(read, counted), ips, like=rows)
+    write_json(kept.observe(written, counted).write, output, "append")
+    # Where nothing is kept, Spark may have left the scan out.
+    rows_read = read.get["rows"] if written.get["rows"] else rows.count()
+    return FilterCounts(rows_read, ips.count(), written.get["rows"])
 
 
 def detect_and_filter(

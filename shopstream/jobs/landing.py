@@ -1,18 +1,20 @@
 """Checking log files, filing events by hour of arrival, and querying and archiving those folders."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
-from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, hour_parts, utc_date
-from shopstream.operators.quality import mark_copied_files, reconcile
+from shopstream.functions.clock import EPOCH_TEXT, HOUR_COLUMNS, folder_hour, hour_parts, utc_date
+from shopstream.operators.quality import groups_with_more, mark_copied_files, reconcile
 from shopstream.schemas import EVENT_FIELDS, EVENTS, LOG_FILES, Source
-from shopstream.sinks.catalog import register_table, relocate_table
+from shopstream.scratch import scratch_folder
+from shopstream.sinks.catalog import add_partitions, register_table, relocate_table
 from shopstream.sinks.files import partitioned_writer, with_hour_columns, write_json
 from shopstream.sources.datasets import read_dataset
-from shopstream.sources.landing import is_streamed, read_landed
+from shopstream.sources.landing import DELIVERY_FORMAT, delivered_years, is_streamed, read_landed
 from shopstream.sources.logs import describe_log_files
 
 _HOURLY_TRAFFIC = """
@@ -32,6 +34,13 @@ GROUP BY year, month, day, hour
 """
 
 
+class Crawl(NamedTuple):
+    """The tables that a crawl made or brought up to date, and the folders that it could not place."""
+
+    tables: list[str]
+    misfits: list[str]
+
+
 def audit_logs(spark: SparkSession, source: Source, logs: str) -> DataFrame:
     """One line per `views` or `reviews` log file: its events, its damaged lines, and whether it is a copy."""
     return mark_copied_files(describe_log_files(read_dataset(spark, logs, LOG_FILES), EVENT_FIELDS[source]))
@@ -48,11 +57,26 @@ def land_events(spark: SparkSession, source: Source, events: str, landed: str) -
 def register_landed(spark: SparkSession, source: Source, landed: str, table: str) -> None:
     """Make the hourly folders an external table if they are none yet, and show it the new hours."""
     FileSystem(spark, landed).make_folder(landed)
-    if not spark.catalog.tableExists(table):
-        # Declared right on a stream's files, the table would lose its schema and its partitions.
-        register_table(spark, table, f"{landed}/_declared", with_hour_columns(EVENTS[source]), "json", HOUR_COLUMNS)
-        relocate_table(spark, table, landed)
+    _declare(spark, source, landed, table)
     spark.catalog.recoverPartitions(table)
+    for year_folder in delivered_years(spark, landed, source):
+        _add_delivered_hours(spark, landed, year_folder, table)
+
+
+def crawl_deliveries(spark: SparkSession, root: str, database: str | None = None) -> Crawl:
+    """Make each yearly folder of a delivery service, such as `views_2020`, an external table of that name.
+
+    Its hours become the partitions `year`, `month`, `day` and `hour`, and no file is touched. A further run adds
+    new hours and years. Returns the tables, and the folders that do not fit the layout and are left out.
+    """
+    tables, misfits = [], set(FileSystem(spark, root).folders_like(f"{root}/[^_.]*"))
+    for source in EVENTS:
+        for year_folder in delivered_years(spark, root, source):
+            tables.append(f"{database}.{year_folder}" if database else year_folder)
+            _declare(spark, source, f"{root}/{year_folder}", tables[-1])
+            misfits.remove(year_folder)
+            misfits.update(_add_delivered_hours(spark, root, year_folder, tables[-1]))
+    return Crawl(tables, sorted(misfits))
 
 
 def count_hourly_views(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
@@ -66,12 +90,55 @@ def archive_landed(
     """Compact the many small JSON files of landed events into Parquet, one folder per day of arrival.
 
     Every job can read the archive in place of the JSON, and then scans only the columns it needs. With
-    `since`, the run begins at that day. Archived days are replaced and all others stay. Returns for each
-    whether it equals the JSON, which is kept for a retention policy to expire.
+    `since`, the run begins at that day. Returns for each day whether the archive equals the JSON, which is
+    kept for a retention policy to expire. An archived day is replaced only by JSON that still has all of
+    its rows, so one that has begun to expire stays as it is.
     """
-    days = read_landed(spark, landed, source).withColumn("arrival_date", F.make_date("year", "month", "day"))
+    days = read_landed(spark, landed, source).withColumn("arrival_date", utc_date(folder_hour()))
     is_due = F.lit(True) if since is None else F.col("arrival_date") >= utc_date(F.lit(since))
     due = days.drop(*HOUR_COLUMNS).where(is_due)
-    writer = partitioned_writer(due, ["arrival_date"]).option("partitionOverwriteMode", "dynamic")
+
+    def archived() -> DataFrame:
+        return spark.read.schema(due.schema).parquet(archive).where(is_due)
+
+    whole = due
+    if FileSystem(spark, archive).exists(archive):
+        expiring = [day for (day,) in groups_with_more(archived(), due, ["arrival_date"]).collect()]
+        whole = due.where(~F.col("arrival_date").isin(expiring))
+    writer = partitioned_writer(whole, ["arrival_date"]).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(archive, compression="zstd")
-    return reconcile(due, spark.read.schema(due.schema).parquet(archive).where(is_due), ["arrival_date"])
+    return reconcile(due, archived(), ["arrival_date"])
+
+
+def _declare(spark: SparkSession, source: Source, folder: str, table: str) -> None:
+    """Create an external table of hourly partitions, of which it has none yet, unless it exists."""
+    if not spark.catalog.tableExists(table):
+        # Declared right on a stream's files, the table would lose its schema and its partitions.
+        register_table(spark, table, scratch_folder(spark), with_hour_columns(EVENTS[source]), "json", HOUR_COLUMNS)
+        relocate_table(spark, table, folder)
+
+
+def _add_delivered_hours(spark: SparkSession, root: str, year_folder: str, table: str) -> list[str]:
+    """Make each hour below a folder like `views_2020` a partition, and return the folders there that are no hour."""
+    files = FileSystem(spark, root)
+    root, folders, misfits = files.qualified(root), [year_folder], []
+    for depth in range(2, len(HOUR_COLUMNS) + 1):
+        below = [f"{folder}/{name}" for folder in folders for name in files.folders_like(f"{root}/{folder}/*")]
+        folders = [folder for folder in below if _is_calendar_folder(folder, depth)]
+        misfits += set(below).difference(folders)
+    misfits += [f"{folder}/{name}" for folder in folders for name in files.folders_like(f"{root}/{folder}/*")]
+    add_partitions(spark, table, HOUR_COLUMNS, {_numbers_in(folder): f"{root}/{folder}" for folder in folders})
+    return misfits
+
+
+def _is_calendar_folder(folder: str, depth: int) -> bool:
+    """Whether a folder that lies `depth` levels below the root names a real month, day or hour in full digits."""
+    pattern, text = "/".join(DELIVERY_FORMAT.split("/")[:depth]), folder.partition("_")[2]
+    try:
+        return datetime.strptime(text, pattern).strftime(pattern) == text
+    except ValueError:
+        return False
+
+
+def _numbers_in(folder: str) -> tuple[int, ...]:
+    return tuple(map(int, folder.partition("_")[2].split("/")))

@@ -1,11 +1,14 @@
 """The first steps of nearly every job: keep the usable events and drop those of blocked ips."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import clock
 from shopstream.functions.fields import is_item_number
 from shopstream.operators.joins import lookup_join
+from shopstream.scratch import materialize
 
 
 def with_ip(events: DataFrame) -> DataFrame:
@@ -35,13 +38,29 @@ def on_time(events: DataFrame) -> DataFrame:
     return with_time(events).where(clock.is_on_time("event_time"))
 
 
+def whole_hours(events: DataFrame, run_time: datetime, since: datetime | None, last_run: datetime | None) -> DataFrame:
+    """Like `with_time`, but only the hours of event time from `since` on that were over at `run_time`.
+
+    With `last_run`, only those of them that have ended or gained an event since, each with all its events.
+    """
+    hour = clock.utc_hour("event_time")
+    due = with_time(events).where(hour < clock.utc_hour(F.lit(run_time)))
+    if since is not None:
+        due = due.where(hour >= clock.utc_hour(F.lit(since)))
+    if last_run is None:
+        return due
+    news = due.where((F.col("arrived_at") > last_run) | (hour >= clock.utc_hour(F.lit(last_run))))
+    changed = materialize(news.select(hour.alias("event_hour")).distinct())
+    return lookup_join(due.withColumn("event_hour", hour), changed, "event_hour", "left_semi").drop("event_hour")
+
+
 def clean(events: DataFrame, blocked: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The events that name an ip which is not blocked. For `like`, see `lookup_join`."""
     return lookup_join(with_ip(events), blocked.select("ip"), "ip", "left_anti", like).select(*events.columns)
 
 
-def where_ip_not_in(events: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The rows of SQL's `ip NOT IN (SELECT ip FROM blocked)`.
+def where_ip_not_in(events: DataFrame, blocked: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The rows of SQL's `ip NOT IN (SELECT ip FROM blocked)`. For `like`, see `lookup_join`.
 
     They differ from `clean` in two cases: an empty set keeps events without an ip, and a set that holds
     a null keeps nothing. Spark would broadcast the set for that SQL however large it is.
@@ -49,7 +68,7 @@ def where_ip_not_in(events: DataFrame, blocked: DataFrame) -> DataFrame:
     size, named = blocked.agg(F.count("*"), F.count("ip")).first()
     if size == 0:
         return events
-    return clean(events, blocked) if named == size else events.where(F.lit(False))
+    return clean(events, blocked, like) if named == size else events.where(F.lit(False))
 
 
 def mark_blocked(rows: DataFrame, blocked: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -154,17 +154,27 @@ def reconcile(original: DataFrame, copy: DataFrame, keys: Sequence[str]) -> Data
 
     A sum of row hashes does not depend on order, so only one count and one sum per group are shuffled.
     """
-    # Hashing skips nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*original.columns, *map(F.isnull, original.columns)).cast("decimal(28,0)")
-    both = original.withColumn("sign", F.lit(1)).unionByName(copy.withColumn("sign", F.lit(-1)))
-    sign = F.col("sign")
+    sign, both = F.col("sign"), _signed_hashes(original, copy)
     return both.groupBy(*keys).agg(
         F.count_if(sign > 0).alias("original_rows"),
         F.count_if(sign < 0).alias("copied_rows"),
-        (F.sum(row_hash * sign) == 0).alias("is_identical"),
+        (F.sum(F.col("row_hash").cast("decimal(28,0)") * sign) == 0).alias("is_identical"),
     )
 
 
+def groups_with_more(copy: DataFrame, original: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups of `keys` in which the copy holds some row more often than the original still does."""
+    balances = _signed_hashes(original, copy).groupBy(*keys, "row_hash").agg(F.sum("sign").alias("balance"))
+    return balances.where(F.col("balance") < 0).select(*keys).distinct()
+
+
+def _signed_hashes(original: DataFrame, copy: DataFrame) -> DataFrame:
+    # Hashing skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*original.columns, *map(F.isnull, original.columns))
+    both = original.withColumn("sign", F.lit(1)).unionByName(copy.withColumn("sign", F.lit(-1)))
+    return both.withColumn("row_hash", row_hash)
+
+
 def filter_balance(events: DataFrame, kept: DataFrame, blocked: DataFrame) -> DataFrame:
     """Per source and arrival date, the rows read, those dropped and why, and those found in the output.
 

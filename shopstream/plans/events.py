@@ -1,18 +1,19 @@
 """Events on their way in and out: landing, decoding, typing, quality reports and exports."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.clock import hour_label
+from shopstream.filesystem import FileSystem
+from shopstream.functions.clock import event_time, folder_hour, hour_label, utc_date
 from shopstream.jobs import curation, exports, landing
 from shopstream.operators import quality
-from shopstream.operators.events import tagged
+from shopstream.operators.events import mark_blocked, tagged
 from shopstream.plans import sql_parts as sql
 from shopstream.plans.workspace import Workspace
 from shopstream.schemas import EVENT_FIELDS, TEXT_FILES, VIEW_FIELDS, VIEWS
-from shopstream.sinks.files import read_hourly_csv
+from shopstream.sinks.files import read_hourly_csv, read_quoted_csv, with_hour_columns
 from shopstream.sources.datasets import read_dataset
 from shopstream.sources.landing import read_landed
 from shopstream.sources.logs import body_lines
@@ -96,6 +97,59 @@ FROM views WHERE strftime(arrival, '%Y-%m') = '2020-12' GROUP BY ALL
 """
 
 
+def _published(spark: SparkSession, work: Workspace, runs: int, without_csv: bool = False) -> str:
+    """Publish the views and reviews under a delivery service's paths, and return their root."""
+    views, reviews, root = work.location("item_views"), work.location("item_reviews"), work.path("deliveries")
+    for run_time in arrival_cuts(tagged(work.views, work.reviews), runs):
+        exports.publish_deliveries(spark, views, reviews, root, run_time, without_csv)
+    return root
+
+
+def crawl_delivery_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog a delivery service's yearly folders in place, and count their records by arrival hour and event date."""
+    work = Workspace(spark, data_dir)
+    tables, _ = landing.crawl_deliveries(spark, _published(spark, work, runs=1, without_csv=True), work.database)
+    named = (spark.table(table).withColumn("table_name", F.lit(table.rpartition(".")[2])) for table in tables)
+    none = spark.createDataFrame([], with_hour_columns(VIEWS).add("table_name", "string")).limit(0)
+    records = reduce(DataFrame.union, (table.select(*none.columns) for table in named), none)
+    keys = "table_name", folder_hour().alias("arrival_hour"), utc_date(event_time()).alias("event_date")
+    is_clean = F.isnotnull("ip") & ~F.col("is_blocked")
+    counts = F.count("*").alias("row_count"), F.count_if(is_clean).alias("clean_count")
+    return mark_blocked(records, work.blocked).groupBy(*keys).agg(*counts)
+
+
+CRAWL_DELIVERY_FOLDERS_SQL = f"""
+WITH {sql.BOTH_SOURCES}
+SELECT source || strftime(arrival, '_%Y') AS table_name, date_trunc('hour', arrival) AS arrival_hour, event_date,
+       count(*) AS row_count, count(*) FILTER ({sql.IS_CLEAN}) AS clean_count
+FROM sources GROUP BY 1, 2, 3
+"""
+
+
+def publish_delivery_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish events and hourly CSV files under their consumers' paths in two runs, and list what lies there."""
+    root = _published(spark, Workspace(spark, data_dir), runs=2)
+    files, schema = FileSystem(spark, root), VIEWS[: len(VIEW_FIELDS)]
+    landed, exported = ([f"{root}/{name}" for name in files.folders_like(f"{root}/{top}")] for top in ("*s_*", "????"))
+    file_path = F.col("_metadata.file_path")
+    in_folders = spark.read.schema(schema).json(landed, recursiveFileLookup=True)
+    in_files = read_quoted_csv(spark, [f"{year}/*/*" for year in exported], schema)
+    records = in_files.select(F.substring_index(file_path, "/", -4).alias("path"), "ip").union(
+        in_folders.select(F.substring_index(F.substring_index(file_path, "/", -5), "/", 4), "ip")
+    )
+    named_ips = F.count_distinct(F.nullif("ip", F.lit("")))
+    return records.groupBy("path").agg(F.count("*").alias("record_count"), named_ips.alias("ip_count"))
+
+
+PUBLISH_DELIVERY_PATHS_SQL = f"""
+WITH {sql.BOTH_SOURCES}, records AS (
+    SELECT source || strftime(arrival, '_%Y/%m/%d/%H') AS path, ip FROM sources
+    UNION ALL SELECT strftime(event_time, '%Y/%m/%d/%H.csv'), ip FROM views
+    WHERE event_time < (SELECT date_trunc('hour', max(arrival)) FROM sources))
+SELECT path, count(*) AS record_count, count(DISTINCT nullif(ip, '')) AS ip_count FROM records GROUP BY path
+"""
+
+
 def archive_landed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the view logs, compact their JSON into daily Parquet, and check each day against its source."""
     work = Workspace(spark, data_dir)

@@ -25,7 +25,7 @@ class Workspace(Shop):
 
     def table(self, name: str) -> str:
         """A catalog name that no other run uses."""
-        return f"{self._database}.{name}"
+        return f"{self.database}.{name}"
 
     def cataloged(self, table: str) -> str:
         """Declare one of the shop's tables in the catalog and return its name there."""
@@ -43,7 +43,8 @@ class Workspace(Shop):
         return Blocklist(self._spark, self.blocklist).read().select("ip", (F.col("rule") != IMPORTED).alias("is_new"))
 
     @cached_property
-    def _database(self) -> str:
+    def database(self) -> str:
+        """The name of the run's own database."""
         name = self._root.rpartition("/")[2]
         arguments = {"name": name, "path": self.path("catalog")}
         self._spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", args=arguments)

@@ -1,6 +1,6 @@
 """External tables, through which SQL users reach the files that jobs write."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +26,19 @@ def relocate_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args=arguments)
 
 
+def add_partitions(
+    spark: SparkSession, name: str, columns: Sequence[str], folders: Mapping[tuple[int, ...], str]
+) -> None:
+    """Show an external table the folders that hold these values of its partition `columns`, unless it knows them."""
+    clauses = []
+    for values, folder in folders.items():
+        spec = ", ".join(f"{column} = {value:d}" for column, value in zip(columns, values, strict=True))
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        clauses.append(f"PARTITION ({spec}) LOCATION '{location}'")
+    if clauses:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", args={"name": name})
+
+
 def replace_table(rows: DataFrame, name: str, path: str) -> None:
     """Write `rows` as the external Parquet table `name`, in place of what it held."""
     location = FileSystem(rows.sparkSession, path).qualified(path)

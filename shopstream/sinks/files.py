@@ -49,16 +49,26 @@ def write_json(writer: DataFrameWriter, path: str, mode: str) -> None:
     writer.options(**JSON_OPTIONS).mode(mode).json(path)
 
 
+def write_quoted_csv(writer: DataFrameWriter, path: str, mode: str) -> None:
+    """Write CSV without a header, in which commas, quotes, spaces and line breaks survive."""
+    writer.options(**_QUOTED_CSV).mode(mode).csv(path)
+
+
+def read_quoted_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """What `write_quoted_csv` wrote. Empty text comes back as null."""
+    return spark.read.schema(schema).options(**_QUOTED_CSV).csv(paths)
+
+
 def write_hourly_csv(rows: DataFrame, path: str) -> None:
     """Replace the hours for which `rows` has data with CSV without a header; keep all other hours."""
     writer = partitioned_writer(rows, HOUR_COLUMNS).option("partitionOverwriteMode", "dynamic")
-    writer.options(**_QUOTED_CSV).mode("overwrite").csv(path)
+    write_quoted_csv(writer, path, "overwrite")
 
 
 def read_hourly_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """What `write_hourly_csv` wrote, with its hour columns. Empty text comes back as null."""
     schema = StructType([StructField(name, StringType()) for name in fields])
-    return spark.read.schema(with_hour_columns(schema)).options(**_QUOTED_CSV).csv(path)
+    return read_quoted_csv(spark, path, with_hour_columns(schema))
 
 
 def write_event_logs(events: DataFrame, fields: Sequence[str], path: str) -> None:

@@ -6,13 +6,16 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shopstream.filesystem import FileSystem
+from shopstream.functions.clock import HOUR_COLUMNS
+from shopstream.schemas import EVENTS
 from shopstream.sinks.versioned import read_current
+from shopstream.sources.landing import load_landed, with_folder_arrival
 
 LOCATION_FORMS = """\
 The location of an input takes one of these forms:
   NAME, DATABASE.NAME   a table or view of the catalog
   PATH, parquet:PATH    Parquet files; a bare path must contain a slash
-  json:PATH             JSON lines; the path may be a glob
+  json:PATH             JSON lines, such as landed events in either layout; the path may be a glob
   text:PATH             whole text files, such as logs, one row each
   versioned:PATH        a table that this library keeps, such as the blocklist
 """
@@ -33,7 +36,7 @@ def read_partitioned(spark: SparkSession, location: str, schema: StructType) ->
     form, path = _split(location)
     if form == "versioned":
         return read_current(spark, path)
-    return _load(spark.read, form, path, schema)
+    return _load(spark, spark.read, form, path, schema)
 
 
 def stream_dataset(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -47,7 +50,7 @@ def stream_dataset(spark: SparkSession, location: str, schema: StructType) -> Da
     reader = spark.readStream
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, form, path, schema).select(*schema.names)
+    return _load(spark, reader, form, path, schema).select(*schema.names)
 
 
 def _split(location: str) -> tuple[str, str]:
@@ -57,13 +60,19 @@ def _split(location: str) -> tuple[str, str]:
     return ("parquet" if "/" in location else "catalog"), location
 
 
-def _load(reader: DataFrameReader | DataStreamReader, form: str, path: str, schema: StructType) -> DataFrame:
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, form: str, path: str, schema: StructType
+) -> DataFrame:
     if form == "catalog":
-        return reader.table(path)
+        table = reader.table(path)
+        return with_folder_arrival(table) if {"arrived_at", *HOUR_COLUMNS} <= set(table.columns) else table
     if form == "text":
         return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("value").alias("file_text"),
         )
+    for source, event_schema in EVENTS.items():
+        if form == "json" and schema == event_schema:
+            return load_landed(spark, reader.schema(schema), path, source)
     return reader.schema(schema).format(form).load(path)

@@ -1,28 +1,62 @@
 """Landed events: JSON lines in one folder per UTC hour of arrival.
 
-Jobs write `<root>/year=2020/month=12/day=21/hour=0`. Archives that a delivery service filed as
-`<root>/views_2020/12/21/00` can be read too.
+Jobs write `<root>/year=2020/month=12/day=21/hour=0`. A delivery service files records without `arrived_at` as
+`<root>/views_2020/12/21/00`. Every job reads either layout; give each a root of its own.
 """
 
+import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shopstream.filesystem import FileSystem
-from shopstream.functions.clock import HOUR_COLUMNS
+from shopstream.functions.clock import HOUR_COLUMNS, folder_hour
 from shopstream.schemas import EVENTS, Source
 from shopstream.sinks.files import with_hour_columns
 
+# The folders of a delivered hour, below the prefix that names the source.
+DELIVERY_FORMAT = "%Y/%m/%d/%H"
+_YEAR_GLOB = "[0-9]" * 4
+_DELIVERY_GLOB = _YEAR_GLOB + "/[0-9][0-9]" * 3
+
 
 def is_streamed(spark: SparkSession, root: str) -> bool:
     """Whether a stream lands under `root`. Its log of committed files then decides what Spark reads there."""
     return FileSystem(spark, root).exists(f"{root}/_spark_metadata")
 
 
+def delivered_years(spark: SparkSession, root: str, source: Source) -> list[str]:
+    """The names of a delivery service's top folders under `root`, such as `views_2020`."""
+    return FileSystem(spark, root).folders_like(f"{root}/{source}_{_YEAR_GLOB}")
+
+
 def read_landed(spark: SparkSession, root: str, source: Source) -> DataFrame:
     """All landed `views` or `reviews`, with the hour columns of their folder."""
-    return spark.read.schema(with_hour_columns(EVENTS[source])).json(root)
+    return load_landed(spark, spark.read.schema(with_hour_columns(EVENTS[source])), root, source)
+
+
+def load_landed(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, source: Source
+) -> DataFrame:
+    """Open JSON events as a table or a stream. `path` is a root, or a folder or glob within one."""
+    if re.search(rf"(^|/){source}_([0-9]{{4}}|\*)(/[^/=]*)*$", path):
+        return _delivered(reader.json(path, recursiveFileLookup=True))
+    if not delivered_years(spark, path, source):
+        return reader.json(path)
+    if FileSystem(spark, path).folders_like(f"{path}/year=*"):
+        raise ValueError(f"{path} holds events in two layouts")
+    return _delivered(reader.json(f"{path}/{source}_{_DELIVERY_GLOB}")).where(F.isnotnull(folder_hour()))
+
+
+def with_folder_arrival(events: DataFrame) -> DataFrame:
+    """Give records that lack `arrived_at` the last instant of their folder's hour, by which they had arrived.
+
+    An hour is thus taken up only once it is over, and no event seems to arrive before it happened.
+    """
+    hour_end = folder_hour() + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")
+    return events.withColumn("arrived_at", F.coalesce("arrived_at", hour_end))
 
 
 def read_landed_month(spark: SparkSession, root: str, source: Source, year: int, month: int) -> DataFrame:
@@ -31,7 +65,7 @@ def read_landed_month(spark: SparkSession, root: str, source: Source, year: int,
     layouts = (f"{root}/year={year}/month={month}", f"{root}/{source}_{year:04d}/{month:02d}")
     folders = list(filter(FileSystem(spark, root).exists, layouts))
     if folders and not is_streamed(spark, root):
-        return spark.read.schema(schema).json(folders, recursiveFileLookup=True)
+        return _delivered(spark.read.schema(schema).json(folders, recursiveFileLookup=True)).select(*schema.names)
     in_month = (F.col("year") == year) & (F.col("month") == month)
     return read_landed(spark, root, source).where(in_month).select(*schema.names)
 
@@ -45,9 +79,17 @@ def arrived_between(events: DataFrame, after: datetime | None, until: datetime |
     if set(HOUR_COLUMNS) <= set(events.columns):
         folder = F.expr("((bigint(year) * 100 + month) * 100 + day) * 100 + hour")
         first, last = (_hour_number(instant) if instant else folder for instant in (after, until))
-        events = events.where(folder.between(first, last))
+        events = events.where(folder.between(first, last) | F.isnull(folder))
     return events
 
 
+def _delivered(records: DataFrame) -> DataFrame:
+    """Add the hour columns from the end of each file's path. Filters on them choose files, not rows."""
+    folders = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
+    digits = (F.substring(folders, -from_end, width) for from_end, width in ((13, 4), (8, 2), (5, 2), (2, 2)))
+    hours = {name: text.try_cast("int") for name, text in zip(HOUR_COLUMNS, digits, strict=True)}
+    return with_folder_arrival(records.withColumns(hours))
+
+
 def _hour_number(instant: datetime) -> int:
     return int(instant.astimezone(UTC).strftime("%Y%m%d%H"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from shopstream.jobs import curation, exports, fraud, from_logs, landing, statistics
+from shopstream.operators.blocking import harmless_ips
 from shopstream.operators.detection import RULES, suspicious_ips
 from shopstream.operators.events import where_ip_not_in
 from shopstream.operators.quality import reconcile
@@ -19,6 +20,7 @@ from shopstream.sinks.versioned import PartitionedTable, open_table, read_curren
 from shopstream.sources.datasets import read_dataset
 from shopstream.sources.landing import read_landed_month
 from shopstream.sources.shop import Shop
+from shopstream.streaming.fraud import block_live, grow_blocklist
 from shopstream.streaming.ingest import ingest_logs
 from tests.compare import assert_same_table, run_sql
 from tests.failures import Stopped, stop_at
@@ -174,6 +176,48 @@ def test_archiving_replaces_only_its_days_and_feeds_other_jobs(spark, tmp_path,
     assert rows_of(read_dataset(spark, place("archive"), VIEWS)) == in_order(early + late)
 
 
+@pytest.mark.parametrize("latecomers", [0, 2])
+def test_a_day_that_has_begun_to_expire_keeps_its_archive(spark, tmp_path, place, latecomers):
+    expired, remaining, late = [view("a", 0), view("b", 0)], [view("c", HOUR)], [view("d", HOUR)] * latecomers
+    for name, views in {"whole": expired + remaining, "later": [*remaining, *late, view("e", DAY)]}.items():
+        landing.land_events(spark, "views", deliver(tmp_path / f"{name}_views", views, VIEWS), place(name))
+        report = rows_of(landing.archive_landed(spark, "views", place(name), place("archive")))
+    assert report == [(at(0).date(), 1 + latecomers, 3, False), (at(DAY).date(), 1, 1, True)]
+    assert rows_of(read_dataset(spark, place("archive"), VIEWS)) == [*expired, *remaining, view("e", DAY)]
+
+
+def test_an_ip_that_bursts_across_the_end_of_an_hour_is_not_harmless(spark):
+    paces = {"straddling": [HOUR - 0.1] * 5 + [HOUR + 0.1] * 5, "slow": range(0, 600, 100), "calm": [0] * 5}
+    views = frame(spark, [view(ip, second) for ip, seconds in paces.items() for second in seconds], VIEWS)
+    blocked = frame(spark, [(ip,) for ip in (*paces, "absent")], IPS)
+    assert rows_of(harmless_ips(blocked, views)) == [("absent",), ("calm",)]
+
+
+def test_the_filter_sees_every_writers_change_through_the_catalog_name(spark, configure, tmp_path, place):
+    configure("spark.sql.shuffle.partitions", "2")
+    stored, store, nobody = place("blocklist"), place("store"), deliver(tmp_path / "nobody", [], IPS)
+    bots = {name: deliver(tmp_path / name, [view(name)] * 6, VIEWS) for name in ("chained", "grown", "live", "purged")}
+    visitors = deliver(tmp_path / "visitors", [view(name) for name in bots], VIEWS)
+    reviews = deliver(tmp_path / "reviews", [], REVIEWS)
+
+    def passing():
+        fraud.filter_events(spark, "views", visitors, "current_ips", place("filtered"))
+        return [row[3] for row in rows_of(read_dataset(spark, f"json:{place('filtered')}", VIEWS))]
+
+    fraud.import_blocklist(spark, nobody, stored, table="current_ips")
+    fraud.detect_and_filter(spark, bots["chained"], reviews, stored, place("kept_views"), place("kept_reviews"))
+    assert passing() == ["grown", "live", "purged"]
+    grow_blocklist(spark, bots["grown"], stored, place("growing"))
+    assert passing() == ["live", "purged"]
+    block_live(spark, bots["live"], stored, place("passed"), place("blocking"))
+    assert passing() == ["purged"]
+    fraud.publish_clean_views(spark, bots["purged"], nobody, store)
+    fraud.purge_views(spark, store, stored)
+    assert passing() == []
+    fraud.release_ips(spark, bots["live"], visitors, store, stored)
+    assert passing() == ["live"]
+
+
 def test_reconciling_notices_lost_changed_and_shifted_values(spark):
     columns = "kind string, first string, second string"
     original = [("same", "a", None), ("same", "b", "c"), ("changed", "a", "b"), ("shifted", "a", None)]
@@ -255,14 +299,14 @@ def test_exporting_an_hour_again_replaces_only_that_hour(spark, tmp_path, place)
     }
 
 
-def test_an_hourly_export_leaves_old_arrivals_unread(spark, tmp_path, place):
-    views = [view("early", DAY, arrived=DAY - 60), view("before the export", DAY - 60)]
-    landing.land_events(spark, "views", deliver(tmp_path / "views", views, VIEWS), place("landed"))
-    spoil(tmp_path / "landed/year=2020/month=12/day=30/hour=9")
-    times = {"run_time": at(DAY + HOUR), "since": at(DAY), "arrived_after": at(DAY - HOUR)}
-    exports.export_hourly_views(spark, f"json:{place('landed')}", place("out"), **times)
-    assert {str(name.parent): text.decode() for name, text in data_files(tmp_path / "out").items()} == {
-        "year=2020/month=12/day=31/hour=0": f"1,{epoch(DAY)},mobile,early\n"
+def test_an_hourly_export_rewrites_only_changed_hours_and_each_of_them_whole(spark, tmp_path, place):
+    old = [view("old", 0), view("unchanged", HOUR), view("fast clock", DAY, arrived=0)]
+    views = deliver(tmp_path / "views", [*old, view("late", 1, arrived=DAY + 60)], VIEWS)
+    exports.export_hourly_views(spark, views, place("out"), at(DAY + HOUR), arrived_after=at(DAY))
+    files = data_files(tmp_path / "out")
+    assert {str(name.parent): sorted(text.decode().splitlines()) for name, text in files.items()} == {
+        "year=2020/month=12/day=30/hour=0": [f"1,{epoch(0)},mobile,old", f"1,{epoch(1)},mobile,late"],
+        "year=2020/month=12/day=31/hour=0": [f"1,{epoch(DAY)},mobile,fast clock"],
     }
 
 
