@@ -37,13 +37,12 @@ def track_category_views(
         if batch.is_in(table.latest().progress):
             return
         lookups = read_dataset(spark, blocked, IPS), read_dataset(spark, items, ITEMS)
-        known = catalog_views(batch.rows, *lookups, "category")
+        known = catalog_views(batch.rows, *lookups, "category").withColumn("hour_start", utc_hour("event_time"))
         gains = known.groupBy(*table.keys).agg(F.count("*").alias("view_count"))
         table.upsert(added_to(table, gains), progress=batch.progress)
 
-    timely = on_time(stream_dataset(spark, views, VIEWS))
-    hourly = timely.select("ip", "item_id", "device_type", utc_hour("event_time").alias("hour_start"))
-    return for_each_batch(hourly, handle, checkpoint, every, cache=False)
+    timely = on_time(stream_dataset(spark, views, VIEWS)).select("ip", "item_id", "device_type", "event_time")
+    return for_each_batch(timely, handle, checkpoint, every, cache=False)
 
 
 def track_top_items(

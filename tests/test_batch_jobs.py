@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from shopstream.jobs import curation, exports, fraud, from_logs, landing, statistics
+from shopstream.operators import joins
 from shopstream.operators.blocking import harmless_ips
 from shopstream.operators.detection import RULES, suspicious_ips
 from shopstream.operators.events import where_ip_not_in
@@ -24,6 +25,7 @@ from shopstream.streaming.fraud import block_live, grow_blocklist
 from shopstream.streaming.ingest import ingest_logs
 from tests.compare import assert_same_table, run_sql
 from tests.failures import Stopped, stop_at
+from tests.shapes import rows_per_task
 from tests.tables import DAY, HOUR, at, deliver, epoch, frame, in_order, review, rows_of, view
 
 
@@ -163,6 +165,24 @@ def test_a_release_restores_each_view_once_even_after_a_stop(spark, tmp_path, pl
     assert store.latest() == version
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_purge_and_a_release_spread_a_hot_ip_that_lies_in_one_file(spark, configure, monkeypatch, tmp_path, place):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    largest_tasks, join = [], joins.salted_join
+
+    def watched(*arguments):
+        largest_tasks.append(max(rows_per_task(joined := join(*arguments)), default=0))
+        return joined
+
+    views = deliver(tmp_path / "views", [view("bot", tenth / 10) for tenth in range(6_000)], VIEWS)
+    fraud.publish_clean_views(spark, views, deliver(tmp_path / "nobody", [], IPS), place("store"))
+    monkeypatch.setattr(joins, "salted_join", watched)
+    assert rows_of(fraud.purge_views(spark, place("store"), place("blocklist"))) == [(at(0), 6_000, 6_000, 0)]
+    released = fraud.release_ips(spark, views, views, place("store"), place("blocklist"))
+    assert rows_of(released) == [(at(0), 6_000, 6_000)]
+    assert 0 < max(largest_tasks) < 6_000 / 3
+
+
 def test_archiving_replaces_only_its_days_and_feeds_other_jobs(spark, tmp_path, place):
     early, late = [view("a", 0), view(None, HOUR), view("a", DAY)], [view("b", DAY + HOUR)]
     landing.land_events(spark, "views", deliver(tmp_path / "early", early, VIEWS), place("landed"))
