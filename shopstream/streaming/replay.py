@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
+from shopstream.sources.datasets import FILES_PER_BATCH_SETTING
 from shopstream.sources.landing import arrived_between
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -34,7 +35,13 @@ def replay(archives: Mapping[str, DataFrame], drain: Callable[[], object], deliv
 
 
 def _deliver(events: DataFrame, inbox: str) -> None:
-    """Add files that each hold their own stretch of arrivals, dated in the order in which a stream must take them."""
+    """Add files to an inbox, from which a stream takes all at once or, if it is limited, the oldest first.
+
+    In that case each file holds its own stretch of arrivals, and they are dated in that order.
+    """
+    if not events.sparkSession.conf.get(FILES_PER_BATCH_SETTING, None):
+        events.write.mode("append").parquet(inbox)
+        return
     files = FileSystem(events.sparkSession, inbox)
 
     def modified() -> dict[str, int]:
