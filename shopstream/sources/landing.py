@@ -20,6 +20,8 @@ from shopstream.sinks.files import with_hour_columns
 DELIVERY_FORMAT = "%Y/%m/%d/%H"
 _YEAR_GLOB = "[0-9]" * 4
 _DELIVERY_GLOB = _YEAR_GLOB + "/[0-9][0-9]" * 3
+_DIGITS_OR_GLOB = r"[0-9*?,{}\[\]-]+"
+_WITHIN_DELIVERIES = rf"{_DIGITS_OR_GLOB}((/{_DIGITS_OR_GLOB}){{0,3}}/?|(/{_DIGITS_OR_GLOB}){{3}}/[^/]+)"
 
 
 def is_streamed(spark: SparkSession, root: str) -> bool:
@@ -41,12 +43,13 @@ def load_landed(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, source: Source
 ) -> DataFrame:
     """Open JSON events as a table or a stream. `path` is a root, or a folder or glob within one."""
-    if re.search(rf"(^|/){source}_([0-9]{{4}}|\*)(/[^/=]*)*$", path):
+    has_own_layout, years = FileSystem(spark, path).folders_like(f"{path}/year=*"), delivered_years(spark, path, source)
+    if has_own_layout and years:
+        raise ValueError(f"{path} holds events in two layouts")
+    if not has_own_layout and re.search(rf"(^|/){source}_{_WITHIN_DELIVERIES}$", path):
         return _delivered(reader.json(path, recursiveFileLookup=True))
-    if not delivered_years(spark, path, source):
+    if not years:
         return reader.json(path)
-    if FileSystem(spark, path).folders_like(f"{path}/year=*"):
-        raise ValueError(f"{path} holds events in two layouts")
     return _delivered(reader.json(f"{path}/{source}_{_DELIVERY_GLOB}")).where(F.isnotnull(folder_hour()))
 
 

@@ -107,7 +107,8 @@ def test_publishing_replaces_only_changed_hours_and_survives_a_stop(spark, tmp_p
 
     files = sorted(root.glob("views_2020/12/*/*/part-*"))
     assert [file.parent.name for file in files] == ["00", "01", "03", "04"]
-    assert [json.loads(file.read_text()) for file in files] == [dict(zip(VIEW_FIELDS, row, strict=False)) for row in views]
+    records = [dict(zip(VIEW_FIELDS, row, strict=False)) for row in views]
+    assert [json.loads(file.read_text()) for file in files] == records
     assert len(list(root.glob("reviews_2020/12/30/00/part-*"))) == 1
     assert sorted(file.name for file in root.glob("2020/12/30/*.csv")) == ["00.csv", "01.csv"]
     assert (root / "2020/12/30/01.csv").stat().st_mtime_ns == untouched.st_mtime_ns

@@ -60,7 +60,7 @@ def test_a_campaign_of_near_misses_is_not_paired_up(spark, monkeypatch, choices)
     # Made-up texts: one template, with five gaps that each take one of so many words.
     draw, compared, match = random.Random(choices), [], lookalikes._matches
     template = " ".join(f"fixed{number}" for number in range(12))
-    filled = [f"{template} " + " ".join(f"gap{gap}x{draw.randrange(choices)}" for gap in range(5)) for _ in range(2_000)]
+    filled = [f"{template} " + " ".join(f"gap{n}x{draw.randrange(choices)}" for n in range(5)) for _ in range(2_000)]
     texts, spam = filled[:1_001], dict(enumerate(filled[1_000:]))
 
     def counting(candidates, *tables):
