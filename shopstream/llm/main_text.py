@@ -4,6 +4,9 @@ The paragraphs of an article share a path of tags from the root, and that path h
 for each element that holds such paragraphs. Menus have little, and comments spread theirs over many elements.
 Both ratios are smoothed over related paths, so that headings, lists and quotations share in the paragraphs
 beside them. They are then fused into one value per path, and the paths near the page's best value are content.
+
+Markup helps where a page has it: what it marks as a menu, advert, form or comment is cleaned away like a script,
+and paths outside a declared article count for less.
 """
 
 from collections import defaultdict
@@ -27,6 +30,7 @@ _OUTWARDS, _INWARDS = 0.2, 0.85
 
 _FRAME_TAGS = _REGION_TAGS | {"form"}
 _PUNCTUATION_WEIGHT = 0.25
+_WEIGHT_OUTSIDE_ARTICLE = 0.02
 _MAX_LINK_SHARE = 0.5
 
 
@@ -48,7 +52,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     elements, blocks = read_page(html)
-    blocks = _candidates(elements, blocks)
+    blocks = _without_furniture(elements, blocks)
     path_of = _tag_paths(elements, blocks)
     for block in blocks:
         path_of[block.element].add(block)
@@ -96,6 +100,7 @@ class _Path:
     """What all blocks at the end of one tag path have together. Links do not count as `length`."""
 
     region: _Region
+    weight: float
     is_prose: bool
     length: int = 0
     link_length: int = 0
@@ -115,7 +120,8 @@ class _Path:
         """The weighted geometric mean of the smoothed ratios."""
         if self.is_menu():
             return 0.0
-        return self.region.length ** (1 - _PUNCTUATION_WEIGHT) * (1 + self.region.punctuation) ** _PUNCTUATION_WEIGHT
+        length, punctuation = self.region.length, 1 + self.region.punctuation
+        return self.weight * length ** (1 - _PUNCTUATION_WEIGHT) * punctuation**_PUNCTUATION_WEIGHT
 
 
 @dataclass(slots=True)
@@ -133,18 +139,26 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
     """The path of the root and of each element with text."""
     root, *others = elements
     contents = _contents(elements, blocks)
-    path_of, by_step = {root: _Path(_Region(None), is_prose=False)}, {}
+    declared = _declared_articles(contents)
+    path_of, by_step = {root: _Path(_Region(None), _WEIGHT_OUTSIDE_ARTICLE if declared else 1.0, False)}, {}
     for element in filter(contents.__contains__, others):
         above = path_of[element.parent]
-        step = above, element.step, _shape(element, contents[element])
+        weight = 1.0 if element in declared else above.weight
+        step = above, element.step, weight, _shape(element, contents[element])
         if step not in by_step:
             opens_region = element.tag in _REGION_TAGS and not element.parent.in_article
             is_prose = element.in_article and (element.tag == "p" or element.tag in HEADINGS)
-            by_step[step] = _Path(_Region(above.region) if opens_region else above.region, is_prose)
+            by_step[step] = _Path(_Region(above.region) if opens_region else above.region, weight, is_prose)
         path_of[element] = by_step[step]
     return path_of
 
 
+def _declared_articles(contents: dict[Element, _Content]) -> set[Element]:
+    """The articles that have a title, or else the page's main element."""
+    articles = (element for element in contents if element.in_article and not element.parent.in_article)
+    return {one for one in articles if contents[one].has_title} or {one for one in contents if one.step == "main"}
+
+
 def _shape(element: Element, content: _Content) -> tuple:
     """Tells a list of links from one of words, and regions apart that have no class or all the same one."""
     of_links = content.children > 0 and content.link_length > _MAX_LINK_SHARE * content.length
@@ -166,8 +180,8 @@ def _smooth(paths: list[_Path]) -> None:
         region.take(region.outer, _INWARDS)
 
 
-def _candidates(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that the markup does not rule out, as furniture or as lying outside the declared article."""
+def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside the elements that are marked as surroundings."""
     contents = _contents(elements, blocks)
 
     def frames_page(element: Element) -> bool:
@@ -175,21 +189,11 @@ def _candidates(elements: list[Element], blocks: list[Block]) -> list[Block]:
         content = contents[element]
         return element.tag in _FRAME_TAGS and content.has_title and 2 * content.length > contents[elements[0]].length
 
-    furniture = _with_descendants(elements, [one for one in elements if one.marked_furniture and not frames_page(one)])
-    filled = [element for element in elements if element not in furniture and contents[element].length]
-    articles = [element for element in filled if element.in_article and not element.parent.in_article]
-    titled = [article for article in articles if contents[article].has_title]
-    mains = [element for element in filled if element.step == "main"]
-    allowed = _with_descendants(elements, titled or mains or elements[:1]) - furniture
-    return [block for block in blocks if block.element in allowed]
-
-
-def _with_descendants(elements: list[Element], chosen: list[Element]) -> set[Element]:
-    found = set(chosen)
+    furniture = set()
     for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
+        if element.parent in furniture or (element.marked_furniture and not frames_page(element)):
+            furniture.add(element)
+    return [block for block in blocks if block.element not in furniture]
 
 
 def _contents(elements: list[Element], blocks: list[Block]) -> defaultdict[Element, _Content]:

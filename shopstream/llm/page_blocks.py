@@ -142,6 +142,8 @@ class _Reader(HTMLParser):
         self._after_break = True
 
     def _end_implied(self, tag: str) -> None:
+        if self._stack[-1].hidden and any(self._open_tags[name] for name in _WITHOUT_PROSE):
+            return
         while (current := self._stack[-1].element.tag) == "p" or current in _ENDED_BY.get(tag, ()):
             self.handle_endtag(current)
 

@@ -11,7 +11,7 @@ from shopstream.llm import plans
 from shopstream.llm.main_text import extract_main_text, main_text
 from tests.llm.corpora import CLASHING_NAMES, stored_rows, with_clashes
 
-PARAGRAPHS = [f"Paragraph {n} tells, at some length, what happened; and then it goes on, for a while." for n in range(5)]
+PARAGRAPHS = [f"Paragraph {n} tells, at some length, what happened; then it goes on, for a good while." for n in range(5)]
 STORY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 ARTICLE = "\n\n".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "<li><a href='/x'>Another page that one could go to</a>" * 30 + "</ul>"
@@ -30,8 +30,9 @@ LAYOUTS = {
     "divs": f"<div class=a><h1>Title</h1></div><div class=b><div>{'</div><div>'.join(PARAGRAPHS)}</div></div>{REMARK}",
     "wrapped": f"<div class=a><h1>Title</h1>{''.join(f'<div class=b><p>{text}</div>' for text in PARAGRAPHS)}</div>"
     "<div class=c><p>Buy now, it is cheap.</div>",
-    "form": f"<form><div class='page sidebar-left'><h1>Title</h1>{STORY}<form>Your address, please.</form></div></form>",
-    "numbered": f"<div class=c1>{REMARK}</div><div class=c2><h1>Title</h1>{STORY}</div><div class=c3>{REMARK * 2}</div>",
+    "form": f"<form><div class='page sidebar-left'><h1>Title</h1>{STORY}<form>Your name, please.</form></div></form>",
+    "numbered": f"<div class=c1>{REMARK}</div><div class=c2><h1>Title</h1>{STORY}</div>"
+    f"<div class=c3>{REMARK * 2}</div>",
     "boxes": f"<div class=box><h1>Title</h1>{STORY}</div><div class=box><h3>About</h3>{REMARK}</div>",
     "lead": f"<div><h1>Title</h1><div class=a><p>{PARAGRAPHS[0]}</div><div class=b>Buy now.</div>"
     f"<div class=c>{STORY.partition('</p>')[2]}</div><div class=d>{REMARK}</div></div>",
@@ -45,17 +46,28 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<html><head><title>Site</title><body class='nav'>{LAYOUTS[layout]}") == ARTICLE
 
 
+def marked_article(page: str) -> str:
+    parts = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_corpus):
     found = {row.page_id: (row.text, row.n_chars) for row in plans.page_texts(spark, sample_corpus).collect()}
     for page in stored_rows(sample_corpus, "pages"):
-        parts = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
-        assert found[page["page_id"]] == (text, len(text))
+        assert found[page["page_id"]] == (text := marked_article(page["html"]), len(text))
+
+
+def test_the_ratios_alone_find_the_articles_once_all_telling_markup_is_gone(sample_corpus):
+    pages = [page["html"] for page in stored_rows(sample_corpus, "pages")]
+    plain = (re.sub(r"(</?)(article|nav|footer|div)[^>]*", r"\1div", page).replace("h1>", "p>") for page in pages)
+    exact = sum(main_text(stripped) == marked_article(page) for stripped, page in zip(plain, pages, strict=True))
+    assert exact > 0.95 * len(pages)
 
 
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_short_blocks_share_in_the_paragraphs_beside_them(container):
-    parts = "<h2>Part</h2><ul><li>a<li>b</ul><blockquote><p>q</blockquote><table><tr><td>1<td>2</table><pre>x =\n 1</pre>"
+    parts = "<h2>Part</h2><ul><li>a<li>b</ul><blockquote><p>q</blockquote>"
+    parts += "<table><tr><td>1<td>2</table><pre>x =\n 1</pre>"
     page = f"<{container}><h1>Title</h1>{STORY}{parts}<p><a href=/s>Source</a></p>{LINKS}</{container}>"
     assert main_text(page) == "\n\n".join([ARTICLE, "Part", "a", "b", "q", "1", "2", "x = 1", "Source"])
 
@@ -65,7 +77,7 @@ def test_short_blocks_share_in_the_paragraphs_beside_them(container):
     [
         ("<p> A&amp;B&nbsp;&#233;&lt;b&gt; &amp;lt;\n<b>x</b><i>y<br>z", "A&B é<b> &lt; xy z"),
         ("<p>a<script>'</p><p>no'</script><!-- no --><span hidden>no</span><style>no</style>b</P></div>", "ab"),
-        ("<p>a<div style='display: none'><p>no</div><p>b<button>no</button><![if x]>", "a\n\nb"),
+        ("<p>a<div style='display: none'><p>no</div><p>b<button><div>no</div></button>c<![if x]>", "a\n\nbc"),
         ("<nav>Home</nav><article></article><footer>All rights reserved.</footer>", ""),
         ("<div class=x>Buy now, it is cheap; really, it is.</div><article><h1>Hi</h1><p>Yes</article>", "Hi\n\nYes"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
