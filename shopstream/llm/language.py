@@ -1,13 +1,15 @@
 """Language identification by logistic regression on the TF-IDF of hashed character n-grams."""
 
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+import io
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.filesystem import FileSystem
 from shopstream.llm.ftrl import Ftrl, fit_temperature, softmax
 from shopstream.llm.tasks import as_text, map_slices, quoted, with_computed
 from shopstream.llm.words import raw_texts
@@ -54,6 +56,18 @@ class LanguageModel:
         sums = [np.bincount(rows, weights[features] * values, len(texts)) for weights in self.weights]
         return np.stack(sums, axis=1) / self.temperature
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later crawls can be judged by it."""
+        content = io.BytesIO()
+        np.savez_compressed(content, **asdict(self))
+        FileSystem(spark, path).publish_bytes(path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote."""
+        stored = np.load(io.BytesIO(FileSystem(spark, path).read_bytes(path)))
+        return cls(tuple(stored["languages"].tolist()), stored["idf"], stored["weights"], float(stored["temperature"]))
+
 
 def train_language_model(
     documents: DataFrame, max_examples: int = 12_000, optimizer: Ftrl | None = None
@@ -107,15 +121,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(documents, predict, _PREDICTIONS, as_text(), _has_letter())
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, that are in one of the model's languages with a probability of `min_score`.
+def keep_identified(documents: DataFrame, model: LanguageModel, min_confidence: float = 0.25) -> DataFrame:
+    """The documents, unchanged, that seem to be in one of the model's languages.
 
-    Texts without a letter always go. A model that knows no language has no ground to reject the others.
+    Their score must lie `min_confidence` of the way from a blind guess to certainty, which text in an unknown
+    script does not. Texts without a letter always go. A model that knows no language rejects no others.
     """
+    lettered = documents.where(_has_letter())
     if not model.languages:
-        return documents.where(_has_letter())
-    rows = documents.where(_has_letter()).select(F.struct(*map(quoted, documents.columns)).alias("row"), "text")
-    return identify_languages(rows, model).where(F.col("score") >= min_score).select("row.*")
+        return lettered
+    guess = 1 / len(model.languages)
+    rows = identify_languages(lettered.select(F.struct(*map(quoted, documents.columns)).alias("row"), "text"), model)
+    return rows.where(F.col("score") >= guess + min_confidence * (1 - guess)).select("row.*")
 
 
 def _has_letter() -> Column:

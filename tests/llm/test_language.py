@@ -6,7 +6,7 @@ import pytest
 
 from shopstream.llm import language, plans
 from shopstream.llm.ftrl import Ftrl, fit_temperature, softmax
-from shopstream.llm.language import identify_languages, keep_identified, train_language_model
+from shopstream.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model
 from tests.llm.corpora import documents, frame, stored_rows, with_clashes
 
 LABELLED = pa.schema({"text": pa.string(), "lang": pa.string()})
@@ -63,6 +63,13 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert keep_identified(rows, blank).collect() == [(1, "text")]
 
 
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path / "model.npz")), pa.array([speech("bb", 99)])
+    assert loaded.languages == model.languages
+    assert (loaded.logits(texts) == model.logits(texts)).all()
+
+
 def test_a_single_example_is_enough(spark):
     lone = train_language_model(frame(spark, [("text", "en")], LABELLED))
     assert identify_languages(documents(spark, [(1, "other")]), lone).collect() == [(1, "other", "en", 1)]
