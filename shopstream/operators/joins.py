@@ -20,10 +20,12 @@ _SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
-# The Bloom filter of a lookup's keys errs on 0.5% up to 8 million keys. It never exceeds 16 MB.
+# The Bloom filter of a lookup's keys never exceeds 16 MB. It errs on 0.5% up to 8 million keys, and with more than
+# 50 million it would let too much through to be worth a second scan.
 _BLOOM_KEYS_PER_WORD = 4
 _BLOOM_PROBES = 4
 _MAX_BLOOM_WORDS = 1 << 21
+_MAX_BLOOM_KEYS = 50_000_000
 
 
 def lookup_join(
@@ -44,9 +46,10 @@ def lookup_join(
     if fits_broadcast(events):
         return events.join(narrowed(lookup, events, keys), keys, how)
     hot = hot_keys(events if like is None else like, keys)
-    if how not in ("left_semi", "left_anti") or events.select(*keys).dtypes != lookup.select(*keys).dtypes:
+    only_filters = how in ("left_semi", "left_anti") and events.select(*keys).dtypes == lookup.select(*keys).dtypes
+    if not only_filters or (size := lookup.count()) > _MAX_BLOOM_KEYS:
         return salted_join(events, lookup, keys, hot, how)
-    may_match = _might_be_in(lookup, keys)
+    may_match = _might_be_in(lookup, keys, size)
     joined = salted_join(events.where(may_match), lookup, keys, hot, how)
     return joined if how == "left_semi" else joined.unionByName(events.where(~may_match))
 
@@ -116,9 +119,9 @@ def _exact_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in plain if not isinstance(field.dataType, DoubleType | FloatType)]
 
 
-def _might_be_in(lookup: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every row whose keys the lookup has, and for few others."""
-    word_count = min(1 + lookup.count() // _BLOOM_KEYS_PER_WORD, _MAX_BLOOM_WORDS)
+def _might_be_in(lookup: DataFrame, keys: Sequence[str], size: int) -> Column:
+    """True for every row whose keys a lookup of `size` rows has, and for few others."""
+    word_count = min(1 + size // _BLOOM_KEYS_PER_WORD, _MAX_BLOOM_WORDS)
     word_no = F.pmod(F.xxhash64(*keys), F.lit(word_count))
     one = F.lit(1).cast("bigint")
     probes = (F.call_function("shiftleft", one, F.shiftright(F.hash(*keys), 6 * n)) for n in range(_BLOOM_PROBES))
