@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.tasks import as_text, with_computed
 from shopstream.llm.words import unicode_texts
+from shopstream.scratch import materialize
 
 Verdict = Literal["allow", "block"]
 
 # Every Python worker holds the trie, at a few hundred bytes for each label or segment.
-MAX_TRIE_NODES = 2_000_000
+MAX_TRIE_NODES = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _JUDGED = pa.schema({"host": pa.string(), "path": pa.string(), "rule": pa.string(), "verdict": pa.string()})
@@ -35,7 +36,7 @@ class Rule(NamedTuple):
     @classmethod
     def parse(cls, line: str) -> "Rule":
         """Read a line such as `block example.com/ads/`."""
-        verdict, entry = line.split()
+        verdict, entry = line.strip().split(maxsplit=1)
         host, slash, rest = entry.partition("/")
         return cls(verdict, host, slash + rest)
 
@@ -43,6 +44,9 @@ class Rule(NamedTuple):
     def entry(self) -> str:
         return self.host + self.path
 
+    def __str__(self) -> str:
+        return f"{self.verdict} {self.entry}"
+
 
 @dataclass
 class RuleTrie:
@@ -54,8 +58,8 @@ class RuleTrie:
 
     def add(self, rule: Rule) -> None:
         """Enter a rule. If an entry is both allowed and blocked, it is blocked."""
-        if rule.verdict not in get_args(Verdict) or not rule.host or "/" in rule.host:
-            raise ValueError(f"a rule must allow or block a host: {rule}")
+        if rule.verdict not in get_args(Verdict) or not rule.host or rule != Rule.parse(str(rule)):
+            raise ValueError(f"a rule must allow or block a host, and any path must start with a slash: {rule}")
         rule = rule._replace(host=rule.host.encode().lower().decode())
         *segments, tail = rule.path.split("/")
         node = _ROOT
@@ -63,8 +67,6 @@ class RuleTrie:
             node = self.children.setdefault((node, step), len(self.children) + 1)
         self.rules[node, tail] = max(rule, self.rules.get((node, tail), rule), key=_precedence)
         self.tail_lengths.setdefault(node, set()).add(len(tail))
-        if len(self.children) + len(self.rules) > MAX_TRIE_NODES:
-            raise ValueError(f"the rules need more than {MAX_TRIE_NODES} nodes, too many to broadcast")
 
     def match(self, host: str, path: str) -> Rule | None:
         """The longest rule that fits. Among equally long ones, blocking wins, and then the longer host."""
@@ -91,20 +93,43 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allo
     The host runs from the first `://` up to `/`, `?` or `#`, with A-Z in lower case, and the path from there up to
     `?` or `#`. Nothing else is normalised: a port is part of the host, and an empty path does not start with
     `/`. A null url, or one without `://`, has an empty host and path. Where no rule fits, the verdict is
-    `default`. Every row is returned; other columns are kept unless named like an output. Nothing is shuffled.
+    `default`. Every row is returned, repeated ones too, and other columns are kept unless named like an output.
+
+    Nothing is shuffled. Rules that need more than `MAX_TRIE_NODES` are broadcast as several tries, which the
+    pages pass one after another with their winner so far.
     """
+    earlier = F.lit("")
+    for number, trie in enumerate(_tries(rules)):
+        if number:
+            pages, earlier = materialize(pages), F.concat("verdict", F.lit(" "), "rule")
+        pages = _judged(pages, trie, earlier, default)
+    return pages
+
+
+def _tries(rules: Iterable[Rule]) -> Iterator[RuleTrie]:
     trie = RuleTrie()
     for rule in rules:
+        if len(trie.children) + len(trie.rules) >= MAX_TRIE_NODES:
+            yield trie
+            trie = RuleTrie()
         trie.add(rule)
+    yield trie
+
+
+def _judged(pages: DataFrame, trie: RuleTrie, earlier: Column, default: Verdict) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(trie)
 
-    def judge(paths: pa.Array, hosts: pa.Array) -> list:
-        winners = list(map(shared.value.match, unicode_texts(hosts), unicode_texts(paths)))
+    def winner(path: str, host: str, so_far: str) -> Rule | None:
+        rivals = shared.value.match(host, path), Rule.parse(so_far) if so_far else None
+        return max(filter(None, rivals), key=_precedence, default=None)
+
+    def judge(paths: pa.Array, hosts: pa.Array, so_far: pa.Array) -> list:
+        winners = list(map(winner, unicode_texts(paths), unicode_texts(hosts), unicode_texts(so_far)))
         entries = [rule.entry if rule else None for rule in winners]
         return [hosts, paths, entries, [rule.verdict if rule else default for rule in winners]]
 
     host = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
-    return with_computed(pages, judge, _JUDGED, _url_part(2), host)
+    return with_computed(pages, judge, _JUDGED, _url_part(2), host, earlier)
 
 
 def _url_part(group: int) -> Column:

@@ -8,7 +8,7 @@ from tests.llm.corpora import with_clashes
 
 HOSTS = st.text("ab.", min_size=1, max_size=4)
 PATHS = st.text("ab/", max_size=4)
-RULES = st.builds(Rule, st.sampled_from(["allow", "block"]), HOSTS, PATHS)
+RULES = st.builds(Rule, st.sampled_from(["allow", "block"]), HOSTS, st.just("") | PATHS.map("/".__add__))
 
 
 @settings(max_examples=500, database=None, deadline=None)
@@ -23,7 +23,9 @@ def test_the_trie_equals_trying_every_rule(rules, subdomain, rest):
     assert trie.match(host, path) == (ranked[-1] if ranked else None)
 
 
-def test_urls_are_split_and_judged(spark):
+@pytest.mark.parametrize("trie_nodes", [1_000, 6])
+def test_urls_are_judged_alike_by_one_trie_or_several(spark, monkeypatch, trie_nodes):
+    monkeypatch.setattr(url_rules, "MAX_TRIE_NODES", trie_nodes)
     lines = ("allow Example.com", "block example.com/ads", "allow example.com/ads/policy", "allow example.com/ads")
     expected = {
         "https://A.EXAMPLE.com?q=/ads": ("a.example.com", "", "example.com", "allow"),
@@ -39,9 +41,7 @@ def test_urls_are_split_and_judged(spark):
     assert {row.url: row[1:] for row in judged.select("url", "host", "path", "rule", "verdict").collect()} == expected
 
 
-def test_bad_rules_and_too_many_are_refused(monkeypatch):
+@pytest.mark.parametrize("rule", [Rule("deny", "a"), Rule("block", ""), Rule("block", "a/b"), Rule("block", "a", "b")])
+def test_bad_rules_are_refused(rule):
     with pytest.raises(ValueError, match="allow or block"):
-        RuleTrie().add(Rule.parse("deny example.com"))
-    monkeypatch.setattr(url_rules, "MAX_TRIE_NODES", 3)
-    with pytest.raises(ValueError, match="too many"):
-        RuleTrie().add(Rule.parse("block a.b.c.d"))
+        RuleTrie().add(rule)
