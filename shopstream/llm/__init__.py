@@ -1 +1,5 @@
-"""Preparing text for training language models: extraction, filtering, deduplication, scoring and encoding."""
+"""Preparing text for training language models: extraction, filtering, deduplication, scoring and encoding.
+
+Every operator reads texts of any length whole, and makes an empty result of an empty table. What it does with
+nulls, ties, repeated rows and further columns is said in its own docstring.
+"""

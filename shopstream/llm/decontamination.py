@@ -35,7 +35,8 @@ def find_benchmark_passages(
     consecutive words of an item's `text`, or all of a shorter item. `hit_spans` are the ranges of words inside
     any occurrence, and `item_ids` the distinct ids of the items that occur, as sorted strings.
 
-    Null texts have no words. An item with a null `item_id` hits words but is not listed. Every row is returned,
+    Texts of any length are read whole, and null ones have no words. An empty benchmark hits nothing, repeated items
+    count once, and an item with a null `item_id` hits words but is not listed. Each row gives one row,
     and other columns are kept unless named like an output. Nothing is shuffled: the benchmark is broadcast, and
     if it has more than `benchmark_bytes`, the documents are searched for one such part after another.
     """

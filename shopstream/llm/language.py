@@ -105,8 +105,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with the likeliest language `lang_pred` of their whole `text`, and its probability `score`.
 
     A text that is null or has no letter gets `und` and 0, as do all if the model knows no language. Ties go to
-    the language that sorts first. Every row is returned, and other columns are kept unless named like an
-    output; none of them affects the prediction. Nothing is shuffled.
+    the language that sorts first. Every row is returned, repeated ones too, and an empty table stays empty. Other
+    columns are kept unless named like an output; none of them affects the prediction. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -19,7 +19,8 @@ def drop_boilerplate_lines(
     Every page is returned with its other columns, plus `n_lines` and `n_dropped`, which replace columns of
     those names. Lines end at line feeds and are compared without outer white space. Blank lines always stay,
     and a line counts once per page. Null hosts form one host, and repeated rows are separate pages. A null text
-    stays null and has no lines, but counts as a page. A page that loses every line keeps an empty text.
+    stays null and has no lines, but counts as a page. A page that loses every line keeps an empty text. Pages of
+    any length are read whole, and an empty table stays empty.
 
     Only hashes of lines are shuffled. A host has fewer boilerplate lines than its average page has lines divided
     by `max_ratio`, however many pages it has, so they travel to its pages as one array. That join is a

@@ -11,7 +11,7 @@ from shopstream.llm import plans
 from shopstream.llm.main_text import extract_main_text, main_text
 from tests.llm.corpora import CLASHING_NAMES, stored_rows, with_clashes
 
-PARAGRAPHS = [f"Paragraph {n} tells, at some length, what happened; then it goes on, for a good while." for n in range(5)]
+PARAGRAPHS = [f"Paragraph {n} tells, at some length, what happened; and so it goes on, for a while." for n in range(5)]
 STORY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 ARTICLE = "\n\n".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "<li><a href='/x'>Another page that one could go to</a>" * 30 + "</ul>"
