@@ -13,15 +13,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shopstream.llm.arrays import distinct_pairs, find, run_starts, scrambled
-from shopstream.llm.tasks import as_text, map_slices, with_computed
+from shopstream.llm.tasks import as_text, computed, map_slices
 from shopstream.llm.words import NOT_ALPHANUMERIC, Words, raw_texts, split_words
 from shopstream.scratch import materialize
 
+SIGNATURES = 64
 SIGNATURE_DIGITS = 16
 MAX_LEXICON_TERMS = 1 << 24
 
@@ -59,15 +60,17 @@ def build_lexicon(documents: DataFrame, min_idf: float = 3.0, max_idf: float = 9
     return Lexicon(documents.sparkSession.sparkContext.broadcast(np.sort(terms.toArrow()["term"].to_numpy())))
 
 
-def with_fingerprints(
-    documents: DataFrame, lexicon: Lexicon, signatures: int = 64, text: str = "text", output: str = "fingerprint"
-) -> DataFrame:
-    """The documents with the column `output`: `signatures` hashes of 16 hex digits each, one after another.
+def with_fingerprints(documents: DataFrame, lexicon: Lexicon, signatures: int = SIGNATURES) -> DataFrame:
+    """Every row with the `fingerprint` of its `text`, which replaces a column of that name. Nothing is shuffled."""
+    return documents.drop("fingerprint").withColumn("fingerprint", fingerprint(as_text(), lexicon, signatures))
 
-    The first is over the whole lexicon and is the key for exact grouping. A signature is zero if the document
-    has no term in its subset. A document without any lexicon term is signed by all its terms instead, so that
-    unrelated short texts stay apart. Null and empty texts get only zeros, and equal texts equal fingerprints.
-    Other columns are kept, except one named like `output`. Nothing is shuffled.
+
+def fingerprint(text: Column, lexicon: Lexicon, signatures: int = SIGNATURES) -> Column:
+    """So many hashes of a whole text, of 16 hex digits each, one after another.
+
+    The first is over the whole lexicon and is the key for exact grouping. A signature is zero if the text has
+    no term in its subset. A text without any lexicon term is signed by all its terms instead, so that unrelated
+    short texts stay apart. Null and empty texts get only zeros, and equal texts equal fingerprints.
     """
     shares = np.geomspace(1, _THINNEST_SHARE, signatures)
     limits = [np.uint64(math.ceil(share * 2**64) - 1) for share in shares.tolist()]
@@ -89,17 +92,15 @@ def with_fingerprints(
             _hash_sets(owners[members], terms[members], into=hashes[:, subset])
         return [[row.tobytes().hex() for row in hashes]]
 
-    return with_computed(documents, sign, pa.schema({output: pa.string()}), as_text(text))
+    return computed(SparkSession.active(), sign, pa.schema({"digits": pa.string()}), text)["digits"]
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal signatures among those that either fingerprint has; 1 for equal fingerprints."""
-    starts = F.sequence(F.lit(1), F.length(left), F.lit(SIGNATURE_DIGITS))
-    blank = F.lit(b"0" * SIGNATURE_DIGITS)
+    signatures = (F.regexp_extract_all(side, F.lit(f".{{{SIGNATURE_DIGITS}}}"), 0) for side in (left, right))
 
-    def agreement(start: Column) -> Column:
-        one, other = (F.substring(side.cast("binary"), start, SIGNATURE_DIGITS) for side in (left, right))
-        return F.when(one != other, 0).when(one != blank, 1)
+    def agreement(one: Column, other: Column) -> Column:
+        return F.when(one != other, 0).when(one != "0" * SIGNATURE_DIGITS, 1)
 
     def tally(so_far: Column, agrees: Column) -> Column:
         return F.array(so_far[0] + agrees, so_far[1] + 1)
@@ -107,7 +108,8 @@ def likeness(left: Column, right: Column) -> Column:
     def share(total: Column) -> Column:
         return F.coalesce(F.try_divide(total[0], total[1]), F.lit(1.0))
 
-    return F.aggregate(F.array_compact(F.transform(starts, agreement)), F.lit([0, 0]).cast("array<int>"), tally, share)
+    agreements = F.array_compact(F.zip_with(*signatures, agreement))
+    return F.aggregate(agreements, F.lit([0, 0]).cast("array<int>"), tally, share)
 
 
 def _terms(texts: pa.Array) -> Words:

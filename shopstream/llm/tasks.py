@@ -64,22 +64,27 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_
         start = stop
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> DataFrame:
-    """The rows with the columns of `schema`, which replace any of the same name.
+def computed(spark: SparkSession, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> Column:
+    """A struct with the fields of `schema`. Only the inputs travel to Python.
 
-    `compute` gets a slice of each input, the first of which is text, and returns one sequence per column.
-    Only the inputs travel to Python.
+    `compute` gets a slice of each input, the first of which is text, and returns one sequence per field.
     """
-    ship_library(rows.sparkSession)
+    ship_library(spark)
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0)):
+                yield pa.record_batch(compute(*batch[part].flatten()), schema=schema).to_struct_array()
+
+    numbered = (column.alias(f"input_{number}") for number, column in enumerate(inputs))
+    return F.arrow_udf(in_slices, from_arrow_schema(schema))(F.struct(*numbered))
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
-        return pa.concat_arrays([pa.record_batch(part, schema=schema).to_struct_array() for part in parts])
 
-    result = F.arrow_udf(in_slices, from_arrow_schema(schema))(*inputs)
+def with_computed(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> DataFrame:
+    """The rows with the `computed` fields as columns, which replace any of the same name."""
     others = [quoted(name) for name in rows.columns if name.lower() not in schema.names]
     # Unlike a projection, a generator keeps later filters from evaluating the function a second time.
-    return rows.select(*others, F.inline(F.array(result)))
+    return rows.select(*others, F.inline(F.array(computed(rows.sparkSession, compute, schema, *inputs))))
 
 
 def map_slices(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_hexdigest
 
 from shopstream.llm import imatch
-from shopstream.llm.imatch import build_lexicon, likeness, with_fingerprints
+from shopstream.llm.imatch import build_lexicon, fingerprint, likeness, with_fingerprints
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashes
 
 TEXTS = [f"The {prose(n, 150)} only{n}" for n in range(200)] + ODD_TEXTS + [prose("long", 300_000)]
@@ -26,9 +26,9 @@ def lexicon(spark):
 
 
 def likenesses(spark, lexicon, pairs: list[tuple]) -> list[float]:
-    rows = with_fingerprints(spark.createDataFrame(pairs, "text string, other string"), lexicon)
-    rows = with_fingerprints(rows, lexicon, text="other", output="other")
-    return [value for (value,) in rows.select(likeness(F.col("fingerprint"), F.col("other"))).collect()]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    sides = (fingerprint(F.col(name), lexicon) for name in rows.columns)
+    return [value for (value,) in rows.select(likeness(*sides)).collect()]
 
 
 def test_the_lexicon_and_the_first_signature_equal_brute_force(spark, lexicon):
