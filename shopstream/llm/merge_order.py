@@ -6,13 +6,14 @@ pieces is the result for its text exactly if every two neighbours in it are the
 """
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
 from shopstream.llm.arrays import GOLDEN, bounds_of, find
 
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 
 
 class MergeOrder:
@@ -32,7 +33,10 @@ class MergeOrder:
         merges = sorted((ids[a] * self._size + ids[b], scores[a + b]) for a, b in halves if a in ids and b in ids)
         self._pairs = np.array([pair for pair, _ in merges], np.int64)
         self._pair_scores = np.array([*(score for _, score in merges), -np.inf])
-        self._memo = np.full(1 << _MEMO_BITS, -1)
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        return np.full(1 << _MEMO_BITS, -1)
 
     def stay_apart(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         """Whether BPE turns the joint text of two pieces into just these two. Recent answers are remembered."""

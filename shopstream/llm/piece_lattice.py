@@ -7,8 +7,8 @@ if `MergeOrder` allows it and minus infinity if not, which leaves exactly one pa
 Texts are normalized UTF-8. Many are crossed side by side, so that each step is an operation on arrays.
 """
 
-from collections.abc import Sequence
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -45,6 +45,39 @@ class State(NamedTuple):
     piece: int
 
 
+class _Trie:
+    """The pieces by their bytes. A node's child for some byte is the node that many places after its base."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        following = defaultdict(set)
+        for surface in ids:
+            for length, byte in enumerate(surface):
+                following[surface[:length]].add(byte)
+        nodes, bases, size = {b"": 0}, {}, 256
+        for prefix, steps in following.items():
+            bases[prefix] = size - min(steps)
+            nodes.update({prefix + bytes([byte]): bases[prefix] + byte for byte in steps})
+            size = bases[prefix] + max(steps) + 1
+
+        self._bases, self._parents, self._pieces = np.full((3, size + 256), -1, np.int32)
+        for prefix, node in nodes.items():
+            self._bases[node], self._pieces[node] = bases.get(prefix, 0), ids.get(prefix, -1)
+            self._parents[node] = nodes[prefix[:-1]] if prefix else -1
+
+    def matches(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the starts and ids of the pieces in bytes that end with the barrier."""
+        at, nodes = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
+        for depth in count():
+            children = self._bases.take(nodes) + data[depth:].take(at)
+            alive = np.flatnonzero(self._parents.take(children) == nodes)
+            if not len(alive):
+                return
+            at, nodes = at.take(alive), children.take(alive)
+            pieces = self._pieces.take(nodes)
+            whole = np.flatnonzero(pieces >= 0)
+            yield at.take(whole), pieces.take(whole)
+
+
 class _Lanes:
     """Texts side by side. Each place has, for each entry state, the best weight so far and that path's last piece."""
 
@@ -62,21 +95,21 @@ class Lattice:
     """A model with byte fallback. In its pieces and in normalized text, a plain space stands for the space mark."""
 
     def __init__(self, model: bytes):
-        proto = checked_model(model)
+        proto = _checked(model)
         self._processor = SentencePieceProcessor(model_proto=model)
         self._prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
 
         # One id beyond the vocabulary stands for no piece.
         self._nothing = len(proto.pieces)
-        texts = [*piece_texts(proto), ""]
+        texts = [*_piece_texts(proto), ""]
         self._scores = np.array([*(piece.score for piece in proto.pieces), 0.0])
         scores = {text: score for text, score in zip(texts, self._scores.tolist(), strict=True) if text}
         self._merges = MergeOrder(texts, scores) if proto.trainer_spec.model_type == TrainerSpec.BPE else None
 
         surfaces = [text.encode() for text in texts]
         self._ids = {surface: number for number, surface in enumerate(surfaces) if surface}
-        self._longest = max(map(len, surfaces))
-        self._trie, self._piece_at = _trie(self._ids)
+        self.longest = max(map(len, surfaces))
+        self._trie = _Trie(self._ids)
         self._neighbours = np.zeros(1 << 16, bool)
         self._neighbours[[left << 8 | right for surface in self._ids for left, right in pairwise(surface)]] = True
 
@@ -106,8 +139,8 @@ class Lattice:
         """The pieces that could cover the byte at `cut`; one of them is on the best path."""
         if cut in (0, len(text)):
             return [State(cut, cut, self._nothing)]
-        starts = range(max(cut - self._longest + 1, 0), cut + 1)
-        spans = ((a, b) for a in starts for b in range(cut + 1, min(a + self._longest, len(text)) + 1))
+        starts = range(max(cut - self.longest + 1, 0), cut + 1)
+        spans = ((a, b) for a in starts for b in range(cut + 1, min(a + self.longest, len(text)) + 1))
         covering = [State(a, b, self._ids[text[a:b]]) for a, b in spans if text[a:b] in self._ids]
         return covering or [State(cut, cut + 1, int(self._byte_ids[text[cut]]))]
 
@@ -139,7 +172,7 @@ class Lattice:
         """Leave out what lies between the first break and the last, since it weighs the same on every path."""
         text, start, stop = chunk
         breaks = np.flatnonzero(self._breaks(text))
-        inner = breaks[(breaks >= start + self._longest) & (breaks <= stop - self._longest)]
+        inner = breaks[(breaks >= start + self.longest) & (breaks <= stop - self.longest)]
         if not len(inner):
             return chunk
         return Chunk(text[: inner[0]] + _BARRIER + text[inner[-1] :], start, int(stop - inner[-1] + inner[0] + 1))
@@ -191,26 +224,15 @@ class Lattice:
 
     def _edges(self, lanes: _Lanes) -> tuple[np.ndarray, np.ndarray]:
         """The start and the id of every piece in the texts. Where none starts, the byte there is the piece."""
-        at, nodes = np.arange(len(lanes.data), dtype=np.int32), np.zeros(len(lanes.data), np.int32)
-        starts, pieces, bare = [], [], np.ones(len(lanes.data), bool)
-        for depth in count():
-            nodes = self._trie.take(nodes << 8 | lanes.data[depth:].take(at))
-            alive = np.flatnonzero(nodes > 0)
-            if not len(alive):
-                break
-            at, nodes = at.take(alive), nodes.take(alive)
-            reached = self._piece_at.take(nodes)
-            whole = np.flatnonzero(reached >= 0)
-            starts.append(at.take(whole))
-            pieces.append(reached.take(whole))
-            bare[starts[-1]] = False
-        bare[lanes.ends] = False
-        starts.append(np.flatnonzero(bare))
-        pieces.append(self._byte_ids[lanes.data[bare]])
-        return np.concatenate(starts), np.concatenate(pieces)
-
-
-def checked_model(model: bytes) -> ModelProto:
+        found, bare = list(self._trie.matches(lanes.data)), np.ones(len(lanes.data), bool)
+        for taken in (lanes.ends, *(starts for starts, _ in found)):
+            bare[taken] = False
+        found.append((np.flatnonzero(bare).astype(np.int32), self._byte_ids[lanes.data[bare]]))
+        starts, pieces = map(np.concatenate, zip(*found, strict=True))
+        return starts, pieces
+
+
+def _checked(model: bytes) -> ModelProto:
     """The parsed content of a model file; raises if the lattice could not reproduce its encoding."""
     proto, kinds = ModelProto.FromString(model), ModelProto.SentencePiece
     if proto.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
@@ -219,27 +241,12 @@ def checked_model(model: bytes) -> ModelProto:
         raise ValueError("the model must have byte fallback and mark spaces at the start of words")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
         raise ValueError("user-defined and unused pieces are not supported")
-    texts = piece_texts(proto)
+    texts = _piece_texts(proto)
     if not set(texts).issuperset("".join(texts)):
         raise ValueError("every character of a piece must be a piece")
     return proto
 
 
-def piece_texts(proto: ModelProto) -> list[str]:
+def _piece_texts(proto: ModelProto) -> list[str]:
     """The text that each id matches; none for control ids and bytes."""
     return [piece.piece.replace(SPACE_MARK, " ") if piece.type == piece.NORMAL else "" for piece in proto.pieces]
-
-
-@lru_cache(maxsize=1)
-def lattice_of(model: bytes) -> Lattice:
-    """The lattice of a model file's content, which a Python worker builds once for all its tasks."""
-    return Lattice(model)
-
-
-def _trie(ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The child of each node and byte, or 0, and the id of the piece that ends at each node, or -1."""
-    prefixes = dict.fromkeys(surface[:length] for surface in ids for length in range(len(surface) + 1))
-    nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-    children = np.zeros(len(nodes) << 8, np.int32)
-    children[[nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix]] = np.arange(1, len(nodes))
-    return children, np.array([ids.get(prefix, -1) for prefix in nodes], np.int32)

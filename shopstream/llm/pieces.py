@@ -9,6 +9,7 @@ own. A document of one chunk has only one state at either end, and is traced bac
 import os
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.filesystem import FileSystem
-from shopstream.llm.piece_lattice import Chunk, checked_model, lattice_of, piece_texts
+from shopstream.llm.piece_lattice import Chunk, Lattice
 from shopstream.llm.tasks import as_text, quoted, shuffle_partitions, with_computed
 from shopstream.llm.words import unicode_texts
 from shopstream.scratch import materialize
@@ -26,48 +27,55 @@ from shopstream.scratch import materialize
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 
-_TOKENS = pa.schema({"token_ids": pa.list_(pa.int32())})
+_TOKENS = pa.schema({"token_ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
 _PATHS = pa.schema({"entry_id": pa.list_(pa.int32()), "further_ids": pa.list_(pa.int32())})
 _CHUNK = pa.struct({"text": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
 _MATRICES = pa.schema({"matrix": pa.list_(pa.list_(pa.float64()))})
 
 
-def load_model(spark: SparkSession, path: str | None = None) -> Broadcast:
+def load_model(spark: SparkSession, path: str | None = None) -> Broadcast[Lattice]:
     """Check and broadcast a model file; by default `DEFAULT_MODEL` in the local folder `$TOKENIZER_DIR`."""
     path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).absolute().as_uri()
     model = FileSystem(spark, path).read_bytes(path)
     if len(model) > MAX_MODEL_BYTES:
         raise ValueError(f"{path} has more than {MAX_MODEL_BYTES} bytes")
-    checked_model(model)
-    return spark.sparkContext.broadcast(model)
+    return spark.sparkContext.broadcast(Lattice(model))
 
 
-def encode_pieces(documents: DataFrame, model: Broadcast, chunk_bytes: int = 1 << 15) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: Broadcast[Lattice], chunk_bytes: int = 1 << 15, verify: bool = False
+) -> DataFrame:
     """The documents with `token_ids` in place of `text`; the ids do not depend on `chunk_bytes`.
 
-    A null text gives null and an empty one no ids. Repeated rows are encoded each, and other columns are kept,
-    except one named `token_ids`. Only texts longer than `chunk_bytes` are shuffled. For a BPE model the ids are
-    those of SentencePiece; a unigram model may choose another of several equally good paths.
+    With `verify`, the ids are decoded again, and `round_trip` tells whether that gave the text back. A null text
+    gives null and an empty one no ids. Repeated rows are encoded each, and other columns are kept unless named
+    like an output. Only texts longer than `chunk_bytes` are shuffled. For a BPE model the ids are those of
+    SentencePiece; a unigram model may choose another of several equally good paths.
     """
-    longest = max(len(text.encode()) for text in piece_texts(checked_model(model.value)))
-    if chunk_bytes < 2 * longest:
+    if chunk_bytes < 2 * model.value.longest:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
 
     def encode(texts: pa.Array) -> list:
-        lattice = lattice_of(model.value)
-        paths = lattice.best_paths([lattice.normalized(text) for text in unicode_texts(texts)])
-        return [pa.ListArray.from_arrays(paths.offsets, paths.values, mask=texts.is_null())]
-
-    carried = [quoted(name) for name in documents.columns if name.lower() not in ("text", "token_ids")]
-    # The last field gives the struct something to store when there is no other column.
-    rows = documents.select(F.struct(*carried, F.lit(0).alias("text")).alias("others"), as_text())
-    giant = F.coalesce(F.octet_length("text") > chunk_bytes, F.lit(False))
-    whole = with_computed(rows.where(~giant), encode, _TOKENS, F.col("text")).drop("text")
-    scanned = _scan(rows.where(giant), model, chunk_bytes, margin=longest)
-    return whole.unionByName(scanned).select("others.*", "token_ids").drop("text")
-
-
-def decode_pieces(encoded: DataFrame, model: Broadcast) -> DataFrame:
+        originals = unicode_texts(texts)
+        paths = model.value.best_paths([model.value.normalized(text) for text in originals])
+        intact = list(map(eq, model.value.decode(paths), originals)) if verify else pa.nulls(len(texts), pa.bool_())
+        return [pa.ListArray.from_arrays(paths.offsets, paths.values, mask=texts.is_null()), intact]
+
+    outputs = _TOKENS.names if verify else ["token_ids"]
+    carried = [quoted(name) for name in documents.columns if name.lower() not in ("text", *outputs)]
+    giant = F.coalesce(F.octet_length(as_text()) > chunk_bytes, F.lit(False))
+    # A giant's text does not travel with its chunks, so its digest takes its place among the other columns.
+    digest = F.when(giant, F.sha2(as_text(), 256))
+    rows = documents.select(F.struct(*carried, digest.alias("text")).alias("others"), as_text())
+
+    whole = with_computed(rows.where(~giant), encode, _TOKENS, F.col("text"))
+    scanned = _scan(rows.where(giant), model, chunk_bytes)
+    if verify:
+        scanned = decode_pieces(scanned, model).withColumn("round_trip", digest.eqNullSafe(F.col("others.text")))
+    return whole.select("others.*", *outputs).union(scanned.select("others.*", *outputs)).drop("text")
+
+
+def decode_pieces(encoded: DataFrame, model: Broadcast[Lattice]) -> DataFrame:
     """The rows with the `text` of their `token_ids`, which replaces a column of that name; null gives null.
 
     If the model does not normalize, that is the encoded text, except that U+2581 comes back as a space. Control
@@ -75,7 +83,7 @@ def decode_pieces(encoded: DataFrame, model: Broadcast) -> DataFrame:
     """
 
     def decode(ids: pa.Array) -> list:
-        return [lattice_of(model.value).decode(ids)]
+        return [model.value.decode(ids)]
 
     return with_computed(encoded, decode, pa.schema({"text": pa.string()}), F.col("token_ids"))
 
@@ -98,22 +106,22 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
-def _scan(giants: DataFrame, model: Broadcast, chunk_bytes: int, margin: int) -> DataFrame:
+def _scan(giants: DataFrame, model: Broadcast[Lattice], chunk_bytes: int) -> DataFrame:
     """The `others` and `token_ids` of giant documents. Only their small matrices and their ids meet in one task."""
 
     def cut(texts: pa.Array) -> list:
-        normalized = map(lattice_of(model.value).normalized, unicode_texts(texts))
-        return [[list(_chunks(text, chunk_bytes, margin)) for text in normalized]]
+        normalized = map(model.value.normalized, unicode_texts(texts))
+        return [[list(_chunks(text, chunk_bytes, model.value.longest)) for text in normalized]]
 
     def transfer(*columns: pa.Array) -> list:
         chunks = list(map(Chunk, *(column.to_pylist() for column in columns)))
-        return [[matrix.tolist() for matrix in lattice_of(model.value).transfers(chunks)]]
+        return [[matrix.tolist() for matrix in model.value.transfers(chunks)]]
 
     def combine(chains: pa.Array) -> list:
         return [[best_states([np.array(matrix) for matrix in chain]) for chain in chains.to_pylist()]]
 
     def backtrace(*columns: pa.Array) -> list:
-        lattice, entered, between = lattice_of(model.value), [], []
+        lattice, entered, between = model.value, [], []
         for text, start, stop, ends in zip(*(column.to_pylist() for column in columns), strict=True):
             entry, leaving = lattice.states(text, start)[ends[0]], lattice.states(text, stop)[ends[1]]
             entered.append([entry.piece] if entry.stop > entry.start else [])

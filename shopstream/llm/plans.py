@@ -8,7 +8,7 @@ from shopstream.llm.cross_entropy import cross_entropy_difference
 from shopstream.llm.decontamination import find_benchmark_passages
 from shopstream.llm.language import identify_languages, train_language_model
 from shopstream.llm.main_text import extract_main_text
-from shopstream.llm.pieces import decode_pieces, encode_pieces, load_model
+from shopstream.llm.pieces import encode_pieces, load_model
 from shopstream.llm.repeats import remove_repeated_passages
 from shopstream.llm.simhash import near_duplicate_groups
 from shopstream.llm.site_lines import drop_boilerplate_lines
@@ -131,12 +131,10 @@ FROM texts LEFT JOIN kept USING (row)
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", as_text())
-    model = load_model(spark)
-    decoded = decode_pieces(encode_pieces(documents.withColumn("digest", F.sha2("text", 256)), model), model)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(documents, load_model(spark), verify=True)
     n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    round_trip = F.sha2("text", 256).eqNullSafe(F.col("digest"))
-    return decoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

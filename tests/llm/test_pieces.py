@@ -1,5 +1,7 @@
+import os
 import random
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,8 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shopstream.llm import plans
-from shopstream.llm.piece_lattice import lattice_of
-from shopstream.llm.pieces import best_states, decode_pieces, encode_pieces, load_model
+from shopstream.llm.piece_lattice import Lattice
+from shopstream.llm.pieces import DEFAULT_MODEL, best_states, decode_pieces, encode_pieces, load_model
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, stored_rows, with_clashes
 
 CHANCE = random.Random(0)
@@ -30,8 +32,8 @@ def model(spark):
 
 
 @pytest.fixture(scope="module")
-def library(model):
-    return SentencePieceProcessor(model_proto=model.value)
+def library():
+    return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
 def encoded(spark, model, texts: list[str], chunk_bytes: int) -> list[list[int]]:
@@ -54,12 +56,11 @@ def test_cuts_inside_words_and_runs_change_no_id(spark, model, library, chunk_by
 @settings(max_examples=300, database=None, deadline=None)
 @given(st.text() | st.text(" ▁\nethin=."))
 def test_any_text_gets_the_librarys_ids(model, library, text):
-    lattice = lattice_of(model.value)
-    assert lattice.best_paths([lattice.normalized(text)]).to_pylist() == [library.encode(text)]
+    assert model.value.best_paths([model.value.normalized(text)]).to_pylist() == [library.encode(text)]
 
 
-def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, model, tmp_path):
-    proto, chance = ModelProto.FromString(model.value), random.Random(1)
+def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, library, tmp_path):
+    proto, chance = ModelProto.FromString(library.serialized_model_proto()), random.Random(1)
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
     # The scores are made up for the test, in steps that floating point adds exactly.
     for piece in proto.pieces:
@@ -93,14 +94,20 @@ def test_odd_rows_come_back_with_their_columns(spark, model):
     assert {row.text: row.token_ids for row in decoded if not row.text} == {None: None, "": []}
 
 
+def test_verifying_notices_a_space_mark_in_the_text(spark, model):
+    texts = [None, "", "a b", "a▁b", "a b" * 50, "a▁b" * 50]
+    rows = encode_pieces(documents(spark, list(enumerate(texts))), model, chunk_bytes=64, verify=True)
+    assert [row.round_trip for row in sorted(rows.collect())] == [True, True, True, False, True, False]
+
+
 def test_stray_ids_are_decoded_like_the_unknown_piece(spark, model, library):
     hello, cut_character = library.encode("Hello"), [library.piece_to_id("<0xC3>")]
     rows = spark.createDataFrame([([1, *hello, -1, 10**6, None, *cut_character, 2],)], "token_ids array<int>")
     assert decode_pieces(rows, model).first().text == library.decode([1, *hello, 0, 0, 0, *cut_character, 2])
 
 
-def test_a_model_without_byte_fallback_is_refused(model):
-    proto = ModelProto.FromString(model.value)
+def test_a_model_without_byte_fallback_is_refused(library):
+    proto = ModelProto.FromString(library.serialized_model_proto())
     proto.trainer_spec.byte_fallback = False
     with pytest.raises(ValueError, match="byte fallback"):
-        lattice_of(proto.SerializeToString())
+        Lattice(proto.SerializeToString())
