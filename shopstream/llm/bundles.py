@@ -24,7 +24,7 @@ from shopstream.scratch import materialize
 PARCELS = pa.schema({"shard": pa.int64(), "bundle": pa.int64(), "entries": pa.binary()})
 
 _BUNDLE_ROWS = 1 << 14
-_ENTRIES_PER_SHARD = 1 << 20
+_ENTRIES_PER_SHARD = 1 << 21
 _SHARDS_PER_PARTITION = 3
 _COMPRESSION_LEVEL = 1
 

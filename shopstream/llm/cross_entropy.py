@@ -67,14 +67,14 @@ def cross_entropy_difference(
         raise ValueError(f"need order 1 to {MAX_ORDER}, min_word_share from {MIN_WORD_SHARE} and prior_weight above 0")
     texts = documents.select(as_text(), F.col("doc_id").cast("long"))
     encoded, vocabulary_size = _encode(texts, min_word_share)
-    members = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target")).distinct()
-    marked = lookup_join(encoded, members, "doc_id", "left", like=texts).fillna({"in_target": False})
-    bundles = Bundles.of(marked, "tokens", _BUNDLE_TOKENS * _ID_BYTES)
+    bundles = Bundles.of(encoded, "tokens", _BUNDLE_TOKENS * _ID_BYTES)
+    marked = _marked(bundles, target, like=texts)
+    members = marked.where("in_target").select("bundle", "doc_id")
 
-    tokens, ends = _totals(bundles)
+    tokens, ends = _totals(marked)
     models = _Models(order, prior_weight, vocabulary_size, tokens, ends, bundles.shards_for(order * int(tokens[1])))
-    counts = corpus_sums(bundles.map(models.count, PARCELS), values=2)
-    scored = bundles.meet(counts, models.score, _SCORES)
+    counts = corpus_sums(bundles.meet(members, models.count, PARCELS), values=2)
+    scored = bundles.meet(counts.unionByName(members, allowMissingColumns=True), models.score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -107,25 +107,32 @@ def _encode(texts: DataFrame, min_word_share: float) -> tuple[DataFrame, int]:
     return map_slices(texts, encode, _ENCODED), len(ranks) + _FIRST_WORD - 1
 
 
-def _totals(bundles: Bundles) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of tokens and of documents with tokens, each for the target and for the background."""
+def _marked(bundles: Bundles, target: DataFrame, like: DataFrame) -> DataFrame:
+    """Each document's `bundle`, `doc_id` and `length`, and whether it is `in_target`. Its tokens are not shuffled."""
+
+    def measure(bundle: int, rows: pa.Table) -> list:
+        return [np.full(len(rows), bundle), rows["doc_id"].combine_chunks(), _Tokens.lengths_in(rows)]
+
+    placed = bundles.map(measure, pa.schema(dict.fromkeys(("bundle", "doc_id", "length"), pa.int64())))
+    members = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target")).distinct()
+    return materialize(lookup_join(placed, members, "doc_id", "left", like))
 
-    def measure(_: int, rows: pa.Table) -> list:
-        return [rows["in_target"].combine_chunks(), _Tokens.lengths_in(rows)]
 
-    lengths = bundles.map(measure, pa.schema({"in_target": pa.bool_(), "length": pa.int64()})).where("length > 0")
+def _totals(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of tokens and of documents with tokens, each for the target and for the background."""
     sides = F.when(F.col("in_target"), F.col("length")), F.col("length")
-    totals = np.array(lengths.agg(*map(F.sum, sides), *map(F.count, sides)).fillna(0).first())
+    totals = np.array(marked.where("length > 0").agg(*map(F.sum, sides), *map(F.count, sides)).fillna(0).first())
     return totals[:2], totals[2:]
 
 
 class _Tokens:
     """The tokens of a bundle's documents one after another, each document closed by a boundary."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, target: pa.Table):
         self.lengths = self.lengths_in(rows)
         self.owners = np.repeat(np.arange(len(rows), dtype=np.int32), self.lengths)
-        self.in_target = rows["in_target"].to_numpy()[self.owners]
+        self.is_member = pc.is_in(rows["doc_id"], target["doc_id"].combine_chunks(), skip_nulls=True).to_numpy()
+        self.in_target = self.is_member[self.owners]
         self.firsts = bounds_of(self.lengths)[:-1][self.lengths > 0]
         self.ids = np.full(len(self.owners), _BOUNDARY, "<i8")
         digits = self.ids.view(np.uint8).reshape(-1, 8)
@@ -164,8 +171,8 @@ class _Models:
     documents: np.ndarray
     shards: int
 
-    def count(self, bundle: int, rows: pa.Table) -> list:
-        tokens = _Tokens(rows)
+    def count(self, bundle: int, rows: pa.Table, target: pa.Table) -> list:
+        tokens = _Tokens(rows, target)
         grams = np.stack(tokens.grams(self.order))
         keys, in_all = np.unique(grams, return_counts=True)
         target_keys, target_counts = np.unique(grams[:, tokens.in_target], return_counts=True)
@@ -173,12 +180,12 @@ class _Models:
         in_target[np.searchsorted(keys, target_keys)] = target_counts
         return parcels(bundle, self.shards, keys, in_target, in_all)
 
-    def score(self, _: int, rows: pa.Table, answers: pa.Table) -> list:
-        tokens = _Tokens(rows)
-        losses = -np.log2(self._probabilities(tokens, answers))
+    def score(self, _: int, rows: pa.Table, mail: pa.Table) -> list:
+        tokens = _Tokens(rows, mail)
+        losses = -np.log2(self._probabilities(tokens, mail.filter(mail["entries"].is_valid())))
         means = (np.bincount(tokens.owners, side, len(rows)) / tokens.lengths.clip(min=1) for side in losses)
         per_token = [pa.array(mean, mask=tokens.lengths == 0) for mean in means]
-        return [rows["doc_id"], rows["in_target"], tokens.lengths, *per_token]
+        return [rows["doc_id"], tokens.is_member, tokens.lengths, *per_token]
 
     def _probabilities(self, tokens: _Tokens, answers: pa.Table) -> np.ndarray:
         grams = tokens.grams(self.order)
