@@ -1,42 +1,32 @@
-"""Corpus-wide lookups for operators that have a key at every word.
+"""Documents stored in bundles of a few megabytes, for operators that look something up at every word.
 
-A row per word would shuffle many times the corpus, and would send all occurrences of a common phrase to one
-task. So documents are stored in bundles of a few megabytes. A bundle aggregates its own keys and sends each
-shard of the key space one row of packed arrays. A key thus reaches its shard at most once per bundle, however
-often it occurs, and the answers find their way back by the bundle's number.
+A row per word would shuffle many times the corpus, and would send all occurrences of a common phrase to one task.
+A bundle asks for all its words at once instead, and the answers find their way back by its number.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import Self
 
-import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopstream.llm.arrays import bounds_of, run_starts, scrambled
-from shopstream.llm.tasks import ship_library, shuffle_partitions, slices
+from shopstream.llm.tasks import cogrouped, ship_library, slices
 from shopstream.scratch import materialize
 
-PARCELS = pa.schema({"shard": pa.int64(), "bundle": pa.int64(), "entries": pa.binary()})
-
 _BUNDLE_ROWS = 1 << 14
-_ENTRIES_PER_SHARD = 1 << 21
-_SHARDS_PER_PARTITION = 3
-_COMPRESSION_LEVEL = 1
 
 
 @dataclass(frozen=True)
 class Bundles:
-    """A stored table with one row per `bundle`: its `rows` in Arrow form and their `size` in bytes."""
+    """A stored table with one row per `bundle`: its `rows` in compressed Arrow form and their plain `size`."""
 
     table: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, content: str, bundle_bytes: int) -> "Bundles":
+    def of(cls, rows: DataFrame, content: str, bundle_bytes: int) -> Self:
         """Store the rows so that a bundle has up to `bundle_bytes` of the column `content`, or a single row."""
         ship_library(rows.sparkSession)
         schema = pa.schema({"size": pa.int64(), "rows": pa.binary()})
@@ -67,82 +57,15 @@ class Bundles:
     def meet(self, mail: DataFrame, compute: Callable[[int, pa.Table, pa.Table], list], schema: pa.Schema) -> DataFrame:
         """Like `map`, where `compute` also gets the rows of `mail` that name the `bundle`."""
 
-        def each(bundle: pa.Table, received: pa.Table) -> pa.Table:
-            return pa.table(compute(bundle["bundle"][0].as_py(), _opened(bundle["rows"][0]), received), schema=schema)
-
-        # Both sides stem from one table; renaming gives them columns that Spark can tell apart.
-        own = self.table.select("bundle", "rows").toDF("bundle", "rows").groupBy("bundle")
-        return own.cogroup(mail.toDF(*mail.columns).groupBy("bundle")).applyInArrow(each, from_arrow_schema(schema))
-
-    def shards_for(self, entries: int) -> int:
-        """Enough shards for one to fit into a task's memory and for all tasks to have work."""
-        partitions = shuffle_partitions(self.table.sparkSession)
-        return max(_SHARDS_PER_PARTITION * partitions, entries // _ENTRIES_PER_SHARD)
-
-
-def parcels(bundle: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> list:
-    """Columns of `PARCELS` that carry a bundle's sorted distinct keys, with their values, to their shards."""
-    order, shard_of = _by_shard(keys, shards)
-    entries = np.stack([keys[order], *(column[order] for column in values)]).astype(np.int64, copy=False)
-    starts = np.flatnonzero(run_starts(shard_of))
-    entries[0, 1:] = np.diff(entries[0])
-    entries[0, starts] = keys[order[starts]]
-    packed = _packed(entries, [*starts, len(keys)])
-    return [shard_of[starts], np.full(len(starts), bundle), packed]
-
-
-def contents(received: pa.Table, values: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and `values` columns of a shard's parcels as rows of one array, and each parcel's number of keys."""
-    parts = _unpacked(received["entries"], 1 + values)
-    for part in parts:
-        np.cumsum(part[0], out=part[0])
-    return np.concatenate(parts, axis=1), np.array([part.shape[1] for part in parts])
-
-
-def corpus_sums(sent: DataFrame, values: int) -> DataFrame:
-    """Answer each parcel with the sums of its keys' values over all bundles; `read_sums` opens the answers."""
-
-    def answer(received: pa.Table) -> pa.Table:
-        (keys, *columns), sizes = contents(received, values)
-        _, codes = np.unique(keys, return_inverse=True)
-        sums = np.stack([np.bincount(codes, column).astype(np.int64)[codes] for column in columns])
-        return pa.table([received["shard"], received["bundle"], _packed(sums, bounds_of(sizes))], schema=PARCELS)
-
-    return sent.groupBy("shard").applyInArrow(answer, from_arrow_schema(PARCELS))
-
-
-def read_sums(answers: pa.Table, shards: int, keys: np.ndarray, values: int) -> np.ndarray:
-    """One row per value, with the corpus-wide sums for the `keys` that the bundle sent."""
-    sums = np.empty((values, len(keys)), np.int64)
-    if len(keys):
-        order, _ = _by_shard(keys, shards)
-        sums[:, order] = np.concatenate(_unpacked(answers.sort_by("shard")["entries"], values), axis=1)
-    return sums
-
-
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the keys by shard, and their shards in that order."""
-    shard_of = (scrambled(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard_of, kind="stable")
-    return order, shard_of[order].astype(np.int64)
-
-
-def _packed(columns: np.ndarray, bounds: list[int]) -> list[bytes]:
-    """Compress ranges of integers with their bytes grouped by significance, which makes small ones nearly free."""
-    planes = columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
-    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
-    return [compressor.compress(planes[:, :, start:stop].tobytes()) for start, stop in pairwise(bounds)]
-
+        def each(bundle: pa.Table, received: pa.Table) -> list:
+            return compute(bundle["bundle"][0].as_py(), _opened(bundle["rows"][0]), received)
 
-def _unpacked(packed: pa.ChunkedArray, columns: int) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(part), np.uint8).reshape(columns, 8, -1) for part in packed.to_pylist())
-    return [part.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0] for part in planes]
+        return cogrouped(self.table.select("bundle", "rows"), mail, "bundle", each, schema)
 
 
 def _serialized(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _COMPRESSION_LEVEL), use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=1), use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write(batch)
     return sink.getvalue().to_pybytes()

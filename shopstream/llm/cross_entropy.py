@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.arrays import bounds_of, find, run_starts
-from shopstream.llm.bundles import PARCELS, Bundles, corpus_sums, parcels, read_sums
+from shopstream.llm.bundles import Bundles
+from shopstream.llm.pooling import PARCELS, Pool, sums
 from shopstream.llm.tasks import as_text, map_slices
 from shopstream.llm.words import PUNCTUATION, Words, raw_texts, split_words
 from shopstream.operators.joins import lookup_join
@@ -72,8 +73,9 @@ def cross_entropy_difference(
     members = marked.where("in_target").select("bundle", "doc_id")
 
     tokens, ends = _totals(marked)
-    models = _Models(order, prior_weight, vocabulary_size, tokens, ends, bundles.shards_for(order * int(tokens[1])))
-    counts = corpus_sums(bundles.meet(members, models.count, PARCELS), values=2)
+    pool = Pool.sized(documents.sparkSession, sums, width=2, entries=order * int(tokens[1]))
+    models = _Models(order, prior_weight, vocabulary_size, tokens, ends, pool)
+    counts = pool.answers(bundles.meet(members, models.count, PARCELS))
     scored = bundles.meet(counts.unionByName(members, allowMissingColumns=True), models.score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -169,7 +171,7 @@ class _Models:
     vocabulary_size: int
     tokens: np.ndarray
     documents: np.ndarray
-    shards: int
+    counts: Pool
 
     def count(self, bundle: int, rows: pa.Table, target: pa.Table) -> list:
         tokens = _Tokens(rows, target)
@@ -178,7 +180,7 @@ class _Models:
         target_keys, target_counts = np.unique(grams[:, tokens.in_target], return_counts=True)
         in_target = np.zeros_like(in_all)
         in_target[np.searchsorted(keys, target_keys)] = target_counts
-        return parcels(bundle, self.shards, keys, in_target, in_all)
+        return self.counts.parcels(bundle, keys, in_target, in_all)
 
     def score(self, _: int, rows: pa.Table, mail: pa.Table) -> list:
         tokens = _Tokens(rows, mail)
@@ -191,7 +193,7 @@ class _Models:
         grams = tokens.grams(self.order)
         keys = np.sort(np.concatenate(grams))
         keys = keys[run_starts(keys)]
-        sums = read_sums(answers, self.shards, keys, values=2)
+        counts = self.counts.read(answers, keys)
 
         scale = np.array([[1.0], [self.tokens[0] / max(self.tokens[1], 1)]])
         own = np.stack([tokens.in_target, np.ones_like(tokens.in_target)])
@@ -200,7 +202,7 @@ class _Models:
         probability, weight, first_key = 1 / self.vocabulary_size, self.vocabulary_size, 0
         for gram in grams:
             ranks, in_document = _ranks_and_repeats(gram, tokens.owners)
-            seen = scale * (sums[:, first_key + ranks] - own * in_document)
+            seen = scale * (counts[:, first_key + ranks] - own * in_document)
             probability = (seen + weight * probability) / (context + weight)
             context, weight = tokens.before(seen, openings), self.prior_weight
             first_key += ranks.max(initial=-1) + 1

@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstream.llm.arrays import bounds_of, find, ranges, run_starts, sequence_hashes
-from shopstream.llm.bundles import PARCELS, Bundles, contents, corpus_sums, parcels, read_sums
+from shopstream.llm.bundles import Bundles
+from shopstream.llm.pooling import PARCELS, Inbox, Pool, least, sums
 from shopstream.llm.tasks import as_text, slices
 from shopstream.llm.words import raw_texts, split_words
 
@@ -71,15 +71,17 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, bundle_b
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     bundles = Bundles.of(documents.select(F.col("doc_id").cast("long"), as_text()), "text", bundle_bytes)
-    index = _Index(min_words, bundles.shards_for(bundles.total_bytes() // _BYTES_PER_WORD))
+    spark, words = documents.sparkSession, bundles.total_bytes() // _BYTES_PER_WORD
+    index = _Index(min_words, Pool.sized(spark, sums, 1, words), Pool.sized(spark, least, 4, words))
 
-    anchor_counts = corpus_sums(bundles.map(index.anchors, PARCELS), values=1)
+    anchor_counts = index.anchor_counts.answers(bundles.map(index.anchors, PARCELS))
     windows = bundles.meet(anchor_counts, index.shared_windows, PARCELS)
-    requests = windows.groupBy("shard").applyInArrow(_first_occurrences, from_arrow_schema(_REQUESTS)).distinct()
+    requests = index.first_places.settle(windows, _wanted_blocks, _REQUESTS).distinct()
     # A block is cut once, and the join copies it to however many bundles want it.
     blocks = bundles.meet(requests.select("bundle", "block").distinct(), index.cut_blocks, _BLOCKS)
     references = requests.join(blocks, ["bundle", "block"]).withColumn("bundle", F.col("reader"))
-    parsed = bundles.meet(references.select("bundle", "doc_id", "first_word", "text"), index.parse, _RESULT)
+    references = references.select("bundle", "doc_id", "first_word", "text")
+    parsed = bundles.meet(references, lambda _, rows, received: _parsed(rows, received, min_words), _RESULT)
     return parsed.withColumn("text", as_text())
 
 
@@ -121,21 +123,22 @@ class _Windows:
 
 @dataclass(frozen=True)
 class _Index:
-    """The steps that a bundle takes, for windows of `size` words that are spread over `shards`."""
+    """The steps that a bundle takes to find the reference blocks for its windows of `size` words."""
 
     size: int
-    shards: int
+    anchor_counts: Pool
+    first_places: Pool
 
     def anchors(self, bundle: int, rows: pa.Table) -> list:
         anchors, _ = _Windows(rows, self.size).anchors()
-        return parcels(bundle, self.shards, *np.unique(anchors, return_counts=True))
+        return self.anchor_counts.parcels(bundle, *np.unique(anchors, return_counts=True))
 
     def shared_windows(self, bundle: int, rows: pa.Table, anchor_counts: pa.Table) -> list:
         """Each window with a repeated anchor: its first document and block here, and whether a later one has it."""
         windows = _Windows(rows, self.size)
         anchors, run_lengths = windows.anchors()
         keys, codes = np.unique(anchors, return_inverse=True)
-        shared = np.repeat(read_sums(anchor_counts, self.shards, keys, values=1)[0, codes] > 1, run_lengths)
+        shared = np.repeat(self.anchor_counts.read(anchor_counts, keys)[0, codes] > 1, run_lengths)
 
         hashes, starts = windows.hashes()[shared], windows.starts[shared]
         owners = windows.words.owners[starts]
@@ -144,7 +147,8 @@ class _Index:
         hashes, doc_ids, blocks = hashes[order], windows.doc_ids[owners[order]], blocks[order]
         first = run_starts(hashes)
         recurs = doc_ids[np.roll(first, -1)] > doc_ids[first]
-        return parcels(bundle, self.shards, hashes[first], doc_ids[first], blocks[first], recurs)
+        place = doc_ids[first], np.full(len(recurs), bundle), blocks[first]
+        return self.first_places.parcels(bundle, hashes[first], *place, recurs)
 
     def cut_blocks(self, _: int, rows: pa.Table, wanted: pa.Table) -> list:
         windows = _Windows(rows, self.size)
@@ -158,29 +162,28 @@ class _Index:
         ]
         return [wanted["bundle"], blocks, windows.doc_ids[owners], firsts, texts]
 
-    def parse(self, _: int, rows: pa.Table, references: pa.Table) -> list:
-        references = references.sort_by([(name, "ascending") for name in ("doc_id", "first_word", "text")])
-        factors = [[] for _ in range(len(rows))]
-        for part in list(slices(references["text"], _BUNDLE_BYTES, len(references))) or [slice(0, 0)]:
-            windows = _Windows(pa.concat_tables([rows, references[part]], promote_options="permissive"), self.size)
-            for document, factor in _greedy_factors(windows, references["first_word"][part].to_numpy()):
-                factors[document].append(factor)
-
-        factors = [_joined(found) for found in factors]
-        remains, removed = zip(*(_without(windows, row, found) for row, found in enumerate(factors)), strict=True)
-        texts = pa.array(remains, pa.binary(), mask=rows["text"].is_null().to_numpy())
-        return [rows["doc_id"], texts, windows.words.counts[: len(rows)], list(removed), factors]
-
-
-def _first_occurrences(received: pa.Table) -> pa.Table:
-    """For the windows of one shard: which bundle has to read which block."""
-    entries, sizes = contents(received, values=3)
-    entries = np.vstack([entries, np.repeat(received["bundle"].to_numpy(), sizes)])
-    hashes, doc_ids, blocks, recurs, bundles = entries[:, np.lexsort((entries[-1], entries[1], entries[0]))]
-    starts = run_starts(hashes)
-    firsts = np.flatnonzero(starts)[np.cumsum(starts) - 1]
-    later = (doc_ids > doc_ids[firsts]) | recurs.astype(bool)
-    return pa.table([bundles[later], bundles[firsts[later]], blocks[firsts[later]]], schema=_REQUESTS)
+
+def _wanted_blocks(inbox: Inbox, first_places: np.ndarray) -> list:
+    """For the windows that met in a task: which bundle has to read which block."""
+    doc_ids, readers, _, recurs = inbox.values
+    first_ids, bundles, blocks, _ = first_places
+    later = (doc_ids > first_ids) | recurs.astype(bool)
+    return [readers[later], bundles[later], blocks[later]]
+
+
+def _parsed(rows: pa.Table, references: pa.Table, size: int) -> list:
+    """The result for a bundle's documents. Many reference blocks are taken a bundle's worth at a time."""
+    references = references.sort_by([(name, "ascending") for name in ("doc_id", "first_word", "text")])
+    factors = [[] for _ in range(len(rows))]
+    for part in list(slices(references["text"], _BUNDLE_BYTES, len(references))) or [slice(0, 0)]:
+        windows = _Windows(pa.concat_tables([rows, references[part]], promote_options="permissive"), size)
+        for document, factor in _greedy_factors(windows, references["first_word"][part].to_numpy()):
+            factors[document].append(factor)
+
+    factors = [_joined(found) for found in factors]
+    remains, removed = zip(*(_without(windows, row, found) for row, found in enumerate(factors)), strict=True)
+    texts = pa.array(remains, pa.binary(), mask=rows["text"].is_null().to_numpy())
+    return [rows["doc_id"], texts, windows.words.counts[: len(rows)], list(removed), factors]
 
 
 def _greedy_factors(windows: _Windows, first_words: np.ndarray) -> Iterator[tuple[int, Factor]]:

@@ -99,6 +99,20 @@ def map_slices(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema)
     return rows.mapInArrow(in_slices, from_arrow_schema(schema))
 
 
+def cogrouped(
+    left: DataFrame, right: DataFrame, key: str, compute: Callable[[pa.Table, pa.Table], list], schema: pa.Schema
+) -> DataFrame:
+    """The columns that `compute` makes of both sides' rows for each `key`, of which there must be few."""
+    ship_library(left.sparkSession)
+
+    def each(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.table(compute(left_rows, right_rows), schema=schema)
+
+    # Both sides may stem from one table; renaming gives them columns that Spark can tell apart.
+    one, other = (side.toDF(*side.columns).groupBy(key) for side in (left, right))
+    return one.cogroup(other).applyInArrow(each, from_arrow_schema(schema))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -67,5 +67,5 @@ def test_many_copies_and_a_very_long_one_are_one_factor_each(spark):
 def test_equal_hashes_alone_remove_nothing(monkeypatch):
     monkeypatch.setattr(repeats, "sequence_hashes", lambda values, length: np.zeros(len(values), np.uint64))
     references = pa.table({"doc_id": [1], "first_word": [0], "text": [b"a b c"]})
-    _, texts, *_ = repeats._Index(3, 1).parse(0, pa.table({"doc_id": [2], "text": ["a b x a b c y"]}), references)
+    _, texts, *_ = repeats._parsed(pa.table({"doc_id": [2], "text": ["a b x a b c y"]}), references, size=3)
     assert texts.to_pylist() == [b"a b x y"]
