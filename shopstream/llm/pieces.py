@@ -92,7 +92,8 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     """The state of the best path at each boundary of consecutive transfer matrices, from state 0 to state 0."""
     levels = [matrices]
     while len(level := levels[-1]) > 1:
-        products = [(left[:, :, None] + right).max(axis=1) for left, right in zip(level[::2], level[1::2], strict=False)]
+        pairs = zip(level[::2], level[1::2], strict=False)
+        products = [(left[:, :, None] + right).max(axis=1) for left, right in pairs]
         levels.append(products + level[2 * len(products) :])
 
     states = [0, 0]

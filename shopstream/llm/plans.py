@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.corpus import read_table
 from shopstream.llm.cross_entropy import cross_entropy_difference
 from shopstream.llm.decontamination import find_benchmark_passages
+from shopstream.llm.imatch import build_lexicon, with_fingerprints
 from shopstream.llm.language import identify_languages, train_language_model
 from shopstream.llm.main_text import extract_main_text
 from shopstream.llm.pieces import encode_pieces, load_model
@@ -24,6 +25,12 @@ URL_RULES = (
 )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint, by the lexicon of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return with_fingerprints(documents, build_lexicon(documents)).select("doc_id", "fingerprint")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's cross-entropy difference, with those labelled good and not toxic as the target."""
     target = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
@@ -161,7 +168,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
 ), ahead AS (
     SELECT *, list(word) OVER (PARTITION BY row ORDER BY position ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS phrase
     FROM (SELECT row, is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM texts)

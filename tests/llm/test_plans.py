@@ -4,11 +4,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from shopstream.llm import __main__ as command_line
 from shopstream.llm import plans
 from tests.compare import assert_same_table
 from tests.llm.corpora import SCHEMAS, stored_rows
 
 TABLE_OF = {
+    "document_fingerprints": "documents",
     "quality_scores": "documents",
     "texts_without_boilerplate": "documents",
     "simhash_groups": "documents",
@@ -45,3 +47,9 @@ def test_on_odd_rows_without_broadcast_joins(spark, odd_corpus, no_broadcast, to
 @pytest.mark.parametrize("name", TABLE_OF)
 def test_on_empty_tables(spark, empty_corpus, together, name):
     together(lambda name: check(spark, name, empty_corpus), name)
+
+
+def test_the_command_line_writes_a_plans_result(spark, monkeypatch, odd_corpus, tmp_path):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["url-verdicts", odd_corpus, str(tmp_path / "verdicts.parquet")])
+    assert {row["verdict"] for row in stored_rows(tmp_path, "verdicts")} == {"allow", "block"}
