@@ -1,12 +1,13 @@
 """Looking after the stored set: which entries still earn their place, and how long a block should last."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.clock import date_of_second, event_second
-from shopstream.operators.detection import VIEW_LIMIT, suspicious_ips, views_per_bucket
+from shopstream.operators.detection import VIEW_LIMIT, Rule, suspicious_ips, views_per_bucket
 from shopstream.operators.joins import lookup_join
 
 TRIED_BLOCK_DAYS = (1, 2, 3, 7, 14, 30)
@@ -34,15 +35,18 @@ def audit_blocklist(blocked: DataFrame, views: DataFrame, reviews: DataFrame, th
     return ips.join(activity, "ip", "left").fillna({"view_count": 0, "review_count": 0, "status": "absent"})
 
 
-def harmless_ips(blocked: DataFrame, views: DataFrame, threshold: int = VIEW_LIMIT) -> DataFrame:
-    """The blocked ips that no rule flags in these views.
+def harmless_ips(
+    blocked: DataFrame, views: DataFrame, rule: Literal[Rule, "any"] = "any", threshold: int = VIEW_LIMIT
+) -> DataFrame:
+    """The blocked ips that `rule` does not flag in these views; by default, those that no rule flags.
 
     Whatever another rule flags, `sliding` flags too, except for the slow crawlers that only `hourly` sees.
     """
     ips = blocked.select("ip")
     own_views = lookup_join(views.select("ip", "date_timestamp"), ips, "ip", "left_semi")
-    hourly, sliding = (suspicious_ips(own_views, rule, threshold) for rule in ("hourly", "sliding"))
-    return ips.join(hourly.union(sliding), "ip", "left_anti")
+    for applied in ("hourly", "sliding") if rule == "any" else (rule,):
+        ips = ips.join(suspicious_ips(own_views, applied, threshold), "ip", "left_anti")
+    return ips
 
 
 def backtest_expiry(
