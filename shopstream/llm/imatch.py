@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shopstream.llm.arrays import distinct_pairs, find, run_starts, scrambled
-from shopstream.llm.tasks import as_text, computed, map_slices
+from shopstream.llm.tasks import as_text, map_slices, ship_library, slices
 from shopstream.llm.words import NOT_ALPHANUMERIC, Words, raw_texts, split_words
 from shopstream.scratch import materialize
 
@@ -61,7 +61,10 @@ def build_lexicon(documents: DataFrame, min_idf: float = 3.0, max_idf: float = 9
 
 
 def with_fingerprints(documents: DataFrame, lexicon: Lexicon, signatures: int = SIGNATURES) -> DataFrame:
-    """Every row with the `fingerprint` of its `text`, which replaces a column of that name. Nothing is shuffled."""
+    """Every row with the `fingerprint` of its `text`, which replaces a column of that name.
+
+    Repeated rows and further columns are kept, an empty table stays empty, and nothing is shuffled.
+    """
     return documents.drop("fingerprint").withColumn("fingerprint", fingerprint(as_text(), lexicon, signatures))
 
 
@@ -76,7 +79,7 @@ def fingerprint(text: Column, lexicon: Lexicon, signatures: int = SIGNATURES) ->
     limits = [np.uint64(math.ceil(share * 2**64) - 1) for share in shares.tolist()]
     factors = scrambled(np.arange(1, signatures + 1)) | np.uint64(1)
 
-    def sign(texts: pa.Array) -> list:
+    def sign(texts: pa.Array) -> list[str]:
         words = _terms(texts)
         vocabulary, ranks = np.unique(words.distinct_hashes, return_inverse=True)
         all_owners, codes = distinct_pairs(words.owners, ranks[words.codes])
@@ -90,9 +93,15 @@ def fingerprint(text: Column, lexicon: Lexicon, signatures: int = SIGNATURES) ->
         for subset, (factor, limit) in enumerate(zip(factors, limits, strict=True)):
             members = terms * factor <= limit
             _hash_sets(owners[members], terms[members], into=hashes[:, subset])
-        return [[row.tobytes().hex() for row in hashes]]
+        return [row.tobytes().hex() for row in hashes]
+
+    # As a plain function of a batch, it shares one Python worker with the other fingerprints of the same row.
+    @F.arrow_udf("string")
+    def sign_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([digits for part in slices(texts) for digits in sign(texts[part])], pa.string())
 
-    return computed(SparkSession.active(), sign, pa.schema({"digits": pa.string()}), text)["digits"]
+    ship_library(SparkSession.active())
+    return sign_batch(text)
 
 
 def likeness(left: Column, right: Column) -> Column:

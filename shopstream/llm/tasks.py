@@ -64,12 +64,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_
         start = stop
 
 
-def computed(spark: SparkSession, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> Column:
-    """A struct with the fields of `schema`. Only the inputs travel to Python.
+def with_computed(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> DataFrame:
+    """The rows with the columns of `schema`, which replace any of the same name.
 
-    `compute` gets a slice of each input, the first of which is text, and returns one sequence per field.
+    `compute` gets a slice of each input, the first of which is text, and returns one sequence per column.
+    Only the inputs travel to Python. Each such step of a stage takes a Python worker of its own.
     """
-    ship_library(spark)
+    ship_library(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -77,14 +78,10 @@ def computed(spark: SparkSession, compute: Callable[..., list], schema: pa.Schem
                 yield pa.record_batch(compute(*batch[part].flatten()), schema=schema).to_struct_array()
 
     numbered = (column.alias(f"input_{number}") for number, column in enumerate(inputs))
-    return F.arrow_udf(in_slices, from_arrow_schema(schema))(F.struct(*numbered))
-
-
-def with_computed(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema, *inputs: Column) -> DataFrame:
-    """The rows with the `computed` fields as columns, which replace any of the same name."""
+    result = F.arrow_udf(in_slices, from_arrow_schema(schema))(F.struct(*numbered))
     others = [quoted(name) for name in rows.columns if name.lower() not in schema.names]
     # Unlike a projection, a generator keeps later filters from evaluating the function a second time.
-    return rows.select(*others, F.inline(F.array(computed(rows.sparkSession, compute, schema, *inputs))))
+    return rows.select(*others, F.inline(F.array(result)))
 
 
 def map_slices(rows: DataFrame, compute: Callable[..., list], schema: pa.Schema) -> DataFrame:
