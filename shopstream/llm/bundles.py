@@ -18,6 +18,8 @@ from shopstream.scratch import materialize
 
 _BUNDLE_ROWS = 1 << 14
 
+Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Bundles:
@@ -26,13 +28,16 @@ class Bundles:
     table: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, content: str, bundle_bytes: int) -> Self:
-        """Store the rows so that a bundle has up to `bundle_bytes` of the column `content`, or a single row."""
+    def of(cls, rows: DataFrame, content: str, bundle_bytes: int, convert: Convert | None = None) -> Self:
+        """Store the rows so that a bundle has up to `bundle_bytes` of the column `content`, or a single row.
+
+        `convert` first turns each batch of rows into the columns to be stored, in the same Python worker.
+        """
         ship_library(rows.sparkSession)
         schema = pa.schema({"size": pa.int64(), "rows": pa.binary()})
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in map(convert, batches) if convert else batches:
                 for part in slices(batch[content], bundle_bytes, _BUNDLE_ROWS):
                     yield pa.record_batch([[batch[part].nbytes], [_serialized(batch[part])]], schema=schema)
 

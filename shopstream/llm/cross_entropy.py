@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.arrays import bounds_of, find, run_starts
-from shopstream.llm.bundles import Bundles
+from shopstream.llm.bundles import Bundles, Convert
 from shopstream.llm.pooling import PARCELS, Pool, sums
-from shopstream.llm.tasks import as_text, map_slices
+from shopstream.llm.tasks import as_text, map_slices, slices
 from shopstream.llm.words import PUNCTUATION, Words, raw_texts, split_words
 from shopstream.operators.joins import lookup_join
 from shopstream.scratch import materialize
@@ -62,13 +62,13 @@ def cross_entropy_difference(
 
     Null and blank texts have no tokens and null losses. Repeated rows are counted and scored each, repeated
     target ids count once, and a null id is not in the target. With an empty target all scores are 0. Other
-    columns are ignored.
+    columns are ignored, texts of any length are read whole, and an empty table stays empty.
     """
     if not 1 <= order <= MAX_ORDER or min_word_share < MIN_WORD_SHARE or prior_weight <= 0:
         raise ValueError(f"need order 1 to {MAX_ORDER}, min_word_share from {MIN_WORD_SHARE} and prior_weight above 0")
     texts = documents.select(as_text(), F.col("doc_id").cast("long"))
-    encoded, vocabulary_size = _encode(texts, min_word_share)
-    bundles = Bundles.of(encoded, "tokens", _BUNDLE_TOKENS * _ID_BYTES)
+    encode, vocabulary_size = _encoder(texts, min_word_share)
+    bundles = Bundles.of(texts, "tokens", _BUNDLE_TOKENS * _ID_BYTES, encode)
     marked = _marked(bundles, target, like=texts)
     members = marked.where("in_target").select("bundle", "doc_id")
 
@@ -84,8 +84,8 @@ def _words(texts: pa.Array) -> Words:
     return split_words(raw_texts(texts), marks=PUNCTUATION, lower=True)
 
 
-def _encode(texts: DataFrame, min_word_share: float) -> tuple[DataFrame, int]:
-    """Each document's token ids, with their bytes grouped by significance, and the number of possible tokens."""
+def _encoder(texts: DataFrame, min_word_share: float) -> tuple[Convert, int]:
+    """What turns texts into token ids, with their bytes grouped by significance, and the number of possible tokens."""
 
     def count_words(part: pa.Array) -> list:
         words = _words(part)
@@ -100,13 +100,17 @@ def _encode(texts: DataFrame, min_word_share: float) -> tuple[DataFrame, int]:
     lookup = by_frequency[ranks], np.append(ranks + _FIRST_WORD, _UNKNOWN).astype("<u4")
     vocabulary = texts.sparkSession.sparkContext.broadcast(lookup)
 
-    def encode(part: pa.Array, doc_ids: pa.Array) -> list:
+    def token_ids(part: pa.Array) -> list[bytes]:
         hashes, ids = vocabulary.value
         words = _words(part)
         digits = ids[find(hashes, words.distinct_hashes)][words.codes].view(np.uint8).reshape(-1, 4)[:, :_ID_BYTES]
-        return [doc_ids, [document.T.tobytes() for document in np.split(digits, words.bounds[1:-1])]]
+        return [document.T.tobytes() for document in np.split(digits, words.bounds[1:-1])]
 
-    return map_slices(texts, encode, _ENCODED), len(ranks) + _FIRST_WORD - 1
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = [document for part in slices(batch["text"]) for document in token_ids(batch["text"][part])]
+        return pa.record_batch([batch["doc_id"], tokens], schema=_ENCODED)
+
+    return encode, len(ranks) + _FIRST_WORD - 1
 
 
 def _marked(bundles: Bundles, target: DataFrame, like: DataFrame) -> DataFrame:
