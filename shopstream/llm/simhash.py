@@ -52,9 +52,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     signed = with_simhash(documents.select("doc_id", "text"), shingle_words)
     groups = _first_of_groups(signed.select(_identity().alias("member"), "fingerprint"), max_distance)
-    firsts = groups.where(F.col("member") == F.col("first")).select("member").distinct()
-    rows = documents.select(_identity().alias("member"), F.struct(*map(quoted, documents.columns)).alias("row"))
-    return rows.dropDuplicates(["member"]).join(firsts, "member", "left_semi").select("row.*")
+    # As structs, the two sides' keys would need a cast, and that would cost a second shuffle of the texts.
+    firsts = groups.where(F.col("member") == F.col("first")).select(F.to_json("member").alias("key")).distinct()
+    rows = documents.select(F.to_json(_identity()).alias("key"), F.struct(*map(quoted, documents.columns)).alias("row"))
+    return rows.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
 
 
 def _identity() -> Column:

@@ -13,6 +13,7 @@ from shopstream.llm import plans
 from shopstream.llm.pivots import cell_masks, spanning_links
 from shopstream.llm.simhash import drop_near_duplicates, with_simhash
 from tests.llm.corpora import documents, prose, stored_rows, with_clashes
+from tests.shapes import steps
 
 
 def simhash(text: str | None) -> int:
@@ -77,10 +78,11 @@ def test_a_single_shingle_has_sparks_own_hash_and_a_long_text_counts_whole(spark
     assert long_row[0] % 2**64 == simhash(long)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, no_broadcast):
     one, two, three = (prose(n, 3_000) for n in range(3))
     rows = [(5, one), (None, one), (3, f"{one} more"), (7, two), (7, two), (7, "other"), (None, three), (None, three)]
     table = with_clashes(documents(spark, [*rows, (9, None), (8, " ")]), "fingerprint")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    assert sum(bool(re.search("(text|row|valueSet)#", shuffle)) for shuffle in steps(kept, "Exchange")) == 1
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[2], rows[3], rows[5], rows[6], (8, " ")])
