@@ -5,33 +5,27 @@ for each element that holds such paragraphs. Menus have little, and comments spr
 Both ratios are smoothed over related paths, so that headings, lists and quotations share in the paragraphs
 beside them. They are then fused into one value per path, and the paths near the page's best value are content.
 
-Markup helps where a page has it: what it marks as a menu, advert, form or comment is cleaned away like a script,
-and paths outside a declared article count for less.
+The page's outline enters the fusion as a weight: paths before the title or after the story count for less.
 """
 
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shopstream.llm.page_blocks import HEADINGS, Block, Element, read_page
+from shopstream.llm.page_outline import MAX_LINK_SHARE, REGION_TAGS, Content, Outline
 from shopstream.llm.tasks import as_text, with_computed
 from shopstream.llm.words import unicode_texts
 
 # Marks that end or divide sentences in Latin, Chinese, Arabic and Indic scripts.
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
-# Tags that lay a page out. Any other tag belongs to the region around it, as does everything inside an article.
-_REGION_TAGS = frozenset("body main article section div center td".split())
-
 # How much of a region's ratios reaches the region around it, and the regions inside it.
 _OUTWARDS, _INWARDS = 0.2, 0.85
 
-_FRAME_TAGS = _REGION_TAGS | {"form"}
 _PUNCTUATION_WEIGHT = 0.25
-_WEIGHT_OUTSIDE_ARTICLE = 0.02
-_MAX_LINK_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -51,18 +45,22 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    elements, blocks = read_page(html)
-    blocks = _without_furniture(elements, blocks)
-    path_of = _tag_paths(elements, blocks)
+    outline = Outline(read_page(html))
+    blocks = outline.blocks
+    if not blocks:
+        return ""
+    sections = _sections(outline)
+    path_of, holder_of = _tag_paths(outline, sections), _holders(outline, sections)
     for block in blocks:
-        path_of[block.element].add(block)
+        path_of[block.element].add(block, holder_of[block.element.parent])
     _smooth(list(dict.fromkeys(path_of.values())))
 
     values = [path_of[block.element].value() for block in blocks]
-    least = threshold * max(values, default=0)
+    least = threshold * max(values)
     kept = [value > 0 and value >= least for value in values]
-    for position in _under_title(blocks, kept):
-        kept[position] |= values[position] > 0 and blocks[position].element.tag not in _REGION_TAGS
+    for position in _under_title(outline, kept):
+        element = blocks[position].element
+        kept[position] |= values[position] > 0 and element.tag not in REGION_TAGS and path_of[element].region.inherits
     # A heading often stands in a region of its own, just before the text that it belongs to.
     for position in range(len(blocks) - 1):
         if blocks[position].element.tag in HEADINGS and blocks[position + 1].element.tag not in HEADINGS:
@@ -70,16 +68,14 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
-def _under_title(blocks: list[Block], kept: list[bool]) -> range:
-    """The blocks from the title to the end of the content, such as a lead, if an element holds just that story."""
+def _under_title(outline: Outline, kept: list[bool]) -> range:
+    """The blocks from the title to the end of the content, such as a lead, if that is in or next to the story."""
     content = [position for position, keep in enumerate(kept) if keep]
-    titles = [position for position in range(content[0] + 1 if content else 0) if blocks[position].element.tag == "h1"]
-    if not titles:
+    if outline.story is None or outline.story.parent is None or not content:
         return range(0)
-    story, holder = blocks[titles[-1]].element.parent, blocks[content[-1]].element
-    while holder.parent is not None and holder is not story:
-        holder = holder.parent
-    return range(titles[-1], content[-1]) if holder.parent is not None else range(0)
+    story = outline.contents[outline.story]
+    runs_on = outline.story.parent.parent is not None and story.last + 1 in content
+    return range(outline.title, content[-1]) if content[-1] <= story.last or runs_on else range(0)
 
 
 @dataclass(slots=True, eq=False)
@@ -87,6 +83,7 @@ class _Region:
     """Related paths, with the sums of their ratios of length and of punctuation."""
 
     outer: "_Region | None"
+    inherits: bool = True
     length: float = 0.0
     punctuation: float = 0.0
 
@@ -107,14 +104,14 @@ class _Path:
     punctuation: int = 0
     holders: set[Element | None] = field(default_factory=set)
 
-    def add(self, block: Block) -> None:
+    def add(self, block: Block, holder: Element | None) -> None:
         self.length += len(block.text) - block.link_length
         self.link_length += block.link_length
         self.punctuation += sum(map(block.text.count, _PUNCTUATION))
-        self.holders.add(block.element.parent)
+        self.holders.add(holder)
 
     def is_menu(self) -> bool:
-        return not self.is_prose and self.link_length > _MAX_LINK_SHARE * (self.length + self.link_length)
+        return not self.is_prose and self.link_length > MAX_LINK_SHARE * (self.length + self.link_length)
 
     def value(self) -> float:
         """The weighted geometric mean of the smoothed ratios."""
@@ -124,44 +121,65 @@ class _Path:
         return self.weight * length ** (1 - _PUNCTUATION_WEIGHT) * punctuation**_PUNCTUATION_WEIGHT
 
 
-@dataclass(slots=True)
-class _Content:
-    """What lies within one element."""
+def _tag_paths(outline: Outline, sections: set[Element]) -> dict[Element, _Path]:
+    """The path of each element with text.
 
-    length: int = 0
-    link_length: int = 0
-    has_title: bool = False
-    children: int = 0
-    first_child: str = ""
-
-
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """The path of the root and of each element with text."""
-    root, *others = elements
-    contents = _contents(elements, blocks)
-    declared = _declared_articles(contents)
-    path_of, by_step = {root: _Path(_Region(None), _WEIGHT_OUTSIDE_ARTICLE if declared else 1.0, False)}, {}
-    for element in filter(contents.__contains__, others):
-        above = path_of[element.parent]
-        weight = 1.0 if element in declared else above.weight
-        step = above, element.step, weight, _shape(element, contents[element])
+    A tag that lays the page out opens a region, and any other belongs to the region around it. Inside an article
+    only insets open one.
+    """
+    root, *others = outline.elements
+    weights, insets = outline.weights(), _insets(outline)
+    path_of, by_step = {root: _Path(_Region(None), weights[root], False)}, {}
+    for element in others:
+        above, is_inset = path_of[element.parent], element in insets
+        shape = () if element in sections else _shape(element, outline.contents[element])
+        step = above, element.step, weights[element], is_inset, shape
         if step not in by_step:
-            opens_region = element.tag in _REGION_TAGS and not element.parent.in_article
+            opens_region = is_inset or (element.tag in REGION_TAGS and not element.parent.in_article)
+            region = _Region(above.region, above.region.inherits and not is_inset) if opens_region else above.region
             is_prose = element.in_article and (element.tag == "p" or element.tag in HEADINGS)
-            by_step[step] = _Path(_Region(above.region) if opens_region else above.region, weight, is_prose)
+            by_step[step] = _Path(region, weights[element], is_prose)
         path_of[element] = by_step[step]
     return path_of
 
 
-def _declared_articles(contents: dict[Element, _Content]) -> set[Element]:
-    """The articles that have a title, or else the page's main element."""
-    articles = (element for element in contents if element.in_article and not element.parent.in_article)
-    return {one for one in articles if contents[one].has_title} or {one for one in contents if one.step == "main"}
+def _insets(outline: Outline) -> set[Element]:
+    """What takes no share in the text around it: threads, boxes of links, and lone lines with a link, like adverts."""
+    siblings = Counter((element.parent, element.step) for element in outline.elements)
+    whole = outline.contents[outline.elements[0]]
+
+    def is_inset(element: Element) -> bool:
+        content = outline.contents[element]
+        if element.tag not in ("div", "section") or content.has_title or 4 * content.prose > whole.prose:
+            return False
+        is_lone_line = content.first == content.last and siblings[element.parent, element.step] == 1
+        return content.is_of_links() or (is_lone_line and content.link_length > 0 and not content.children)
+
+    return outline.threads | set(filter(is_inset, outline.elements))
+
+
+def _sections(outline: Outline) -> set[Element]:
+    """The elements that divide the story: those around its first paragraph, and their like beside them."""
+    if outline.story is None:
+        return set()
+    opening = next(block for block in outline.blocks[outline.title :] if block.prose)
+    around = set(opening.element.lineage()) - set(outline.story.lineage())
+    kinds = {(element.parent, element.step) for element in around if element.tag in REGION_TAGS}
+    alike = (element for element in outline.elements if (element.parent, element.step) in kinds)
+    return {element for element in alike if not outline.contents[element].is_of_links()} - outline.threads
+
+
+def _holders(outline: Outline, sections: set[Element]) -> dict[Element | None, Element | None]:
+    """Which element counts as holding the blocks in each one. The sections of the story count as one."""
+    holder_of = {None: None}
+    for element in outline.elements:
+        holder_of[element] = holder_of[element.parent] if element in sections else element
+    return holder_of
 
 
-def _shape(element: Element, content: _Content) -> tuple:
+def _shape(element: Element, content: Content) -> tuple:
     """Tells a list of links from one of words, and regions apart that have no class or all the same one."""
-    of_links = content.children > 0 and content.link_length > _MAX_LINK_SHARE * content.length
+    of_links = content.children > 0 and content.is_of_links()
     if element.tag in ("div", "td") and (element.step == element.tag or content.children > 1):
         return of_links, content.first_child, content.children > 1
     return (of_links,)
@@ -177,37 +195,4 @@ def _smooth(paths: list[_Path]) -> None:
     for region in reversed(inner_regions):
         region.outer.take(region, _OUTWARDS)
     for region in inner_regions:
-        region.take(region.outer, _INWARDS)
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks outside the elements that are marked as surroundings."""
-    contents = _contents(elements, blocks)
-
-    def frames_page(element: Element) -> bool:
-        """Some sites wrap the whole page in a form, or name its frame after the sidebar."""
-        content = contents[element]
-        return element.tag in _FRAME_TAGS and content.has_title and 2 * content.length > contents[elements[0]].length
-
-    furniture = set()
-    for element in elements:
-        if element.parent in furniture or (element.marked_furniture and not frames_page(element)):
-            furniture.add(element)
-    return [block for block in blocks if block.element not in furniture]
-
-
-def _contents(elements: list[Element], blocks: list[Block]) -> defaultdict[Element, _Content]:
-    contents = defaultdict(_Content)
-    for element, text, link_length in blocks:
-        content = contents[element]
-        content.length += len(text)
-        content.link_length += link_length
-        content.has_title = element.tag == "h1"
-    for element in filter(contents.__contains__, reversed(elements[1:])):
-        inner, outer = contents[element], contents[element.parent]
-        outer.length += inner.length
-        outer.link_length += inner.link_length
-        outer.has_title |= inner.has_title
-        outer.children += 1
-        outer.first_child = element.tag
-    return contents
+        region.take(region.outer, _INWARDS * region.inherits)

@@ -60,6 +60,13 @@ class Element:
     in_article: bool = False
     marked_furniture: bool = False
 
+    def lineage(self) -> list["Element"]:
+        """The element and all those around it, the root last."""
+        line = [self]
+        while line[-1].parent is not None:
+            line.append(line[-1].parent)
+        return line
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, of which `link_length` characters are inside links."""
@@ -68,14 +75,27 @@ class Block(NamedTuple):
     text: str
     link_length: int
 
+    @property
+    def prose(self) -> int:
+        """The characters of running text, which headings and links are not."""
+        return 0 if self.element.tag in HEADINGS else len(self.text) - self.link_length
+
+
+class Page(NamedTuple):
+    """The elements, the root first, and the visible blocks, both in page order; `title` names the window."""
+
+    elements: list[Element]
+    blocks: list[Block]
+    title: str
+
 
-def read_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The page's elements, the root first, and its visible blocks, both in page order."""
+def read_page(html: str) -> Page:
+    """Parse a whole page, closing the tags that it leaves open."""
     reader = _Reader()
     # Browsers take `<![` for the start of a comment, whereas some versions of the parser give up on it.
     reader.feed(html.replace("<![", "<!?["))
     reader.close()
-    return reader.elements, reader.blocks
+    return Page(reader.elements, reader.blocks, reader.title)
 
 
 class _Open(NamedTuple):
@@ -89,7 +109,7 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.elements = [Element("body", "body", None)]
-        self.blocks = []
+        self.blocks, self.title = [], ""
         self._stack = [_Open("body", self.elements[0], False, False)]
         self._open_tags = Counter()
         self._pieces, self._link_length, self._after_break = [], 0, False
@@ -129,6 +149,8 @@ class _Reader(HTMLParser):
             self._after_break = self._after_break and data.isspace()
             if self._stack[-1].linked:
                 self._link_length += len(data.strip())
+        elif self._stack[-1].tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def close(self) -> None:
         super().close()

@@ -16,6 +16,8 @@ STORY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 ARTICLE = "\n\n".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "<li><a href='/x'>Another page that one could go to</a>" * 30 + "</ul>"
 REMARK = "<p>I read this, and I must say that I disagree, strongly, with all of it.</p>"
+POST = f"<div><div><a href=/u>reader</a> 2021-01-04</div>{REMARK}</div>"
+LEAD, REST = f"<p>{PARAGRAPHS[0]}</p>", STORY.partition("</p>")[2]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>{STORY}"
@@ -38,6 +40,13 @@ LAYOUTS = {
     f"<div class=c>{STORY.partition('</p>')[2]}</div><div class=d>{REMARK}</div></div>",
     "teasers": f"<div class=a><h1>Title</h1>{STORY}</div><div class=b>{f'<article>{REMARK}</article>' * 9}</div>",
     "replies": f"<article><h1>Title</h1>{STORY}<section>{f'<article>{REMARK}</article>' * 9}</section></article>",
+    "long talk": f"<div class=a><h1>Title</h1>{STORY}</div><div class=b><h3>Voices</h3>{REMARK * 12}</div>",
+    "long notice": f"<div class=a>{REMARK * 8}</div><div class=b><h1>Title</h1>{STORY}</div>",
+    "thread inside": f"<article><h1>Title</h1>{STORY}<section><h3>Voices</h3><div>{POST * 9}</div></section></article>",
+    "advert inside": f"<article><h1>Title</h1>{LEAD}<div class=x>It is cheap, so <a href=/b>buy</a>.</div>{REST}",
+    "links inside": f"<div class=a><h1>Title</h1>{LEAD}<div class=b><h3>Read on</h3>{LINKS}</div>{REST}</div>",
+    "sections": f"<div><h1>Title</h1><div class=a>{LEAD}</div><div class=a>{REST}</div></div><div>{REMARK * 2}</div>",
+    "opening": f"<div><div class=a><h1>Title</h1>{LEAD}</div><div class=b>{REST}</div></div><div>{REMARK}</div>",
 }
 
 
@@ -46,6 +55,12 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<html><head><title>Site</title><body class='nav'>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_the_windows_title_tells_a_story_from_the_name_of_its_site():
+    page = f"<title>Title | Site</title><div class=a><h1>Site</h1><p>All that is new.</div>{LINKS}"
+    page += f"<div class=b><h2>Title</h2>{STORY}</div><div class=c><h2>Voices</h2>{REMARK * 12}</div>"
+    assert main_text(page) == ARTICLE
+
+
 def marked_article(page: str) -> str:
     parts = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
