@@ -1,12 +1,14 @@
 """Pooling the values that all bundles have for the same keys, such as the counts of an n-gram.
 
 A bundle aggregates its own keys first and sends each shard of the key space one row of packed arrays, a parcel.
-A key thus leaves a bundle once, however often it occurs, and costs a few bytes. When the shards would be so many
-that parcels were nearly empty, each shard is served by several relays. A relay pools the parcels of some of the
-bundles and then acts like a bundle itself, which also keeps a key that every bundle has out of any one task.
+A key thus leaves a bundle once, however often it occurs, and costs a few bytes. Its remainder by the number of
+shards decides the shard and is not sent, so the gaps between a parcel's keys do not widen as shards are added.
+
+When the shards would be so many that parcels were nearly empty, each shard is served by several relays. A relay
+pools the parcels of some of the bundles and then acts like a bundle itself, which also keeps a key that every
+bundle has out of any one task.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -43,7 +45,10 @@ def least(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 class Inbox:
-    """The `parcels` that met in a task. Entry `i` has the key `keys[codes[i]]` and the values `values[:, i]`."""
+    """The `parcels` that met in a task. Entry `i` has the key `keys[codes[i]]` and the values `values[:, i]`.
+
+    The keys are the shortened ones, which are unique only within their shard.
+    """
 
     def __init__(self, parcels: pa.Table, width: int):
         parts = _unpacked(parcels["entries"], 1 + width)
@@ -68,16 +73,19 @@ class Pool:
     def sized(cls, spark: SparkSession, combine: Combine, width: int, entries: int) -> Self:
         """A pool in which up to `entries` give all tasks work and fit into their memory."""
         parts = max(_SHARDS_PER_PARTITION * shuffle_partitions(spark), entries // _ENTRIES_PER_TASK)
-        relays = 1 if parts <= _MAX_SHARDS else math.isqrt(parts)
-        return cls(combine, width, -(-parts // relays), relays)
+        # Division by a power of two leaves the bit fields of a key apart, where they compress best.
+        bits = (parts - 1).bit_length()
+        relay_bits = 0 if parts <= _MAX_SHARDS else bits // 2
+        return cls(combine, width, 1 << bits - relay_bits, 1 << relay_bits)
 
     def parcels(self, bundle: int, keys: np.ndarray, *values: np.ndarray) -> list:
         """Columns of `PARCELS` that carry a bundle's sorted distinct keys, with their values, to their shards."""
         order, shard_of = self._by_shard(keys)
-        entries = np.stack([keys[order], *(row[order] for row in values)]).astype(np.int64, copy=False)
+        entries = np.stack([keys[order] // self.shards, *(row[order] for row in values)]).astype(np.int64, copy=False)
         starts = np.flatnonzero(run_starts(shard_of))
+        firsts = entries[0, starts]
         entries[0, 1:] = np.diff(entries[0])
-        entries[0, starts] = keys[order[starts]]
+        entries[0, starts] = firsts
         return [shard_of[starts], np.full(len(starts), bundle), _packed(entries, [*starts, len(keys)])]
 
     def answers(self, sent: DataFrame) -> DataFrame:
@@ -110,15 +118,16 @@ class Pool:
         return sent.groupBy("shard").applyInArrow(pool, from_arrow_schema(schema))
 
     def _settle_by_relays(self, sent: DataFrame, respond: Callable, schema: pa.Schema) -> DataFrame:
-        # The keys of one shard fall into only `relays` of these finer shards.
-        finer = replace(self, shards=self.shards * self.relays, relays=1)
+        # The keys of each shard are dealt into `relays` finer shards of its own.
+        finer = replace(self, shards=self.relays, relays=1)
         relay = F.col("shard") * self.relays + F.pmod(F.xxhash64("bundle"), F.lit(self.relays))
         relayed = sent.withColumn("relay", relay)
 
         def pass_on(parcels: pa.Table) -> pa.Table:
             inbox = Inbox(parcels, self.width)
-            onward = finer.parcels(parcels["relay"][0].as_py(), inbox.keys, *self.combine(inbox.codes, inbox.values))
-            return pa.table(onward, schema=PARCELS)
+            shard, sender = parcels["shard"][0].as_py(), parcels["relay"][0].as_py()
+            within, *onward = finer.parcels(sender, inbox.keys, *self.combine(inbox.codes, inbox.values))
+            return pa.table([shard * self.relays + within, *onward], schema=PARCELS)
 
         def hand_back(parcels: pa.Table, answers: pa.Table) -> list:
             inbox = Inbox(parcels, self.width)
@@ -129,7 +138,9 @@ class Pool:
 
     def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stable order of the keys by shard, and their shards in that order."""
-        shard_of = (scrambled(keys) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+        shortened, remainders = np.divmod(keys, self.shards)
+        turns = (scrambled(shortened) >> np.uint64(32)).view(np.int64)
+        shard_of = ((turns + remainders) % self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shard_of, kind="stable")
         return order, shard_of[order].astype(np.int64)
 

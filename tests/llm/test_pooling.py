@@ -8,9 +8,9 @@ from shopstream.llm.pooling import PARCELS, Pool, least, sums
 
 
 def entries_of(bundle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys from the whole range of integers, among them one that every bundle has, with two values each."""
+    """Keys from the whole range of integers, close ones and one that every bundle has, with two values each."""
     chance = np.random.default_rng(bundle)
-    keys = np.unique([7, *(chance.integers(-128, 128, bundle) << 56)])
+    keys = np.unique([7, *chance.integers(-40, 40, bundle), *(chance.integers(-128, 128, bundle) << 56)])
     return keys, chance.integers(-5, 5, (2, len(keys)))
 
 
@@ -35,3 +35,11 @@ def test_neither_a_tasks_entries_nor_a_bundles_parcels_grow_without_bound(spark,
     pool = Pool.sized(spark, sums, 1, entries)
     assert entries / (pool.shards * pool.relays) < 2_200_000
     assert max(pool.shards, pool.relays) <= 1 << 14
+
+
+def test_keys_are_dealt_evenly_and_cost_no_more_among_many_shards():
+    keys = np.unique(np.random.default_rng(0).integers(0, 1 << 48, 400_000))
+    few, many = (Pool(sums, 1, shards, 1).parcels(0, keys, np.ones_like(keys))[2] for shards in (8, 512))
+    assert sum(map(len, many)) < 1.05 * sum(map(len, few))
+    alike = Pool(sums, 1, 64, 1).parcels(0, keys << 6, np.ones_like(keys))[2]
+    assert len(alike) == 64 and max(map(len, alike)) < 1.2 * min(map(len, alike))
