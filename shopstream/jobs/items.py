@@ -27,16 +27,18 @@ def load_items(
     """
     target = item_table(spark, table, path, jdbc_url)
     target.create_if_absent()
-    offered = read_dataset(spark, files, TEXT_FILES)
-    refused = parse_item_lists(offered).dropna(subset="reject_reason")
+    offered, known = read_dataset(spark, files, TEXT_FILES), target.loaded_files()
+    new_files, old_files = (offered.join(known, "file_name", how) for how in ("left_anti", "left_semi"))
+    only_if_refused = F.when(F.isnotnull("reject_reason"), F.col("line"))
+    new_lines = materialize(parse_item_lists(new_files).withColumn("line", only_if_refused))
+    refused = new_lines.unionByName(parse_item_lists(old_files)).dropna(subset="reject_reason")
     write_json(refused.select("file_name", "line_no", "line", "reject_reason").write, rejected, "overwrite")
 
-    new_files = offered.join(target.loaded_files(), "file_name", "left_anti")
     if new_files.isEmpty():
         return
     present = target.read()
     last_id = present.agg(F.max("item_id")).first()[0] or 0
-    loaded = items.with_serial_ids(parse_item_lists(new_files).where(F.isnull("reject_reason")), last_id)
+    loaded = items.with_serial_ids(new_lines.where(F.isnull("reject_reason")), last_id)
     items.validate(present.unionByName(loaded))
     target.add(loaded, new_files.select("file_name"))
 

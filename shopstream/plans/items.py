@@ -8,6 +8,7 @@ from shopstream.operators.items import shuffled_ids
 from shopstream.plans import sql_parts as sql
 from shopstream.plans.workspace import Workspace
 from shopstream.schemas import ITEMS
+from shopstream.sinks.item_table import item_table
 from shopstream.sources.shop import Shop
 
 
@@ -16,7 +17,7 @@ def load_item_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     files, table = work.location("item_csv_files"), work.table("item")
     items.load_items(spark, files, table, rejected=work.path("rejected"), path=work.path("item"))
-    return spark.table(table)
+    return item_table(spark, table).read()
 
 
 LOAD_ITEM_CSV_SQL = """

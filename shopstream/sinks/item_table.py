@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopstream.filesystem import FileSystem
 from shopstream.schemas import ITEM_FIELDS, ITEM_NAME_WIDTH, ITEMS
@@ -21,10 +22,15 @@ from shopstream.sinks.files import read_parquet_folders
 MAX_CONNECTIONS = 16
 
 _LEDGER_FOLDER = "_loaded/files"
+_LOAD = "load_no"
 
 
 class CatalogItemTable:
-    """An external Parquet table; a load writes its next state beside it and moves the table there."""
+    """An external Parquet table with one partition for each load, so that a load writes only its own items.
+
+    The folder of the latest load also lists all files loaded so far. A table that someone else declared without
+    partitions is written anew instead, and then pointed at that folder.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self._spark = spark
@@ -33,25 +39,41 @@ class CatalogItemTable:
 
     def create_if_absent(self) -> None:
         if not self._spark.catalog.tableExists(self._name):
-            empty = read_parquet_folders(self._spark, [], ITEMS)
             location = self._new_location()
-            empty.write.parquet(location)
-            register_table(self._spark, self._name, location, ITEMS, "parquet")
+            FileSystem(self._spark, location).make_folder(location)
+            columns = StructType([*ITEMS, StructField(_LOAD, IntegerType())])
+            register_table(self._spark, self._name, location, columns, "parquet", [_LOAD])
 
     def read(self) -> DataFrame:
         return self._spark.table(self._name).select(*ITEM_FIELDS)
 
     def loaded_files(self) -> DataFrame:
-        details = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": self._name})
+        latest = f"PARTITION ({_LOAD} = {last:d})" if (last := self._last_load()) else ""
+        details = self._sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name) {latest}")
         ledger = f"{details.where(F.col('col_name') == 'Location').first().data_type}/{_LEDGER_FOLDER}"
         folders = [ledger] if FileSystem(self._spark, ledger).exists(ledger) else []
         return read_parquet_folders(self._spark, folders, "file_name string")
 
     def add(self, items: DataFrame, files: DataFrame) -> None:
-        location = self._new_location()
-        self.read().unionByName(items).write.parquet(location)
+        location, last = self._new_location(), self._last_load()
+        (self.read().unionByName(items) if last is None else items).write.parquet(location)
         self.loaded_files().unionByName(files).write.parquet(f"{location}/{_LEDGER_FOLDER}")
-        relocate_table(self._spark, self._name, location)
+        if last is None:
+            relocate_table(self._spark, self._name, location)
+        else:
+            # This fails if another load has taken the number meanwhile.
+            statement = f"ALTER TABLE IDENTIFIER(:name) ADD PARTITION ({_LOAD} = {last + 1:d}) LOCATION :path"
+            self._sql(statement, path=FileSystem(self._spark, location).qualified(location))
+
+    def _last_load(self) -> int | None:
+        """The number of the latest load: 0 before the first, and none if the table is not divided by loads."""
+        if _LOAD not in self._spark.table(self._name).columns:
+            return None
+        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        return max((int(row.partition.rpartition("=")[2]) for row in partitions), default=0)
+
+    def _sql(self, statement: str, **arguments: str) -> DataFrame:
+        return self._spark.sql(statement, args={"name": self._name, **arguments})
 
     def _new_location(self) -> str:
         if self._path is None:

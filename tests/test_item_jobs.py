@@ -12,6 +12,7 @@ from shopstream.jobs import items as jobs
 from shopstream.operators import items
 from shopstream.plans import items as plans
 from shopstream.schemas import ITEM_FIELDS, ITEMS, TEXT_FILES
+from shopstream.sinks.catalog import replace_table
 from shopstream.sinks.item_table import CatalogItemTable, item_table
 from shopstream.sinks.versioned import open_table
 from tests.failures import Stopped, stop_at
@@ -72,6 +73,18 @@ def test_a_stopped_catalog_load_shows_nothing_and_can_be_repeated(spark, tmp_pat
     assert loader.load() == [*before, padded(2, "second", "d", "1")]
 
 
+def test_a_catalog_load_writes_only_its_own_items(spark, tmp_path):
+    loader = Loader(spark, tmp_path, in_database=False)
+    loader.load(a="1,first,d,1")
+    assert loader.load(b="1,second,d,1") == rows_of(spark.read.schema(ITEMS).parquet(f"{tmp_path}/table/*"))
+
+
+def test_a_catalog_table_without_partitions_is_loaded_too(spark, tmp_path):
+    loader, before = Loader(spark, tmp_path, in_database=False), [padded(7, "first", "d", "1")]
+    replace_table(frame(spark, before, ITEMS), loader.name, str(tmp_path / "declared"))
+    assert loader.load(a="1,second,d,1") == loader.load() == [*before, padded(8, "second", "d", "1")]
+
+
 def test_a_refused_database_load_leaves_no_trace(spark, tmp_path):
     loader = Loader(spark, tmp_path, in_database=True)
     before = loader.load(a="1,first,d,1")
