@@ -12,7 +12,7 @@ _OUTPUTS = ("n_lines", "n_dropped")
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3
+    pages: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3, copies_once: bool = False
 ) -> DataFrame:
     """Remove from `text` each line that more than `max_ratio` of its host's pages have, and `min_pages` at least.
 
@@ -22,6 +22,9 @@ def drop_boilerplate_lines(
     stays null and has no lines, but counts as a page. A page that loses every line keeps an empty text. Pages of
     any length are read whole, and an empty table stays empty.
 
+    Every line of a page that a host has many copies of is frequent there, so all copies would end up empty. Where
+    duplicates are removed only later, set `copies_once`: a host's pages with the same lines then count as one.
+
     Only hashes of lines are shuffled. A host has fewer boilerplate lines than its average page has lines divided
     by `max_ratio`, however many pages it has, so they travel to its pages as one array. That join is a
     broadcast within the session's limit, and beyond it large hosts are salted.
@@ -34,7 +37,8 @@ def drop_boilerplate_lines(
         F.xxhash64(as_text(host)).alias("host"),
         F.split(as_text(), "\n").alias("lines"),
     )
-    joined = join_groups(split, _boilerplate(split, max_ratio, min_pages), "host", "host_pages", "left")
+    boilerplate = _boilerplate(_line_counts(split, copies_once), max_ratio, min_pages)
+    joined = join_groups(split, boilerplate, "host", "host_rows", "left")
     kept = F.filter("lines", lambda line: ~_holds(F.col("boilerplate"), _line_key(line)))
     cleaned = joined.select("others", F.array_size("lines").alias("before"), kept.alias("kept"))
     restored = {name: F.array_join("kept", "\n") if name.lower() == "text" else F.col("others")[name] for name in names}
@@ -45,16 +49,26 @@ def drop_boilerplate_lines(
     )
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each `host` that is large enough to have any, with its `host_pages` and the sorted keys of its `boilerplate`."""
+def _line_counts(pages: DataFrame, copies_once: bool) -> DataFrame:
+    """For each `host` and `line`, the `rows` that have it and the `pages` that they count as."""
     # Every page also has one null key, so that the same aggregation yields the host's total.
     keys = F.array_union(F.coalesce(F.transform("lines", _line_key), F.array()), F.array(F.lit(None)))
-    counted = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line").count()
-    repeated = materialize(counted.where(F.col("count") >= min_pages))
-    totals = repeated.where(F.col("line").isNull()).select("host", F.col("count").alias("host_pages"))
-    shares = join_groups(repeated, totals, "host", "host_pages")
-    frequent = F.when(F.col("count") / F.col("host_pages") > max_ratio, F.col("line"))
-    return shares.groupBy("host", "host_pages").agg(F.sort_array(F.collect_list(frequent)).alias("boilerplate"))
+    keyed = pages.select("host", keys.alias("keys"), F.lit(1).alias("rows"))
+    rows = F.sum("rows").alias("rows")
+    if copies_once:
+        keyed = keyed.groupBy("host", F.sort_array("keys").alias("keys")).agg(rows)
+    lines = keyed.select("host", F.explode("keys").alias("line"), "rows")
+    return lines.groupBy("host", "line").agg(F.count("*").alias("pages"), rows)
+
+
+def _boilerplate(counts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each `host` that is large enough to have any, with its `host_rows` and the sorted keys of its `boilerplate`."""
+    repeated = materialize(counts.where(F.col("rows") >= min_pages))
+    totals = repeated.where("line IS NULL").selectExpr("host", "pages AS host_pages", "rows AS host_rows")
+    shares = join_groups(repeated, totals, "host", "host_rows")
+    is_frequent = (F.col("pages") >= min_pages) & (F.col("pages") / F.col("host_pages") > max_ratio)
+    frequent = F.collect_list(F.when(is_frequent, F.col("line")))
+    return shares.groupBy("host", "host_rows").agg(F.sort_array(frequent).alias("boilerplate"))
 
 
 def _line_key(line: Column) -> Column:

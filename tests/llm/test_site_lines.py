@@ -37,6 +37,22 @@ def test_copies_of_a_very_long_page(spark):
     ]
 
 
+def test_copies_that_count_once_keep_their_own_lines_and_do_not_dilute_a_menu(spark):
+    copies = [("a", "Story\nEnd")] * 20 + [("a", "End \n\nStory")]
+    others = [("a", f"Menu\nown {n}") for n in range(3)] + [("a", None), ("a", "")]
+    texts = [text for text, *_ in cleaned(spark, copies + others, max_ratio=0.5, copies_once=True)]
+    assert texts == [*(text for _, text in copies), "own 0", "own 1", "own 2", None, ""]
+
+
+def test_a_host_of_nothing_but_copies_is_spread_over_tasks(spark, configure, no_broadcast):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = spark.range(0, 6_000, numPartitions=24).selectExpr("'hot' AS source", "'Story' AS text")
+    result = drop_boilerplate_lines(pages, copies_once=True)
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("text") == "Story")).collect()
+    assert sum(kept for _, kept in tasks) == 6_000
+    assert max(kept for _, kept in tasks) < 2_500
+
+
 def test_other_columns_are_kept(spark):
     result = drop_boilerplate_lines(with_clashes(frame(spark, [(None, "a", "x\ny")] * 3, PAGES), "N_LINES"))
     assert result.columns == [*PAGES.names, *CLASHING_NAMES, "n_lines", "n_dropped"]
