@@ -29,10 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that a source repeats out of every text, and recount `n_chars`. All rows stay, null ones too."""
+    """Take the lines that a source repeats out of every text, and recount `n_chars`. All rows stay, null ones too.
+
+    Copies of a document count as one, so that the copy which the next stage keeps still has its text.
+    """
     rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "source", "text")
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return drop_boilerplate_lines(rows).select(updated.alias("row")).select("row.*")
+    return drop_boilerplate_lines(rows, copies_once=True).select(updated.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
