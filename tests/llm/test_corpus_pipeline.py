@@ -38,6 +38,15 @@ def test_each_stage_takes_odd_rows_and_further_columns(spark, odd_corpus, togeth
     together(check, name)
 
 
+def test_one_copy_of_a_widely_copied_document_keeps_its_text(spark, tmp_path):
+    stories = [speech("aa", seed, words=200) for seed in range(3)]
+    rows = [(doc_id, f"Menu\n{story}", "aa", "site", 0) for doc_id, story in enumerate(stories + stories[:1] * 10)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    stripped = corpus_pipeline.remove_boilerplate(spark, read_table(spark, data_dir, "documents"), data_dir)
+    kept = corpus_pipeline.remove_near_duplicates(spark, materialize(stripped), data_dir)
+    assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(stories))
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
