@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrays import distinct_pairs, ranges
+from shopstream.llm.arrays import distinct_pairs, ranges, run_starts
 from shopstream.llm.tasks import as_text, quoted, with_computed
 from shopstream.llm.words import NOT_ALPHANUMERIC, Words, raw_texts, split_words
 from shopstream.llm.wu_manber import Patterns
@@ -38,12 +38,13 @@ def find_benchmark_passages(
     Texts of any length are read whole, and null ones have no words. An empty benchmark hits nothing, repeated items
     count once, and an item with a null `item_id` hits words but is not listed. Each row gives one row,
     and other columns are kept unless named like an output. Nothing is shuffled: the benchmark is broadcast, and
-    if it has more than `benchmark_bytes`, the documents are searched for one such part after another.
+    if it has more than `benchmark_bytes`, the documents are searched for one such part after another. An item
+    longer than that is divided between the parts. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     earlier = [F.array().cast("array<struct<start: long, stop: long>>"), F.array().cast("array<string>")]
-    for number, items in enumerate(_parts(benchmark, benchmark_bytes)):
+    for number, items in enumerate(_parts(benchmark, window, benchmark_bytes)):
         if number:
             documents, earlier = materialize(documents), [F.col("hit_spans"), F.col("item_ids")]
         documents = _searched(documents, _Index.of(items, window), earlier)
@@ -115,19 +116,31 @@ def _searched(documents: DataFrame, index: _Index, earlier: list[Column]) -> Dat
     return with_computed(documents, lambda *columns: shared.value.search(*columns), _FINDINGS, as_text(), *earlier)
 
 
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in at least one part, each within `max_bytes` or of a single item."""
+def _parts(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The items in at least one part, none of which exceeds `max_bytes` by more than a window."""
     items = benchmark.select(as_text("item_id"), as_text().cast("binary")).where(F.col("text").isNotNull())
     part, size = [], 0
     for name, text in items.toLocalIterator():
-        if part and size + len(text) > max_bytes:
-            yield part
-            part, size = [], 0
-        part.append((name, bytes(text)))
-        size += len(text) + _BYTES_PER_ITEM
+        for stretch in _stretches(bytes(text), window, max_bytes):
+            if part and size + len(stretch) > max_bytes:
+                yield part
+                part, size = [], 0
+            part.append((name, stretch))
+            size += len(stretch) + _BYTES_PER_ITEM
     yield part
 
 
+def _stretches(text: bytes, window: int, max_bytes: int) -> list[bytes]:
+    """Overlapping stretches that together have exactly the text's windows, each those that start in `max_bytes`."""
+    if len(text) <= max_bytes:
+        return [text]
+    word_starts = _words([text]).byte_starts
+    window_starts = word_starts[: max(len(word_starts) - window + 1, 1)]
+    firsts = np.flatnonzero(run_starts(window_starts // max_bytes))
+    stops = [*word_starts[firsts[1:] + window - 1], len(text)]
+    return [text[start:stop] for start, stop in zip(word_starts[firsts], stops, strict=False)]
+
+
 def _words(texts: list[bytes]) -> Words:
     return split_words(texts, NOT_ALPHANUMERIC, lower=True)
 

@@ -46,6 +46,16 @@ def test_hits_are_the_same_whether_the_benchmark_is_broadcast_whole_or_in_parts(
     assert {row.text: row[-4:] for row in found.collect()} == expected
 
 
+def test_an_item_beyond_the_broadcast_limit_is_divided_and_loses_no_window(spark, monkeypatch):
+    words, broadcasts, broadcast = [f"w{n}" for n in range(10, 70)], [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda index: broadcasts.append(index) or broadcast(index))
+    rows = [(length, " ".join(words[at : at + length])) for length in (3, 4) for at in range(len(words) - length + 1)]
+    benchmark = frame(spark, [(1, " ".join(words)), (2, "?" * 200)], SCHEMAS["benchmark"])
+    found = find_benchmark_passages(documents(spark, rows), benchmark, window=4, benchmark_bytes=100)
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").distinct().collect()) == [(3, 0, []), (4, 4, ["1"])]
+    assert [len(index.symbols) for index in broadcasts] == [28, 28, 10]
+
+
 def test_clean_rows_pass_unchanged(spark):
     rows = with_clashes(documents(spark, [(1, "clean"), (1, "clean"), (2, None), (3, "see Éé")]), "n_hit")
     benchmark = frame(spark, ITEMS, SCHEMAS["benchmark"])
