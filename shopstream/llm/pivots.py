@@ -6,7 +6,11 @@ survivors are compared bit by bit.
 
 One table of all fingerprints would not fit into a task, so they are dealt into cells first, each with a table
 of its own. The bits are divided into more stripes than may differ; close fingerprints then agree on some
-stripes and meet in that cell. No link is lost, however crowded a cell is.
+stripes and meet in that cell.
+
+A crowded cell is cut into parts, and each part is first linked by itself. Crowds are mostly near copies of one
+text, so that already connects most of the cell into a core. Links within the core would add nothing, and only
+the fingerprints outside it go on to meet all others. No connection is lost, however crowded a cell is.
 """
 
 from collections.abc import Iterator
@@ -19,7 +23,9 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.arrays import run_starts, scrambled
 from shopstream.llm.tasks import ship_library
+from shopstream.operators.graphs import connected_components
 from shopstream.operators.joins import join_groups
+from shopstream.scratch import materialize
 
 BITS = 64
 MAX_DISTANCE = 10
@@ -40,13 +46,16 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, largest_part: int
     ship_library(fingerprints.sparkSession)
     masks = F.lit(cell_masks(fingerprints.count(), max_distance))
     cells = F.transform(masks, lambda mask: F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
-    dealt = _split_crowded(fingerprints.select("fingerprint", F.explode(cells).alias("cell")), largest_part)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell_of, values in _whole_cells(batches):
-            yield pa.record_batch(list(_links_within(cell_of, values, max_distance)), names=["a", "b"])
+    dealt = fingerprints.select("fingerprint", F.explode(cells).alias("cell"))
+    crowded = materialize(dealt.groupBy("cell").count().where(F.col("count") > 2 * largest_part))
+    if crowded.isEmpty():
+        return _links(dealt, max_distance)
 
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+    sized = join_groups(dealt, crowded, "cell", "count", "left")
+    part = F.pmod(F.xxhash64("cell", "fingerprint"), F.ceil(F.col("count") / (2 * largest_part)))
+    within_parts = materialize(_links(sized.withColumn("cell", F.xxhash64("cell", part)), max_distance))
+    members = _with_cores(sized.where(F.col("count").isNotNull()), within_parts)
+    return within_parts.union(_links(_paired_parts(members, largest_part), max_distance))
 
 
 def cell_masks(fingerprints: int, max_distance: int) -> np.ndarray:
@@ -58,15 +67,36 @@ def cell_masks(fingerprints: int, max_distance: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def _split_crowded(cells: DataFrame, largest_part: int) -> DataFrame:
-    """Cut each crowded cell into parts, and let every two parts form a cell."""
-    crowded = cells.groupBy("cell").count().where(F.col("count") > 2 * largest_part)
-    parts = F.coalesce(F.ceil(F.col("count") / largest_part), F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    partners = F.array_remove(F.sequence(F.lit(0), parts - 1), own)
-    paired = join_groups(cells, crowded, "cell", "count", "left").withColumn("partner", F.explode_outer(partners))
-    cell = F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner"))
-    return paired.select(cell.alias("cell"), "fingerprint")
+def _links(cells: DataFrame, max_distance: int) -> DataFrame:
+    """The edges among the fingerprints of each `cell`."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell_of, values in _whole_cells(batches):
+            yield pa.record_batch(list(_links_within(cell_of, values, max_distance)), names=["a", "b"])
+
+    ordered = cells.select("cell", "fingerprint").repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(link, "a long, b long")
+
+
+def _with_cores(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of the cells that `links` leave divided, with their `component` and the cell's `size` and `core`."""
+    components = connected_components(links).toDF("fingerprint", "component")
+    component = F.coalesce("component", "fingerprint").alias("component")
+    members = materialize(cells.join(components, "fingerprint", "left").select("cell", "fingerprint", component))
+    groups = members.groupBy("cell", "component").agg(F.count("*").alias("size"))
+    cores = groups.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("core"), F.sum("size").alias("size"))
+    return join_groups(members, cores.where("core.size < size"), "cell", "size")
+
+
+def _paired_parts(members: DataFrame, largest_part: int) -> DataFrame:
+    """Cut each cell into parts, those of its core last, and let every two form a cell unless both are of the core."""
+    outer_parts = F.ceil((F.col("size") - F.col("core.size")) / largest_part)
+    core_parts = F.ceil(F.col("core.size") / largest_part)
+    in_core, draw = F.col("component") == F.col("core.component"), F.xxhash64("fingerprint")
+    own = F.when(in_core, outer_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, outer_parts))
+    met_parts = F.when(in_core, outer_parts).otherwise(outer_parts + core_parts)
+    paired = members.withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), met_parts - 1), own)))
+    return paired.withColumn("cell", F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner")))
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

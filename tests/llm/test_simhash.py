@@ -61,6 +61,17 @@ def test_no_link_is_lost_in_chains_and_crowded_cells(spark, limit, largest_part)
     assert largest_part < 1024 or len(links) <= (limit + 1) * len(distinct)
 
 
+def test_a_crowd_of_near_copies_costs_few_edges_and_its_stragglers_are_still_linked(spark):
+    crowd = [sum(1 << 5 * bit for bit in range(11) if choice >> bit & 1) for choice in range(1 << 11)]
+    # Each of the first is four bits from just one member of the crowd, and the last is five bits from it.
+    stragglers = [crowd[100 * stripe] | sum(1 << stripe + 5 * bit for bit in range(4)) for stripe in (1, 2, 3)]
+    outsider = sum(1 << 4 + 5 * bit for bit in range(5))
+    values = [*crowd, *stragglers, outsider]
+    links = spanning_links(spark.createDataFrame(pa.table({"fingerprint": values})), 4, largest_part=32).collect()
+    assert components(set(values), links) == {frozenset(crowd + stragglers), frozenset([outsider])}
+    assert len(links) < 10 * len(values)
+
+
 @pytest.mark.parametrize("fingerprints", [0, 10**7, 10**11])
 def test_some_mask_avoids_any_four_bits_at_every_size(fingerprints):
     masks, chance = cell_masks(fingerprints, 4).view(np.uint64).tolist(), random.Random(0)
