@@ -77,6 +77,12 @@ def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
 
 
+def bloom_test(lookup: DataFrame, keys: str | Sequence[str]) -> Column:
+    """True for every row whose keys, of the same types, the lookup has; and for few others unless it is huge."""
+    size = lookup.count()
+    return F.lit(True) if size > _MAX_BLOOM_KEYS else _might_be_in(lookup, _as_list(keys), size)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

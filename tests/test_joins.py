@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.operators.joins import fits_broadcast, hot_keys, join_groups, lookup_join
+from shopstream.operators import joins
+from shopstream.operators.joins import bloom_test, fits_broadcast, hot_keys, join_groups, lookup_join
 from shopstream.schemas import IPS, VIEWS
 from tests.shapes import rows_per_task, steps
 from tests.tables import deliver, frame, rows_of, view
@@ -67,6 +68,14 @@ def test_a_few_events_pick_their_rows_before_a_large_lookup_is_shuffled(spark, c
     assert rows_of(joined) == rows_of(few.join(lookup, "key", how))
 
 
+def test_the_bloom_test_passes_every_key_of_the_lookup_and_all_rows_if_that_is_huge(spark, monkeypatch, events):
+    lookup = frame(spark, [(5,), (None,)], "key bigint")
+    passed = events.where(bloom_test(lookup, "key")).distinct().collect()
+    assert {(5,), (None,)} <= set(passed) and len(passed) < 100
+    monkeypatch.setattr(joins, "_MAX_BLOOM_KEYS", 1)
+    assert events.where(bloom_test(lookup, "key")).count() == 40_000
+
+
 def test_only_lookups_within_the_limit_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))
