@@ -12,7 +12,7 @@ from shopstream.llm.pivots import BITS, spanning_links
 from shopstream.llm.tasks import as_text, quoted, with_computed
 from shopstream.llm.words import raw_texts
 from shopstream.operators.graphs import connected_components
-from shopstream.operators.joins import join_groups
+from shopstream.operators.joins import bloom_test, join_groups
 from shopstream.scratch import materialize
 
 _SEED = 42
@@ -37,7 +37,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
     Fingerprints are linked if at most `max_distance` bits differ. Null and blank texts are linked like any
     other. Repeated rows are returned each. A null id joins its group but never names it, so a group of only
-    such rows has a null `component_id`. Other columns are ignored. No text is shuffled.
+    such rows has a null `component_id`. Other columns are ignored, and an empty table stays empty. Texts of any
+    length are read whole, and none is shuffled.
     """
     signed = with_simhash(documents.select("doc_id", "text"), shingle_words)
     groups = _first_of_groups(signed.select(F.col("doc_id").alias("member"), "fingerprint"), max_distance)
@@ -48,14 +49,20 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     That is the one with the smallest `doc_id`, null last. Ties go by a hash of the text, and of rows with
-    the same id and text any one stays.
+    the same id and text any one stays. Rows that a Bloom filter of the surplus ids clears are not shuffled, and
+    the others once.
     """
     signed = with_simhash(documents.select("doc_id", "text"), shingle_words)
     groups = _first_of_groups(signed.select(_identity().alias("member"), "fingerprint"), max_distance)
+    copies = groups.groupBy("member", (F.col("member") == F.col("first")).alias("stays")).count()
     # As structs, the two sides' keys would need a cast, and that would cost a second shuffle of the texts.
-    firsts = groups.where(F.col("member") == F.col("first")).select(F.to_json("member").alias("key")).distinct()
-    rows = documents.select(F.to_json(_identity()).alias("key"), F.struct(*map(quoted, documents.columns)).alias("row"))
-    return rows.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    keyed = copies.where("NOT stays OR count > 1").select("member.doc_id", F.to_json("member").alias("key"), "stays")
+    surplus = materialize(keyed)
+
+    in_doubt, whole_row = bloom_test(surplus, "doc_id"), F.struct(*map(quoted, documents.columns))
+    doubtful = documents.where(in_doubt).select(F.to_json(_identity()).alias("key"), whole_row.alias("row"))
+    spared = doubtful.dropDuplicates(["key"]).join(surplus.where("NOT stays"), "key", "left_anti")
+    return documents.where(~in_doubt).union(spared.select("row.*"))
 
 
 def _identity() -> Column:

@@ -13,7 +13,7 @@ from shopstream.llm import plans
 from shopstream.llm.pivots import cell_masks, spanning_links
 from shopstream.llm.simhash import drop_near_duplicates, with_simhash
 from tests.llm.corpora import documents, prose, stored_rows, with_clashes
-from tests.shapes import steps
+from tests.shapes import rows_shuffled, steps
 
 
 def simhash(text: str | None) -> int:
@@ -97,3 +97,10 @@ def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark,
     assert kept.columns == table.columns
     assert sum(bool(re.search("(text|row|valueSet)#", shuffle)) for shuffle in steps(kept, "Exchange")) == 1
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[2], rows[3], rows[5], rows[6], (8, " ")])
+
+
+def test_documents_without_a_copy_skip_the_shuffle(spark, configure, no_broadcast):
+    configure("spark.sql.adaptive.enabled", "false")
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 900, 30)) for n in range(1_000)]))
+    assert 100 <= rows_shuffled(kept, "first") < 130
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(900))
