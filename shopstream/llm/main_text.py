@@ -34,7 +34,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
     an empty line. A path is content if its value is at least `threshold` times the page's best, so tied paths are
     all kept. A page that is null, empty or only furniture has an empty text. Every row is returned with its other
-    columns. A page is read whole, in time and memory that grow with its length, and nothing is shuffled.
+    columns, repeated ones too, and an empty table stays empty. A page is read whole, in time and memory that grow
+    with its length, and nothing is shuffled.
     """
 
     def extract(sources: pa.Array) -> list:

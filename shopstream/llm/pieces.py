@@ -50,7 +50,7 @@ def encode_pieces(
     With `verify`, the ids are decoded again, and `round_trip` tells whether that gave the text back. A null text
     gives null and an empty one no ids. Repeated rows are encoded each, and other columns are kept unless named
     like an output. Only texts longer than `chunk_bytes` are shuffled. For a BPE model the ids are those of
-    SentencePiece; a unigram model may choose another of several equally good paths.
+    SentencePiece; a unigram model may choose another of several equally good paths. An empty table stays empty.
     """
     if chunk_bytes < 2 * model.value.longest:
         raise ValueError("a chunk must be at least twice as long as the longest piece")

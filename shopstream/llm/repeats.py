@@ -66,7 +66,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, bundle_b
     and not against what is left of it. A removed word takes the white space after it along.
 
     Repeats within a document stay, as do those between rows with the same id. A row with a null id neither
-    loses words nor takes any from others. A null text stays null and has no words. Other columns are ignored.
+    loses words nor takes any from others. A null text stays null and has no words. Other columns are ignored,
+    texts of any length are read whole, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

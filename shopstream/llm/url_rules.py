@@ -94,6 +94,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allo
     `?` or `#`. Nothing else is normalised: a port is part of the host, and an empty path does not start with
     `/`. A null url, or one without `://`, has an empty host and path. Where no rule fits, the verdict is
     `default`. Every row is returned, repeated ones too, and other columns are kept unless named like an output.
+    Of equally long rules a blocking one wins. Urls of any length are read whole, and an empty table stays empty.
 
     Nothing is shuffled. Rules that need more than `MAX_TRIE_NODES` are broadcast as several tries, which the
     pages pass one after another with their winner so far.
