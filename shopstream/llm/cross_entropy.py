@@ -2,9 +2,11 @@
 
 Two n-gram models are counted, one over the target documents and one over the whole corpus. They are matched:
 they have the same vocabulary, order and smoothing, and the background's counts are scaled to the target's size.
-The n-gram tables grow with the corpus and stay spread over the cluster; only the vocabulary is broadcast.
+The vocabulary and the n-gram tables grow with the corpus and stay spread over the cluster. The most frequent words
+are broadcast, to give them short ids that are cheap to shuffle. The other, rare words are known by their hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.arrays import bounds_of, find, run_starts
+from shopstream.llm.arrays import bounds_of, find, run_starts, scrambled
 from shopstream.llm.bundles import Bundles, Convert
 from shopstream.llm.pooling import PARCELS, Pool, sums
 from shopstream.llm.tasks import as_text, map_slices, slices
@@ -21,17 +23,19 @@ from shopstream.llm.words import PUNCTUATION, Words, raw_texts, split_words
 from shopstream.operators.joins import lookup_join
 from shopstream.scratch import materialize
 
-# Three token ids fit into one integer, so n-grams are counted exactly and not by hash.
+# Three short ids fit into a positive integer. An n-gram with a rare word is known by a negative hash instead.
 _ID_BITS = 21
 _ID_BYTES = 3
+_SIGN_BIT = np.int64(-1 << 63)
 MAX_ORDER = 3
-MIN_WORD_SHARE = 5e-7
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_SHORT_IDS = (1 << _ID_BITS) - _FIRST_WORD
 _BUNDLE_TOKENS = 1 << 19
 
 _WORD_COUNTS = pa.schema({"word": pa.int64(), "occurrences": pa.int64()})
-_ENCODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary()})
+_ENCODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.binary(), "unlisted": pa.list_(pa.int64())})
+_BUNDLE_WORDS = pa.schema({"bundle": pa.int64(), "word": pa.int64()})
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -47,7 +51,7 @@ def cross_entropy_difference(
     documents: DataFrame,
     target: DataFrame,
     order: int = 3,
-    min_word_share: float = 1e-6,
+    min_word_share: float = 0.0,
     prior_weight: float = 500.0,
 ) -> DataFrame:
     """Score every row of `documents` (`doc_id`, `text`) by its likeness to those whose `doc_id` is in `target`.
@@ -55,28 +59,30 @@ def cross_entropy_difference(
     Returns `doc_id`, `in_target`, `n_tokens`, the bits per token `target_loss` and `background_loss`, and their
     difference `score`: the lower, the more like the target. To aim at outside text, add it to the documents.
 
-    Tokens are words with A-Z in lower case, runs of punctuation, and an end mark. The vocabulary has the
-    words that occur twice and make up `min_word_share` of all words, hence at most 1 / `min_word_share`; the rest
-    are one unknown token. Unigrams are smoothed by adding one, and each higher order takes the one below as a
-    prior worth `prior_weight` tokens. A document's own counts are left out of the models that score it.
+    Tokens are words with A-Z in lower case, runs of punctuation, and an end mark. The vocabulary has all
+    words that occur at least twice, however many they are; the rest are one unknown token. A caller who wants a
+    smaller one can also ask for a `min_word_share` of all words. Unigrams are smoothed by adding one, and each
+    higher order takes the one below as a prior worth `prior_weight` tokens. A document's own counts are left out
+    of the models that score it.
 
     Null and blank texts have no tokens and null losses. Repeated rows are counted and scored each, repeated
     target ids count once, and a null id is not in the target. With an empty target all scores are 0. Other
     columns are ignored, texts of any length are read whole, and an empty table stays empty.
     """
-    if not 1 <= order <= MAX_ORDER or min_word_share < MIN_WORD_SHARE or prior_weight <= 0:
-        raise ValueError(f"need order 1 to {MAX_ORDER}, min_word_share from {MIN_WORD_SHARE} and prior_weight above 0")
+    if not 1 <= order <= MAX_ORDER or min_word_share < 0 or prior_weight <= 0:
+        raise ValueError(f"need order 1 to {MAX_ORDER}, min_word_share from 0 and prior_weight above 0")
     texts = documents.select(as_text(), F.col("doc_id").cast("long"))
-    encode, vocabulary_size = _encoder(texts, min_word_share)
-    bundles = Bundles.of(texts, "tokens", _BUNDLE_TOKENS * _ID_BYTES, encode)
+    vocabulary = _Vocabulary(texts, min_word_share)
+    bundles = Bundles.of(texts, "tokens", _BUNDLE_TOKENS * _ID_BYTES, _encoder(vocabulary.frequent))
     marked = _marked(bundles, target, like=texts)
     members = marked.where("in_target").select("bundle", "doc_id")
+    mail = members.unionByName(_rare_words(bundles, vocabulary.rare), allowMissingColumns=True)
 
     tokens, ends = _totals(marked)
     pool = Pool.sized(documents.sparkSession, sums, width=2, entries=order * int(tokens[1]))
-    models = _Models(order, prior_weight, vocabulary_size, tokens, ends, pool)
-    counts = pool.answers(bundles.meet(members, models.count, PARCELS))
-    scored = bundles.meet(counts.unionByName(members, allowMissingColumns=True), models.score, _SCORES)
+    models = _Models(order, prior_weight, vocabulary.size, tokens, ends, pool)
+    counts = pool.answers(bundles.meet(mail, models.count, PARCELS))
+    scored = bundles.meet(counts.unionByName(mail, allowMissingColumns=True), models.score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -84,33 +90,60 @@ def _words(texts: pa.Array) -> Words:
     return split_words(raw_texts(texts), marks=PUNCTUATION, lower=True)
 
 
-def _encoder(texts: DataFrame, min_word_share: float) -> tuple[Convert, int]:
-    """What turns texts into token ids, with their bytes grouped by significance, and the number of possible tokens."""
+class _Vocabulary:
+    """The `frequent` words, for which the short ids suffice, the `rare` rest, and the `size` in possible tokens."""
+
+    def __init__(self, texts: DataFrame, min_word_share: float):
+        def count_words(part: pa.Array) -> list:
+            words = _words(part)
+            return [words.distinct_hashes, np.bincount(words.codes)]
+
+        partial = map_slices(texts.select("text"), count_words, _WORD_COUNTS)
+        counts = materialize(partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences")))
+        # A corpus of n words has fewer than sqrt(2n) different counts.
+        histogram = counts.groupBy("occurrences").count().toArrow().sort_by([("occurrences", "descending")])
+        occurrences, words = (column.to_numpy() for column in histogram.columns)
+        least = max(2, min_word_share * int(occurrences @ words))
+        is_rare = F.col("occurrences") <= int(occurrences[np.cumsum(words) > _SHORT_IDS].max(initial=0))
+        known = counts.where(F.col("occurrences") >= least)
+        self.frequent, self.rare = known.where(~is_rare), known.where(is_rare)
+        self.size = int(words[occurrences >= least].sum()) + _FIRST_WORD - 1
 
-    def count_words(part: pa.Array) -> list:
-        words = _words(part)
-        return [words.distinct_hashes, np.bincount(words.codes)]
 
-    partial = map_slices(texts.select("text"), count_words, _WORD_COUNTS)
-    counts = materialize(partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences")))
-    least = max(2, min_word_share * (counts.agg(F.sum("occurrences")).first()[0] or 0))
-    common = counts.where(F.col("occurrences") >= least).toArrow()
-    by_frequency = common.sort_by([("occurrences", "descending"), ("word", "ascending")])["word"].to_numpy()
+def _encoder(frequent: DataFrame) -> Convert:
+    """What turns texts into short ids, with their bytes grouped by significance.
+
+    A word without one is written as unknown, and its hash is added to the document's `unlisted` words.
+    """
+    by_frequency = frequent.toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])["word"].to_numpy()
     ranks = np.argsort(by_frequency)
     lookup = by_frequency[ranks], np.append(ranks + _FIRST_WORD, _UNKNOWN).astype("<u4")
-    vocabulary = texts.sparkSession.sparkContext.broadcast(lookup)
+    short_ids = frequent.sparkSession.sparkContext.broadcast(lookup)
 
-    def token_ids(part: pa.Array) -> list[bytes]:
-        hashes, ids = vocabulary.value
+    def encoded(part: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
+        hashes, ids = short_ids.value
         words = _words(part)
-        digits = ids[find(hashes, words.distinct_hashes)][words.codes].view(np.uint8).reshape(-1, 4)[:, :_ID_BYTES]
-        return [document.T.tobytes() for document in np.split(digits, words.bounds[1:-1])]
+        tokens = ids[find(hashes, words.distinct_hashes)][words.codes]
+        digits = np.split(tokens.view(np.uint8).reshape(-1, 4)[:, :_ID_BYTES], words.bounds[1:-1])
+        places = np.flatnonzero(tokens == _UNKNOWN)
+        unlisted = np.split(words.distinct_hashes[words.codes[places]], places.searchsorted(words.bounds[1:-1]))
+        return zip((document.T.tobytes() for document in digits), unlisted, strict=True)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = [document for part in slices(batch["text"]) for document in token_ids(batch["text"][part])]
-        return pa.record_batch([batch["doc_id"], tokens], schema=_ENCODED)
+        rows = [row for part in slices(batch["text"]) for row in encoded(batch["text"][part])]
+        return pa.record_batch([batch["doc_id"], [row[0] for row in rows], [row[1] for row in rows]], schema=_ENCODED)
+
+    return encode
 
-    return encode, len(ranks) + _FIRST_WORD - 1
+
+def _rare_words(bundles: Bundles, rare: DataFrame) -> DataFrame:
+    """Each `bundle` with every `word` of its own that has no short id but is in the vocabulary."""
+
+    def ask(bundle: int, rows: pa.Table) -> list:
+        words = pc.unique(pc.list_flatten(rows["unlisted"]))
+        return [np.full(len(words), bundle), words]
+
+    return materialize(bundles.map(ask, _BUNDLE_WORDS).join(rare, "word", "left_semi"))
 
 
 def _marked(bundles: Bundles, target: DataFrame, like: DataFrame) -> DataFrame:
@@ -132,12 +165,15 @@ def _totals(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Tokens:
-    """The tokens of a bundle's documents one after another, each document closed by a boundary."""
+    """The tokens of a bundle's documents one after another, each document closed by a boundary.
 
-    def __init__(self, rows: pa.Table, target: pa.Table):
+    `mail` names the bundle's target documents and its rare words. The id of a rare word is its hash, made negative.
+    """
+
+    def __init__(self, rows: pa.Table, mail: pa.Table):
         self.lengths = self.lengths_in(rows)
         self.owners = np.repeat(np.arange(len(rows), dtype=np.int32), self.lengths)
-        self.is_member = pc.is_in(rows["doc_id"], target["doc_id"].combine_chunks(), skip_nulls=True).to_numpy()
+        self.is_member = pc.is_in(rows["doc_id"], mail["doc_id"].combine_chunks(), skip_nulls=True).to_numpy()
         self.in_target = self.is_member[self.owners]
         self.firsts = bounds_of(self.lengths)[:-1][self.lengths > 0]
         self.ids = np.full(len(self.owners), _BOUNDARY, "<i8")
@@ -145,6 +181,9 @@ class _Tokens:
         for first, packed in zip(self.firsts, filter(None, rows["tokens"].to_pylist()), strict=True):
             document = np.frombuffer(packed, np.uint8).reshape(_ID_BYTES, -1).T
             digits[first : first + len(document), :_ID_BYTES] = document
+        unlisted = pc.list_flatten(rows["unlisted"])
+        is_rare = pc.is_in(unlisted, mail["word"].combine_chunks()).to_numpy()
+        self.ids[self.ids == _UNKNOWN] = np.where(is_rare, unlisted.to_numpy() | _SIGN_BIT, _UNKNOWN)
 
     @staticmethod
     def lengths_in(rows: pa.Table) -> np.ndarray:
@@ -158,11 +197,15 @@ class _Tokens:
         return shifted
 
     def grams(self, order: int) -> list[np.ndarray]:
-        """For each order, the n-gram that ends at each token. Those of a higher order are larger numbers."""
+        """For each order, the key of the n-gram that ends at each token."""
         grams, earlier = [self.ids], self.ids
         for distance in range(1, order):
             earlier = self.before(earlier, _BOUNDARY)
-            grams.append(grams[-1] | earlier << _ID_BITS * distance)
+            gram = grams[-1] | earlier << _ID_BITS * distance
+            rare = np.flatnonzero((grams[-1] | earlier) < 0)
+            hashes = scrambled(scrambled(grams[-1][rare]) + earlier[rare].view(np.uint64))
+            gram[rare] = hashes.view(np.int64) | _SIGN_BIT
+            grams.append(gram)
         return grams
 
 
@@ -177,8 +220,8 @@ class _Models:
     documents: np.ndarray
     counts: Pool
 
-    def count(self, bundle: int, rows: pa.Table, target: pa.Table) -> list:
-        tokens = _Tokens(rows, target)
+    def count(self, bundle: int, rows: pa.Table, mail: pa.Table) -> list:
+        tokens = _Tokens(rows, mail)
         grams = np.stack(tokens.grams(self.order))
         keys, in_all = np.unique(grams, return_counts=True)
         target_keys, target_counts = np.unique(grams[:, tokens.in_target], return_counts=True)
@@ -203,18 +246,17 @@ class _Models:
         own = np.stack([tokens.in_target, np.ones_like(tokens.in_target)])
         context = scale * (self.tokens[:, None] - own * tokens.lengths[tokens.owners])
         openings = scale * (self.documents[:, None] - own[:, tokens.firsts])
-        probability, weight, first_key = 1 / self.vocabulary_size, self.vocabulary_size, 0
+        probability, weight = 1 / self.vocabulary_size, self.vocabulary_size
         for gram in grams:
-            ranks, in_document = _ranks_and_repeats(gram, tokens.owners)
-            seen = scale * (counts[:, first_key + ranks] - own * in_document)
+            places, in_document = _places_and_repeats(gram, tokens.owners, keys)
+            seen = scale * (counts[:, places] - own * in_document)
             probability = (seen + weight * probability) / (context + weight)
             context, weight = tokens.before(seen, openings), self.prior_weight
-            first_key += ranks.max(initial=-1) + 1
         return probability
 
 
-def _ranks_and_repeats(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram, its rank among the distinct ones and how often its own document has it."""
-    _, ranks = np.unique(grams, return_inverse=True)
+def _places_and_repeats(grams: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram, its place among the sorted `keys` and how often its own document has it."""
+    distinct, ranks = np.unique(grams, return_inverse=True)
     _, codes, repeats = np.unique(ranks << 32 | owners, return_inverse=True, return_counts=True)
-    return ranks, repeats[codes]
+    return keys.searchsorted(distinct)[ranks], repeats[codes]

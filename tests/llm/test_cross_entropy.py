@@ -57,6 +57,24 @@ def test_losses_equal_models_counted_anew_without_each_document(spark, monkeypat
         assert row.score == (row.target_loss - row.background_loss if row.n_tokens else None)
 
 
+@pytest.mark.parametrize("short_ids", [0, 12])
+def test_words_without_a_short_id_are_counted_like_any_other(spark, monkeypatch, no_broadcast, short_ids):
+    monkeypatch.setattr(cross_entropy, "_BUNDLE_TOKENS", 40)
+    monkeypatch.setattr(cross_entropy, "_SHORT_IDS", short_ids)
+    target = documents(spark, [(doc_id, None) for doc_id in TARGET])
+    found = cross_entropy_difference(documents(spark, ROWS), target, prior_weight=7).collect()
+    expected = brute_force(ROWS, set(TARGET) - {None}, order=3, share=0, weight=7)
+    for row, wanted in zip(*(sorted(side, key=lambda row: str(row[:3])) for side in (found, expected)), strict=True):
+        assert row[:5] == pytest.approx(wanted)
+
+
+def test_a_word_that_occurs_twice_counts_among_millions(spark):
+    rows = list(enumerate(["quince", "quince", "gravel", "gravel", *["a " * 100_000] * 21]))
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, rows[:1]))
+    losses = dict(scored.select("doc_id", "target_loss").collect())
+    assert losses[1] < losses[2]
+
+
 def test_an_empty_target_gives_no_preference(spark):
     scored = cross_entropy_difference(documents(spark, ROWS[:10]), documents(spark, []))
     assert [row.score for row in scored.collect()] == [0] * 10
