@@ -38,12 +38,6 @@ def sums(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(codes, row).astype(np.int64) for row in values])
 
 
-def least(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each code, the column of values that sorts first."""
-    order = np.lexsort((*values[::-1], codes))
-    return values[:, order[run_starts(codes[order])]]
-
-
 class Inbox:
     """The `parcels` that met in a task. Entry `i` has the key `keys[codes[i]]` and the values `values[:, i]`.
 

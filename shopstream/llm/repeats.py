@@ -16,23 +16,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.arrays import bounds_of, find, ranges, run_starts, sequence_hashes
 from shopstream.llm.bundles import Bundles
-from shopstream.llm.pooling import PARCELS, Inbox, Pool, least, sums
 from shopstream.llm.tasks import as_text, slices
 from shopstream.llm.words import raw_texts, split_words
+from shopstream.scratch import materialize
 
 _BUNDLE_BYTES = 4 << 20
 _WINDOWS_PER_BLOCK = 128
-_BYTES_PER_WORD = 5
 
 # Anchors that collide cost a needless lookup and nothing else, so they are kept short.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
 
-_REQUESTS = pa.schema({"reader": pa.int64(), "bundle": pa.int64(), "block": pa.int64()})
+_ANCHORS = pa.schema(dict.fromkeys(("anchor", "bundle", "occurrences"), pa.int64()))
+_PLACES = pa.schema(dict.fromkeys(("window", "doc_id", "bundle", "block"), pa.int64()) | {"recurs": pa.bool_()})
 _BLOCKS = pa.schema(
     {"bundle": pa.int64(), "block": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64(), "text": pa.binary()}
 )
@@ -72,12 +73,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, bundle_b
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     bundles = Bundles.of(documents.select(F.col("doc_id").cast("long"), as_text()), "text", bundle_bytes)
-    spark, words = documents.sparkSession, bundles.total_bytes() // _BYTES_PER_WORD
-    index = _Index(min_words, Pool.sized(spark, sums, 1, words), Pool.sized(spark, least, 4, words))
+    index = _Index(min_words)
 
-    anchor_counts = index.anchor_counts.answers(bundles.map(index.anchors, PARCELS))
-    windows = bundles.meet(anchor_counts, index.shared_windows, PARCELS)
-    requests = index.first_places.settle(windows, _wanted_blocks, _REQUESTS).distinct()
+    repeated = _repeated_anchors(bundles.map(index.anchors, _ANCHORS))
+    requests = materialize(_wanted_blocks(bundles.meet(repeated, index.shared_windows, _PLACES)))
     # A block is cut once, and the join copies it to however many bundles want it.
     blocks = bundles.meet(requests.select("bundle", "block").distinct(), index.cut_blocks, _BLOCKS)
     references = requests.join(blocks, ["bundle", "block"]).withColumn("bundle", F.col("reader"))
@@ -127,19 +126,18 @@ class _Index:
     """The steps that a bundle takes to find the reference blocks for its windows of `size` words."""
 
     size: int
-    anchor_counts: Pool
-    first_places: Pool
 
     def anchors(self, bundle: int, rows: pa.Table) -> list:
         anchors, _ = _Windows(rows, self.size).anchors()
-        return self.anchor_counts.parcels(bundle, *np.unique(anchors, return_counts=True))
+        keys, occurrences = np.unique(anchors, return_counts=True)
+        return [keys, np.full(len(keys), bundle), occurrences]
 
-    def shared_windows(self, bundle: int, rows: pa.Table, anchor_counts: pa.Table) -> list:
+    def shared_windows(self, bundle: int, rows: pa.Table, repeated: pa.Table) -> list:
         """Each window with a repeated anchor: its first document and block here, and whether a later one has it."""
         windows = _Windows(rows, self.size)
         anchors, run_lengths = windows.anchors()
-        keys, codes = np.unique(anchors, return_inverse=True)
-        shared = np.repeat(self.anchor_counts.read(anchor_counts, keys)[0, codes] > 1, run_lengths)
+        is_repeated = pc.is_in(anchors, repeated["anchor"].combine_chunks()).to_numpy(zero_copy_only=False)
+        shared = np.repeat(is_repeated, run_lengths)
 
         hashes, starts = windows.hashes()[shared], windows.starts[shared]
         owners = windows.words.owners[starts]
@@ -148,8 +146,10 @@ class _Index:
         hashes, doc_ids, blocks = hashes[order], windows.doc_ids[owners[order]], blocks[order]
         first = run_starts(hashes)
         recurs = doc_ids[np.roll(first, -1)] > doc_ids[first]
-        place = doc_ids[first], np.full(len(recurs), bundle), blocks[first]
-        return self.first_places.parcels(bundle, hashes[first], *place, recurs)
+        places = hashes[first], doc_ids[first], np.full(len(recurs), bundle), blocks[first], recurs
+        # Rows of one block differ in little but their hash, so they compress best side by side.
+        by_block = np.argsort(blocks[first], kind="stable")
+        return [column[by_block] for column in places]
 
     def cut_blocks(self, _: int, rows: pa.Table, wanted: pa.Table) -> list:
         windows = _Windows(rows, self.size)
@@ -164,12 +164,17 @@ class _Index:
         return [wanted["bundle"], blocks, windows.doc_ids[owners], firsts, texts]
 
 
-def _wanted_blocks(inbox: Inbox, first_places: np.ndarray) -> list:
-    """For the windows that met in a task: which bundle has to read which block."""
-    doc_ids, readers, _, recurs = inbox.values
-    first_ids, bundles, blocks, _ = first_places
-    later = (doc_ids > first_ids) | recurs.astype(bool)
-    return [readers[later], bundles[later], blocks[later]]
+def _repeated_anchors(anchors: DataFrame) -> DataFrame:
+    """Each bundle's anchors that the corpus has more than once. An anchor has at most one row per bundle."""
+    totals = anchors.withColumn("total", F.sum("occurrences").over(Window.partitionBy("anchor")))
+    return totals.where("total > 1").select("bundle", "anchor")
+
+
+def _wanted_blocks(places: DataFrame) -> DataFrame:
+    """Which `reader` needs which `block` of which `bundle`. A window has at most one place per bundle."""
+    first = F.min(F.struct("doc_id", "bundle", "block")).over(Window.partitionBy("window"))
+    later = places.withColumn("first", first).where((F.col("doc_id") > F.col("first.doc_id")) | F.col("recurs"))
+    return later.select(F.col("bundle").alias("reader"), "first.bundle", "first.block").distinct()
 
 
 def _parsed(rows: pa.Table, references: pa.Table, size: int) -> list:

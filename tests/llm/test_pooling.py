@@ -4,7 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopstream.llm.pooling import PARCELS, Pool, least, sums
+from shopstream.llm.arrays import run_starts
+from shopstream.llm.pooling import PARCELS, Pool, sums
+
+
+def least(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each code, the column of values that sorts first."""
+    order = np.lexsort((*values[::-1], codes))
+    return values[:, order[run_starts(codes[order])]]
 
 
 def entries_of(bundle: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from shopstream.llm import repeats
 from shopstream.llm.repeats import remove_repeated_passages
@@ -64,6 +65,13 @@ def test_many_copies_and_a_very_long_one_are_one_factor_each(spark):
     assert [row.factors for row in result] == [[], [(1, 200_000, 0, 0)], *[[(0, 60, 0, 500)]] * 498]
 
 
+def test_no_shard_of_the_index_is_gathered_in_a_python_worker(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *_: pytest.fail("a group in Python cannot spill"))
+    rows = [(doc_id, f"a b c own{doc_id}") for doc_id in range(3)]
+    result = remove_repeated_passages(documents(spark, rows), min_words=3, bundle_bytes=1)
+    assert [row.text for row in sorted(result.collect())] == ["a b c own0", "own1", "own2"]
+
+
 def test_equal_hashes_alone_remove_nothing(monkeypatch):
     monkeypatch.setattr(repeats, "sequence_hashes", lambda values, length: np.zeros(len(values), np.uint64))
     references = pa.table({"doc_id": [1], "first_word": [0], "text": [b"a b c"]})
