@@ -49,8 +49,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece `token_ids` and their number; a null text has null ids and 0."""
-    encoded = encode_pieces(docs, load_model(spark))
+    """Replace each text by its SentencePiece `token_ids` and their number; a null text has null ids and 0.
+
+    The ids are decoded again, and `round_trip` tells whether that gave the text back. All rows stay either way.
+    """
+    encoded = encode_pieces(docs, load_model(spark), verify=True)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
 

@@ -5,7 +5,7 @@ import corpus_pipeline
 from shopstream.llm.corpus import read_table
 from shopstream.llm.pieces import decode_pieces, load_model
 from shopstream.scratch import materialize
-from tests.llm.corpora import with_clashes, write_corpus
+from tests.llm.corpora import documents, prose, with_clashes, write_corpus
 from tests.llm.test_language import SYLLABLES, speech
 
 
@@ -47,7 +47,15 @@ def test_one_copy_of_a_widely_copied_document_keeps_its_text(spark, tmp_path):
     assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(stories))
 
 
+def test_a_text_that_does_not_decode_back_is_marked(spark, empty_corpus):
+    # These texts are made up for the test; U+2581 decodes as a space.
+    giant = prose("giant", 8_000)
+    texts = ["plain words", "low\u2581block", None, giant, f"{giant}\u2581end"]
+    encoded = corpus_pipeline.encode_tokens(spark, documents(spark, list(enumerate(texts))), empty_corpus)
+    assert [row.round_trip for row in sorted(encoded.collect())] == [True, False, True, True, False]
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "round_trip", "n_tokens"]
     assert result.isEmpty()
