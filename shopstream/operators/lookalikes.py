@@ -3,7 +3,8 @@
 Every text lists its words from the rarest to the commonest. Two similar texts can skip only a few words before
 the first that they share, so only texts that agree on an early word are compared, and only if enough words are
 left after it on both sides. Near misses spend that allowance on the words in which they differ, and never meet.
-No qualifying text is missed.
+Where even the rarest words are common, many texts still meet by chance. Small sketches of their words tell those
+apart inside the join, so such pairs are neither shuffled nor stored. No qualifying text is missed.
 """
 
 from fractions import Fraction
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import ascii_words
-from shopstream.operators.joins import lookup_join
+from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.scratch import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -23,6 +24,13 @@ MIN_WORDS = 5
 # Asking for one more shared word costs about as much as this many comparisons for each way of choosing it.
 _COMPARISONS_PER_STEP = 4
 
+# A comparison costs at least as much as this many tests of sketches, which tell little about longer texts.
+_SKETCH_TESTS_PER_COMPARISON = 64
+_MAX_SKETCHED_WORDS = 64
+_SKETCHES = ("sketch_a", "sketch_b")
+
+_MEMBERS_PER_ROSTER = 1_024
+
 
 def spam_lookalikes(reviews: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The distinct review texts that resemble a moderated spam, with that spam and the exact similarity.
@@ -40,17 +48,18 @@ def spam_lookalikes(reviews: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     found = []
     for shared in count(1):
-        seekers, members = _one_word_further(seekers, shared), _one_word_further(members, shared)
-        hits = materialize(_reachable_buckets(seekers, members, shared))
-        found.append(materialize(_matches(hits, texts, spam)))
-        open_hits = hits.where(F.col("members") > 1).join(found[-1], "text_id", "left_anti")
-        small, crowded = open_hits.where(~F.col("is_crowded")), open_hits.where("is_crowded")
-        candidates = lookup_join(small.drop("label_id"), members.select("bucket", "label_id"), "bucket", like=hits)
-        found.append(_matches(candidates, texts, spam))
+        members = _one_word_further(members, shared)
+        buckets = materialize(_buckets(members, shared))
+        found.append(materialize(_matches(_candidates(seekers, buckets, shared), texts, spam)))
+        seekers = seekers.join(found[-1], "text_id", "left_anti")
+        small, crowded = buckets.where((F.col("members") > 1) & ~F.col("is_crowded")), buckets.where("is_crowded")
+        found.append(_matches(_candidates(seekers, materialize(_rosters(members, small)), shared), texts, spam))
         if crowded.isEmpty():
             break
-        seekers = seekers.join(crowded, ["text_id", "prefix"], "left_semi")
-        members = lookup_join(members, crowded.select("bucket").distinct(), "bucket", "left_semi")
+        seekers = materialize(_reaching(seekers, crowded, shared, "left_semi"))
+        if seekers.isEmpty():
+            break
+        members = materialize(lookup_join(members, crowded.select("bucket"), "bucket", "left_semi"))
 
     matches = reduce(DataFrame.union, found).groupBy("review_text", "review_count")
     best = matches.agg(F.max(F.struct("similarity", "label_id")).alias("best"))
@@ -66,13 +75,19 @@ def _long_enough(texts: DataFrame) -> DataFrame:
 
 
 def _rarest_first(texts: DataFrame, key: str, frequencies: DataFrame) -> DataFrame:
-    """Each text's `length` and the hashes of the words `ahead` of an empty `prefix`, by their frequency in spam."""
+    """Each text's `length`, sketches and hashes of the words `ahead` of an empty `prefix`, by frequency in spam."""
     words = lookup_join(texts.select(key, F.explode("words").alias("word")), frequencies, "word", "left")
     ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("word"))))["word"]
-    listed = words.groupBy(key).agg(ordered.alias("ahead"), F.count("*").alias("length"))
+    listed = words.groupBy(key).agg(ordered.alias("ahead"), F.count("*").alias("length"), *map(_sketch, _SKETCHES))
     return materialize(listed).withColumn("prefix", F.lit(0))
 
 
+def _sketch(name: str) -> Column:
+    """64 bits, of which each `word` flips one. Two texts thus differ in at least as many words as bits."""
+    bit = F.pmod(F.hash(F.lit(name), "word"), F.lit(64))
+    return F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias(name)
+
+
 def _spare_words() -> Column:
     """How many of its words a text can lack in a similar one."""
     share = 1 - MIN_SIMILARITY
@@ -88,18 +103,48 @@ def _one_word_further(prefixes: DataFrame, shared: int) -> DataFrame:
     return longer.withColumn("bucket", F.xxhash64("prefix", "length", F.size("ahead")))
 
 
-def _reachable_buckets(seekers: DataFrame, members: DataFrame, shared: int) -> DataFrame:
-    """Each text with the buckets of spam that it could still resemble, and one `label_id` from each."""
-    sides = F.col("length").alias("spam_length"), F.size("ahead").alias("spam_left")
-    buckets = members.groupBy("bucket", "prefix", *sides).agg(
-        F.min("label_id").alias("label_id"), F.count("*").alias("members")
-    )
-    asking = seekers.select("text_id", "prefix", "length", F.size("ahead").alias("left"))
-    met = lookup_join(asking, materialize(buckets), "prefix")
+def _member() -> Column:
+    return F.struct("label_id", *(F.col(name).alias(f"spam_{name}") for name in _SKETCHES))
+
+
+def _buckets(members: DataFrame, shared: int) -> DataFrame:
+    """The buckets of spam, each with its number of `members` and a `roster` of only the first."""
+    sides = {"spam_prefix": F.col("prefix"), "spam_length": F.col("length"), "spam_left": F.size("ahead")}
+    tests = F.when(F.col("length") <= _MAX_SKETCHED_WORDS, _SKETCH_TESTS_PER_COMPARISON).otherwise(1)
+    capacity = _COMPARISONS_PER_STEP * tests * F.pow(_spare_words() + 1, shared)
+    size, roster = F.count("*"), F.array(F.min(_member())).alias("roster")
+    grouped = members.withColumns(sides).groupBy("bucket", *sides)
+    return grouped.agg(roster, size.alias("members"), (size > F.min(capacity)).alias("is_crowded"))
+
+
+def _rosters(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The buckets with all their members, in as many rows as keep each `roster` short."""
+    sides = "spam_prefix", "spam_length", "spam_left"
+    listed = members.select("bucket", _member().alias("member"))
+    placed = join_groups(listed, buckets.select("bucket", *sides, "members"), "bucket", size="members")
+    part = F.pmod(F.xxhash64("member.label_id"), F.ceil(F.col("members") / _MEMBERS_PER_ROSTER)).alias("part")
+    return placed.groupBy(*sides, part).agg(F.collect_list("member").alias("roster"))
+
+
+def _reaching(seekers: DataFrame, buckets: DataFrame, shared: int, how: str = "inner") -> DataFrame:
+    """Join each text, one word further, with the buckets of spam that it could still resemble.
+
+    Adaptive execution splits a skewed prefix, as the buckets are stored. Salts would copy most rosters to every task.
+    """
     in_reach = _is_similar(shared + F.least("left", "spam_left"), F.col("length") + F.col("spam_length"))
-    is_crowded = F.col("members") > _COMPARISONS_PER_STEP * F.pow(_spare_words() + 1, shared)
-    hits = met.where(in_reach).withColumn("is_crowded", is_crowded)
-    return hits.select("text_id", "prefix", "bucket", "label_id", "members", "is_crowded")
+    asking = _one_word_further(seekers, shared).withColumn("left", F.size("ahead"))
+    return asking.join(buckets, (F.col("prefix") == F.col("spam_prefix")) & in_reach, how)
+
+
+def _candidates(seekers: DataFrame, buckets: DataFrame, shared: int) -> DataFrame:
+    """Each text with the spam on the rosters in its reach, unless their sketches rule the pair out."""
+    met = _reaching(seekers, buckets, shared).withColumn("both", F.col("length") + F.col("spam_length"))
+    share = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
+    allowance = F.floor(F.col("both") * share.numerator / share.denominator).alias("allowance")
+    pairs = met.select("text_id", *_SKETCHES, allowance, "roster").select("*", F.inline("roster"))
+    for name in _SKETCHES:
+        pairs = pairs.where(F.bit_count(F.col(name).bitwiseXOR(F.col(f"spam_{name}"))) <= F.col("allowance"))
+    return pairs.select("text_id", "label_id")
 
 
 def _is_similar(common: Column, both: Column) -> Column:
