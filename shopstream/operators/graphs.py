@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from shopstream.operators.joins import fits_broadcast, hot_keys, join_groups, lookup_join, salted_join
 from shopstream.scratch import materialize
 
 # The lineage is cut after this many iterations, which is the most that a lost executor can make a job repeat.
 ITERATIONS_PER_PLAN = 5
 
+# A node with more edges has several lists of about this length.
+_EDGES_PER_LIST = 256
+
 # Merging has stalled if it leaves more than this share of the edges.
 _STALLED_SHARE = 0.75
 
@@ -16,19 +19,32 @@ _STALLED_SHARE = 0.75
 class Bipartite:
     """Distinct edges between two kinds of nodes, along which values are passed back and forth.
 
-    The edges are stored once, and each end's hubs are measured once. Every pass in one direction then
-    needs the edges partitioned in the same way, so Spark shuffles them once per plan and reuses that.
+    The edges are stored as lists by the node at either end, and each end's hubs are measured once. A pass
+    then sorts and joins a row per list, not per edge, and unfolds the edges only on their way to an aggregation.
     """
 
     def __init__(self, edges: DataFrame, left: str, right: str):
         self.edges = materialize(edges)
-        self._opposite = {left: right, right: left}
+        self._lists = {end: _edge_lists(self.edges, end, other) for end, other in ((left, right), (right, left))}
         small = fits_broadcast(self.edges)
-        self._hubs = {end: [] if small else hot_keys(self.edges, [end]) for end in (left, right)}
+        self._hubs = {end: [] if small else hot_keys(lists, [end]) for end, lists in self._lists.items()}
 
     def carry(self, values: DataFrame, end: str) -> DataFrame:
         """The edges, each with the `values` of its node at `end`."""
-        return salted_join(self.edges, values, [end], self._hubs[end], spread_by=F.col(self._opposite[end]))
+        joined = salted_join(self._lists[end], values, [end], self._hubs[end], spread_by=F.col("_part"))
+        return joined.select(*values.columns, F.inline(F.arrays_zip(*self.edges.drop(end).columns)))
+
+
+def _edge_lists(edges: DataFrame, end: str, opposite: str) -> DataFrame:
+    """A stored row for each `_part` of the edges of a node at `end`, with their other columns as parallel arrays."""
+    busy = edges.groupBy(end).agg(F.count("*").alias("_degree")).where(F.col("_degree") > _EDGES_PER_LIST)
+    part = F.pmod(F.xxhash64(opposite), F.ceil(F.col("_degree") / _EDGES_PER_LIST))
+    parted = join_groups(edges, busy, end, "_degree", "left").select(*edges.columns, part.alias("_part"))
+    others = edges.drop(end).columns
+    # Gathering lists before the shuffle would cost a second sort and save little.
+    grouped = parted.repartition(end, "_part").groupBy(end, "_part")
+    lists = grouped.agg(F.collect_list(F.struct(*others)).alias("_edges"))
+    return materialize(lists.select(end, "_part", *(F.col("_edges")[name].alias(name) for name in others)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

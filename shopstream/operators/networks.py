@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import normalized
-from shopstream.operators.events import mark_blocked, mark_blocked_ips, with_ip, with_item, with_time
+from shopstream.operators.events import mark_blocked_ips, with_ip, with_item, with_time
 from shopstream.operators.graphs import ITERATIONS_PER_PLAN, Bipartite, connected_components
 from shopstream.operators.joins import join_groups, lookup_join
 from shopstream.operators.spam import keyed_texts
@@ -163,20 +163,20 @@ def suspicion_scores(views: DataFrame, blocked: DataFrame, iterations: int = 10,
     Blocked ips score 1 throughout and the others start at 0. In each iteration an item takes the mean
     score of the ips that viewed it, and then an unblocked ip `damping` times the mean of its items.
     """
-    links = mark_blocked(with_item(with_ip(views)).select("ip", "item_id"), blocked).distinct()
-    graph = Bipartite(links, "ip", "item_id")
-    is_blocked = F.bool_or("is_blocked")
-    ip_summary = [
-        is_blocked.alias("is_blocked"),
-        F.count("*").alias("item_count"),
-        F.when(is_blocked, 1.0).otherwise(damping * F.avg("taint")).alias("suspicion"),
-    ]
+    links = materialize(with_item(with_ip(views)).select("ip", "item_id").distinct())
+    ips = mark_blocked_ips(links.groupBy("ip").agg(F.count("*").alias("item_count")), blocked.select("ip").distinct())
+    # The iterations know an ip by a stored number, which is negative if it is blocked.
+    ips = materialize(ips.withColumn("number", F.monotonically_increasing_id()))
+    ips = ips.withColumn("visitor", F.when(F.col("is_blocked"), -1 - F.col("number")).otherwise(F.col("number")))
+    numbered = join_groups(links, ips, "ip", size="item_count").select("visitor", "item_id")
+    graph = Bipartite(numbered, "visitor", "item_id")
+    suspicion = F.when(F.col("visitor") < 0, 1.0).otherwise(damping * F.avg("taint")).alias("suspicion")
     taint = F.avg("suspicion").alias("taint")
 
-    scores = graph.edges.withColumn("taint", F.lit(0.0)).groupBy("ip").agg(*ip_summary)
+    scores = ips.select("visitor", F.col("is_blocked").cast("double").alias("suspicion"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        items = graph.carry(scores.select("ip", "suspicion"), "ip").groupBy("item_id").agg(taint)
-        scores = graph.carry(items, "item_id").groupBy("ip").agg(*ip_summary)
-    return scores
+        items = graph.carry(scores, "visitor").groupBy("item_id").agg(taint)
+        scores = graph.carry(items, "item_id").groupBy("visitor").agg(suspicion)
+    return ips.join(scores, "visitor").select("ip", "is_blocked", "item_count", "suspicion")

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from shopstream.operators import networks
+from shopstream.operators import graphs, networks
 from shopstream.operators.graphs import connected_components
 from shopstream.plans.reviews import spam_rings
 from shopstream.schemas import IPS, VIEWS
@@ -106,3 +106,22 @@ def test_suspicion_settles_over_many_iterations(spark):
     views = frame(spark, [view("bad"), view("near"), view("far", item="2")], VIEWS)
     scores = rows_of(networks.suspicion_scores(views, frame(spark, [("bad",)], IPS), iterations=12, damping=0.5))
     assert scores == [("bad", True, 1, 1.0), ("far", False, 1, 0.0), ("near", False, 1, pytest.approx(1 / 3))]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_suspicion_is_joined_with_lists_of_links_and_a_hub_has_several(spark, monkeypatch):
+    joined, join = [], graphs.salted_join
+
+    def counting(rows, values, keys, *others, **named):
+        joined.append([count for _, count in rows.groupBy(*keys).count().collect()])
+        return join(rows, values, keys, *others, **named)
+
+    monkeypatch.setattr(graphs, "salted_join", counting)
+    items = {"hub": 1_000} | {f"visitor {number}": 100 for number in range(10, 59)}
+    views = frame(spark, [view(ip, item=str(item)) for ip, count in items.items() for item in range(count)], VIEWS)
+    hub, *others = rows_of(networks.suspicion_scores(views, frame(spark, [("hub",)] * 2, IPS), iterations=1))
+    assert hub == ("hub", True, 1_000, 1.0)
+    assert others == [(ip, False, 100, pytest.approx(0.85 / 50)) for ip in list(items)[1:]]
+    by_ip, by_item = joined
+    assert sorted(by_ip) == [1] * 49 + [4]
+    assert by_item == [1] * 1_000
