@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopstream.functions.clock import hour_label, hour_parts
 from shopstream.operators.events import whole_hours
 from shopstream.schemas import EVENT_FIELDS, EVENTS, VIEW_FIELDS, VIEWS, Source
-from shopstream.sinks.deliveries import Deliveries
+from shopstream.session import session_with
+from shopstream.sinks.deliveries import UNSORTED_WRITES, Deliveries
 from shopstream.sinks.files import write_event_logs, write_hourly_csv, write_json
 from shopstream.sources.datasets import read_dataset, read_partitioned
 from shopstream.sources.landing import arrived_between
@@ -42,6 +43,7 @@ def publish_deliveries(
     Each hour of event time that has ended or gained a view becomes the single file `yyyy/MM/dd/HH.csv`. All events
     that arrive by `run_time` must have landed. A repeated or interrupted run neither loses nor doubles a record.
     """
+    spark = session_with(spark, UNSORTED_WRITES)
     published = Deliveries(spark, root)
     last_run = published.resume()
     if last_run is not None and last_run >= run_time:

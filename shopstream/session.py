@@ -37,6 +37,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, with its views, in which `settings` apply. The session itself stays as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def build_session(name: str = "shopstream", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; defaults apply only where the cluster and `settings` are silent."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()

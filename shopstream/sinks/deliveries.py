@@ -9,14 +9,21 @@ import uuid
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.sinks.files import partitioned_writer, write_json, write_quoted_csv
 from shopstream.sinks.versioned import VersionedStore
 
+# A task that may keep a file open for each of its hours need not sort its rows by hour, nor spill them to do so.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 _PUBLISHED_UNTIL = "published_until"
 
+# Records are shuffled only to avoid small files: more than so many per folder, plus one for every so many records.
+_FILES_PER_FOLDER = 2
+_RECORDS_PER_FILE = 10_000
+
 
 class Deliveries(VersionedStore):
     """The published paths under `root`, whose runs are recorded in its hidden folder `_runs`."""
@@ -42,7 +49,7 @@ class Deliveries(VersionedStore):
         run = uuid.uuid4().hex
         folders = [f"{run}-{name}" for name in records]
         for folder, rows in zip(folders, records.values(), strict=True):
-            write_json(partitioned_writer(rows.withColumn("path", _flat()), ["path"]), self._data_path(folder), "error")
+            write_json(_folder_writer(rows), self._data_path(folder), "error")
         if exports is not None:
             folders.append(f"{run}-exports")
             # A consumer expects one file for an hour, so one task streams each hour to disk.
@@ -52,5 +59,14 @@ class Deliveries(VersionedStore):
         self.resume()
 
 
+def _folder_writer(records: DataFrame) -> DataFrameWriter:
+    """A writer of few files per `path`, which writes the records where they are read unless they lie scattered."""
+    pieces = records.groupBy(F.spark_partition_id(), "path").count()
+    files, folders, total = pieces.agg(F.count("*"), F.count_distinct("path"), F.sum("count")).first()
+    flat = records.withColumn("path", _flat())
+    is_scattered = files > _FILES_PER_FOLDER * folders + (total or 0) // _RECORDS_PER_FILE
+    return partitioned_writer(flat, ["path"]) if is_scattered else flat.write.partitionBy("path")
+
+
 def _flat() -> Column:
     return F.translate("path", "/", "-")

@@ -1,8 +1,10 @@
 """Reading how Spark means to run a query."""
 
 import re
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -41,6 +43,21 @@ def rows_shuffled(result: DataFrame, column: str) -> int:
     return total
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the `work`, and count the bytes that all its jobs write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.statusTracker(), context._jsc.sc().statusStore()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds()}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
 def assert_scalable(result: DataFrame) -> None:
     """Fail if the plan pairs all rows of two tables or calls Python for each row."""
     plan = explained(result)

@@ -13,7 +13,8 @@ from shopstream.sinks.versioned import read_current
 from shopstream.sources.datasets import read_dataset
 from shopstream.streaming.fraud import grow_blocklist
 from tests.failures import Stopped, stop_at
-from tests.tables import DAY, HOUR, at, deliver, epoch, review, rows_of, view
+from tests.shapes import bytes_shuffled
+from tests.tables import DAY, HOUR, at, deliver, epoch, frame, review, rows_of, view
 from tests.test_batch_jobs import spoil
 
 LAST_MOMENT = HOUR - 0.000001
@@ -114,3 +115,27 @@ def test_publishing_replaces_only_changed_hours_and_survives_a_stop(spark, tmp_p
     assert (root / "2020/12/30/01.csv").stat().st_mtime_ns == untouched.st_mtime_ns
     with (root / "2020/12/30/00.csv").open(newline="") as exported:
         assert sorted(csv.reader(exported)) == [["1", epoch(0), "mobile", awkward], ["1", epoch(1), "mobile", "late"]]
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_records_are_shuffled_only_if_they_would_make_small_files(spark, tmp_path, tasks):
+    views = [view(f"visitor {second}", second, arrived=second) for second in range(2 * HOUR)]
+    frame(spark, views, VIEWS).repartition(tasks).localCheckpoint().createOrReplaceTempView("views_to_publish")
+    reviews, root = deliver(tmp_path / "reviews", [review("a", "x")], REVIEWS), tmp_path / "root"
+    settings = spark.conf.getAll
+
+    def publish():
+        exports.publish_deliveries(spark, "views_to_publish", reviews, str(root), at(2 * HOUR), without_csv=True)
+
+    assert (bytes_shuffled(spark, publish) > len(views)) == (tasks > 1)
+    files = sorted(root.glob("views_2020/12/*/*/part-*"))
+    assert [len(file.read_text().splitlines()) for file in files] == [HOUR, HOUR]
+    assert spark.conf.getAll == settings
+
+
+def test_an_hour_is_one_file_even_if_a_task_has_more_hours_than_open_files(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    views = [view(ip, hour * HOUR, arrived=0) for ip in "abc" for hour in range(70)]
+    tables = deliver(tmp_path / "views", views, VIEWS), deliver(tmp_path / "reviews", [review("a", "x")], REVIEWS)
+    exports.publish_deliveries(spark, *tables, str(tmp_path / "root"), at(70 * HOUR))
+    assert [len(file.read_text().splitlines()) for file in tmp_path.glob("root/202?/*/*/*.csv")] == [3] * 70
