@@ -2,6 +2,7 @@
 
 A row per word would shuffle many times the corpus, and would send all occurrences of a common phrase to one task.
 A bundle asks for all its words at once instead, and the answers find their way back by its number.
+The bundles are stored in buckets by that number, so only the answers are shuffled and the texts stay in place.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopstream.llm.tasks import cogrouped, ship_library, slices
-from shopstream.scratch import materialize
+from shopstream.llm.tasks import cogrouped, ship_library, shuffle_partitions, slices
+from shopstream.scratch import materialize_by
 
 _BUNDLE_ROWS = 1 << 14
 
@@ -43,7 +44,8 @@ class Bundles:
 
         bundled = rows.mapInArrow(bundle, from_arrow_schema(schema))
         # The numbers are stored with the rows, so every later task and retry sees the same ones.
-        return cls(materialize(bundled.withColumn("bundle", F.monotonically_increasing_id())))
+        numbered = bundled.withColumn("bundle", F.monotonically_increasing_id())
+        return cls(materialize_by(numbered, "bundle", shuffle_partitions(rows.sparkSession)))
 
     def total_bytes(self) -> int:
         """The size of all rows before compression."""

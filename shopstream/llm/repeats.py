@@ -7,6 +7,7 @@ Hashes only choose the blocks: what is removed has been compared directly.
 
 The index is built in two steps. Neighbouring windows mostly have the same anchor, the smallest hash of a
 shorter phrase inside them, and a window whose anchor is unique in the corpus need not be looked up.
+The others are looked up in the task of their anchor, where neighbours ask for their block only once.
 """
 
 from collections.abc import Iterator
@@ -32,10 +33,16 @@ _WINDOWS_PER_BLOCK = 128
 # Anchors that collide cost a needless lookup and nothing else, so they are kept short.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
 
+# The windows of an anchor that occurs more often are spread over the tasks by their own hashes.
+_COMMON_ANCHOR = 1_000
+_SHARD_MASK = (1 << 24) - 1
+
 _ANCHORS = pa.schema(dict.fromkeys(("anchor", "bundle", "occurrences"), pa.int64()))
-_PLACES = pa.schema(dict.fromkeys(("window", "doc_id", "bundle", "block"), pa.int64()) | {"recurs": pa.bool_()})
+_PLACES = pa.schema(
+    dict.fromkeys(("window", "shard", "doc_id", "bundle", "block"), pa.int64()) | {"recurs": pa.bool_()}
+)
 _BLOCKS = pa.schema(
-    {"bundle": pa.int64(), "block": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64(), "text": pa.binary()}
+    dict.fromkeys(("reader", "bundle", "block", "doc_id", "first_word"), pa.int64()) | {"text": pa.binary()}
 )
 
 
@@ -77,10 +84,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, bundle_b
 
     repeated = _repeated_anchors(bundles.map(index.anchors, _ANCHORS))
     requests = materialize(_wanted_blocks(bundles.meet(repeated, index.shared_windows, _PLACES)))
-    # A block is cut once, and the join copies it to however many bundles want it.
-    blocks = bundles.meet(requests.select("bundle", "block").distinct(), index.cut_blocks, _BLOCKS)
-    references = requests.join(blocks, ["bundle", "block"]).withColumn("bundle", F.col("reader"))
-    references = references.select("bundle", "doc_id", "first_word", "text")
+    references = _references(bundles, index, requests)
     parsed = bundles.meet(references, lambda _, rows, received: _parsed(rows, received, min_words), _RESULT)
     return parsed.withColumn("text", as_text())
 
@@ -136,20 +140,23 @@ class _Index:
         """Each window with a repeated anchor: its first document and block here, and whether a later one has it."""
         windows = _Windows(rows, self.size)
         anchors, run_lengths = windows.anchors()
-        is_repeated = pc.is_in(anchors, repeated["anchor"].combine_chunks()).to_numpy(zero_copy_only=False)
-        shared = np.repeat(is_repeated, run_lengths)
+        answers = pc.index_in(anchors, repeated["anchor"].combine_chunks()).fill_null(-1).to_numpy()
+        answers = np.repeat(answers, run_lengths)
+        shared = answers >= 0
 
-        hashes, starts = windows.hashes()[shared], windows.starts[shared]
+        hashes, starts, answers = windows.hashes()[shared], windows.starts[shared], answers[shared]
+        is_common, anchors = (repeated[name].to_numpy()[answers] for name in ("is_common", "anchor"))
+        shards = np.where(is_common, hashes, anchors) & _SHARD_MASK
         owners = windows.words.owners[starts]
         blocks = windows.block_bounds[owners] + (starts - windows.words.bounds[owners]) // _WINDOWS_PER_BLOCK
         order = np.lexsort((windows.doc_ids[owners], hashes))
         hashes, doc_ids, blocks = hashes[order], windows.doc_ids[owners[order]], blocks[order]
         first = run_starts(hashes)
         recurs = doc_ids[np.roll(first, -1)] > doc_ids[first]
-        places = hashes[first], doc_ids[first], np.full(len(recurs), bundle), blocks[first], recurs
-        # Rows of one block differ in little but their hash, so they compress best side by side.
-        by_block = np.argsort(blocks[first], kind="stable")
-        return [column[by_block] for column in places]
+        places = hashes[first], shards[order[first]], doc_ids[first], np.full(len(recurs), bundle), blocks[first], recurs
+        # Neighbouring windows differ in little but their hash, so they compress best side by side.
+        by_position = np.argsort(starts[order[first]])
+        return [column[by_position] for column in places]
 
     def cut_blocks(self, _: int, rows: pa.Table, wanted: pa.Table) -> list:
         windows = _Windows(rows, self.size)
@@ -161,20 +168,40 @@ class _Index:
             windows.texts[owner][windows.byte_at(owner, first) : windows.byte_at(owner, first + length)]
             for owner, first in zip(owners, firsts, strict=True)
         ]
-        return [wanted["bundle"], blocks, windows.doc_ids[owners], firsts, texts]
+        return [wanted["reader"], wanted["bundle"], blocks, windows.doc_ids[owners], firsts, texts]
 
 
 def _repeated_anchors(anchors: DataFrame) -> DataFrame:
     """Each bundle's anchors that the corpus has more than once. An anchor has at most one row per bundle."""
     totals = anchors.withColumn("total", F.sum("occurrences").over(Window.partitionBy("anchor")))
-    return totals.where("total > 1").select("bundle", "anchor")
+    return totals.where("total > 1").select("bundle", "anchor", (F.col("total") > _COMMON_ANCHOR).alias("is_common"))
 
 
 def _wanted_blocks(places: DataFrame) -> DataFrame:
     """Which `reader` needs which `block` of which `bundle`. A window has at most one place per bundle."""
-    first = F.min(F.struct("doc_id", "bundle", "block")).over(Window.partitionBy("window"))
-    later = places.withColumn("first", first).where((F.col("doc_id") > F.col("first.doc_id")) | F.col("recurs"))
-    return later.select(F.col("bundle").alias("reader"), "first.bundle", "first.block").distinct()
+    first = F.min(F.struct("doc_id", "bundle", "block")).over(Window.partitionBy("window", "shard"))
+    looked_up = places.repartition("shard").withColumn("first", first)
+    later = looked_up.where((F.col("doc_id") > F.col("first.doc_id")) | F.col("recurs"))
+    asked = later.select(F.col("bundle").alias("reader"), "first.bundle", "first.block")
+    # The windows of a long passage ask for the same blocks from every task, so 64 neighbours share one row of bits.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("block") % 64).cast("int"))
+    start = (F.col("block") - F.col("block") % 64).alias("start")
+    stretches = asked.groupBy("reader", "bundle", start).agg(F.bit_or(bit).alias("bits"))
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda offset: F.bit_get("bits", offset) == 1)
+    blocks = F.transform(offsets, lambda offset: F.col("start") + offset)
+    return stretches.select("reader", "bundle", F.explode(blocks).alias("block"))
+
+
+def _references(bundles: Bundles, index: _Index, requests: DataFrame) -> DataFrame:
+    """The requested blocks, each cut once and addressed to the `bundle` that reads it.
+
+    A block with one reader goes straight there. A join copies the others to however many bundles want them.
+    """
+    wanted = requests.groupBy("bundle", "block").agg(F.min("reader").alias("reader"), F.count("*").alias("readers"))
+    single = bundles.meet(wanted.where("readers = 1"), index.cut_blocks, _BLOCKS)
+    shared = bundles.meet(wanted.where("readers > 1"), index.cut_blocks, _BLOCKS)
+    addressed = single.unionByName(requests.join(shared.drop("reader"), ["bundle", "block"]))
+    return addressed.select(F.col("reader").alias("bundle"), "doc_id", "first_word", "text")
 
 
 def _parsed(rows: pa.Table, references: pa.Table, size: int) -> list:

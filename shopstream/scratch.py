@@ -37,6 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` into buckets, so that no later join or grouping by `key` shuffles the rows."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    name, path = folder.rpartition("/")[2], FileSystem(spark, folder).qualified(f"{folder}/rows")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can declare buckets. The table is external, so its files and the DataFrame outlive the name.
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream which runs for months leaves nothing behind.

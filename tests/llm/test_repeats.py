@@ -9,6 +9,7 @@ from pyspark.sql import GroupedData
 from shopstream.llm import repeats
 from shopstream.llm.repeats import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.shapes import bytes_shuffled
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -51,6 +52,13 @@ def test_patchwork_equals_brute_force(spark, size, vocabulary, bundle_bytes):
     assert Counter((row.doc_id, words_of(row.text), *row[2:4]) for row in found) == brute_force(rows, size)
 
 
+def test_windows_of_common_anchors_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_COMMON_ANCHOR", 4)
+    rows = patchwork(13, 5_000)
+    found = remove_repeated_passages(documents(spark, rows), bundle_bytes=3_000).collect()
+    assert Counter((row.doc_id, words_of(row.text), *row[2:4]) for row in found) == brute_force(rows, 13)
+
+
 def test_a_window_across_the_end_of_a_factor_is_found_and_the_layout_stays(spark):
     rows = [(1, "a b c d"), (2, "x c d e"), (3, " keep\n\na b\tc d e  this\n"), (4, None), (5, "p q r p q r")]
     result = sorted(remove_repeated_passages(documents(spark, rows), min_words=3).collect())
@@ -72,6 +80,20 @@ def test_no_shard_of_the_index_is_gathered_in_a_python_worker(spark, monkeypatch
     assert [row.text for row in sorted(result.collect())] == ["a b c own0", "own1", "own2"]
 
 
+def test_texts_that_nothing_repeats_are_not_shuffled(spark):
+    # Made-up words that do not compress, so long that the index is small beside them.
+    chance, tables = random.Random(0), spark.catalog.listTables()
+    rows = [(doc_id, " ".join(chance.randbytes(200).hex() for _ in range(50))) for doc_id in range(50)]
+    found = []
+
+    def remove():
+        found.extend(remove_repeated_passages(documents(spark, rows), bundle_bytes=100_000).collect())
+
+    assert bytes_shuffled(spark, remove) < sum(len(text) for _, text in rows) / 10
+    assert sorted(row[:2] for row in found) == rows
+    assert spark.catalog.listTables() == tables
+
+
 def test_equal_hashes_alone_remove_nothing(monkeypatch):
     monkeypatch.setattr(repeats, "sequence_hashes", lambda values, length: np.zeros(len(values), np.uint64))
     references = pa.table({"doc_id": [1], "first_word": [0], "text": [b"a b c"]})
